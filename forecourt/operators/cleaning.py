@@ -12,6 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.times import standard_time
 from forecourt.operators.dedup import earliest
 from forecourt.operators.joins import lookup
 from forecourt.operators.responses import PAIR_ORDER, integrate
@@ -55,6 +56,11 @@ def clean_responses(responses: DataFrame) -> DataFrame:
     return clean(integrate(responses).drop("code"), "poll_id", PAIR_ORDER)
 
 
+def with_parsed_time(rows: DataFrame) -> DataFrame:
+    """Turn ``lastupdated`` into a time. One that is not in the standard form becomes null and its row stays."""
+    return rows.withColumn("lastupdated", standard_time(F.col("lastupdated")))
+
+
 def label_outcomes(rows: DataFrame, duplicates: Timeline) -> DataFrame:
     """Keep every row, and name the rule that removes it in ``outcome``.
 

@@ -82,9 +82,9 @@ def parse_responses(responses: DataFrame, station_type: str = _RAW_STATION, pric
     return parsed.withColumns(columns).withColumns(lengths).drop("_document")
 
 
-def parse_prices_only(responses: DataFrame) -> DataFrame:
+def parse_prices_only(responses: DataFrame, price_type: str = _RAW_PRICE) -> DataFrame:
     """Like ``parse_responses``, but stations are only checked and counted, which is cheaper."""
-    return parse_responses(responses, station_type=_UNREAD)
+    return parse_responses(responses, _UNREAD, price_type)
 
 
 def classify(responses: DataFrame) -> DataFrame:

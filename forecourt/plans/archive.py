@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import dayfirst_time, standard_time
-from forecourt.operators.cleaning import DUPLICATE_KEY, KEPT, clean, drop_incomplete, label_outcomes
+from forecourt.operators.cleaning import DUPLICATE_KEY, KEPT, clean, drop_incomplete, label_outcomes, with_parsed_time
 from forecourt.operators.dedup import latest
 from forecourt.operators.joins import as_of_join, lookup
 from forecourt.operators.messages import decode_payloads, on_topic
@@ -35,8 +35,7 @@ def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     located = lookup(reports, stations.select("stationcode", "site"), ["stationcode"])
     duplicate_key = ["site", *(name for name in DUPLICATE_KEY if name not in site_columns)]
     newest = latest(clean(located, "poll_id", ["pos"], duplicate_key).drop("site"), KEY, ARRIVAL)
-    detailed = lookup(newest, stations, ["stationcode"]).withColumn("lastupdated", standard_time(F.col("lastupdated")))
-    return detailed.select(*PRICE_FIELDS, *STATION_DETAILS, *ARRIVAL)
+    return with_parsed_time(lookup(newest, stations, ["stationcode"])).select(*PRICE_FIELDS, *STATION_DETAILS, *ARRIVAL)
 
 
 def clean_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import dayfirst_time, standard_time
-from forecourt.operators.cleaning import blank_where_redundant, clean, clean_responses, drop_incomplete
+from forecourt.functions.times import dayfirst_time
+from forecourt.operators.cleaning import (
+    blank_where_redundant,
+    clean,
+    clean_responses,
+    drop_incomplete,
+    with_parsed_time,
+)
 from forecourt.operators.responses import (
     integrate,
     is_answered,
@@ -14,11 +20,11 @@ from forecourt.operators.responses import (
     response_prices,
     response_stations,
 )
-from forecourt.schemas import RECORD_FIELDS
-from forecourt.sources.csv_files import combined_rows, read_csv, write_csv
-from forecourt.sources.feed_api import RecordedTransport, credentials_for_replay, fetch
+from forecourt.schemas import RECORD_FIELDS, SNAPSHOT
+from forecourt.sources.csv_files import combined_rows, save_csv
+from forecourt.sources.feed_api import fetch_recorded
 from forecourt.sources.folders import materialize, output_folder
-from forecourt.sources.json_files import read_json_lines, saved_records, unreadable_files, write_json_lines
+from forecourt.sources.json_files import save_json_lines, saved_records, unreadable_files
 from forecourt.sources.tables import read_table, save_table
 
 
@@ -28,15 +34,18 @@ def export_clean_prices(spark: SparkSession, data_dir: str, output: str | None =
     ``mode`` selects ``snapshot`` or ``delta`` responses, or ``both``. A time that is not in the standard
     form becomes null and its row stays. Returns the rows as read back from the export.
     """
-    cleaned = clean_responses(of_mode(read_table(spark, data_dir, "feed_responses"), mode))
-    timed = cleaned.withColumn("lastupdated", standard_time(F.col("lastupdated")))
-    return _through_csv(timed, output_folder(spark, output, "clean-prices"))
+    return _export_clean(of_mode(read_table(spark, data_dir, "feed_responses"), mode), output)
+
+
+def batch_etl(spark: SparkSession, data_dir: str, output: str | None = None, mode: str = SNAPSHOT) -> DataFrame:
+    """Fetch, pair, clean and export in a single pass, with the recording standing in for the service."""
+    return _export_clean(fetch_recorded(of_mode(read_table(spark, data_dir, "feed_responses"), mode)), output)
 
 
 def export_all_prices(spark: SparkSession, data_dir: str, output: str | None = None, mode: str = "both") -> DataFrame:
     """Export every price of every usable response as CSV, uncleaned, with station details where it has them."""
     prices = integrate(of_mode(read_table(spark, data_dir, "feed_responses"), mode), keep_orphans=True)
-    return _through_csv(prices, output_folder(spark, output, "all-prices"))
+    return save_csv(prices, output_folder(spark, output, "all-prices"))
 
 
 def split_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,7 +72,7 @@ def clean_combined_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the publisher's state as CSV and load it again, with every key and value intact."""
-    return _through_csv(read_table(spark, data_dir, "saved_prices"), output_folder(spark, output, "state-csv"))
+    return save_csv(read_table(spark, data_dir, "saved_prices"), output_folder(spark, output, "state-csv"))
 
 
 def convert_json_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -74,14 +83,12 @@ def convert_json_state(spark: SparkSession, data_dir: str, output: str | None =
     folder = output_folder(spark, output, "json-state")
     files = read_table(spark, data_dir, "state_files")
     save_table(unreadable_files(files), f"{folder}/unreadable")
-    records = saved_records(files)
-    write_json_lines(records, f"{folder}/records")
-    return read_json_lines(spark, f"{folder}/records", records.schema)
+    return save_json_lines(saved_records(files), f"{folder}/records")
 
 
 def fetch_recorded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every recorded request through the authenticated client, and describe what was delivered."""
-    fetched = fetch(read_table(spark, data_dir, "feed_responses"), RecordedTransport(), credentials_for_replay)
+    fetched = fetch_recorded(read_table(spark, data_dir, "feed_responses"))
     body = F.when(is_answered(), F.col("body"))
     return fetched.select(
         "poll_id",
@@ -95,6 +102,6 @@ def fetch_recorded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _through_csv(rows: DataFrame, path: str) -> DataFrame:
-    write_csv(rows, path)
-    return read_csv(rows.sparkSession, path, rows.schema)
+def _export_clean(responses: DataFrame, output: str | None) -> DataFrame:
+    cleaned = with_parsed_time(clean_responses(responses))
+    return save_csv(cleaned, output_folder(responses.sparkSession, output, "clean-prices"))

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.analytics.geography import compare_with_rivals, find_markets, find_sites, mapped_stations
+from forecourt.analytics.geography import (
+    MARKET_RADIUS_KM,
+    RIVAL_RADIUS_KM,
+    compare_with_rivals,
+    find_markets,
+    find_sites,
+    mapped_stations,
+)
 from forecourt.operators.joins import lookup
 from forecourt.operators.prices import last_valid_prices
 from forecourt.sources.tables import read_table
 
 CELLS_PER_DEGREE = [1, 10]
-RIVAL_RADIUS_KM = 5.0
-MARKET_RADIUS_KM = 2.0
 
 
 def nearby_competitors(spark: SparkSession, data_dir: str, radius_km: float = RIVAL_RADIUS_KM) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.responses import of_mode
 from forecourt.schemas import KEY, PRICE_FIELDS, RECORD_FIELDS, SNAPSHOT, STATION_DETAILS, TOPIC
 from forecourt.sources.brokers import FolderBroker
+from forecourt.sources.feed_api import fetch_recorded
 from forecourt.sources.folders import output_folder
 from forecourt.sources.replay import replay
 from forecourt.sources.tables import read_table, stream_table
@@ -23,6 +25,15 @@ def stream_land_responses(spark: SparkSession, data_dir: str, output: str | None
     return landing.polls.history()
 
 
+def stream_poll(spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2) -> DataFrame:
+    """Send the recorded requests as a stream and land the answers. Returns where each feed stands at the end."""
+    folder = output_folder(spark, output, "polling")
+    landing = Landing(spark, folder)
+    for requests in replay(read_table(spark, data_dir, "feed_responses"), "poll_id", f"{folder}/requests", instalments):
+        landing.catch_up(fetch_recorded(requests))
+    return landing.polls.read()
+
+
 def stream_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set unusable responses and unreadable messages aside, with a reason and their raw content."""
     quarantine = Quarantine(spark, output_folder(spark, output, "quarantine"))
@@ -35,14 +46,17 @@ def stream_republish_snapshots(
     spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2
 ) -> DataFrame:
     """Run the simple publisher, and return the published records. ``is_current`` marks those in the feeds' CSV files."""
-    republisher = Republisher(spark, output_folder(spark, output, "republisher"))
-    snapshots = read_table(spark, data_dir, "feed_responses").where(F.col("kind") == SNAPSHOT)
-    republisher.backfill(snapshots, "poll_id", instalments)
+    republisher = _republish(spark, data_dir, output, instalments)
     newest = republisher.polls.read().select("poll_id", F.lit(True).alias("is_current"))
     messages = republisher.messages.read().join(newest, "poll_id", "left").fillna(False, ["is_current"])
     return published_records(messages).select("poll_id", "ordinal", "feed_id", "n_records", "is_current", *RECORD_FIELDS)
 
 
+def stream_republish(spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2) -> DataFrame:
+    """Run the simple publisher, and return what the feeds' CSV files hold at the end."""
+    return _republish(spark, data_dir, output, instalments).current_files()
+
+
 def stream_publisher_state(spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2) -> DataFrame:
     """Run the incremental publisher, export its final state as CSV, and return that state."""
     publisher = _publish(spark, data_dir, output_folder(spark, output, "publisher"), instalments)
@@ -59,7 +73,7 @@ def stream_publisher_messages(
     return records.select("poll_id", "ordinal", "feed_id", "form", "n_records", *RECORD_FIELDS)
 
 
-def stream_publisher_report(
+def stream_snapshot_then_delta(
     spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2
 ) -> DataFrame:
     """Run the incremental publisher, and return each poll's base snapshot and the rows it saved and published."""
@@ -134,12 +148,7 @@ def stream_broker_relay(
     relay.catch_up(stream_table(spark, data_dir, "topic_messages"))
     recorder = TopicRecorder(spark, f"{folder}/subscription")
     recorder.catch_up(broker.subscribe(spark, TOPIC))
-    return recorder.messages.read().select(
-        "msg_id",
-        "topic",
-        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_sha256"),
-    )
+    return recorder.digests()
 
 
 def _publish(
@@ -148,3 +157,9 @@ def _publish(
     publisher = Publisher(spark, folder, settings)
     publisher.backfill(read_table(spark, data_dir, "feed_responses"), "poll_id", instalments)
     return publisher
+
+
+def _republish(spark: SparkSession, data_dir: str, output: str | None, instalments: int) -> Republisher:
+    republisher = Republisher(spark, output_folder(spark, output, "republisher"))
+    republisher.backfill(of_mode(read_table(spark, data_dir, "feed_responses"), SNAPSHOT), "poll_id", instalments)
+    return republisher

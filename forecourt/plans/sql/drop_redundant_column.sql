@@ -1,0 +1,2 @@
+-- uses: pairs
+SELECT * EXCLUDE (code) FROM pairs WHERE code IS NOT NULL

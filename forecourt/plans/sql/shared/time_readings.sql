@@ -1,8 +1,12 @@
--- The strict and the lenient reading of every time text in the archive and the CSV exports.
+-- The strict and the lenient reading of every time text in the archive, the saved state and the CSV exports.
 -- uses: csv_rows
 WITH tidied AS (
     SELECT lastupdated, regexp_replace(trim(lastupdated, ' '), ': +', ':', 'g') AS tidy
-    FROM (SELECT lastupdated FROM price_reports UNION SELECT lastupdated FROM csv_rows)
+    FROM (
+        SELECT lastupdated FROM price_reports
+        UNION SELECT lastupdated FROM saved_prices
+        UNION SELECT lastupdated FROM csv_rows
+    )
 )
 SELECT lastupdated,
     CASE WHEN regexp_full_match(lastupdated, '\d\d/\d\d/\d{4} \d\d:\d\d:\d\d')

@@ -12,6 +12,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A micro-batch runs more generated classes than the default cache holds, and every streaming query
+    # would compile its own copies of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every Column slows the planning of each micro-batch severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

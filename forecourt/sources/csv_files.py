@@ -40,9 +40,10 @@ def header_line(columns: Sequence[str]) -> str:
     return ",".join(map(wire_name, columns))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite a folder of CSV files, with the columns under their wire names."""
+def save_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Overwrite a folder of CSV files, with the columns under their wire names, and return it as read back."""
     rows.select(*_for_writing(rows, rows.columns)).write.mode("overwrite").options(**_FILES).csv(path)
+    return read_csv(rows.sparkSession, path, rows.schema)
 
 
 def write_csv_per_group(

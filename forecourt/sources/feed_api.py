@@ -207,3 +207,8 @@ def fetch(
                 yield pa.RecordBatch.from_pylist([client.call(request | override) for request in pending], arrow_schema)
 
     return requests.mapInArrow(send_all, schema)
+
+
+def fetch_recorded(recording: DataFrame) -> DataFrame:
+    """Replay a table or stream of recorded responses through the client, without any network."""
+    return fetch(recording, RecordedTransport(), credentials_for_replay)

@@ -17,13 +17,17 @@ from forecourt.schemas import KEY, RECORD_FIELDS, TABLE_SCHEMAS, wire_name
 from forecourt.sources import folders
 
 
-def write_json_lines(rows: DataFrame, path: str, keep_nan: bool = False) -> None:
-    """Overwrite a folder of files with one JSON object per line. NaN becomes null unless ``keep_nan``."""
-    rows.select(wire_json(rows.columns, keep_nan)).write.mode("overwrite").text(path)
+def save_json_lines(rows: DataFrame, path: str, keep_nan: bool = False) -> DataFrame:
+    """Overwrite a folder of files with one JSON object per line, and return it as read back.
+
+    NaN becomes null unless ``keep_nan``.
+    """
+    rows.select(wire_json(rows.columns, keep_nan).alias("line")).write.mode("overwrite").text(path)
+    return read_json_lines(rows.sparkSession, path, rows.schema)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Load what ``write_json_lines`` wrote. A damaged line is an error."""
+    """Load what ``save_json_lines`` wrote. A damaged line is an error."""
     in_files = StructType([StructField(wire_name(field.name), field.dataType) for field in schema])
     return spark.read.schema(in_files).option("mode", "FAILFAST").json(path).toDF(*schema.names)
 

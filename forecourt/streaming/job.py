@@ -1,8 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, and three ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,12 +45,3 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that several writes of one micro-batch need. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -76,6 +76,7 @@ class Poller(Landing):
         feeds: DataFrame,
         transport: Transport,
         credentials: Callable[[], Credentials] = credentials_from_environment,
+        snapshots_only: bool = False,
     ):
         super().__init__(spark, folder)
         if spark.conf.get("spark.speculation", "false") == "true" and not transport.repeatable:
@@ -83,6 +84,7 @@ class Poller(Landing):
         self.feeds = feeds
         self.transport = transport
         self.credentials = credentials
+        self.snapshots_only = snapshots_only
         schema = f"{feeds.schema.toNullable().toDDL()}, poll_id BIGINT, kind STRING"
         self.requests = BatchLog(spark, f"{folder}/requests", schema)
 
@@ -94,7 +96,7 @@ class Poller(Landing):
         was_interrupted = self.requests.next_batch_id() > batch_id
         self.requests.append(batch_id, self._next_requests(batch_id))
         requests = self.requests.read_batches([batch_id])
-        if was_interrupted:
+        if was_interrupted or self.snapshots_only:
             requests = requests.withColumn("kind", F.lit(SNAPSHOT))
         super().process(fetch(requests, self.transport, self.credentials), batch_id)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import HOUR_SECONDS, seconds, span_number, whole_units
+from forecourt.operators.caching import cached
 from forecourt.operators.cleaning import drop_keyless
 from forecourt.operators.dedup import earliest, latest
 from forecourt.operators.joins import least_in_lookback
@@ -12,7 +13,7 @@ from forecourt.operators.prices import timed_reports
 from forecourt.operators.timeline import Timeline, running_max
 from forecourt.schemas import ARRIVAL, KEY, TOPIC
 from forecourt.sources.batch_log import BatchLog, KeyedTable
-from forecourt.streaming.job import StreamJob, cached
+from forecourt.streaming.job import StreamJob
 
 _ACCEPTED_SCHEMA = "stationcode STRING, fueltype STRING, updated_at TIMESTAMP_NTZ, price DOUBLE"
 _ALERT_SCHEMA = (

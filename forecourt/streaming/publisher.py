@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.caching import cached
 from forecourt.operators.cleaning import KEPT, drop_keyless, label_responses
 from forecourt.operators.dedup import latest
 from forecourt.operators.joins import lookup
@@ -21,8 +22,8 @@ from forecourt.operators.responses import PAIR_ORDER, is_snapshot
 from forecourt.operators.timeline import Timeline, last_known, overall
 from forecourt.schemas import KEY, RECORD_FIELDS, RECORD_SCHEMA, SNAPSHOT, TOPIC
 from forecourt.sources.batch_log import BatchLog, KeyedTable
-from forecourt.sources.csv_files import write_csv
-from forecourt.streaming.job import StreamJob, cached
+from forecourt.sources.csv_files import save_csv
+from forecourt.streaming.job import StreamJob
 
 # ``ordinal`` is the number of a message's first record among the ``n_records`` that its poll published.
 MESSAGE_SCHEMA = (
@@ -40,7 +41,8 @@ class PublisherSettings:
     """What to publish.
 
     By default only snapshots are cleaned, a key that first appears in a delta is saved but not
-    published, and a snapshot goes out with any repeated keys that cleaning left in it.
+    published, and a snapshot goes out with any repeated keys that cleaning left in it. With
+    ``export_every``, the CSV export of the state is refreshed after that many batches.
     """
 
     topic: str = TOPIC
@@ -48,6 +50,7 @@ class PublisherSettings:
     clean_deltas: bool = False
     publish_inserts: bool = False
     unique_snapshot_keys: bool = False
+    export_every: int | None = None
 
 
 class Publisher(StreamJob):
@@ -83,6 +86,8 @@ class Publisher(StreamJob):
             )
             # Written last: readers take the batches in this table to be complete.
             self.polls.upsert(batch_id, polls.join(counts, "poll_id", "left").fillna(0, ["n_saved", "n_published"]))
+        if self.settings.export_every and (batch_id + 1) % self.settings.export_every == 0:
+            self.export_csv()
 
     def state(self) -> DataFrame:
         """The current price of every feed and key, as of the last complete batch."""
@@ -95,7 +100,7 @@ class Publisher(StreamJob):
         return self.polls.history()
 
     def export_csv(self, path: str | None = None) -> None:
-        write_csv(self.state().select("feed_id", *RECORD_FIELDS), path or f"{self.folder}/state_csv")
+        save_csv(self.state().select("feed_id", *RECORD_FIELDS), path or f"{self.folder}/state_csv")
 
     def _new_polls(self, received: DataFrame, batch_id: int) -> DataFrame:
         """The polls to apply, each with its base."""

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.sources.batch_log import BatchLog
 from forecourt.sources.brokers import RECEIVED_SCHEMA, Broker
@@ -47,3 +48,8 @@ class TopicRecorder(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.messages.append(batch_id, batch)
+
+    def digests(self) -> DataFrame:
+        """The size and hash of every landed payload, for checking them against what was sent."""
+        size = F.octet_length("payload").cast("bigint").alias("payload_bytes")
+        return self.messages.read().select("msg_id", "topic", size, F.sha2("payload", 256).alias("payload_sha256"))

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from forecourt.operators.caching import cached
 from forecourt.operators.cleaning import KEPT, label_responses
 from forecourt.operators.messages import number_in_poll
 from forecourt.operators.responses import is_snapshot
-from forecourt.schemas import RECORD_FIELDS
+from forecourt.schemas import RECORD_FIELDS, RECORD_SCHEMA
+from forecourt.sources import folders
 from forecourt.sources.batch_log import BatchLog, KeyedTable
-from forecourt.sources.csv_files import write_csv_per_group
-from forecourt.streaming.job import StreamJob, cached
+from forecourt.sources.csv_files import read_csv, write_csv_per_group
+from forecourt.streaming.job import StreamJob
 from forecourt.streaming.publisher import MESSAGE_SCHEMA, PublisherSettings, encode_snapshots
 
 
@@ -43,3 +46,10 @@ class Republisher(StreamJob):
             newest = self.polls.read(batch_id + 1).join(arrived, "poll_id", "left_semi")
             current = records.join(newest.select("poll_id"), "poll_id", "left_semi")
             write_csv_per_group(current, newest.select("feed_id"), self.csv_path, "ordinal", RECORD_FIELDS)
+
+    def current_files(self) -> DataFrame:
+        """The rows in all feeds' CSV files."""
+        schema = StructType.fromDDL(f"{RECORD_SCHEMA}, feed_id BIGINT")
+        if not folders.exists(self.spark, self.csv_path):
+            return self.spark.createDataFrame([], schema)
+        return read_csv(self.spark, self.csv_path, schema)

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.caching import cached
 from forecourt.operators.dedup import latest
 from forecourt.operators.messages import decode_payloads, on_topic, unreadable_messages
 from forecourt.operators.timeline import number_rows
-from forecourt.schemas import KEY, RECORD_FIELDS, RECORD_SCHEMA, TOPIC
+from forecourt.schemas import KEY, PRICE_FIELDS, PRICE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA, TOPIC
+from forecourt.sources import folders
 from forecourt.sources.batch_log import SEED_BATCH, BatchLog, KeyedTable
-from forecourt.sources.json_files import read_json_lines, saved_records, write_json_lines
-from forecourt.streaming.job import StreamJob, cached
+from forecourt.sources.json_files import read_json_lines, save_json_lines, saved_records
+from forecourt.streaming.job import StreamJob
 
 # Where a record came from. The names sort in the order in which the two apply.
 FROM_FILE, FROM_MESSAGE = "file", "message"
@@ -47,6 +49,11 @@ class Subscriber(StreamJob):
         file_order = {name: F.col("file_id") for name in self.sequence}
         self._keep(SEED_BATCH, saved_records(state_files).withColumns(file_order), FROM_FILE)
 
+    def restore_export(self, path: str) -> None:
+        """Start from what a subscriber's ``export_json`` wrote, if the path exists. Use this or ``restore``."""
+        if folders.exists(self.spark, path):
+            self.records.upsert(SEED_BATCH, read_json_lines(self.spark, path, self.records.read().schema))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return on_topic(stream, self.topic).select(*self.sequence, "payload")
 
@@ -61,13 +68,29 @@ class Subscriber(StreamJob):
 
         ``state_pos`` numbers the records by their last arrival, so an updated key moves to the end.
         """
-        path = path or f"{self.folder}/state_json"
         with cached(self.records.read()) as state:
             numbered = number_rows(state, self.records.order, "state_pos")
-            write_json_lines(numbered, path, keep_nan=True)
-        return read_json_lines(self.spark, path, numbered.schema)
+            return save_json_lines(numbered, path or f"{self.folder}/state_json", keep_nan=True)
 
     def _keep(self, batch_id: int, records: DataFrame, origin: str) -> None:
         arrival = [*self.sequence, "item_pos"]
         newest = latest(records.select(*RECORD_FIELDS, *arrival), KEY, arrival)
         self.records.upsert(batch_id, newest.withColumn("origin", F.lit(origin)))
+
+
+class LatestPerTopic(StreamJob):
+    """Keeps the latest price per key of every topic in the state store, and mirrors it to the ``prices`` table."""
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = f"topic STRING, {PRICE_SCHEMA}, msg_id BIGINT, item_pos BIGINT"
+        self.prices = KeyedTable(spark, f"{folder}/prices", schema, [*KEY, "topic"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        records = decode_payloads(stream.select("msg_id", "topic", "payload"), PRICE_FIELDS).drop("form")
+        return latest(records, self.prices.keys, ["msg_id", "item_pos"])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.prices.upsert(batch_id, batch)
