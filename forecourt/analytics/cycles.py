@@ -25,10 +25,13 @@ def find_cycles(daily: DataFrame, series: Sequence[str]) -> DataFrame:
     # Of equally cheap days the last is the trough.
     cheapest = F.min(F.struct(price, (-F.unix_date(day)).alias("recency"), day)).over(just_before)
     is_top = (price > F.max(price).over(just_before)) & (price >= F.max(price).over(just_after))
-    days = daily.withColumns({"trough": cheapest, "is_top": is_top, "last_date": F.max(day).over(whole)})
+    ends = {"first_date": F.min(day).over(whole), "last_date": F.max(day).over(whole)}
+    days = daily.withColumns({"trough": cheapest, "is_top": is_top, **ends})
 
     trough_date = F.col("trough.price_date")
-    peaks = days.where(F.col("is_top") & (price > RISE_FACTOR * F.col("trough.price")))
+    # A series may begin in the middle of a jump, so its first day does not count as a trough.
+    is_jump = (price > RISE_FACTOR * F.col("trough.price")) & (trough_date > F.col("first_date"))
+    peaks = days.where(F.col("is_top") & is_jump)
     spaced = peaks.withColumn("gap", F.datediff(trough_date, F.lag(trough_date).over(by_day)))
     cycles = spaced.groupBy(*series, "last_date").agg(
         F.count("gap").alias("n_cycles"),

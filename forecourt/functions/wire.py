@@ -12,6 +12,7 @@ from forecourt.schemas import KEY, RECORD_FIELDS, wire_name
 
 _NUMBERS = ("price", "latitude", "longitude")
 _FLAG = "isadblueavailable"
+_WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def wire_objects(text: Column, fields: Sequence[str] = RECORD_FIELDS) -> Column:
@@ -41,7 +42,7 @@ def wire_json(fields: Sequence[str] = RECORD_FIELDS, keep_nan: bool = False) ->
         column = F.col(name)
         return F.when(is_finite(column), column) if name in _NUMBERS and not keep_nan else column
 
-    text = F.to_json(F.struct(*(value(name).alias(wire_name(name)) for name in fields)), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*(value(name).alias(wire_name(name)) for name in fields)), _WRITE_OPTIONS)
     if not keep_nan:
         return text
     number_field = '([{,]"(?:' + "|".join(re.escape(wire_name(name)) for name in _NUMBERS) + ')":)'

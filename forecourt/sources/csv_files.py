@@ -31,10 +31,19 @@ COMBINED_COLUMNS = (
     "lastupdated",
 )
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_VALUES = {**_DIALECT, "nullValue": r"\N", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_VALUES = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 _FILES = {**_VALUES, "header": "true", "lineSep": "\n"}
 
+_IN_QUOTES = '(?:[^"]++|"")*+'
+_FIELD = f',((?:"{_IN_QUOTES})?[^,]*+)'
+
 
 def header_line(columns: Sequence[str]) -> str:
     return ",".join(map(wire_name, columns))
@@ -87,18 +96,16 @@ def parse_combined_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by ``line_kind`` (``header``, ``row`` or ``broken``) and a row's typed fields.
 
     In these exports an unquoted empty field is null. A number or flag that is not spelt as one is null too.
+    Lines are split by a pattern because ``from_csv`` misreads some that were cut off inside quotes.
     """
     text = F.col("line_text")
-    schema = ", ".join(f"{name} STRING" for name in (*COMBINED_COLUMNS, "damage"))
-    # With a null marker that no text holds, only unquoted empty fields read as null.
-    options = {**_DIALECT, "nullValue": "\ufdd0null\ufdd0", "columnNameOfCorruptRecord": "damage"}
-    parsed = with_computed(lines, "_fields", F.from_csv(text, schema, options))
+    parsed = with_computed(lines, "_fields", F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1))
     line_kind = (
         F.when(text == header_line(COMBINED_COLUMNS), "header")
-        .when(F.col("_fields.damage").isNull() & text.contains(","), "row")
+        .when(F.size("_fields") == len(COMBINED_COLUMNS), "row")
         .otherwise("broken")
     )
-    fields = {name: F.col("_fields")[name] for name in COMBINED_COLUMNS}
+    fields = {name: _unquoted(F.get("_fields", index)) for index, name in enumerate(COMBINED_COLUMNS)}
     flag = F.lower(fields["isadblueavailable"])
     typed = {
         **fields,
@@ -108,6 +115,11 @@ def parse_combined_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumns({"line_kind": line_kind, **typed}).drop("line_text", "_fields")
 
 
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_replace(field, rf'\A"({_IN_QUOTES})"?', "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).when(field != "", field)
+
+
 def combined_rows(lines: DataFrame) -> DataFrame:
     """The typed rows of uncleaned exports, without headers and broken lines."""
     return parse_combined_lines(lines).where(F.col("line_kind") == "row").drop("line_kind")

@@ -134,3 +134,16 @@ def report(poll_id, pos, *fields, received_at=NOON) -> dict:
 def message(msg_id, content, topic="fuel/all", received_at=NOON) -> dict:
     payload = content if content is None or isinstance(content, bytes) else json.dumps(content).encode()
     return {"msg_id": msg_id, "topic": topic, "received_at": received_at, "payload": payload}
+
+
+def strict_json(text):
+    """Parse JSON, refusing NaN and infinities."""
+
+    def refuse(word):
+        raise ValueError(f"{word} is not JSON")
+
+    return json.loads(text, parse_constant=refuse)
+
+
+def physical_plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
