@@ -88,7 +88,7 @@ def _steps(reports: DataFrame) -> DataFrame:
     points, timeline = price_series(plausible_prices(reports))
     time, price = F.col("updated_at"), F.col("price")
     paired = timeline.scan(
-        points,
+        timeline.pin(points),
         before=previous_row(price),
         after=next_row(time, price),
         n_points=running_count(),

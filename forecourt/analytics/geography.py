@@ -9,6 +9,7 @@ from forecourt.operators.components import group_codes
 from forecourt.operators.joins import lookup
 from forecourt.operators.neighbours import find_neighbourhoods
 from forecourt.operators.prices import current_stations
+from forecourt.operators.timeline import number_rows
 from forecourt.schemas import KEY
 from forecourt.sources.folders import materialize
 
@@ -27,29 +28,28 @@ def compare_with_rivals(prices: DataFrame, station_records: DataFrame, radius_km
     stations = materialize(mapped_stations(station_records))
     near = find_neighbourhoods(stations, radius_km)
     offers = materialize(lookup(prices, stations.select("stationcode", "id"), ["stationcode"]))
+    # With one number for price and code, the cheapest is a plain minimum that needs no sort.
+    offers = materialize(number_rows(offers, ["price", "stationcode"], "rank"))
 
     group = ["patch", "fueltype"]
     in_patches = lookup(offers, near.members, ["id"])
-    totals = in_patches.groupBy(*group).agg(F.count("*").alias("n"), F.sum("price").alias("total"))
-    # The cheapest offer in a station's home patch may be its own, so the two cheapest are kept.
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy("price", "stationcode"))
-    leaders = in_patches.withColumn("rank", rank).where("rank <= 2").groupBy(*group)
-    patches = totals.join(leaders.agg(F.sort_array(F.collect_list(F.struct("price", "stationcode"))).alias("best")), group)
+    totals = in_patches.groupBy(*group).agg(
+        F.count("*").alias("n"), F.sum("price").alias("total"), F.min("rank").alias("first")
+    )
+    # The cheapest offer in a station's home patch may be its own, so the runner-up is kept too.
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("rank"))
+    runners_up = in_patches.withColumn("place", place).where("place = 2").selectExpr(*group, "rank AS second")
+    patches = materialize(totals.join(runners_up, group, "left"))
 
-    surroundings = lookup(near.reach.select("id", "patch", "is_home").join(offers, "id"), materialize(patches), group)
-    first, second = F.get("best", 0), F.get("best", 1)
-    others = surroundings.groupBy(*KEY, "price").agg(
-        F.sum(F.col("n") - F.col("is_home").cast("int")).alias("n_rivals"),
-        F.sum(F.col("total") - F.when(F.col("is_home"), F.col("price")).otherwise(0)).alias("total"),
-        F.min(F.when(first["stationcode"] == F.col("stationcode"), second).otherwise(first)).alias("cheapest"),
+    surroundings = lookup(near.reach.join(offers, "id"), patches, group)
+    rivals = surroundings.groupBy(*KEY, "price").agg(
+        F.expr("sum(n - if(is_home, 1, 0))").alias("n_rivals"),
+        F.expr("sum(total - if(is_home, price, 0))").alias("total"),
+        F.expr("min(if(first = rank, second, first))").alias("rank"),
     )
-    return others.selectExpr(
-        *KEY,
-        "price",
-        "n_rivals",
-        "try_divide(total, n_rivals) AS mean_rival_price",
-        "cheapest.stationcode AS cheapest_code",
-        "cheapest.price AS cheapest_price",
+    named = offers.selectExpr("rank", "stationcode AS cheapest_code", "price AS cheapest_price")
+    return lookup(rivals, named, ["rank"], "left").selectExpr(
+        *KEY, "price", "n_rivals", "try_divide(total, n_rivals) AS mean_rival_price", "cheapest_code", "cheapest_price"
     )
 
 
@@ -61,10 +61,15 @@ def find_markets(station_records: DataFrame, radius_km: float) -> DataFrame:
     """
     stations = materialize(mapped_stations(station_records))
     reach = find_neighbourhoods(stations, radius_km).reach
-    counts = reach.groupBy("id", F.col("block").alias("node")).agg((F.sum("n_points") - 1).alias("n_neighbours"))
-    members = counts.join(stations.selectExpr("id", "stationcode AS code"), "id")
-    edges = reach.selectExpr("block AS a", "patch_block AS b").where("a < b")
-    return group_codes(members, edges).selectExpr("code", "least_code AS market_code", "n_codes AS n_stations", "n_neighbours")
+    per_block = reach.groupBy("id", "block", "patch_block").agg(F.sum("n_points").alias("n_points"))
+    surroundings = materialize(
+        per_block.groupBy("id", F.col("block").alias("node")).agg(
+            (F.sum("n_points") - 1).alias("n_neighbours"), F.collect_set("patch_block").alias("blocks")
+        )
+    )
+    members = surroundings.drop("blocks").join(stations.selectExpr("id", "stationcode AS code"), "id")
+    markets = group_codes(members, surroundings.selectExpr("node AS a", "explode(blocks) AS b").where("a < b"))
+    return markets.selectExpr("code", "least_code AS market_code", "n_codes AS n_stations", "n_neighbours")
 
 
 def find_sites(station_records: DataFrame) -> DataFrame:

@@ -18,10 +18,15 @@ _YEAR_FIRST = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
 
 def standard_time(text: Column) -> Column:
     """The time written exactly as ``dd/MM/yyyy HH:mm:ss``; null for other spellings and impossible times."""
+    return F.when(text.rlike(_STANDARD), unchecked_time(text))
+
+
+def unchecked_time(text: Column) -> Column:
+    """A cheaper ``standard_time`` that also accepts a few misspellings. Use it only for measuring."""
     year_first = F.concat(
         text.substr(7, 4), F.lit("-"), text.substr(4, 2), F.lit("-"), text.substr(1, 2), text.substr(11, 9)
     )
-    return F.when(text.rlike(_STANDARD), year_first.try_cast("timestamp_ntz"))
+    return year_first.try_cast("timestamp_ntz")
 
 
 def dayfirst_time(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import seconds, span_number
-from forecourt.operators.skew import find_hot_keys
+from forecourt.operators.skew import find_hot_keys, fits_broadcast
 from forecourt.operators.timeline import Timeline, last_known, running_min
 
 
@@ -18,7 +18,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot keep unmatched dimension rows, as a {how!r} join would.")
-    if _fits_broadcast(dimension):
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
     hot = find_hot_keys(facts, on)
     if hot is None:
@@ -30,11 +30,6 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return salted.drop("_salt")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def as_of_join(
     facts: DataFrame, versions: DataFrame, on: Sequence[str], time: str, tie_break: str, fact_id: Sequence[str]
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import nan_to_null
 from forecourt.operators.dedup import latest
-from forecourt.operators.timeline import Timeline, previous_row
+from forecourt.operators.timeline import Timeline, last_known
 from forecourt.schemas import QUOTE
 
 INSERT, UPDATE, DELETE, UNCHANGED = "insert", "update", "delete", "unchanged"
@@ -52,13 +52,19 @@ def changes(
     return _with_change(paired).where(F.col("op").isin([UPDATE, INSERT] if include_inserts else [UPDATE]))
 
 
-def track_changes(rows: DataFrame, timeline: Timeline) -> DataFrame:
+def track_changes(
+    rows: DataFrame, timeline: Timeline, counts: Column | None = None, era: Column | None = None
+) -> DataFrame:
     """Compare every row with its key's previous one, adding ``op``, ``old_price`` and ``old_lastupdated``.
 
-    This replays any number of polls in one pass. To continue from a state, include its rows.
+    This replays any number of polls in one pass. To continue from a state, include its rows. Rows for
+    which ``counts`` is false replace nothing, and a key starts afresh whenever ``era`` changes.
     """
-    scanned = timeline.scan(rows, _previous=previous_row(_quote().alias("quote")))
-    return _with_change(scanned.withColumn("_old", F.col("_previous.quote")).drop("_previous"))
+    counts, era = (F.lit(True) if column is None else column for column in (counts, era))
+    standing = F.when(counts, F.struct(era.alias("era"), _quote().alias("quote")))
+    scanned = timeline.scan(rows, _previous=last_known(standing, inclusive=False))
+    old = F.when(F.col("_previous.era") == era, F.col("_previous.quote"))
+    return _with_change(scanned.withColumn("_old", old).drop("_previous"))
 
 
 def _quote() -> Column:

@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.geo import cartesian, chord_km
 from forecourt.operators.joins import lookup
+from forecourt.operators.skew import spread
 from forecourt.sources.folders import materialize
 
-CROWD = 64
+CROWD = 48
 
 _AXES = ("x", "y", "z")
+# Coordinates are scaled so that a top-level cube is 1 wide.
+_RADIUS = 0.5
 # Cubes of the first division are half the radius wide, so any two points in one of them are neighbours.
 _DIVISIONS = 4
 # At this depth a cube is as small as the precision of the coordinates.
 _MAX_DEPTH = 20
+_SEARCH_BYTES_PER_TASK = 64 << 10
 
 
 @dataclass(frozen=True)
@@ -41,28 +45,30 @@ class Neighbourhoods:
 
 def find_neighbourhoods(points: DataFrame, radius_km: float, crowd: int = CROWD) -> Neighbourhoods:
     """Search around points with a unique whole-number ``id``, a ``latitude`` and a ``longitude``."""
-    radius = chord_km(radius_km)
-    # In these units a top-level cube is 1 wide and the radius is a half.
-    scaled = cartesian(F.col("latitude"), F.col("longitude"))
-    residents = points.select("id", *((scaled[axis] / (2 * radius)).alias(axis) for axis in _AXES))
-    residents = residents.withColumn("block", F.concat_ws(" ", *_indices(1)))
+    position = cartesian(F.col("latitude"), F.col("longitude"))
+    scaled = ((position[axis] * (_RADIUS / chord_km(radius_km))).alias(axis) for axis in _AXES)
+    residents = points.select("id", *scaled).withColumn("block", _cube(1))
+    point = residents.columns
 
-    searches = residents
+    searches = spread(residents, "id", _SEARCH_BYTES_PER_TASK)
     for axis in _AXES:
-        touched = F.sequence(F.floor(F.col(axis) - 0.5), F.floor(F.col(axis) + 0.5))
-        searches = searches.withColumn(f"_{axis}", F.explode(touched))
-    searches = searches.select(*residents.columns, _patch(0, *(F.col(f"_{axis}") for axis in _AXES)).alias("cube"))
+        touched = F.sequence(F.floor(F.col(axis) - _RADIUS), F.floor(F.col(axis) + _RADIUS))
+        searches = searches.withColumn(f"cube_{axis}", F.explode(touched))
+    searches = searches.select(*point, _name(0, *(F.col(f"cube_{axis}") for axis in _AXES)).alias("cube"))
 
     reach, members = [], []
     for depth in range(_MAX_DEPTH + 1):
         placed = materialize(_divide(residents, depth, crowd))
-        touching = materialize(_touching(searches, placed, depth))
+        touching = _touching(searches, placed, depth)
         reach.append(touching.where("is_inside").select("id", "patch", "n_points", "is_home", "block", "patch_block"))
         members.append(placed.select("patch", "id"))
-        searches = touching.where("NOT is_inside").select(*residents.columns, F.col("patch").alias("cube"))
+        residents = placed.where("is_crowded").select(*point)
+        if residents.isEmpty():
+            break
+        on_boundary = touching.where("n_points > 1 AND NOT is_inside").select(*point, F.col("patch").alias("cube"))
+        searches = spread(materialize(on_boundary), "id", _SEARCH_BYTES_PER_TASK)
         if searches.isEmpty():
             break
-        residents = placed.where("is_crowded").select(*residents.columns)
     return Neighbourhoods(reduce(DataFrame.union, reach), reduce(DataFrame.union, members))
 
 
@@ -71,8 +77,7 @@ def _divide(residents: DataFrame, depth: int, crowd: int) -> DataFrame:
     housed = residents.withColumn("cube", _cube(depth))
     crowded = housed.groupBy("cube").agg((F.count("*") > crowd).alias("is_crowded"))
     flagged = lookup(housed, crowded.where(F.col("is_crowded") & F.lit(depth < _MAX_DEPTH)), ["cube"], "left")
-    alone = _patch(-1, F.col("id"), F.lit(0), F.lit(0))
-    return flagged.withColumn("patch", F.when(F.col("is_crowded"), _cube(depth + 1)).otherwise(alone))
+    return flagged.withColumn("patch", F.when(F.col("is_crowded"), _cube(depth + 1)).otherwise(_own_patch()))
 
 
 def _touching(searches: DataFrame, placed: DataFrame, depth: int) -> DataFrame:
@@ -85,25 +90,22 @@ def _touching(searches: DataFrame, placed: DataFrame, depth: int) -> DataFrame:
     offsets = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
     nearest = _length([F.greatest(below, above, F.lit(0.0)) for below, above in offsets])
     farthest = _length([F.least(below, above) for below, above in offsets])
-    is_home = (F.col("patch") == _cube(depth + 1)) | ((F.col("patch.depth") < 0) & (F.col("patch.x") == F.col("id")))
-    return (
-        lookup(searches, boxes, ["cube"])
-        .where(nearest <= 0.5)
-        .withColumns({"is_inside": farthest <= 0.5, "is_home": is_home})
-        .select("id", *_AXES, "block", "patch", "patch_block", "n_points", "is_inside", "is_home")
-    )
+    # A divided cube holds the searching point exactly if its box does. A lone point may just share the spot.
+    is_home = (nearest == 0) & (F.col("patch").contains(" ") | (F.col("patch") == _own_patch()))
+    near = lookup(searches, boxes, ["cube"]).where(nearest <= _RADIUS)
+    return near.withColumns({"is_inside": farthest <= _RADIUS, "is_home": is_home})
 
 
-def _indices(depth: int) -> list[Column]:
-    return [F.floor(F.col(axis) * _DIVISIONS**depth) for axis in _AXES]
+def _cube(depth: int) -> Column:
+    return _name(depth, *(F.floor(F.col(axis) * _DIVISIONS**depth) for axis in _AXES))
 
 
-def _cube(depth: int) -> Column:
-    return _patch(depth, *_indices(depth))
+def _name(depth: int, *indices: Column) -> Column:
+    return F.concat_ws(" ", F.lit(depth), *indices)
 
 
-def _patch(depth: int, *indices: Column) -> Column:
-    return F.struct(F.lit(depth).alias("depth"), *(index.cast("bigint").alias(axis) for index, axis in zip(indices, _AXES)))
+def _own_patch() -> Column:
+    return F.col("id").cast("string")
 
 
 def _length(sides: list[Column]) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import is_valid_price
-from forecourt.functions.times import DAY_SECONDS, seconds, standard_time
+from forecourt.functions.times import DAY_SECONDS, seconds, standard_time, unchecked_time
 from forecourt.operators.cleaning import drop_keyless
 from forecourt.operators.columns import lift_fields, with_computed
 from forecourt.operators.dedup import latest
@@ -77,8 +77,8 @@ def price_points(timed: DataFrame) -> DataFrame:
 
 def price_series(reports: DataFrame) -> tuple[DataFrame, Timeline]:
     """Each key's price over time, and the timeline to scan it with."""
-    timed = timed_reports(reports)
-    return price_points(timed).drop(*ARRIVAL), Timeline.of(timed, KEY, ["updated_at"])
+    timeline = Timeline.of(reports.withColumn("updated_at", unchecked_time(F.col("lastupdated"))), KEY, ["updated_at"])
+    return price_points(timed_reports(reports)).drop(*ARRIVAL), timeline
 
 
 def daily_prices(reports: DataFrame, carry_days: int = 6) -> DataFrame:

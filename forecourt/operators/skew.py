@@ -1,6 +1,6 @@
-"""Measurements that tell joins and ordered scans how to spread a hot key over many tasks.
+"""Measurements that tell joins and ordered scans how to spread their work over many tasks.
 
-Samples are used only to decide where rows go. Results never depend on them.
+Samples and size estimates only decide where rows go. Results never depend on them.
 """
 
 import math
@@ -15,11 +15,13 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 
 _SAMPLES_PER_HOT_KEY = 100
 _SAMPLES_PER_RANGE = 30
+# Spark does not cut files into splits smaller than this.
+_MIN_SPLIT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too large for one task."""
+    """The keys that are too large for one task: a test for them, their rows, and the pieces to cut those into."""
 
     contains: Column
     n_rows: int
@@ -32,36 +34,57 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """True if the planner's estimate of the size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= threshold
+
+
+def spread(rows: DataFrame, column: str, bytes_per_task: int) -> DataFrame:
+    """Repartition a table that is too small to be read by all cores, ahead of costly work on each row.
+
+    A table that is large enough is left alone.
+    """
+    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    wanted = min(cores, size // bytes_per_task)
+    return rows.repartition(wanted, column) if wanted >= 2 * (size // _MIN_SPLIT_BYTES + 1) else rows
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> HotKeys | None:
     """Find the keys with more rows than ``spark.forecourt.hotKeyRows``, if there are any.
 
-    At most one key per shuffle partition is listed, the largest first. Any key left out is therefore
-    no larger than an average partition.
+    Rows of a key that are equal in the ``distinct`` columns count once. At most one key per shuffle
+    partition is listed, the largest first, so any key left out is no larger than an average partition.
     """
-    spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    partitions = shuffle_partitions(spark)
+    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    partitions = shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / threshold)
+    if distinct:
+        sample = _sample_values(rows, [*keys, *distinct], fraction)
+        size = F.approx_count_distinct(F.xxhash64(*distinct), rsd=0.15)
+    else:
+        sample, size = rows.select(*keys).sample(fraction, seed=0), F.count("*")
     digest = F.xxhash64(*keys)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(digest.alias("digest")).count()
-    largest = sizes.where(F.col("count") > threshold * fraction).orderBy(F.desc("count")).limit(partitions).collect()
+    sizes = sample.groupBy(digest.alias("digest")).agg((size / fraction).alias("n_rows"))
+    largest = sizes.where(F.col("n_rows") > threshold).orderBy(F.desc("n_rows")).limit(partitions).collect()
     if not largest:
         return None
-    n_rows = round(sum(key["count"] for key in largest) / fraction)
+    n_rows = int(sum(key.n_rows for key in largest))
     n_pieces = 4 * min(partitions, math.ceil(n_rows / threshold))
-    return HotKeys(digest.isin([key["digest"] for key in largest]), n_rows, n_pieces)
+    return HotKeys(digest.isin([key.digest for key in largest]), n_rows, n_pieces)
 
 
-def range_number(rows: DataFrame, position: Column, n_rows: int, n_ranges: int) -> Column:
-    """An expression that numbers consecutive, about equally filled ranges of a struct-valued ``position``.
+def range_number(rows: DataFrame, order: Sequence[Column | str], n_rows: int, n_ranges: int) -> Column:
+    """An expression that numbers consecutive, about equally filled ranges of an order.
 
     The boundaries are fixed here, from a sample of bounded size, so the expression gives the same
     answer wherever and however often it is evaluated.
     """
+    position = F.struct(*order)
     fraction = min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1))
-    stride = max(1, round(n_rows * fraction / n_ranges))
-    sample = rows.select(position.alias("position")).sample(fraction, seed=0)
-    picked = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: (index > 0) & (index % stride == 0))
+    stride = max(1, int(n_rows * fraction / n_ranges))
+    sample = _sample_values(rows, order, fraction).select(position.alias("position"))
+    picked = F.filter(F.sort_array(F.collect_set("position")), lambda _, index: (index > 0) & (index % stride == 0))
     as_json, count = sample.agg(picked.alias("picked")).select(F.to_json("picked"), F.size("picked")).first()
     position_type = sample.schema["position"].dataType.simpleString()
     boundaries = F.sort_array(F.from_json(F.lit(as_json), f"array<{position_type}>"))
@@ -71,3 +94,12 @@ def range_number(rows: DataFrame, position: Column, n_rows: int, n_ranges: int)
 
     binary_search_steps = [1 << bit for bit in reversed(range(max(count, 1).bit_length()))]
     return F.aggregate(F.lit(binary_search_steps), F.lit(0), advance)
+
+
+def _sample_values(rows: DataFrame, columns: Sequence[Column | str], fraction: float) -> DataFrame:
+    """A sample drawn by hash. Unlike a random one, the optimizer can move it ahead of a deduplication."""
+    return rows.where(F.hash(*columns) / 2**32 + 0.5 < fraction)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -119,6 +119,7 @@ class Timeline:
 
     keys: Sequence[str]
     order: Sequence[str]
+    is_hot: Column | None = None
     stretch: Column | None = None
 
     @classmethod
@@ -126,45 +127,41 @@ class Timeline:
         """Measure ``rows`` and plan the stretches of their hot keys.
 
         Any frame with these columns can then be scanned, so measure the cheapest one that has about
-        the same distribution, such as the rows before deduplication.
+        the same distribution, such as the rows before filtering and deduplication.
         """
-        hot = find_hot_keys(rows, keys)
+        hot = find_hot_keys(rows, keys, distinct=order)
         if hot is None:
             return cls(keys, order)
-        position = F.struct(F.xxhash64(*keys).alias("_key"), *order)
-        number = range_number(rows.where(hot.contains), position, hot.n_rows, hot.n_pieces)
-        return cls(keys, order, F.when(hot.contains, number))
+        by_key_and_order = [F.xxhash64(*keys).alias("_key"), *order]
+        number = range_number(rows.where(hot.contains), by_key_and_order, hot.n_rows, hot.n_pieces)
+        return cls(keys, order, hot.contains, F.when(hot.contains, number))
 
-    def within(self, *columns: str) -> "Timeline":
-        """The same timeline, restarting wherever one of these columns takes another value.
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """Mark rows with their stretch until ``unpin``, so that several scans in a row share one shuffle."""
+        return rows if self.stretch is None else rows.withColumn(_STRETCH, self.stretch)
 
-        They should have few values, or values that follow one another in the timeline's order.
-        """
-        return replace(self, keys=[*self.keys, *columns])
+    def unpin(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(_STRETCH)
 
     def scan(self, rows: DataFrame, /, **scans: Scan) -> DataFrame:
         """Add one column per named scan."""
         if self.stretch is None:
             frames = _Frames(self.keys, self.order)
             return rows.withColumns({name: scan.within(frames) for name, scan in scans.items()})
+        if _STRETCH not in rows.columns:
+            return self.unpin(self.scan(self.pin(rows), **scans))
 
         pieces = [*self.keys, _STRETCH]
-        rows = rows.withColumn(_STRETCH, self.stretch)
-        summaries = (
-            rows.where(F.col(_STRETCH).isNotNull())
-            .groupBy(*pieces)
-            .agg(*(scan.summarise(F.struct(*self.order)).alias(name) for name, scan in scans.items()))
-        )
+        summaries = (scan.summarise(F.struct(*self.order)).alias(name) for name, scan in scans.items())
         across = _Frames(self.keys, [_STRETCH])
-        carried = summaries.select(
-            F.struct(*pieces).alias("_piece"),
-            F.struct(*(scan.carry(F.col(name), across).alias(name) for name, scan in scans.items())).alias("_carried"),
-        )
+        carries = F.struct(*(scan.carry(F.col(name), across).alias(name) for name, scan in scans.items()))
+        piece = F.when(F.col(_STRETCH).isNotNull(), F.struct(*pieces))
+        carried = rows.where(self.is_hot).groupBy(*pieces).agg(*summaries).select(piece, carries)
         # One row per hot key and per boundary: a small multiple of the number of shuffle partitions.
-        joined = rows.join(F.broadcast(carried), F.struct(*pieces) == F.col("_piece"), "left")
+        joined = rows.join(F.broadcast(carried.toDF("_piece", "_carried")), piece == F.col("_piece"), "left")
         inside = _Frames(pieces, self.order)
         columns = {name: scan.combine(scan.within(inside), F.col("_carried")[name]) for name, scan in scans.items()}
-        return joined.withColumns(columns).drop(_STRETCH, "_piece", "_carried")
+        return joined.withColumns(columns).drop("_piece", "_carried")
 
     def runs(self, rows: DataFrame, equal_in: Sequence[str], marks: Sequence[str]) -> DataFrame:
         """Collapse consecutive rows that are equal in some columns, keeping the last row of each run.
@@ -174,14 +171,14 @@ class Timeline:
         """
         value, mark = F.struct(*equal_in), F.struct(*marks).alias("mark")
         numbered = self.scan(
-            rows,
+            self.pin(rows),
             _row_no=running_count(),
             _first=running_min(F.struct(*self.order, mark)),
             _next=next_row(value.alias("value"), mark),
         )
         ends = numbered.where(~F.col("_next.value").eqNullSafe(value)).withColumn("next_start", F.col("_next.mark"))
         return (
-            self.scan(ends, run_no=running_count(), _before=previous_row("_row_no", "next_start"))
+            self.unpin(self.scan(ends, run_no=running_count(), _before=previous_row("_row_no", "next_start")))
             .withColumn("run_start", F.coalesce("_before.next_start", "_first.mark"))
             .withColumn("run_length", F.col("_row_no") - F.coalesce("_before._row_no", F.lit(0)))
             .drop("_row_no", "_first", "_next", "_before")
@@ -195,7 +192,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, total: str | N
     ``rows`` is read more than once, so materialize it first if it is costly to compute.
     """
     n_rows = rows.count()
-    number = range_number(rows, F.struct(*order), n_rows, 4 * shuffle_partitions(rows.sparkSession))
+    number = range_number(rows, order, n_rows, 4 * shuffle_partitions(rows.sparkSession))
     ranged = rows.withColumn(_STRETCH, number)
     sizes = dict(ranged.groupBy(_STRETCH).count().collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))

@@ -25,8 +25,9 @@ def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports = drop_keyless(read_table(spark, data_dir, "price_reports")).select(*PRICE_FIELDS, *ARRIVAL)
     timeline = Timeline.of(reports, KEY, ["poll_id"])
-    tracked = track_changes(latest(blank_nan_prices(reports), ["poll_id", *KEY], ["pos"]), timeline)
-    return timeline.scan(tracked.where(F.col("op") != UNCHANGED), change_no=running_count())
+    last_in_poll = timeline.pin(latest(blank_nan_prices(reports), ["poll_id", *KEY], ["pos"]))
+    changed = track_changes(last_in_poll, timeline).where(F.col("op") != UNCHANGED)
+    return timeline.unpin(timeline.scan(changed, change_no=running_count()))
 
 
 def price_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -37,7 +37,6 @@ _VALUES = {
     "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 _FILES = {**_VALUES, "header": "true", "lineSep": "\n"}
 
@@ -82,10 +81,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def _for_writing(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     types = dict(rows.dtypes)
 
-    def escaped(name: str) -> Column:
-        return _where_backslashed(F.col(name), r"\A(\\+N)\z", r"\\$1") if types[name] == "string" else F.col(name)
+    def spelt(name: str) -> Column:
+        if types[name] == "string":
+            return _where_backslashed(F.col(name), r"\A(\\+N)\z", r"\\$1")
+        # The writer's own format would cut a time to milliseconds.
+        return F.col(name).cast("string") if types[name] == "timestamp_ntz" else F.col(name)
 
-    return [escaped(name).alias(wire_name(name)) for name in columns]
+    return [spelt(name).alias(wire_name(name)) for name in columns]
 
 
 def _where_backslashed(text: Column, pattern: str, replacement: str) -> Column:
@@ -99,20 +101,18 @@ def parse_combined_lines(lines: DataFrame) -> DataFrame:
     Lines are split by a pattern because ``from_csv`` misreads some that were cut off inside quotes.
     """
     text = F.col("line_text")
-    parsed = with_computed(lines, "_fields", F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1))
+    split = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1), _unquoted)
     line_kind = (
         F.when(text == header_line(COMBINED_COLUMNS), "header")
         .when(F.size("_fields") == len(COMBINED_COLUMNS), "row")
         .otherwise("broken")
     )
-    fields = {name: _unquoted(F.get("_fields", index)) for index, name in enumerate(COMBINED_COLUMNS)}
+    fields = {name: F.get("_fields", index) for index, name in enumerate(COMBINED_COLUMNS)}
     flag = F.lower(fields["isadblueavailable"])
-    typed = {
-        **fields,
-        **{name: decimal_number(fields[name]) for name in ("latitude", "longitude", "price")},
-        "isadblueavailable": F.when(flag.isin("true", "false"), flag == "true"),
-    }
-    return parsed.withColumns({"line_kind": line_kind, **typed}).drop("line_text", "_fields")
+    fields |= {name: decimal_number(fields[name]) for name in ("latitude", "longitude", "price")}
+    fields["isadblueavailable"] = F.when(flag.isin("true", "false"), flag == "true")
+    row = F.struct(line_kind.alias("line_kind"), *(value.alias(name) for name, value in fields.items()))
+    return with_computed(lines, "_fields", split).select("*", F.inline(F.array(row))).drop("line_text", "_fields")
 
 
 def _unquoted(field: Column) -> Column:

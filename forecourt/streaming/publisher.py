@@ -123,8 +123,12 @@ class Publisher(StreamJob):
 
         delta_keys = accepted.where(~is_snapshot()).select(*self.prices.keys).distinct()
         held = self.prices.read(batch_id, matching=delta_keys).withColumn("is_saved", F.lit(True))
-        timeline = Timeline.of(accepted, self.prices.keys, ["poll_id"]).within("base_poll_id", "is_saved")
-        tracked = track_changes(rows.unionByName(held, allowMissingColumns=True), timeline)
+        tracked = track_changes(
+            rows.unionByName(held, allowMissingColumns=True),
+            Timeline.of(accepted, self.prices.keys, ["poll_id", *PAIR_ORDER]),
+            counts=F.col("is_saved"),
+            era=F.col("base_poll_id"),
+        )
 
         in_snapshot = F.col("is_saved") if self.settings.unique_snapshot_keys else F.lit(True)
         in_delta = F.col("is_saved") & F.col("op").isin([UPDATE, INSERT] if self.settings.publish_inserts else [UPDATE])
