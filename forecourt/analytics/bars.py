@@ -10,7 +10,9 @@ from forecourt.sources.batch_log import KeyedTable
 _DAY = (*KEY, "price_date")
 _DAY_SCHEMA = "stationcode STRING, fueltype STRING, price_date DATE"
 _POINT_SCHEMA = f"{_DAY_SCHEMA}, updated_at TIMESTAMP_NTZ, price DOUBLE, poll_id BIGINT, pos BIGINT"
-_BAR_SCHEMA = f"{_DAY_SCHEMA}, open_price DOUBLE, high_price DOUBLE, low_price DOUBLE, close_price DOUBLE, n_points BIGINT"
+_BAR_SCHEMA = (
+    f"{_DAY_SCHEMA}, open_price DOUBLE, high_price DOUBLE, low_price DOUBLE, close_price DOUBLE, n_points BIGINT"
+)
 
 
 class DailyBars:

@@ -46,7 +46,10 @@ def pricing_behaviour(reports: DataFrame, min_reports: int) -> DataFrame:
     prices = _dated_prices(reports).distinct()
     daily = materialize(
         prices.groupBy(*KEY, "day").agg(
-            F.count("*").alias("n"), F.sum("price").alias("total"), F.min("price").alias("low"), F.max("price").alias("high")
+            F.count("*").alias("n"),
+            F.sum("price").alias("total"),
+            F.min("price").alias("low"),
+            F.max("price").alias("high"),
         )
     )
     fuels = materialize(daily.groupBy("fueltype").agg((F.sum("total") / F.sum("n")).alias("usual")))

@@ -65,7 +65,8 @@ def _poll(options: argparse.Namespace) -> None:
     """Poll live feeds and land their responses."""
     spark = build_session()
     feeds = spark.read.schema("feed_id BIGINT, url STRING").options(header=True, mode="FAILFAST").csv(options.feeds)
-    poller = Poller(spark, options.folder, feeds, HttpTransport(options.token_url), snapshots_only=options.snapshots_only)
+    transport = HttpTransport(options.token_url)
+    poller = Poller(spark, options.folder, feeds, transport, snapshots_only=options.snapshots_only)
     poller.start(poller.ticks(), options.interval).awaitTermination()
 
 
@@ -85,7 +86,8 @@ def _publish(options: argparse.Namespace) -> None:
 def _relay(options: argparse.Namespace) -> None:
     """Send a publisher's messages to an MQTT broker."""
     spark = build_session()
-    relay = Relay(spark, options.folder, MqttBroker(options.host, options.port), options.pause, sequence=MESSAGE_SEQUENCE)
+    broker = MqttBroker(options.host, options.port)
+    relay = Relay(spark, options.folder, broker, options.pause, sequence=MESSAGE_SEQUENCE)
     _serve(relay, Publisher(spark, options.publisher).messages.stream(), options)
 
 
@@ -125,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     service.add_argument("--once", action="store_true", help="stop when the input so far is processed")
     stateful = argparse.ArgumentParser(add_help=False)
     stateful.add_argument("--topic", default=TOPIC)
-    stateful.add_argument("--export-every", type=int, default=1, help="batches between exports of the state; 0 for none")
+    stateful.add_argument("--export-every", type=int, default=1, help="batches between state exports; 0 for none")
 
     command(_list)
 

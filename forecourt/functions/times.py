@@ -42,7 +42,7 @@ def seconds(count: int) -> Column:
 
 
 def whole_units(interval: Column, unit: str) -> Column:
-    """How many times ``unit``, such as ``'1 hour'``, fits in a non-negative interval."""
+    """How many times ``unit``, such as ``'1 hour'``, fits in an interval, rounded towards zero."""
     return F.call_function("div", interval, F.expr(f"INTERVAL {unit}"))
 
 

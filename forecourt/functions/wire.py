@@ -10,9 +10,10 @@ from forecourt.functions.json_text import json_boolean, json_number, json_object
 from forecourt.functions.numbers import is_finite
 from forecourt.schemas import KEY, RECORD_FIELDS, wire_name
 
+WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _NUMBERS = ("price", "latitude", "longitude")
 _FLAG = "isadblueavailable"
-_WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def wire_objects(text: Column, fields: Sequence[str] = RECORD_FIELDS) -> Column:
@@ -31,18 +32,23 @@ def wire_field(raw: Column, name: str) -> Column:
     return value.alias(name)
 
 
-def wire_json(fields: Sequence[str] = RECORD_FIELDS, keep_nan: bool = False) -> Column:
-    """The named columns as the text of a JSON object, with nulls spelt out.
-
-    NaN and infinities become null, so any JSON parser can read the result. ``keep_nan`` writes them
-    the way ``wire_objects`` reads them instead, for copies that must restore the same values.
-    """
+def wire_columns(fields: Sequence[str], keep_nan: bool = False) -> list[Column]:
+    """The named columns under their wire names. NaN and infinities become null unless ``keep_nan``."""
 
     def value(name: str) -> Column:
         column = F.col(name)
         return F.when(is_finite(column), column) if name in _NUMBERS and not keep_nan else column
 
-    text = F.to_json(F.struct(*(value(name).alias(wire_name(name)) for name in fields)), _WRITE_OPTIONS)
+    return [value(name).alias(wire_name(name)) for name in fields]
+
+
+def wire_json(fields: Sequence[str] = RECORD_FIELDS, keep_nan: bool = False) -> Column:
+    """The named columns as the text of a JSON object, with nulls spelt out.
+
+    Any JSON parser can read the result. ``keep_nan`` instead writes NaN and infinities the way
+    ``wire_objects`` reads them, for copies of messages that must give the same values.
+    """
+    text = F.to_json(F.struct(*wire_columns(fields, keep_nan)), WRITE_OPTIONS)
     if not keep_nan:
         return text
     number_field = '([{,]"(?:' + "|".join(re.escape(wire_name(name)) for name in _NUMBERS) + ')":)'

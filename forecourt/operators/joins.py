@@ -23,8 +23,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     hot = find_hot_keys(facts, on)
     if hot is None:
         return facts.join(dimension, list(on), how)
-    # A salt made from the row's content sends a retried task's rows where the first attempt sent them.
-    salt = F.when(hot.contains, F.pmod(F.hash(*facts.columns), hot.n_pieces)).otherwise(0)
+    # Unlike a random salt, this one is the same when a task is retried. The partition separates exact copies.
+    salt = F.when(hot.contains, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), hot.n_pieces)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.contains, hot.n_pieces - 1).otherwise(0)))
     salted = facts.withColumn("_salt", salt).join(dimension.withColumn("_salt", every_salt), [*on, "_salt"], how)
     return salted.drop("_salt")

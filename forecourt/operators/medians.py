@@ -17,7 +17,8 @@ def describe_groups(rows: DataFrame, groups: Sequence[str], column: str) -> Data
     """
     value, count, passed, n = F.col(column), F.col("count"), F.col("passed"), F.col("n")
     histogram = materialize(rows.where(value.isNotNull()).groupBy(*groups, column).count())
-    ranked = Timeline.of(histogram, groups, [column]).scan(histogram, passed=running_sum(count), n=overall(F.sum, count))
+    by_value = Timeline.of(histogram, groups, [column])
+    ranked = by_value.scan(histogram, passed=running_sum(count), n=overall(F.sum, count))
     return ranked.groupBy(*groups, "n").agg(
         F.min(value).alias("least"),
         F.min(F.when(2 * passed >= n, value)).alias("lower_median"),

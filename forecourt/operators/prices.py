@@ -93,5 +93,6 @@ def daily_prices(reports: DataFrame, carry_days: int = 6) -> DataFrame:
     next_close = F.lead(day).over(Window.partitionBy(*KEY).orderBy(day))
     last_date = reports.agg(F.max("received_at").cast("date")).scalar()
     spans = closes.withColumn("until", F.least(F.date_sub(next_close, 1), F.date_add(day, carry_days), last_date))
-    carried = spans.where(day <= F.col("until")).withColumn("age", F.explode(F.sequence(F.lit(0), F.datediff("until", day))))
+    ages = F.sequence(F.lit(0), F.datediff("until", day))
+    carried = spans.where(day <= F.col("until")).withColumn("age", F.explode(ages))
     return carried.select(*KEY, F.date_add(day, F.col("age")).alias("price_date"), "price")

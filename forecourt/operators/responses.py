@@ -95,7 +95,8 @@ def classify(responses: DataFrame) -> DataFrame:
 def response_prices(parsed: DataFrame, *keep: str) -> DataFrame:
     """One typed row per price of the parsed responses, with its 0-based position ``pos``."""
     exploded = parsed.select(*POLL_COLUMNS, *keep, F.posexplode("prices").alias("pos", "_raw"))
-    return exploded.select("poll_id", F.col("pos").cast("bigint"), "feed_id", "kind", *_price_fields(F.col("_raw")), *keep)
+    fields = _price_fields(F.col("_raw"))
+    return exploded.select("poll_id", F.col("pos").cast("bigint"), "feed_id", "kind", *fields, *keep)
 
 
 def response_stations(parsed: DataFrame) -> DataFrame:
@@ -158,7 +159,8 @@ def _price_fields(raw: Column) -> list[Column]:
 
 def _station_fields(raw: Column) -> list[Column]:
     location = raw["location"]
-    coordinates = F.struct(*(json_number(json_member(location, name)).alias(name) for name in ("latitude", "longitude")))
+    axes = ("latitude", "longitude")
+    coordinates = F.struct(*(json_number(json_member(location, name)).alias(name) for name in axes))
     return [
         *(wire_field(raw, name) for name in ("brandid", "stationid", "brand", "code", "name", "address")),
         F.when(json_type(location) == "object", coordinates).alias("location"),

@@ -22,7 +22,8 @@ def reconcile(prices: DataFrame) -> DataFrame:
     """Count, per snapshot, the keys on which it agrees and disagrees with the previous one plus the deltas since."""
     spans, compared = _replay_and_compare(prices)
     counted = {"n_matching": UNCHANGED, "n_different": UPDATE, "n_missed": INSERT, "n_withdrawn": DELETE}
-    counts = compared.groupBy("poll_id").agg(*(F.count_if(F.col("op") == op).alias(name) for name, op in counted.items()))
+    tallies = (F.count_if(F.col("op") == op).alias(name) for name, op in counted.items())
+    counts = compared.groupBy("poll_id").agg(*tallies)
     return spans.join(counts, "poll_id", "left").fillna(0, list(counted))
 
 

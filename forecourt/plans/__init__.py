@@ -2,5 +2,6 @@
 
 Every job takes a session and the folder of the input tables, and returns its result as a DataFrame.
 Jobs that write files also take ``output``; without it they write to a new folder under
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``. A CSV or JSON export replaces an earlier export and nothing else, a job that
+keeps state resumes from it, and any other table needs a path that is still free.
 """

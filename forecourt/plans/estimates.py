@@ -28,7 +28,8 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     groups = prices.groupingSets([["fueltype", "report_date"], ["fueltype"]], "fueltype", "report_date")
     quantiles = F.percentile_approx("price", list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    return groups.agg(F.count("*").alias("n_rows"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
+    named = (quantiles[index].alias(name) for index, name in enumerate(QUANTILES))
+    return groups.agg(F.count("*").alias("n_rows"), *named)
 
 
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
         "stations_7d": F.hll_union_agg("sketch").over(by_day.rangeBetween(-6, 0)),
         "stations_to_date": F.hll_union_agg("sketch").over(by_day.rangeBetween(Window.unboundedPreceding, 0)),
     }
-    return days.select("fueltype", "report_date", *(F.hll_sketch_estimate(sketch).alias(name) for name, sketch in periods.items()))
+    estimates = (F.hll_sketch_estimate(sketch).alias(name) for name, sketch in periods.items())
+    return days.select("fueltype", "report_date", *estimates)
 
 
 def approx_noisy_stations(spark: SparkSession, data_dir: str) -> DataFrame:

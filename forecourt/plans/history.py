@@ -34,7 +34,11 @@ def price_history(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write the periods in which each price held, by the prices' own times. A key's last period stays open."""
     points, timeline = price_series(read_table(spark, data_dir, "price_reports"))
     periods = timeline.runs(points, equal_in=["price"], marks=["updated_at"]).selectExpr(
-        *KEY, "run_start.updated_at AS valid_from", "next_start.updated_at AS valid_to", "price", "run_length AS n_points"
+        *KEY,
+        "run_start.updated_at AS valid_from",
+        "next_start.updated_at AS valid_to",
+        "price",
+        "run_length AS n_points",
     )
     return save_table(periods, output_folder(spark, output, "price-history"))
 

@@ -68,7 +68,8 @@ def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "feed_responses")
     prices = response_prices(parse_prices_only(responses))
     stations = response_stations(parse_responses(responses)).withColumnRenamed("code", "stationcode")
-    return prices.join(stations, ["poll_id", "stationcode"]).select(*ARRIVAL, "station_pos", *PRICE_FIELDS, *STATION_DETAILS)
+    pairs = prices.join(stations, ["poll_id", "stationcode"])
+    return pairs.select(*ARRIVAL, "station_pos", *PRICE_FIELDS, *STATION_DETAILS)
 
 
 def integrate_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def flatten_nested(spark: SparkSession, data_dir: str, separator: str = "_") ->
 def extract_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station record's coordinates as columns of their own."""
     records = lift_fields(read_table(spark, data_dir, "station_records"), "location")
-    return records.select("record_id", "code", F.col("location").isNotNull().alias("has_location"), "latitude", "longitude")
+    return records.selectExpr("record_id", "code", "location IS NOT NULL AS has_location", "latitude", "longitude")
 
 
 def source_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,8 @@ def source_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each key's last report as CSV."""
-    return save_csv(last_reports(read_table(spark, data_dir, "price_reports")), output_folder(spark, output, "last-reports"))
+    reports = last_reports(read_table(spark, data_dir, "price_reports"))
+    return save_csv(reports, output_folder(spark, output, "last-reports"))
 
 
 def source_json_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A *current price* is the last valid price to arrive for a station and fuel.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import postcode, tidy_brand
@@ -56,7 +56,8 @@ def cheapest_by_postcode(spark: SparkSession, data_dir: str, top: int = 3) -> Da
     """The cheapest stations for each fuel in each postcode, and how many sell that fuel there."""
     prices = last_valid_prices(read_table(spark, data_dir, "price_reports"))
     located = with_station(prices, read_table(spark, data_dir, "station_records"), "name", "address")
-    offers = materialize(located.withColumn("postcode", postcode(F.col("address"))).dropna(subset="postcode").drop("address"))
+    offers = located.select(*KEY, "price", "name", postcode(F.col("address")).alias("postcode"))
+    offers = materialize(offers.dropna(subset="postcode"))
     market = ["postcode", "fueltype"]
     # Spark applies the rank limit in every task before the shuffle, so a huge postcode sends only its best rows.
     rank = F.row_number().over(Window.partitionBy(*market).orderBy("price", "stationcode"))
@@ -91,11 +92,12 @@ def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     this_week = week_start(start)
     next_week = F.date_add(this_week, 7)
     boundary = next_week.cast("timestamp_ntz")
-    parts = (
-        F.struct(week.alias("week_start"), whole_units(length, "1 second").alias("seconds"))
-        for week, length in ((this_week, F.least(end, boundary) - start), (next_week, F.greatest(end, boundary) - boundary))
-    )
-    held = timeline.scan(points, next=next_row(start)).select(*KEY, "price", F.inline(F.array(*parts))).where("seconds > 0")
+
+    def part(week: Column, length: Column) -> Column:
+        return F.struct(week.alias("week_start"), whole_units(length, "1 second").alias("seconds"))
+
+    parts = F.array(part(this_week, F.least(end, boundary) - start), part(next_week, end - boundary))
+    held = timeline.scan(points, next=next_row(start)).select(*KEY, "price", F.inline(parts)).where("seconds > 0")
     return held.groupBy(*KEY, "week_start").agg(
         F.sum("seconds").alias("seconds_covered"),
         (F.sum(F.col("price") * F.col("seconds")) / F.sum("seconds")).alias("mean_price"),
@@ -105,7 +107,8 @@ def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_rise_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waves of price rises, at most two days apart, that reached several stations of a postcode, and who began each."""
     points, per_key = price_series(read_table(spark, data_dir, "price_reports"))
-    rises = per_key.scan(points, before=previous_row("price")).where(F.col("price") > RISE_FACTOR * F.col("before.price"))
+    steps = per_key.scan(points, before=previous_row("price"))
+    rises = steps.where(F.col("price") > RISE_FACTOR * F.col("before.price"))
     located = with_station(rises, read_table(spark, data_dir, "station_records"), "brand", "address")
     located = located.select(*KEY, "updated_at", "brand", postcode(F.col("address")).alias("postcode"))
     located = materialize(located.dropna(subset="postcode"))

@@ -50,7 +50,8 @@ def encode_row_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_batch_json(spark: SparkSession, data_dir: str, size: int = RECORDS_PER_MESSAGE) -> DataFrame:
     """Each poll's cleaned prices as the texts of array messages."""
     records = number_in_poll(clean_responses(read_table(spark, data_dir, "feed_responses")))
-    return encode_batches(records, ["poll_id"], size=size).select("poll_id", "batch_no", F.col("payload").cast("string"))
+    messages = encode_batches(records, ["poll_id"], size=size)
+    return messages.select("poll_id", "batch_no", F.col("payload").cast("string"))
 
 
 def sink_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

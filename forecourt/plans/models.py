@@ -30,7 +30,9 @@ def predict_price_rise(spark: SparkSession, data_dir: str, cutoff: str = TRAININ
     return predict_rises(read_table(spark, data_dir, "price_reports"), cutoff)
 
 
-def cluster_station_pricing(spark: SparkSession, data_dir: str, n_segments: int = 4, min_reports: int = 10) -> DataFrame:
+def cluster_station_pricing(
+    spark: SparkSession, data_dir: str, n_segments: int = 4, min_reports: int = 10
+) -> DataFrame:
     """Segment stations by how dear they are, how far their prices swing, and on how many days they report."""
     return segment_stations(pricing_behaviour(read_table(spark, data_dir, "price_reports"), min_reports), n_segments)
 

@@ -11,7 +11,9 @@ from forecourt.streaming.dashboards import HourlyPrices, LiveFuelAverages
 from forecourt.streaming.monitors import DeliveryLatency, PriceJumpAlerts, StationSilences, sightings_of
 
 
-def stream_change_feed(spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2) -> DataFrame:
+def stream_change_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2
+) -> DataFrame:
     """Starting from the saved state, publish every change to a known key's price or time, with the old values."""
     feed = ChangeFeed(spark, output_folder(spark, output, "change-feed"))
     feed.seed(read_table(spark, data_dir, "saved_prices"))
@@ -19,7 +21,9 @@ def stream_change_feed(spark: SparkSession, data_dir: str, output: str | None =
     return feed.messages.read().drop("topic", "message_key", "payload")
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2) -> DataFrame:
+def stream_drop_resends(
+    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2
+) -> DataFrame:
     """Pass each distinct price on once, dropping resends and double landings however late they come."""
     resends = ResendFilter(spark, output_folder(spark, output, "resend-filter"))
     resends.backfill(read_table(spark, data_dir, "price_reports"), "poll_id", instalments)

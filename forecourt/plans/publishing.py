@@ -18,7 +18,9 @@ from forecourt.streaming.republisher import Republisher
 from forecourt.streaming.subscriber import Subscriber
 
 
-def stream_land_responses(spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2) -> DataFrame:
+def stream_land_responses(
+    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2
+) -> DataFrame:
     """Land every response once, and mark where a lost delta leaves a feed in need of a new snapshot."""
     landing = Landing(spark, output_folder(spark, output, "landing"))
     landing.backfill(read_table(spark, data_dir, "feed_responses"), "poll_id", instalments)
@@ -45,11 +47,12 @@ def stream_quarantine(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_republish_snapshots(
     spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2
 ) -> DataFrame:
-    """Run the simple publisher, and return the published records. ``is_current`` marks those in the feeds' CSV files."""
+    """Run the simple publisher, and return its records. ``is_current`` marks those in the feeds' CSV files."""
     republisher = _republish(spark, data_dir, output, instalments)
     newest = republisher.polls.read().select("poll_id", F.lit(True).alias("is_current"))
     messages = republisher.messages.read().join(newest, "poll_id", "left").fillna(False, ["is_current"])
-    return published_records(messages).select("poll_id", "ordinal", "feed_id", "n_records", "is_current", *RECORD_FIELDS)
+    records = published_records(messages)
+    return records.select("poll_id", "ordinal", "feed_id", "n_records", "is_current", *RECORD_FIELDS)
 
 
 def stream_republish(spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2) -> DataFrame:
@@ -57,7 +60,9 @@ def stream_republish(spark: SparkSession, data_dir: str, output: str | None = No
     return _republish(spark, data_dir, output, instalments).current_files()
 
 
-def stream_publisher_state(spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2) -> DataFrame:
+def stream_publisher_state(
+    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2
+) -> DataFrame:
     """Run the incremental publisher, export its final state as CSV, and return that state."""
     publisher = _publish(spark, data_dir, output_folder(spark, output, "publisher"), instalments)
     publisher.export_csv()
@@ -91,7 +96,9 @@ def stream_publish_clean_changes(
     return records.select("poll_id", "feed_id", "op", *PRICE_FIELDS, "old_price", "old_lastupdated", "brand", "name")
 
 
-def stream_publisher_restart(spark: SparkSession, data_dir: str, output: str | None = None, stops: int = 1) -> DataFrame:
+def stream_publisher_restart(
+    spark: SparkSession, data_dir: str, output: str | None = None, stops: int = 1
+) -> DataFrame:
     """Stop and restart the publisher on its way through the responses, and count what each feed ended with."""
     folder = output_folder(spark, output, "restarted-publisher")
     for responses in replay(read_table(spark, data_dir, "feed_responses"), "poll_id", f"{folder}/inbox", stops + 1):
@@ -114,7 +121,9 @@ def stream_subscriber_state(spark: SparkSession, data_dir: str, output: str | No
     return subscriber.export_json().select(*PRICE_FIELDS, *STATION_DETAILS, "msg_id", "item_pos", "state_pos")
 
 
-def stream_subscriber_resume(spark: SparkSession, data_dir: str, output: str | None = None, stops: int = 1) -> DataFrame:
+def stream_subscriber_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None, stops: int = 1
+) -> DataFrame:
     """Restore the subscriber from its saved files, apply the messages across a restart, and save the result."""
     folder = output_folder(spark, output, "resumed-subscriber")
     Subscriber(spark, folder).restore(read_table(spark, data_dir, "state_files"))

@@ -59,7 +59,7 @@ def poll_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's runs of failed or malformed polls, the deltas lost in them, and the snapshot that repaired the gap."""
+    """Each feed's runs of failed or malformed polls, the deltas lost in them, and the snapshot that repaired each."""
     responses = read_table(spark, data_dir, "feed_responses")
     polls = Timeline.of(responses, ["feed_id"], ["poll_id"]).scan(
         classify(responses).select("feed_id", "poll_id", "kind", "requested_at", "status"),
@@ -101,7 +101,8 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("feed_id", "poll_id", "section", F.explode("elements").alias("element"))
         .select("feed_id", "poll_id", "section", F.inline(_last_of_each_name(F.col("element"))))
     )
-    seen = fields.groupBy("feed_id", "section", F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
+    typed = fields.withColumns({"field_name": F.col("key"), "json_type": json_type(F.col("value"))})
+    seen = typed.groupBy("feed_id", "section", "field_name", "json_type")
     allowed = [
         f"{section} {sent_as} {name}"
         for section, types in DECLARED_TYPES.items()
@@ -152,7 +153,8 @@ def unmatched_station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     bare = bare_code(F.col("code")).alias("bare")
-    orphans = summary(lookup(reports, records.select("code").distinct(), ["code"], "left_anti").distinct(), "prices_only")
+    unknown = lookup(reports, records.select("code").distinct(), ["code"], "left_anti")
+    orphans = summary(unknown.distinct(), "prices_only")
     guesses = records.groupBy(bare).agg(F.min("code").alias("likely_code"))
     unpriced = summary(records, "stations_only").join(reports.select("code").distinct(), "code", "left_anti")
     guessed = lookup(orphans.select("*", bare), guesses, ["bare"], "left").drop("bare")

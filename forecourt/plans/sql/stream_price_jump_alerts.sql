@@ -8,6 +8,7 @@ WITH accepted AS (
     WINDOW w AS (PARTITION BY stationcode, fueltype ORDER BY poll_id, pos)
 )
 SELECT poll_id, pos, stationcode, fueltype,
-    CASE WHEN price > 1.1::DOUBLE * old_price THEN 'up' WHEN price < 0.9::DOUBLE * old_price THEN 'down' END AS direction,
+    CASE WHEN price > 1.1::DOUBLE * old_price THEN 'up'
+        WHEN price < 0.9::DOUBLE * old_price THEN 'down' END AS direction,
     price, updated_at, old_price, old_updated_at
 FROM tracked WHERE direction IS NOT NULL

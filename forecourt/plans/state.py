@@ -90,6 +90,7 @@ def weekly_state_versions(spark: SparkSession, data_dir: str, output: str | None
     """
     reports = read_table(spark, data_dir, "price_reports")
     reports = reports.withColumn("week_end", F.date_add(week_start(F.col("received_at")), 7)).drop("received_at")
+    # The calendar bounds this list, not the number of reports.
     week_ends = [week.week_end for week in reports.select(F.col("week_end").cast("string")).distinct().collect()]
 
     # After this reduction a key has one row per week, however hot it is.
@@ -138,11 +139,13 @@ def stale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports = read_table(spark, data_dir, "price_reports")
     now = reports.agg(F.max("received_at")).scalar()
-    seen = reports.select(*KEY, "lastupdated").union(read_table(spark, data_dir, "saved_prices").select(*KEY, "lastupdated"))
+    saved = read_table(spark, data_dir, "saved_prices")
+    seen = reports.select(*KEY, "lastupdated").union(saved.select(*KEY, "lastupdated"))
     updates = with_update_time(drop_keyless(seen)).where(F.col("updated_at") <= now)
     keys = materialize(updates.groupBy(*KEY).agg(F.max("updated_at").alias("last_update")))
 
     age = now - F.col("last_update")
     aged = keys.withColumns({"age_days": whole_units(age, "1 day"), "is_stale": age > seconds(WEEK_SECONDS)})
-    stations = Timeline.of(keys, ["stationcode"], ["fueltype"]).scan(aged, station_active=overall(F.max, ~F.col("is_stale")))
+    per_station = Timeline.of(keys, ["stationcode"], ["fueltype"])
+    stations = per_station.scan(aged, station_active=overall(F.max, ~F.col("is_stale")))
     return stations.where("is_stale").drop("is_stale")

@@ -76,7 +76,8 @@ class KeyedTable:
 
     An upsert writes only its own rows. The current row of a key is the greatest by the ``order``
     columns, and then the one upserted last. After every ``compact_every`` upserts the current rows
-    are saved whole, which bounds what a reader has to merge. Earlier versions stay readable.
+    are saved whole, which bounds what a reader has to merge. Nothing is deleted: batches before the
+    newest one under ``compacted`` serve only ``history`` and reads of earlier versions.
     """
 
     def __init__(
@@ -133,3 +134,26 @@ class KeyedTable:
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, [*self.order, "_batch_id"])
+
+
+class RangedLog(BatchLog):
+    """A ``BatchLog`` that notes each batch's range of a whole-number column, so reads need not open them all."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+        super().__init__(spark, path, schema)
+        self.column = column
+        self._ranges = KeyedTable(spark, f"{path}/ranges", "batch_id BIGINT, low BIGINT, high BIGINT", ["batch_id"])
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        super().append(batch_id, rows)
+        bounds = self.read_batches([batch_id]).agg(F.lit(batch_id), F.min(self.column), F.max(self.column))
+        self._ranges.upsert(batch_id, bounds.toDF("batch_id", "low", "high"))
+
+    def read_near(self, rows: DataFrame, before: int, below: int = 0, above: int = 0) -> DataFrame:
+        """The rows of the batches before the given one that lie in the range of ``rows``, widened by two margins."""
+        if not self.batch_ids(before):
+            return self.read_batches([])
+        low, high = rows.agg(F.min(self.column) - below, F.max(self.column) + above).first()
+        overlapping = self._ranges.read(before).where((F.col("low") <= high) & (F.col("high") >= low))
+        batch_ids = [batch.batch_id for batch in overlapping.collect()]
+        return self.read_batches(batch_ids).where(F.col(self.column).between(low, high))

@@ -145,6 +145,9 @@ class _Subscription(SimpleDataSourceStreamReader):
         self._inbox = queue.SimpleQueue()
         client = self._broker.new_client()
         client.on_connect = lambda *_: client.subscribe(self._topic, qos=1)
-        client.on_message = lambda _client, _data, message: self._inbox.put((message.topic, _utc_now(), message.payload))
+        client.on_message = self._receive
         client.connect(self._broker.host, self._broker.port)
         client.loop_start()
+
+    def _receive(self, _client, _user_data, message) -> None:
+        self._inbox.put((message.topic, _utc_now(), message.payload))

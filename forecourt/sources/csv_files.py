@@ -12,7 +12,9 @@ from pyspark.sql.types import StructField, StructType
 
 from forecourt.functions.numbers import decimal_number
 from forecourt.operators.columns import with_computed
+from forecourt.operators.skew import shuffle_partitions
 from forecourt.schemas import wire_name
+from forecourt.sources.folders import check_replaceable
 
 # The columns of an uncleaned export, in file order.
 COMBINED_COLUMNS = (
@@ -50,13 +52,12 @@ def header_line(columns: Sequence[str]) -> str:
 
 def save_csv(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder of CSV files, with the columns under their wire names, and return it as read back."""
+    check_replaceable(rows.sparkSession, path, "csv")
     rows.select(*_for_writing(rows, rows.columns)).write.mode("overwrite").options(**_FILES).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def write_csv_per_group(
-    rows: DataFrame, groups: DataFrame, path: str, order: str, columns: Sequence[str]
-) -> None:
+def write_csv_per_group(rows: DataFrame, groups: DataFrame, path: str, order: str, columns: Sequence[str]) -> None:
     """Overwrite one CSV file per row of ``groups``, and leave the files of other groups alone.
 
     A group without rows is left with a header only. Each group is written by one task, so use this
@@ -64,9 +65,10 @@ def write_csv_per_group(
     """
     headers = groups.select("*", F.lit(None).alias(order), F.lit(header_line(columns)).alias("line"))
     lines = rows.select(*groups.columns, order, F.to_csv(F.struct(*_for_writing(rows, columns)), _VALUES).alias("line"))
-    files = lines.unionByName(headers).repartition(*groups.columns).sortWithinPartitions(*groups.columns, order)
-    writer = files.drop(order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*groups.columns).text(path)
+    # The work is in opening files, so the number of tasks is fixed rather than left to follow the bytes.
+    files = lines.unionByName(headers).repartition(shuffle_partitions(rows.sparkSession), *groups.columns)
+    writer = files.sortWithinPartitions(*groups.columns, order).drop(order).write.partitionBy(*groups.columns)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system, for job output and intermediate tables."""
 
+import re
 import tempfile
 import uuid
 from pathlib import Path
@@ -48,7 +49,19 @@ def exists(spark: SparkSession, location: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+    if not file_system.exists(path):
+        return []
+    # Joined in the JVM, since fetching thousands of entries one by one would take seconds.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    joined = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return [entry.rpartition("/")[2] for entry in joined.split(f",{file_system.makeQualified(path)}") if entry]
+
+
+def check_replaceable(spark: SparkSession, folder: str, extension: str) -> None:
+    """Refuse a target for an export unless it is new, empty or holds nothing but an earlier export."""
+    for name in list_names(spark, folder):
+        if not re.fullmatch(rf"_SUCCESS|_temporary|part-.*\.{extension}", name):
+            raise FileExistsError(f"{folder} holds {name}, which is not part of an earlier export.")
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -59,5 +72,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark.sparkContext._jvm, name)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from forecourt.functions.wire import wire_json, wire_objects
+from forecourt.functions.wire import WRITE_OPTIONS, wire_columns, wire_objects
 from forecourt.operators.messages import decode_records
 from forecourt.operators.timeline import number_rows
 from forecourt.schemas import KEY, RECORD_FIELDS, TABLE_SCHEMAS, wire_name
@@ -20,9 +20,10 @@ from forecourt.sources import folders
 def save_json_lines(rows: DataFrame, path: str, keep_nan: bool = False) -> DataFrame:
     """Overwrite a folder of files with one JSON object per line, and return it as read back.
 
-    NaN becomes null unless ``keep_nan``.
+    The JSON is strictly valid: NaN becomes null or, with ``keep_nan``, the text ``"NaN"``, which loads as NaN.
     """
-    rows.select(wire_json(rows.columns, keep_nan).alias("line")).write.mode("overwrite").text(path)
+    folders.check_replaceable(rows.sparkSession, path, "json")
+    rows.select(*wire_columns(rows.columns, keep_nan)).write.mode("overwrite").options(**WRITE_OPTIONS).json(path)
     return read_json_lines(rows.sparkSession, path, rows.schema)
 
 

@@ -9,11 +9,13 @@ from forecourt.operators.dedup import latest
 from forecourt.operators.messages import decode_payloads, on_topic
 from forecourt.operators.prices import valid_prices, with_station, with_update_time
 from forecourt.schemas import ARRIVAL, KEY, TOPIC
-from forecourt.sources.batch_log import BatchLog, KeyedTable
+from forecourt.sources.batch_log import BatchLog, KeyedTable, RangedLog
 from forecourt.streaming.job import StreamJob
 
 _HOUR_KEY = ("hour_start", "fueltype", "brand")
-_COUNTED_SCHEMA = "poll_id BIGINT, pos BIGINT, stationcode STRING, fueltype STRING, hour_start TIMESTAMP_NTZ, price DOUBLE"
+_COUNTED_SCHEMA = (
+    "poll_id BIGINT, pos BIGINT, stationcode STRING, fueltype STRING, hour_start TIMESTAMP_NTZ, price DOUBLE"
+)
 _HOURS_SCHEMA = (
     "hour_start TIMESTAMP_NTZ, fueltype STRING, brand STRING, "
     "n_reports BIGINT, min_price DOUBLE, sum_price DOUBLE, max_price DOUBLE"
@@ -33,7 +35,7 @@ class HourlyPrices(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, station_records: DataFrame):
         super().__init__(spark, folder)
         self.station_records = station_records
-        self.counted = BatchLog(spark, f"{folder}/counted", _COUNTED_SCHEMA)
+        self.counted = RangedLog(spark, f"{folder}/counted", _COUNTED_SCHEMA, "poll_id")
         self.hours = KeyedTable(spark, f"{folder}/hours", _HOURS_SCHEMA, _HOUR_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -41,8 +43,7 @@ class HourlyPrices(StreamJob):
         return priced.select(*ARRIVAL, *KEY, hour_start(F.col("updated_at")).alias("hour_start"), "price")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.agg(F.min("poll_id"), F.max("poll_id")).first()
-        seen = self.counted.read(batch_id).where(F.col("poll_id").between(first, last))
+        seen = self.counted.read_near(batch, before=batch_id)
         self.counted.append(batch_id, batch.distinct().join(seen, list(ARRIVAL), "left_anti"))
 
         fresh = self.counted.read_batches([batch_id])

@@ -12,7 +12,7 @@ from forecourt.operators.messages import decode_payloads, on_topic
 from forecourt.operators.prices import timed_reports
 from forecourt.operators.timeline import Timeline, running_max
 from forecourt.schemas import ARRIVAL, KEY, TOPIC
-from forecourt.sources.batch_log import BatchLog, KeyedTable
+from forecourt.sources.batch_log import BatchLog, KeyedTable, RangedLog
 from forecourt.streaming.job import StreamJob
 
 _ACCEPTED_SCHEMA = "stationcode STRING, fueltype STRING, updated_at TIMESTAMP_NTZ, price DOUBLE"
@@ -20,10 +20,11 @@ _ALERT_SCHEMA = (
     "poll_id BIGINT, pos BIGINT, stationcode STRING, fueltype STRING, direction STRING, "
     "price DOUBLE, updated_at TIMESTAMP_NTZ, old_price DOUBLE, old_updated_at TIMESTAMP_NTZ"
 )
+_LAST_SEEN_SCHEMA = "stationcode STRING, last TIMESTAMP_NTZ"
 _SILENCE_SCHEMA = "stationcode STRING, silent_from TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ"
 _SIGHTING_KEY = (*KEY, "lastupdated")
 _SIGHTING_SCHEMA = (
-    "msg_id BIGINT, poll_id BIGINT, pos BIGINT, received_at TIMESTAMP_NTZ, "
+    "msg_id BIGINT, poll_id BIGINT, pos BIGINT, received_at TIMESTAMP_NTZ, second BIGINT, "
     "stationcode STRING, fueltype STRING, lastupdated STRING"
 )
 _LATENCY_SCHEMA = "msg_id BIGINT, stationcode STRING, fueltype STRING, poll_id BIGINT, pos BIGINT, latency_ms BIGINT"
@@ -72,7 +73,7 @@ class StationSilences(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, hours: int = 168):
         super().__init__(spark, folder)
         self.limit_seconds = hours * HOUR_SECONDS
-        self.last_seen = KeyedTable(spark, f"{folder}/last_seen", "stationcode STRING, last TIMESTAMP_NTZ", ["stationcode"])
+        self.last_seen = KeyedTable(spark, f"{folder}/last_seen", _LAST_SEEN_SCHEMA, ["stationcode"])
         self.silences = KeyedTable(spark, f"{folder}/silences", _SILENCE_SCHEMA, ["stationcode", "silent_from"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -121,25 +122,17 @@ class DeliveryLatency(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_seconds: int = 600):
         super().__init__(spark, folder)
         self.max_seconds = max_seconds
-        self.sightings = BatchLog(spark, f"{folder}/sightings", _SIGHTING_SCHEMA)
+        self.sightings = RangedLog(spark, f"{folder}/sightings", _SIGHTING_SCHEMA, "second")
         self.latencies = KeyedTable(spark, f"{folder}/latencies", _LATENCY_SCHEMA, ["msg_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.sightings.append(batch_id, batch)
-        seen, is_message = self.sightings.read(batch_id + 1), F.col("msg_id").isNotNull()
-        affected = is_message & _received_around(self.sightings.read_batches([batch_id]), 0, self.max_seconds)
-        messages = seen.where(affected).drop(*ARRIVAL)
-        reports = seen.where(~is_message & _received_around(messages, self.max_seconds, 0))
+        self.sightings.append(batch_id, batch.withColumn("second", span_number(F.col("received_at"), 1)))
+        arrived, is_message = self.sightings.read_batches([batch_id]), F.col("msg_id").isNotNull()
+        messages = self.sightings.read_near(arrived, batch_id + 1, above=self.max_seconds).where(is_message)
+        reports = self.sightings.read_near(messages, batch_id + 1, below=self.max_seconds).where(~is_message)
         reports = reports.withColumn("report", F.struct(*ARRIVAL, "received_at"))
         matched = least_in_lookback(messages, reports, _SIGHTING_KEY, "received_at", self.max_seconds, "report")
         latency_ms = whole_units(F.col("received_at") - F.col("report.received_at"), "1 millisecond")
         self.latencies.upsert(
             batch_id, matched.select("msg_id", *KEY, "report.poll_id", "report.pos", latency_ms.alias("latency_ms"))
         )
-
-
-def _received_around(rows: DataFrame, seconds_before: int, seconds_after: int) -> Column:
-    """A filter for the times near those of ``rows``. Its bounds are literals, so scans can skip files."""
-    bounds = rows.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
-    first, last = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
-    return F.col("received_at").between(first - seconds(seconds_before), last + seconds(seconds_after))

@@ -106,7 +106,9 @@ class Publisher(StreamJob):
         """The polls to apply, each with its base."""
         own_base = F.when(is_snapshot(), F.col("poll_id")).alias("known_base")
         arrived = received.select("feed_id", "poll_id", own_base).distinct()
-        applied = self.polls.read(batch_id).selectExpr("feed_id", "poll_id", "base_poll_id known_base", "poll_id applied")
+        applied = self.polls.read(batch_id).selectExpr(
+            "feed_id", "poll_id", "base_poll_id AS known_base", "poll_id AS applied"
+        )
         polls = arrived.unionByName(applied, allowMissingColumns=True)
         placed = Timeline.of(received, ["feed_id"], ["poll_id"]).scan(
             polls, base_poll_id=last_known(F.col("known_base")), last_applied=overall(F.max, F.col("applied"))
@@ -119,7 +121,8 @@ class Publisher(StreamJob):
         is_kept = F.col("outcome") == KEPT
         accepted = drop_keyless(received).where(is_kept if self.settings.clean_deltas else is_kept | ~is_snapshot())
         last_first = Window.partitionBy("poll_id", *KEY).orderBy(*map(F.desc, PAIR_ORDER))
-        rows = accepted.join(polls.drop("feed_id"), "poll_id").withColumn("is_saved", F.row_number().over(last_first) == 1)
+        is_last = F.row_number().over(last_first) == 1
+        rows = accepted.join(polls.drop("feed_id"), "poll_id").withColumn("is_saved", is_last)
 
         delta_keys = accepted.where(~is_snapshot()).select(*self.prices.keys).distinct()
         held = self.prices.read(batch_id, matching=delta_keys).withColumn("is_saved", F.lit(True))
@@ -156,4 +159,5 @@ def encode_snapshots(numbered: DataFrame, settings: PublisherSettings) -> DataFr
 
 def published_records(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Decode a publisher's messages, giving every record its own ``ordinal``."""
-    return decode_payloads(messages, fields).withColumn("ordinal", F.col("ordinal") + F.col("item_pos")).drop("item_pos")
+    records = decode_payloads(messages, fields)
+    return records.withColumn("ordinal", F.col("ordinal") + F.col("item_pos")).drop("item_pos")

@@ -8,6 +8,8 @@ from forecourt.operators.responses import classify, is_usable
 from forecourt.sources.batch_log import BatchLog
 from forecourt.streaming.job import StreamJob
 
+_REJECT_SCHEMA = "origin STRING, origin_id BIGINT, reason STRING, raw BINARY"
+
 
 def rejects_of(responses: DataFrame, messages: DataFrame) -> DataFrame:
     """The unusable responses and unreadable messages, each with a reason and its raw bytes."""
@@ -29,7 +31,7 @@ class Quarantine(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.rejects = BatchLog(spark, f"{folder}/rejects", "origin STRING, origin_id BIGINT, reason STRING, raw BINARY")
+        self.rejects = BatchLog(spark, f"{folder}/rejects", _REJECT_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.rejects.append(batch_id, batch)

@@ -17,7 +17,19 @@ TEXTS = ["Alpha", 'a "b", c', "back\\slash\\", "two\nlines", "cr\r\nlf", " padde
 PLACES = [(-33.5, 151.2), (-33.51, 151.21), (-33.52, 151.22), (-33.54, 151.2), (10.0, 179.995), (10.0, -179.995)] * 2
 PLACES += [(90.0, 0.0), (89.995, 120.0), (0.0, 0.0), (95.0, 10.0), (NAN, 1.0), (None, 2.0)]
 ODD_TIMES = ["05/10/2025 02: 30: 00", "5/10/2025 2:30", "2025-10-05T02:30:00", "31/09/2025 01:00:00", "", None]
-BROKEN_JSON = ["", "null", "42", '"text"', "[1]", "[null]", "[{}, 2]", '{"a": False}', "{} {}", "<html>", '{"prices": [{']
+BROKEN_JSON = [
+    "",
+    "null",
+    "42",
+    '"text"',
+    "[1]",
+    "[null]",
+    "[{}, 2]",
+    '{"a": False}',
+    "{} {}",
+    "<html>",
+    '{"prices": [{',
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -52,7 +64,9 @@ class _Maker(Random):
             "stationid": self.choice(["", "", "", "", f"S{self.randrange(30)}"]),
             "brand": self.choice(["Alpha"] * 12 + [" ALPHA ", "Éclair", "éCLAIR", None]),
             "name": self.choice(TEXTS),
-            "address": self.choice(["1 MAIN ST 2000"] * 9 + [" 1  main st 2000 ", "9 HIGH ST 0800", "NO CODE", "", None]),
+            "address": self.choice(
+                ["1 MAIN ST 2000"] * 9 + [" 1  main st 2000 ", "9 HIGH ST 0800", "NO CODE", "", None]
+            ),
             "isadblueavailable": self.choice([True, False] * 6 + [None]),
             "latitude": latitude,
             "longitude": longitude,
@@ -65,7 +79,11 @@ class _Maker(Random):
 
     def drifted(self, record: dict) -> dict:
         """A record with its JSON names, now and then with a field mistyped, missing or unknown."""
-        names = {"isadblueavailable": "isAdBlueAvailable", "latitude": "location.latitude", "longitude": "location.longitude"}
+        names = {
+            "isadblueavailable": "isAdBlueAvailable",
+            "latitude": "location.latitude",
+            "longitude": "location.longitude",
+        }
         record = {names.get(name, name): value for name, value in record.items()}
         if self.random() < 0.15:
             record[self.choice(list(record))] = self.choice([7, "150.5", "true", "NaN", True, [1], {"a": 1}])
@@ -125,7 +143,9 @@ class _Maker(Random):
             payload = self.choice([change.encode()] * 12 + [self.wire_text().encode()] * 6 + [None, b"\xffA"])
             delay = timedelta(seconds=self.choice([-1, 0, 0.0019, 45.5, 599.9, 600, 600.000001, 3600]))
             topic = self.choice(["fuel/all"] * 6 + ["Fuel/All"])
-            rows.append({"msg_id": msg_id, "topic": topic, "received_at": report["received_at"] + delay, "payload": payload})
+            rows.append(
+                {"msg_id": msg_id, "topic": topic, "received_at": report["received_at"] + delay, "payload": payload}
+            )
         return rows
 
     def saved_prices(self) -> list[dict]:

@@ -3,7 +3,6 @@
 import json
 import math
 import os
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -29,7 +28,8 @@ def arrow_table(schema: str, rows) -> pa.Table:
     """Rows given as dicts, in which absent columns are null, or as tuples."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist(
-        [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema
+        [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row, strict=True)) for row in rows],
+        arrow_schema,
     )
 
 
@@ -86,22 +86,6 @@ def assert_matches_definition(result, job: str, data_dir: str) -> None:
     assert_same_rows(result, run_sql(data_dir, definition(job)))
 
 
-@contextmanager
-def settings(spark, values: dict):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def station(code, **changes) -> dict:
     """A complete station, as it appears in a response."""
     return {

@@ -1,6 +1,5 @@
 """Relaying to brokers. A file stands in for the MQTT broker, whose address is made up."""
 
-import time
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +8,9 @@ from forecourt.sources.brokers import FolderBroker, MqttBroker
 from forecourt.streaming.relay import Relay, TopicRecorder
 from tests.support import frame, message, tuples
 
-MESSAGES = [message(number, f"m{number}".encode(), "other" if number == 3 else "fuel/all") for number in (5, 1, 3, 2, 4)]
+MESSAGES = [
+    message(number, f"m{number}".encode(), "other" if number == 3 else "fuel/all") for number in (5, 1, 3, 2, 4)
+]
 
 
 def test_a_relay_keeps_order_and_its_default_pace(spark, tmp_path):
@@ -51,7 +52,8 @@ def test_messages_pass_through_an_mqtt_client_both_ways(spark, tmp_path):
         loop_stop = disconnect
 
     broker = MqttBroker("broker.example", new_client=Client)
-    Relay(spark, str(tmp_path / "relay"), broker, pause_seconds=0).backfill(frame(spark, "topic_messages", MESSAGES), "msg_id")
+    relay = Relay(spark, str(tmp_path / "relay"), broker, pause_seconds=0)
+    relay.backfill(frame(spark, "topic_messages", MESSAGES), "msg_id")
     recorder = TopicRecorder(spark, str(tmp_path / "recorder"))
     query = recorder.start(broker.subscribe(spark, "fuel/all"), interval_seconds=0.2)
     query.processAllAvailable()

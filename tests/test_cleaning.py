@@ -36,13 +36,18 @@ def test_each_row_is_removed_by_the_first_rule_it_breaks(responses):
 
 def test_the_current_price_is_the_last_one_that_cleaning_keeps(spark, tmp_path):
     reports = [report(1, pos, *row.values()) for pos, (row, _) in enumerate(OUTCOMES)]
-    records = [{**row, "record_id": index, "received_at": NOON, "isadblueavailable": True} for index, row in enumerate(STATIONS)]
+    records = [
+        {**row, "record_id": index, "received_at": NOON, "isadblueavailable": True}
+        for index, row in enumerate(STATIONS)
+    ]
     data_dir = write_tables(tmp_path, price_reports=reports * 2, station_records=records)
     assert tuples(current_prices(spark, data_dir), "pos") == [(2,), (6,), (11,)]
 
 
 def test_prices_pair_only_with_stations_of_their_own_response(spark):
-    first = response(1, "delta", [station("7"), station(None), station(7)], [price(code, "E10", 1) for code in ("7", None, "007")])
+    first = response(
+        1, "delta", [station("7"), station(None), station(7)], [price(code, "E10", 1) for code in ("7", None, "007")]
+    )
     responses = frame(spark, "feed_responses", [first, response(2, "delta", [station("007")], [price("7", "E10", 1)])])
     columns = ("poll_id", "pos", "station_pos")
     assert tuples(integrate(responses), *columns) == [(1, 0, 0), (1, 0, 2)]

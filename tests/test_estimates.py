@@ -18,7 +18,10 @@ def busy_dir(tmp_path_factory):
     codes = ["flood"] * 30_000 + ["just over"] * 500 + ["just under"] * 399 + [str(n // 2) for n in range(69_101)]
     random.shuffle(codes)
     days = [NOON + timedelta(days=offset) for offset in (0, 1, 7, 8, 20)]
-    rows = [report(1, pos, code, "R91", random.expovariate(0.01), received_at=random.choice(days)) for pos, code in enumerate(codes)]
+    rows = [
+        report(1, pos, code, "R91", random.expovariate(0.01), received_at=random.choice(days))
+        for pos, code in enumerate(codes)
+    ]
     return write_tables(tmp_path_factory.mktemp("busy"), price_reports=rows)
 
 

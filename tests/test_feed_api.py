@@ -21,7 +21,13 @@ from forecourt.sources.feed_api import (
 )
 
 CREDENTIALS = Credentials("made-up-key", "made-up-secret")
-REQUEST = {"poll_id": 12, "feed_id": 1, "kind": "delta", "url": "https://feed.example", "requested_at": datetime(2025, 4, 3)}
+REQUEST = {
+    "poll_id": 12,
+    "feed_id": 1,
+    "kind": "delta",
+    "url": "https://feed.example",
+    "requested_at": datetime(2025, 4, 3),
+}
 
 
 @pytest.fixture
@@ -78,7 +84,14 @@ def test_an_expired_token_is_renewed_once(service):
 
 
 def test_failures_become_rows_that_hold_no_secret(service):
-    service.replies = [refusal(403), "[]", token("t1"), TimeoutError("timed out"), refusal(503), ValueError("made-up-key")]
+    service.replies = [
+        refusal(403),
+        "[]",
+        token("t1"),
+        TimeoutError("timed out"),
+        refusal(503),
+        ValueError("made-up-key"),
+    ]
     conversation = client()
     answers = [conversation.call(REQUEST) for _ in range(5)]
     assert [answer["http_status"] for answer in answers] == [None, None, None, 503, None]

@@ -24,7 +24,8 @@ SCHEMA = "name STRING, id BIGINT, price DOUBLE, time TIMESTAMP_NTZ, isadblueavai
 def hard_values(spark):
     random = Random(0)
     pieces = ['"', '"', ",", "\\", "N", "\n", "\r", " ", "\t", "#", "é", "🚗", "\0", "\ufeff", "\u2028", "007", "null"]
-    texts = [None, "\\N", "\\\\N", "x" * 30_000, *("".join(random.choices(pieces, k=random.randrange(5))) for _ in range(3000))]
+    texts = [None, "\\N", "\\\\N", "x" * 30_000]
+    texts += ["".join(random.choices(pieces, k=random.randrange(5))) for _ in range(3000)]
     prices = [None, NAN, float("inf"), 0.1 + 0.2, 1e-300, -1.0]
     times = [None, datetime(2025, 10, 5, 2, 30), datetime(1, 1, 1), datetime(2025, 1, 1, 0, 0, 0, 123456)]
     rows = [
@@ -45,7 +46,9 @@ def test_json_lines_give_back_every_value(hard_values, tmp_path):
 def test_csv_per_group_replaces_only_the_named_groups(spark, hard_values, tmp_path):
     path, rows = str(tmp_path / "out"), hard_values.selectExpr("*", "id % 3 AS feed_id")
     write_csv_per_group(rows, rows.select("feed_id").distinct(), path, "id", hard_values.columns)
-    write_csv_per_group(rows.where("id = 1"), frame(spark, "feed_id BIGINT", [(1,), (2,)]), path, "id", hard_values.columns)
+    write_csv_per_group(
+        rows.where("id = 1"), frame(spark, "feed_id BIGINT", [(1,), (2,)]), path, "id", hard_values.columns
+    )
     assert tuples(read_csv(spark, path, rows.schema)) == tuples(rows.where("feed_id = 0 OR id = 1"))
 
 
@@ -58,7 +61,9 @@ def test_csv_with_other_columns_is_refused(spark, tmp_path):
 def test_old_export_lines_are_split_by_their_quotes(spark):
     start = 'B,"",,007," a ""b"", c\\",1 ST,TRUE,1e1,north,7,R91,NaN,'
     lines = [start + "t", start + '"cut, of', start + '"', start + "t,", start[:-1], ""]
-    parsed = parse_combined_lines(frame(spark, "combined_lines", [(index, 1, line) for index, line in enumerate(lines)]))
+    parsed = parse_combined_lines(
+        frame(spark, "combined_lines", [(index, 1, line) for index, line in enumerate(lines)])
+    )
     assert [kind for _, kind in tuples(parsed, "line_id", "line_kind")] == ["row"] * 3 + ["broken"] * 3
     fields = ("B", "", None, "007", ' a "b", c\\', "1 ST", True, 10.0, None, "7", "R91", None)
     rows = parsed.where("line_kind = 'row'").drop("line_id", "file_id", "line_kind")
@@ -81,6 +86,15 @@ def test_an_export_replaces_the_one_before_it(spark, tmp_path):
         export_clean_prices(spark, data_dir, str(output), mode="False")
 
 
+def test_an_export_never_replaces_other_files(hard_values, tmp_path):
+    (tmp_path / "notes.csv").write_text("keep me")
+    for save in (save_csv, save_json_lines):
+        for target in (tmp_path, tmp_path / "notes.csv"):
+            with pytest.raises(FileExistsError):
+                save(hard_values, str(target))
+    assert (tmp_path / "notes.csv").read_text() == "keep me"
+
+
 def test_split_stations_keep_their_nested_location(spark, tmp_path):
     data_dir = write_tables(tmp_path, feed_responses=[response(4, "delta", [station("1"), station("2")])])
     split_responses(spark, data_dir, str(tmp_path / "split"))

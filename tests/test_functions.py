@@ -15,21 +15,43 @@ def applied(spark, function, values):
 
 def test_only_the_standard_spelling_is_read_strictly(strained):
     morning, skipped = datetime(2025, 4, 3, 7, 5, 9), datetime(2025, 10, 5, 2, 30)
-    standard = {"03/04/2025 07:05:09": morning, "05/10/2025 02:30:00": skipped, "29/02/2024 00:00:00": datetime(2024, 2, 29)}
+    standard = {
+        "03/04/2025 07:05:09": morning,
+        "05/10/2025 02:30:00": skipped,
+        "29/02/2024 00:00:00": datetime(2024, 2, 29),
+    }
     lenient = {
-        **dict.fromkeys(["03/04/2025 07: 05:  09", " 3/4/2025 7:05:09 ", "2025-04-03 07:05:09", "2025-04-03T07:05:09"], morning),
+        **dict.fromkeys(["03/04/2025 07: 05:  09", " 3/4/2025 7:05:09 "], morning),
+        **dict.fromkeys(["2025-04-03 07:05:09", "2025-04-03T07:05:09"], morning),
         "3/4/2025 7:05": datetime(2025, 4, 3, 7, 5),
         "03/04/2025": datetime(2025, 4, 3),
     }
-    impossible = ["31/09/2025 00:00:00", "29/02/2025 00:00:00", "03/04/2025 24:00:00", "03/04/2025 07:05:60", "04/13/2025"]
-    misspelt = ["03/04/2025 07:05:09\n", "03/04/25", "3/4/2025  7:05", "3/4/2025 7:5", "2025-04-03", "01/01/0000", "", "now"]
+    impossible = [
+        "31/09/2025 00:00:00",
+        "29/02/2025 00:00:00",
+        "03/04/2025 24:00:00",
+        "03/04/2025 07:05:60",
+        "04/13/2025",
+    ]
+    misspelt = [
+        "03/04/2025 07:05:09\n",
+        "03/04/25",
+        "3/4/2025  7:05",
+        "3/4/2025 7:5",
+        "2025-04-03",
+        "01/01/0000",
+        "",
+        "now",
+    ]
     texts = [*standard, *lenient, *impossible, *misspelt]
     assert applied(strained, standard_time, texts) == dict.fromkeys(texts) | standard
     assert applied(strained, dayfirst_time, texts) == dict.fromkeys(texts) | standard | lenient
 
 
 def test_every_day_has_24_hours_in_any_time_zone(strained):
-    rows = frame(strained, "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ", [(datetime(2025, 10, 4, 2, 30), datetime(2025, 10, 5, 2, 45))])
+    rows = frame(
+        strained, "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ", [(datetime(2025, 10, 4, 2, 30), datetime(2025, 10, 5, 2, 45))]
+    )
     later = F.col("b")
     computed = rows.select(whole_units(later - F.col("a"), "1 hour"), hour_start(later), week_start(later))
     assert tuples(computed) == [(24, datetime(2025, 10, 5, 2), date(2025, 9, 29))]

@@ -24,10 +24,17 @@ def crowded_dir(tmp_path_factory):
     places += [(random.uniform(0, 0.1), random.choice([-1, 1]) * random.uniform(179.95, 180)) for _ in range(40)]
     places += [(random.uniform(89.92, 90), random.uniform(-180, 180)) for _ in range(40)]
     records = [
-        {"record_id": index, "received_at": NOON, "code": str(index), "location": {"latitude": north, "longitude": east}}
+        {
+            "record_id": index,
+            "received_at": NOON,
+            "code": str(index),
+            "location": {"latitude": north, "longitude": east},
+        }
         for index, (north, east) in enumerate(places)
     ]
-    reports = [report(1, index, str(index), random.choice("AAB"), random.randrange(150, 190)) for index in range(len(places))]
+    reports = [
+        report(1, index, str(index), random.choice("AAB"), random.randrange(150, 190)) for index in range(len(places))
+    ]
     return write_tables(tmp_path_factory.mktemp("crowded"), station_records=records, price_reports=reports)
 
 
@@ -55,7 +62,8 @@ def test_components_are_found_when_no_task_sees_more_than_a_few_edges(spark):
 
 
 def test_a_site_is_linked_through_alternating_ids_and_addresses(spark, tmp_path):
-    chain = [(f"{step:04d}", f"S{step // 2}", f" {(step + 1) // 2}  Main St".upper() if step % 2 else f"{step // 2} main st") for step in range(2000)]
+    spellings = ("{} main st", " {}  MAIN ST")
+    chain = [(f"{step:04d}", f"S{step // 2}", spellings[step % 2].format((step + 1) // 2)) for step in range(2000)]
     others = [("blank", "", " "), ("also blank", "", ""), ("mixed up", "3 main st", "S3")]
     records = [
         {"record_id": index, "received_at": NOON, "code": code, "stationid": stationid, "address": address}

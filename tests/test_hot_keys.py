@@ -27,7 +27,11 @@ from tests.support import NOON, frame, physical_plan, tuples
 SCHEMA = "key STRING, step BIGINT, value BIGINT"
 RANDOM = Random(0)
 ROWS = [
-    (RANDOM.choice(["hot", "hot", "hot", None, f"k{RANDOM.randrange(60)}"]), step, RANDOM.choice([None, None, 1, 2, step]))
+    (
+        RANDOM.choice(["hot", "hot", "hot", None, f"k{RANDOM.randrange(60)}"]),
+        step,
+        RANDOM.choice([None, None, 1, 2, step]),
+    )
     for step in range(900)
 ]
 # A long run of nulls leaves whole stretches without a known value.
@@ -67,7 +71,9 @@ def test_scans_see_across_stretches(session):
     for group in by_key():
         steps = [None, *(row[1] for row in group), None]
         for index, (_, step, own) in enumerate(group):
-            past, future = ([row[2] for row in part if row[2] is not None] for part in (group[:index], group[index + 1 :]))
+            past, future = (
+                [row[2] for row in part if row[2] is not None] for part in (group[:index], group[index + 1 :])
+            )
             here = [] if own is None else [own]
             neighbours = (steps[index], steps[index + 2], [None, *past, *here][-1], [*future, None][0])
             extremes = (max(past, default=None), min(here + future, default=None))
@@ -115,7 +121,10 @@ def test_a_salted_lookup_equals_a_plain_join(strained, how):
 
 def moments(seed, count):
     random = Random(seed)
-    return [(random.choice(["a", "a", "a", "b", None]), NOON + timedelta(seconds=random.randrange(200)), i) for i in range(count)]
+    return [
+        (random.choice(["a", "a", "a", "b", None]), NOON + timedelta(seconds=random.randrange(200)), i)
+        for i in range(count)
+    ]
 
 
 def test_as_of_join_takes_the_newest_version_so_far(session):
@@ -145,6 +154,9 @@ def test_a_lookback_includes_both_ends(session):
         value="event",
     )
     assert tuples(answered, "id", "event") == [
-        (number, min((e for k, t, e in events if key and k == key and 0 <= (at - t).total_seconds() <= 10), default=None))
+        (
+            number,
+            min((e for k, t, e in events if key and k == key and 0 <= (at - t).total_seconds() <= 10), default=None),
+        )
         for key, at, number in probes
     ]

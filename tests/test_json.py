@@ -25,7 +25,8 @@ def test_each_unreadable_payload_gets_its_reason(spark):
         b"\xffA": "not_utf8",
         b'{"name": "\xed\xa0\x80"}': "not_utf8",
         **dict.fromkeys([b" ", b"42", b"null", b"[1, 2]", b"[null]", b"[{}, 3]", b"[[]]", b'""'], "malformed"),
-        **dict.fromkeys([b"{} {}", b"{},{}", b"{}]", b"[{}],[{}]", b"[{}] x", b"[{},]", b"\xef\xbb\xbf{}"], "malformed"),
+        **dict.fromkeys([b"{} {}", b"{},{}", b"{}]", b"[{}],[{}]", b"[{}] x"], "malformed"),
+        **dict.fromkeys([b"[{},]", b"\xef\xbb\xbf{}"], "malformed"),
         **dict.fromkeys([b"{'a': 1}", b'{"a": False}', b'{"a": 01}', b'{"a": -Infinity}', b'{"a": "b'], "malformed"),
     }
     readable = [b"{}", b"[]", b" \n[{}]\t", b'{"price": NaN}', b'{"name": "Infinity \\" INF"}', b'{"_seal": [1]}']
@@ -59,14 +60,28 @@ def test_readability_agrees_with_a_strict_parser_on_mutated_texts(spark):
 
 
 def test_a_price_is_a_number_or_a_quoted_decimal(spark):
-    readings = {"150": 150.0, "1.5e2": 150.0, '"+150.5"': 150.5, '"1E2"': 100.0, "NaN": "NaN", "0.30000000000000004": 0.1 + 0.2}
+    readings = {
+        "150": 150.0,
+        "1.5e2": 150.0,
+        '"+150.5"': 150.5,
+        '"1E2"': 100.0,
+        "NaN": "NaN",
+        "0.30000000000000004": 0.1 + 0.2,
+    }
     readings |= dict.fromkeys(['"NaN"', '"x"', '" 1"', '"1d"', '""', "true", "[1]", '{"a": 1}', "null"])
     assert decoded(spark, [f'{{"price": {text}}}' for text in readings], "price") == [(v,) for v in readings.values()]
 
 
 def test_a_mistyped_field_costs_only_itself(spark):
     text = json.dumps(
-        {"stationcode": 7, "name": [1, True], "isAdBlueAvailable": "true", "location.latitude": "1", "FUELTYPE": "x", "price": 2}
+        {
+            "stationcode": 7,
+            "name": [1, True],
+            "isAdBlueAvailable": "true",
+            "location.latitude": "1",
+            "FUELTYPE": "x",
+            "price": 2,
+        }
     )
     fields = ("stationcode", "name", "isadblueavailable", "latitude", "fueltype", "price")
     assert decoded(spark, [text], *fields) == [("7", "[1,true]", None, None, None, 2.0)]

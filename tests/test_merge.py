@@ -42,12 +42,18 @@ def test_only_a_different_price_or_time_on_a_known_key_is_a_change(spark):
     delta = drop_keyless(numbered(spark, delta))
     updates = [("dearer", 150.5), ("late", 140.5), ("retimed", 160.5)]
     assert tuples(changes(state, delta, KEY, ["pos"]), "stationcode", "old_price") == updates
-    assert tuples(changes(state, delta, KEY, ["pos"], include_inserts=True), "stationcode", "old_price") == [("7", None), *updates]
+    with_inserts = changes(state, delta, KEY, ["pos"], include_inserts=True)
+    assert tuples(with_inserts, "stationcode", "old_price") == [("7", None), *updates]
     assert upsert(state, delta, KEY, ["pos"]).count() == 9
 
 
 ROWS = st.lists(
-    st.tuples(st.sampled_from(["7", "007", ""]), st.just("E10"), st.sampled_from([1.0, 2.0, None]), st.sampled_from([T1, None]))
+    st.tuples(
+        st.sampled_from(["7", "007", ""]),
+        st.just("E10"),
+        st.sampled_from([1.0, 2.0, None]),
+        st.sampled_from([T1, None]),
+    )
 )
 
 

@@ -16,7 +16,10 @@ from tests.support import run_sql, strict_json, tuples
 
 
 def on_the_wire(row, fields=RECORD_FIELDS):
-    return {wire_name(name): None if isinstance(row[name], float) and not math.isfinite(row[name]) else row[name] for name in fields}
+    return {
+        wire_name(name): None if isinstance(row[name], float) and not math.isfinite(row[name]) else row[name]
+        for name in fields
+    }
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -32,7 +35,8 @@ def test_row_messages_hold_the_saved_rows_in_order(spark, data_dir, tmp_path):
     ]
     pairs = {(message.message_key, row["stationcode"], row["fueltype"]) for message, row in zip(messages, saved)}
     assert len(pairs) == len({pair[0] for pair in pairs}) == len({pair[1:] for pair in pairs})
-    assert sorted(pq.read_table(tmp_path / "log")["payload"].to_pylist()) == sorted(m.payload.encode() for m in messages)
+    logged = pq.read_table(tmp_path / "log")["payload"].to_pylist()
+    assert sorted(logged) == sorted(message.payload.encode() for message in messages)
 
 
 def test_batch_messages_are_consecutive_slices_of_the_archive(spark, data_dir):
@@ -48,7 +52,8 @@ def test_batch_messages_are_consecutive_slices_of_the_archive(spark, data_dir):
 def test_change_messages_hold_the_last_reports_with_their_stations(spark, awkward_dir):
     merged = run_sql(awkward_dir, definition("upsert_saved_prices")).to_pylist()
     expected = {(row["poll_id"], row["pos"]): on_the_wire(row) for row in merged if row["action"] != "keep"}
-    assert {(m.poll_id, m.pos): strict_json(m.payload) for m in encode_row_json(spark, awkward_dir).collect()} == expected
+    messages = encode_row_json(spark, awkward_dir).collect()
+    assert {(message.poll_id, message.pos): strict_json(message.payload) for message in messages} == expected
 
 
 def test_a_polls_arrays_hold_its_cleaned_prices_in_order(spark, awkward_dir):
@@ -61,8 +66,10 @@ def test_a_polls_arrays_hold_its_cleaned_prices_in_order(spark, awkward_dir):
 
 def test_a_compacted_log_replays_to_the_same_state_in_the_same_order(spark, awkward_dir, tmp_path):
     def replayed(messages):
-        state = latest(decode_payloads(messages.select("msg_id", "topic", "payload")), ["topic", *KEY], ["msg_id", "item_pos"])
+        records = decode_payloads(messages.select("msg_id", "topic", "payload"))
+        state = latest(records, ["topic", *KEY], ["msg_id", "item_pos"])
         return [row[2:] for row in tuples(state, "msg_id", "item_pos", "topic", "form", *RECORD_FIELDS)]
 
     compact_message_log(spark, awkward_dir, str(tmp_path / "log"))
-    assert replayed(spark.read.parquet(str(tmp_path / "log"))) == replayed(read_table(spark, awkward_dir, "topic_messages"))
+    original = read_table(spark, awkward_dir, "topic_messages")
+    assert replayed(spark.read.parquet(str(tmp_path / "log"))) == replayed(original)

@@ -26,7 +26,9 @@ def as_pandas(rows):
 
 def test_the_forecast_beats_the_previous_price_on_held_out_weeks(spark):
     points = as_pandas(forecast_next_price(spark, data_folder("sf0.01")))
-    model, naive = (np.sqrt(((points.price - points[name]) ** 2).mean()) for name in ("predicted_price", "previous_price"))
+    model, naive = (
+        np.sqrt(((points.price - points[name]) ** 2).mean()) for name in ("predicted_price", "previous_price")
+    )
     assert len(points) > 1000 and model < 0.9 * naive
 
 
@@ -37,7 +39,9 @@ def test_rises_are_ranked_above_other_updates_on_held_out_weeks(spark):
     assert area_under_curve > 0.88 and points.rise_probability.between(0, 1).all()
 
 
-@pytest.mark.parametrize(("job", "estimate"), [(forecast_next_price, "predicted_price"), (predict_price_rise, "rise_probability")])
+@pytest.mark.parametrize(
+    ("job", "estimate"), [(forecast_next_price, "predicted_price"), (predict_price_rise, "rise_probability")]
+)
 def test_later_prices_do_not_affect_an_estimate(spark, sample_dir, tmp_path, job, estimate):
     reports = pq.read_table(f"{sample_dir}/price_reports.parquet").to_pylist()
     later_days = tuple(f"{day}/10/2025" for day in range(18, 32))
@@ -63,14 +67,16 @@ def test_the_models_cover_exactly_the_held_out_points(strained, awkward_dir):
     for job, known in ((forecast_next_price, "previous_price"), (predict_price_rise, "rose")):
         result = job(strained, awkward_dir).toArrow()
         columns = result.column_names[:-1]
-        assert tuples(result, *columns) == tuples(run_sql(awkward_dir, f"{points} AND {known} IS NOT NULL"), *columns) != []
+        expected = run_sql(awkward_dir, f"{points} AND {known} IS NOT NULL")
+        assert tuples(result, *columns) == tuples(expected, *columns) != []
         assert np.isfinite(result.columns[-1]).all()
 
 
 @pytest.mark.parametrize(("session", "tables", "passes"), [("spark", "sample_dir", 10), ("strained", "awkward_dir", 3)])
 def test_the_price_index_matches_the_same_fit_in_pandas(request, session, tables, passes):
     data_dir = request.getfixturevalue(tables)
-    closes = f"SELECT stationcode, fueltype, day, ln(last(price ORDER BY poll_id, pos)) AS y FROM {PLAUSIBLE} GROUP BY ALL"
+    closes = f"""
+        SELECT stationcode, fueltype, day, ln(last(price ORDER BY poll_id, pos)) AS y FROM {PLAUSIBLE} GROUP BY ALL"""
     rows = run_sql(data_dir, closes).to_pandas().assign(effect=0.0)
     for _ in range(passes):
         cell_effect = (rows.y - rows.effect).groupby([rows.fueltype, rows.day]).transform("mean")
@@ -103,14 +109,27 @@ def test_a_sawtooth_has_a_cycle_and_a_steady_price_has_none(spark, tmp_path):
     reports = []
     for day in range(45):
         time = datetime(2025, 1, 1, 9) + timedelta(days=day)
-        offers = [("a", "R91", 190 - 2 * (day % 12)), ("b", "R91", 192 - 2 * ((day - 1) % 12)), ("a", "DSL", 180 + day % 2)]
-        reports += [report(day, pos, *offer, f"{time:%d/%m/%Y %H:%M:%S}", received_at=time) for pos, offer in enumerate(offers)]
+        offers = [
+            ("a", "R91", 190 - 2 * (day % 12)),
+            ("b", "R91", 192 - 2 * ((day - 1) % 12)),
+            ("a", "DSL", 180 + day % 2),
+        ]
+        reports += [
+            report(day, pos, *offer, f"{time:%d/%m/%Y %H:%M:%S}", received_at=time) for pos, offer in enumerate(offers)
+        ]
     reports.append(report(99, 0, "a", "DSL", 999.9, "20/01/2025 10:00:00", received_at=datetime(2025, 1, 20, 11)))
     records = [
-        {"record_id": index, "received_at": NOON, "code": code, "location": {"latitude": -33 - index / 100, "longitude": 151}}
+        {
+            "record_id": index,
+            "received_at": NOON,
+            "code": code,
+            "location": {"latitude": -33 - index / 100, "longitude": 151},
+        }
         for index, code in enumerate("ab")
     ]
-    (cycle,) = detect_price_cycles(spark, write_tables(tmp_path, price_reports=reports, station_records=records)).collect()
+    (cycle,) = detect_price_cycles(
+        spark, write_tables(tmp_path, price_reports=reports, station_records=records)
+    ).collect()
     assert (cycle.market_code, cycle.fueltype, cycle.n_cycles, cycle.cycle_days) == ("a", "R91", 2, 12)
     assert cycle.trough_dates == [date(2025, 1, 12), date(2025, 1, 24), date(2025, 2, 5)]
     assert cycle.peak_dates == [date(2025, 1, 14), date(2025, 1, 26), date(2025, 2, 7)]

@@ -86,7 +86,9 @@ def test_the_publisher_shows_only_finished_batches_and_passes_over_old_polls(spa
     publisher.process(second, 1)
     assert tuples(publisher.state(), "fueltype", "poll_id") == [("A", 3), ("B", 3), ("C", 2), ("new", 3)]
     assert spark.read.csv(str(tmp_path / "state_csv"), header=True).count() == 4
-    first, rest, change = (strict_json(row[-1]) for row in tuples(publisher.messages.read(), "poll_id", "ordinal", "payload"))
+    first, rest, change = (
+        strict_json(row[-1]) for row in tuples(publisher.messages.read(), "poll_id", "ordinal", "payload")
+    )
     assert [[record["fueltype"] for record in array] for array in (first, rest)] == [["A", "B"], ["C"]]
     assert (change["fueltype"], change["lastupdated"]) == ("B", T2)
 
@@ -153,7 +155,9 @@ def test_the_poller_asks_for_a_snapshot_whenever_changes_may_have_been_lost(spar
         def ask_prices(self, request, endpoint, headers):
             return Answer(503) if request["poll_id"] == 3 else Answer(200, self.body)
 
-    poller = Poller(spark, str(tmp_path), frame(spark, "feed_id BIGINT", [(10,), (20,)]), Service(), credentials_for_replay)
+    poller = Poller(
+        spark, str(tmp_path), frame(spark, "feed_id BIGINT", [(10,), (20,)]), Service(), credentials_for_replay
+    )
     with monkeypatch.context() as patch:
         crash_before(patch, "responses", batch=3)
         with pytest.raises(StreamingQueryException, match="crash"):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.analytics.bars import DailyBars
 from forecourt.plans.state import upsert_saved_prices, upsert_stations
-from forecourt.sources.batch_log import BatchLog, KeyedTable
+from forecourt.sources.batch_log import BatchLog, KeyedTable, RangedLog
 from forecourt.sources.folders import materialize, shared_root
 from tests.support import T1, T2, assert_matches_definition, frame, report, tuples
 
@@ -14,7 +14,9 @@ SCHEMA = "key STRING, value BIGINT"
 
 def test_a_batch_is_added_whole_and_only_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id BIGINT")
-    failing = spark.range(0, 10, 1, 2).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(0, 10, 1, 2).select(
+        F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error("stop")).alias("id")
+    )
     with pytest.raises(Exception, match="stop"):
         log.append(0, failing)
     assert log.read().isEmpty()
@@ -35,6 +37,15 @@ def test_every_version_of_a_keyed_table_stays_readable_across_compactions(spark,
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
 
 
+def test_a_ranged_log_opens_only_the_batches_in_range(spark, tmp_path):
+    log = RangedLog(spark, str(tmp_path), "id BIGINT", "id")
+    for batch_id in range(4):
+        log.append(batch_id, spark.range(10 * batch_id, 10 * batch_id + 10, 1, 1))
+    near = log.read_near(spark.range(20, 22), before=4, below=1)
+    assert tuples(near) == [(19,), (20,), (21,)] and len(near.inputFiles()) == 2
+    assert log.read_near(spark.range(0), before=4).isEmpty()
+
+
 @pytest.mark.parametrize("job", [upsert_stations, upsert_saved_prices])
 def test_merging_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
@@ -47,7 +58,8 @@ def test_a_later_load_corrects_a_bar_and_a_repeated_one_does_not_undo_it(spark,
     bars = DailyBars(spark, str(tmp_path))
     for reports in (first, correction, first):
         bars.load(reports)
-    assert tuples(bars.read(), "open_price", "high_price", "low_price", "close_price", "n_points") == [(150, 150, 149, 149, 2)]
+    columns = ("open_price", "high_price", "low_price", "close_price", "n_points")
+    assert tuples(bars.read(), *columns) == [(150, 150, 149, 149, 2)]
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
