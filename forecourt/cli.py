@@ -2,16 +2,17 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from forecourt.catalog import all_jobs
-from forecourt.operators.cleaning import clean_responses, with_parsed_time
+from forecourt.operators.cleaning import clean_exports, clean_responses, with_parsed_time
 from forecourt.schemas import DELTA, SNAPSHOT, TOPIC
 from forecourt.session import build_session
 from forecourt.sources.brokers import MqttBroker
-from forecourt.sources.csv_files import save_csv
+from forecourt.sources.csv_files import read_combined_files, save_csv
 from forecourt.sources.feed_api import HttpTransport, fetch
 from forecourt.sources.folders import materialize
 from forecourt.sources.json_files import read_state_files
@@ -25,6 +26,8 @@ from forecourt.streaming.subscriber import Subscriber
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("forecourt").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -61,6 +64,12 @@ def _export(options: argparse.Namespace) -> None:
     save_csv(with_parsed_time(clean_responses(response)), options.output)
 
 
+def _clean(options: argparse.Namespace) -> None:
+    """Clean old, uncleaned CSV exports into a new one."""
+    cleaned = clean_exports(read_combined_files(build_session(), options.input))
+    save_csv(cleaned.drop("line_id", "file_id"), options.output)
+
+
 def _poll(options: argparse.Namespace) -> None:
     """Poll live feeds and land their responses."""
     spark = build_session()
@@ -143,6 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--mode", choices=[SNAPSHOT, DELTA], default=SNAPSHOT)
     export.add_argument("--output", required=True)
 
+    clean = command(_clean)
+    clean.add_argument("--input", required=True, help="a CSV file or a folder of them")
+    clean.add_argument("--output", required=True)
+
     poll = command(_poll)
     poll.add_argument("--feeds", required=True, help="a CSV file with the header feed_id,url")
     poll.add_argument("--token-url", required=True)

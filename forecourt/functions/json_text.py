@@ -70,6 +70,11 @@ def json_number(value: Column, allow_quoted: bool = False) -> Column:
     return number.otherwise(decimal_number(value.try_cast("string"))) if allow_quoted else number
 
 
+def json_text(value: Column) -> Column:
+    """A field that was declared as text. The parser spells any other value as JSON, but quotes a bare NaN."""
+    return F.when(value == '"NaN"', "NaN").otherwise(value)
+
+
 def json_boolean(value: Column) -> Column:
     """A variant as a boolean if it is ``true`` or ``false``."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))

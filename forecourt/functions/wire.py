@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.json_text import json_boolean, json_number, json_objects
+from forecourt.functions.json_text import json_boolean, json_number, json_objects, json_text
 from forecourt.functions.numbers import is_finite
 from forecourt.schemas import KEY, RECORD_FIELDS, wire_name
 
@@ -29,6 +29,8 @@ def wire_field(raw: Column, name: str) -> Column:
         value = json_number(value, allow_quoted=name == "price")
     elif name == _FLAG:
         value = json_boolean(value)
+    else:
+        value = json_text(value)
     return value.alias(name)
 
 

@@ -12,12 +12,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import standard_time
+from forecourt.functions.times import dayfirst_time, standard_time
 from forecourt.operators.dedup import earliest
 from forecourt.operators.joins import lookup
 from forecourt.operators.responses import PAIR_ORDER, integrate
 from forecourt.operators.timeline import Timeline, running_min
 from forecourt.schemas import KEY, RECORD_FIELDS
+from forecourt.sources.folders import materialize
 
 # Rows that are equal in these columns are duplicates.
 DUPLICATE_KEY = ("brand", "stationid", "address", "fueltype", "lastupdated")
@@ -56,9 +57,24 @@ def clean_responses(responses: DataFrame) -> DataFrame:
     return clean(integrate(responses).drop("code"), "poll_id", PAIR_ORDER)
 
 
-def with_parsed_time(rows: DataFrame) -> DataFrame:
-    """Turn ``lastupdated`` into a time. One that is not in the standard form becomes null and its row stays."""
-    return rows.withColumn("lastupdated", standard_time(F.col("lastupdated")))
+def clean_exports(rows: DataFrame) -> DataFrame:
+    """Clean the rows of CSV exports by ``file_id`` and ``line_id``, and read their times leniently.
+
+    ``code`` becomes null throughout a file in whose complete rows it only repeats ``stationcode``.
+    """
+    complete = materialize(drop_incomplete(rows))
+    files_with_own_codes = complete.where(differs("code", "stationcode")).select("file_id").distinct()
+    cleaned = clean(complete, "file_id", ["line_id"])
+    flagged = lookup(cleaned, files_with_own_codes.withColumn("_keep", F.lit(True)), ["file_id"], "left")
+    columns = {"code": F.when(F.col("_keep"), F.col("code")), "lastupdated": dayfirst_time(F.col("lastupdated"))}
+    return flagged.withColumns(columns).select("line_id", "file_id", "code", *RECORD_FIELDS)
+
+
+def with_parsed_time(rows: DataFrame, strict: bool = False) -> DataFrame:
+    """Turn ``lastupdated`` into a time. Text not in the standard form gives null or, with ``strict``, an error."""
+    text = F.col("lastupdated")
+    complaint = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("Not a standard update time: "), text)))
+    return rows.withColumn("lastupdated", F.coalesce(standard_time(text), complaint) if strict else standard_time(text))
 
 
 def label_outcomes(rows: DataFrame, duplicates: Timeline) -> DataFrame:
@@ -104,10 +120,3 @@ def drop_if_redundant(rows: DataFrame, column: str, twin: str) -> DataFrame:
     """Drop ``column`` if it exists and only repeats ``twin``. Finding out takes one pass over the rows."""
     redundant = column in rows.columns and rows.agg(all_equal(column, twin)).first()[0]
     return rows.drop(column) if redundant else rows
-
-
-def blank_where_redundant(rows: DataFrame, evidence: DataFrame, within: str, column: str, twin: str) -> DataFrame:
-    """Make ``column`` null in each group whose rows in ``evidence`` show that it only repeats ``twin``."""
-    needed = evidence.where(differs(column, twin)).select(within, F.lit(True).alias("_needed")).distinct()
-    flagged = lookup(rows, needed, [within], "left")
-    return flagged.withColumn(column, F.when(F.col("_needed"), F.col(column))).drop("_needed")

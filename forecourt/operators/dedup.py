@@ -1,7 +1,8 @@
 """One row per key, chosen by an explicit order.
 
 These are aggregations rather than windows: every task reduces its own rows before the shuffle, so a key
-that holds much of the table costs no more than any other. Null is a key value like the rest.
+that holds much of the table costs no more than any other. Null is a key value like the rest. Rows that tie
+in the order are told apart by their other columns, so the choice never depends on the partitioning.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,15 +13,15 @@ from pyspark.sql import functions as F
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order``, whole. Works on a stream too, in update or complete mode."""
-    return _pick(rows, keys, order, F.max_by)
+    return _pick(rows, keys, order, F.max)
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by ``order``, whole. Works on a stream too, in update or complete mode."""
-    return _pick(rows, keys, order, F.min_by)
+    return _pick(rows, keys, order, F.min)
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(choose(F.struct(*values), F.struct(*order)).alias("_chosen"))
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    chosen = rows.groupBy(*keys).agg(choose(F.struct(*order, *others)).alias("_chosen"))
     return chosen.select(*(name if name in keys else f"_chosen.{name}" for name in rows.columns))

@@ -17,6 +17,7 @@ from forecourt.functions.json_text import (
     json_member,
     json_number,
     json_objects,
+    json_text,
     json_type,
 )
 from forecourt.functions.wire import wire_field
@@ -136,7 +137,7 @@ def integrate(responses: DataFrame, keep_orphans: bool = False) -> DataFrame:
         *POLL_COLUMNS,
         F.col("index").cast("bigint").alias("pos"),
         *_price_fields(F.col("raw_price")),
-        F.coalesce("station.code", "raw_price.stationcode").alias("_code"),
+        json_text(F.coalesce("station.code", "raw_price.stationcode")).alias("_code"),
         F.when(raw_station.isNotNull(), station).alias("_station"),
     )
     listed = F.when(F.col("_code").isNotNull(), F.col("_station"))

@@ -34,10 +34,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a frame's size. It runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """True if the planner's estimate of the size is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def spread(rows: DataFrame, column: str, bytes_per_task: int) -> DataFrame:
@@ -45,7 +50,7 @@ def spread(rows: DataFrame, column: str, bytes_per_task: int) -> DataFrame:
 
     A table that is large enough is left alone.
     """
-    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     wanted = min(cores, size // bytes_per_task)
     return rows.repartition(wanted, column) if wanted >= 2 * (size // _MIN_SPLIT_BYTES + 1) else rows
 
@@ -99,7 +104,3 @@ def range_number(rows: DataFrame, order: Sequence[Column | str], n_rows: int, n_
 def _sample_values(rows: DataFrame, columns: Sequence[Column | str], fraction: float) -> DataFrame:
     """A sample drawn by hash. Unlike a random one, the optimizer can move it ahead of a deduplication."""
     return rows.where(F.hash(*columns) / 2**32 + 0.5 < fraction)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

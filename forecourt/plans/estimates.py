@@ -10,13 +10,15 @@ from forecourt.sources.tables import read_table
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1000
+_QUANTILE_ACCURACY = 400
 # 2**14 registers give distinct counts a standard error of about 0.8 percent.
 _REGISTER_BITS = 14
 # With this many counters a station's row count is off by about 0.02 percent of all rows at most.
 _COUNTERS = 10_000
 # Halfway between the share at which a station must be listed, 0.5 percent, and that below which it must not.
 _NOISY_SHARE = 0.0045
+# Sketches are merged in two steps, so that no task has to read those of all others.
+_MERGE_GROUPS = 256
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +57,11 @@ def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_noisy_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that sent about half a percent of all rows or more, with an estimate of how many."""
     codes = read_table(spark, data_dir, "price_reports").dropna(subset="stationcode")
-    most_that_fit = int(1 / _NOISY_SHARE) * 2
-    frequent = F.call_function("approx_top_k", F.col("stationcode"), F.lit(most_that_fit), F.lit(_COUNTERS))
-    counted = codes.agg(frequent.alias("frequent"), F.count("*").alias("n_total"))
+    partial = codes.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group").agg(
+        F.expr(f"approx_top_k_accumulate(stationcode, {_COUNTERS})").alias("sketch"), F.count("*").alias("n_rows")
+    )
+    room_for_all = int(2 / _NOISY_SHARE)
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {room_for_all})")
+    counted = partial.groupBy(F.lit("all")).agg(frequent.alias("frequent"), F.sum("n_rows").alias("n_total"))
     stations = counted.select(F.inline("frequent").alias("stationcode", "est_rows"), "n_total")
     return stations.where(F.col("est_rows") >= _NOISY_SHARE * F.col("n_total"))

@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import dayfirst_time
-from forecourt.operators.cleaning import (
-    blank_where_redundant,
-    clean,
-    clean_responses,
-    drop_incomplete,
-    with_parsed_time,
-)
+from forecourt.operators.cleaning import clean_exports, clean_responses, with_parsed_time
 from forecourt.operators.responses import (
     integrate,
     is_answered,
@@ -20,10 +13,10 @@ from forecourt.operators.responses import (
     response_prices,
     response_stations,
 )
-from forecourt.schemas import RECORD_FIELDS, SNAPSHOT
+from forecourt.schemas import SNAPSHOT
 from forecourt.sources.csv_files import combined_rows, save_csv
 from forecourt.sources.feed_api import fetch_recorded
-from forecourt.sources.folders import materialize, output_folder
+from forecourt.sources.folders import output_folder
 from forecourt.sources.json_files import save_json_lines, saved_records, unreadable_files
 from forecourt.sources.tables import read_table, save_table
 
@@ -64,10 +57,7 @@ def clean_combined_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``code`` is null throughout a file in which it only repeats ``stationcode``.
     """
-    complete = materialize(drop_incomplete(combined_rows(read_table(spark, data_dir, "combined_lines"))))
-    cleaned = blank_where_redundant(clean(complete, "file_id", ["line_id"]), complete, "file_id", "code", "stationcode")
-    timed = cleaned.withColumn("lastupdated", dayfirst_time(F.col("lastupdated")))
-    return timed.select("line_id", "file_id", "code", *RECORD_FIELDS)
+    return clean_exports(combined_rows(read_table(spark, data_dir, "combined_lines")))
 
 
 def state_csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,7 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Without this, a small cached table keeps one partition, and writes one file, per shuffle partition.
+COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 SETTINGS = {
+    COALESCE_CACHED_SETTING: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Streaming state never expires here, so it belongs on disk rather than on the heap.

@@ -29,14 +29,24 @@ class BatchLog:
         self.path = path
         self.schema = StructType.fromDDL(schema)
 
+    def has(self, batch_id: int) -> bool:
+        return folders.exists(self.spark, self._folder(batch_id))
+
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add the table's columns of ``rows`` as a batch, unless that batch is there already."""
-        if folders.exists(self.spark, self._folder(batch_id)):
+        if self.has(batch_id):
             return
-        staging = f"{self.path}/_staging_{uuid.uuid4().hex}"
+        staging = self.new_staging_folder()
         rows.selectExpr(*self._typed("`{name}`")).write.parquet(staging)
+        self.adopt(batch_id, staging)
+
+    def adopt(self, batch_id: int, staging: str) -> None:
+        """Make a finished folder of Parquet files a batch."""
         folders.rename(self.spark, staging, self._folder(batch_id))
 
+    def new_staging_folder(self) -> str:
+        return f"{self.path}/_staging_{uuid.uuid4().hex}"
+
     def batch_ids(self, before: int | None = None) -> list[int]:
         names = folders.list_names(self.spark, self.path)
         ids = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
@@ -102,6 +112,9 @@ class KeyedTable:
         if len(later) >= self.compact_every:
             self._compacted.append(batch_id, self._current(self._rows(base, later)))
 
+    def has(self, batch_id: int) -> bool:
+        return self._upserts.has(batch_id)
+
     def next_batch_id(self) -> int:
         return self._upserts.next_batch_id()
 

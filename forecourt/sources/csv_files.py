@@ -12,9 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 from forecourt.functions.numbers import decimal_number
 from forecourt.operators.columns import with_computed
-from forecourt.operators.skew import shuffle_partitions
 from forecourt.schemas import wire_name
-from forecourt.sources.folders import check_replaceable
+from forecourt.sources.folders import check_replaceable, materialize
 
 # The columns of an uncleaned export, in file order.
 COMBINED_COLUMNS = (
@@ -33,14 +32,14 @@ COMBINED_COLUMNS = (
     "lastupdated",
 )
 
-_VALUES = {
+_DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
 }
-_FILES = {**_VALUES, "header": "true", "lineSep": "\n"}
 
 _IN_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = f',((?:"{_IN_QUOTES})?[^,]*+)'
@@ -53,7 +52,7 @@ def header_line(columns: Sequence[str]) -> str:
 def save_csv(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder of CSV files, with the columns under their wire names, and return it as read back."""
     check_replaceable(rows.sparkSession, path, "csv")
-    rows.select(*_for_writing(rows, rows.columns)).write.mode("overwrite").options(**_FILES).csv(path)
+    rows.select(*_for_writing(rows, rows.columns)).write.mode("overwrite").options(**_DIALECT).csv(path, header=True)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
@@ -63,19 +62,20 @@ def write_csv_per_group(rows: DataFrame, groups: DataFrame, path: str, order: st
     A group without rows is left with a header only. Each group is written by one task, so use this
     only for groups of bounded size.
     """
-    headers = groups.select("*", F.lit(None).alias(order), F.lit(header_line(columns)).alias("line"))
-    lines = rows.select(*groups.columns, order, F.to_csv(F.struct(*_for_writing(rows, columns)), _VALUES).alias("line"))
+    # The header is written as a row, because the writer makes no file for a group without any.
+    headers = groups.select("*", F.lit(None).alias("_order"), *(F.lit(wire_name(name)).alias(name) for name in columns))
+    lines = rows.select(*groups.columns, order, *(value.cast("string") for value in _for_writing(rows, columns)))
     # The work is in opening files, so the number of tasks is fixed rather than left to follow the bytes.
-    files = lines.unionByName(headers).repartition(shuffle_partitions(rows.sparkSession), *groups.columns)
-    writer = files.sortWithinPartitions(*groups.columns, order).drop(order).write.partitionBy(*groups.columns)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
+    files = headers.union(lines).repartition(rows.sparkSession.sparkContext.defaultParallelism, *groups.columns)
+    writer = files.sortWithinPartitions(*groups.columns, "_order").drop("_order").write.partitionBy(*groups.columns)
+    writer.mode("overwrite").options(**_DIALECT, partitionOverwriteMode="dynamic").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load files that this module wrote. A header or a value that does not fit the schema is an error."""
     in_files = StructType([StructField(wire_name(field.name), field.dataType) for field in schema])
-    reader = spark.read.schema(in_files).options(**_FILES, multiLine="true", enforceSchema="false", mode="FAILFAST")
-    rows = reader.csv(path).withColumnsRenamed({wire_name(name): name for name in schema.names})
+    reader = spark.read.schema(in_files).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(path, header=True).withColumnsRenamed({wire_name(name): name for name in schema.names})
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     return rows.withColumns({name: _where_backslashed(F.col(name), r"\A\\(\\+N)\z", "$1") for name in texts})
 
@@ -110,13 +110,17 @@ def parse_combined_lines(lines: DataFrame) -> DataFrame:
         .otherwise("broken")
     )
     fields = {name: F.get("_fields", index) for index, name in enumerate(COMBINED_COLUMNS)}
-    flag = F.lower(fields["isadblueavailable"])
-    fields |= {name: decimal_number(fields[name]) for name in ("latitude", "longitude", "price")}
-    fields["isadblueavailable"] = F.when(flag.isin("true", "false"), flag == "true")
-    row = F.struct(line_kind.alias("line_kind"), *(value.alias(name) for name, value in fields.items()))
+    row = F.struct(line_kind.alias("line_kind"), *_typed(fields))
     return with_computed(lines, "_fields", split).select("*", F.inline(F.array(row))).drop("line_text", "_fields")
 
 
+def _typed(texts: dict[str, Column]) -> list[Column]:
+    flag = F.lower(texts["isadblueavailable"])
+    numbers = {name: decimal_number(texts[name]) for name in ("latitude", "longitude", "price")}
+    typed = {**texts, **numbers, "isadblueavailable": F.when(flag.isin("true", "false"), flag == "true")}
+    return [value.alias(name) for name, value in typed.items()]
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.regexp_replace(field, rf'\A"({_IN_QUOTES})"?', "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).when(field != "", field)
@@ -125,3 +129,19 @@ def _unquoted(field: Column) -> Column:
 def combined_rows(lines: DataFrame) -> DataFrame:
     """The typed rows of uncleaned exports, without headers and broken lines."""
     return parse_combined_lines(lines).where(F.col("line_kind") == "row").drop("line_kind")
+
+
+def read_combined_files(spark: SparkSession, path: str) -> DataFrame:
+    """The same rows as ``combined_rows``, straight from the export files under a path.
+
+    A field may hold line breaks, so each file is read by one task, which numbers its rows in order.
+    """
+    schema = ", ".join(f"{name} STRING" for name in (*COMBINED_COLUMNS, "damage"))
+    # With a null marker that no export holds, only an unquoted empty field reads as null.
+    reader = spark.read.schema(schema).options(escape='"', nullValue="\ufdd0", columnNameOfCorruptRecord="damage")
+    texts = reader.csv(path, header=True, multiLine=True)
+    ids = {"line_id": F.monotonically_increasing_id(), "file_id": F.xxhash64("_metadata.file_path")}
+    rows = materialize(texts.withColumns(ids))
+    is_header = F.concat_ws(",", *COMBINED_COLUMNS) == header_line(COMBINED_COLUMNS)
+    sound = rows.where(F.col("damage").isNull() & ~is_header)
+    return sound.select(*ids, *_typed({name: F.col(name) for name in COMBINED_COLUMNS}))

@@ -1,12 +1,18 @@
 """Replay of an archived table as an ordered stream, for backfills through the streaming jobs."""
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.skew import estimated_bytes
+from forecourt.sources import folders
 from forecourt.sources.batch_log import BatchLog
+from forecourt.sources.tables import batch_bytes
+
+_MIN_ROWS_PER_CORE = 100_000
 
 
 def id_ranges(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
@@ -21,14 +27,31 @@ def id_ranges(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
 def replay(rows: DataFrame, order: str, inbox: str, instalments: int = 2) -> Iterator[DataFrame]:
     """Land ``rows`` in ``inbox`` in rising ranges of an id column, and yield the stream after each.
 
-    Rows with the same id arrive together. Let the job catch up before asking for the next instalment;
-    each is then one micro-batch. A replay into a used inbox goes on after the last id landed there.
+    There are at least ``instalments`` ranges, and more if the table is too large for so few micro-batches.
+    Rows with the same id arrive together. Let the job catch up before asking for the next instalment.
+    A replay into a used inbox goes on after the last id landed there.
     """
-    log = BatchLog(rows.sparkSession, inbox, rows.schema.toNullable().toDDL())
+    spark = rows.sparkSession
+    log = BatchLog(spark, inbox, rows.schema.toNullable().toDDL())
     if log.batch_ids():
         yield log.stream()
-        last_landed = log.read().agg(F.max(order)).first()[0]
-        rows = rows if last_landed is None else rows.where(F.col(order) > last_landed)
-    for instalment in id_ranges(rows, order, instalments):
-        log.append(log.next_batch_id(), instalment)
+        rows = rows.where(F.col(order) > log.read().agg(F.max(order)).first()[0])
+    least, greatest, n_rows = rows.agg(F.min(order), F.max(order), F.count("*")).first()
+    if least is None:
+        return
+
+    count = max(instalments, _batches_needed(rows, n_rows))
+    instalment = F.floor((F.col(order) - float(least)) * (count / (greatest - least + 1)))
+    staging = log.new_staging_folder()
+    rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(staging)
+    names = [name for name in folders.list_names(spark, staging) if name.startswith("instalment=")]
+    for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
+        log.adopt(log.next_batch_id(), f"{staging}/{name}")
         yield log.stream()
+
+
+def _batches_needed(rows: DataFrame, n_rows: int) -> int:
+    """Judged by size, but held in check by the row count, since the planner takes an unknown size to be endless."""
+    spark = rows.sparkSession
+    by_rows = n_rows / (_MIN_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return math.ceil(min(estimated_bytes(rows) / batch_bytes(spark), by_rows))

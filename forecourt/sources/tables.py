@@ -19,10 +19,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(rows, rows.columns[0], _TEXT_BYTES_PER_TASK) if name in _TEXT_TABLES else rows
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of an archive one micro-batch should take in on this cluster."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table's files where they lie, in batches sized to the cluster and in no particular order."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
     # A file stream refuses a single file, but takes a pattern that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -11,7 +11,7 @@ from forecourt.operators.prices import last_saved
 from forecourt.operators.timeline import Timeline
 from forecourt.schemas import ARRIVAL, KEY, PRICE_FIELDS, PRICE_SCHEMA, TABLE_SCHEMAS, TOPIC
 from forecourt.sources.batch_log import SEED_BATCH, BatchLog, KeyedTable
-from forecourt.streaming.job import StreamJob
+from forecourt.streaming.job import StreamJob, drain
 
 _STATE_SCHEMA = f"poll_id BIGINT, pos BIGINT, {PRICE_SCHEMA}"
 _MESSAGE_SCHEMA = (
@@ -65,6 +65,8 @@ class ResendFilter(StreamJob):
         return earliest(blank_nan_prices(drop_keyless(stream)), PRICE_FIELDS, ARRIVAL)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.passed.has(batch_id):
+            return drain(batch)
         # A resend brings its price's first report back. That report is from a poll already passed on.
         last_poll_id = self._last_poll_passed(batch_id)
         self.passed.append(batch_id, batch if last_poll_id is None else batch.where(F.col("poll_id") > last_poll_id))

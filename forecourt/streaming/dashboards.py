@@ -10,7 +10,7 @@ from forecourt.operators.messages import decode_payloads, on_topic
 from forecourt.operators.prices import valid_prices, with_station, with_update_time
 from forecourt.schemas import ARRIVAL, KEY, TOPIC
 from forecourt.sources.batch_log import BatchLog, KeyedTable, RangedLog
-from forecourt.streaming.job import StreamJob
+from forecourt.streaming.job import StreamJob, drain
 
 _HOUR_KEY = ("hour_start", "fueltype", "brand")
 _COUNTED_SCHEMA = (
@@ -86,6 +86,8 @@ class LiveFuelAverages(StreamJob):
         return latest(valid_prices(records).drop("form"), KEY, ["msg_id", "item_pos"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.versions.has(batch_id):
+            return drain(batch)
         averages = batch.groupBy("fueltype").agg(
             F.count("*").alias("n_stations"),
             F.min("price").alias("min_price"),

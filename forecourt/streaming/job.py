@@ -1,12 +1,17 @@
 """What all streaming jobs share: a folder, a checkpoint, and three ways to run."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forecourt.session import COALESCE_CACHED_SETTING
 from forecourt.sources.replay import replay
 
+_log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A job that starts fresh in an empty folder and resumes in one that it has used before.
@@ -43,5 +48,17 @@ class StreamJob(ABC):
             self.catch_up(stream)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch's session is the query's own copy, so this leaves the caller's settings alone.
+        batch.sparkSession.conf.set(COALESCE_CACHED_SETTING, "true")
+        started = time.monotonic()
+        self.process(batch, batch_id)
+        _log.info("%s finished batch %d in %.1f s", type(self).__name__, batch_id, time.monotonic() - started)
+
+
+def drain(batch: DataFrame) -> None:
+    """Compute a batch whose output is written already. The state store moves on only if its batch is read."""
+    batch.write.format("noop").mode("append").save()

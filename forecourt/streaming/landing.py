@@ -26,7 +26,8 @@ class Landing(StreamJob):
     """Lands a stream of responses, in rising ``poll_id`` order per feed, exactly once each.
 
     ``responses`` holds them unchanged, for other jobs to follow. ``polls`` holds each one's status, its
-    number within the feed, the snapshot that it builds on and whether the feed is then in sync.
+    number within the feed, the snapshot that it builds on and whether the feed is then in sync. To limit
+    the intake per batch, limit the stream, as ``BatchLog.stream(max_files)`` does.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -93,7 +94,7 @@ class Poller(Landing):
         return self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        was_interrupted = self.requests.next_batch_id() > batch_id
+        was_interrupted = self.requests.has(batch_id)
         self.requests.append(batch_id, self._next_requests(batch_id))
         requests = self.requests.read_batches([batch_id])
         if was_interrupted or self.snapshots_only:

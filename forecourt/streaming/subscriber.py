@@ -13,7 +13,7 @@ from forecourt.schemas import KEY, PRICE_FIELDS, PRICE_SCHEMA, RECORD_FIELDS, RE
 from forecourt.sources import folders
 from forecourt.sources.batch_log import SEED_BATCH, BatchLog, KeyedTable
 from forecourt.sources.json_files import read_json_lines, save_json_lines, saved_records
-from forecourt.streaming.job import StreamJob
+from forecourt.streaming.job import StreamJob, drain
 
 # Where a record came from. The names sort in the order in which the two apply.
 FROM_FILE, FROM_MESSAGE = "file", "message"
@@ -93,4 +93,6 @@ class LatestPerTopic(StreamJob):
         return latest(records, self.prices.keys, ["msg_id", "item_pos"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.prices.has(batch_id):
+            return drain(batch)
         self.prices.upsert(batch_id, batch)

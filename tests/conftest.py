@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
     }
-    session = build_session("local[*]", settings)
+    # A failed task is tried once more, as it would be on a cluster.
+    session = build_session("local[*,2]", settings)
     yield session
     session.stop()
 

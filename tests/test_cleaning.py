@@ -1,6 +1,6 @@
 import pytest
 
-from forecourt.operators.cleaning import clean_responses, drop_if_redundant, label_responses
+from forecourt.operators.cleaning import clean_responses, drop_if_redundant, label_responses, with_parsed_time
 from forecourt.operators.responses import integrate
 from forecourt.plans.archive import current_prices
 from tests.support import NAN, NOON, T2, frame, price, report, response, station, tuples, write_tables
@@ -60,3 +60,10 @@ def test_prices_pair_only_with_stations_of_their_own_response(spark):
 def test_code_is_dropped_only_if_it_repeats_stationcode(spark, rows, kept):
     result = drop_if_redundant(frame(spark, "code STRING, stationcode STRING", rows), "code", "stationcode")
     assert ("code" in result.columns) == kept
+
+
+def test_a_bad_time_is_null_unless_parsing_is_strict(spark):
+    rows = frame(spark, "lastupdated STRING", [("soon",)])
+    assert tuples(with_parsed_time(rows)) == [(None,)]
+    with pytest.raises(Exception, match="Not a standard update time: soon"):
+        with_parsed_time(rows, strict=True).collect()

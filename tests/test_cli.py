@@ -1,9 +1,11 @@
+import csv
 import json
 
 import pyarrow.parquet as pq
 import pytest
 
 from forecourt.cli import main
+from forecourt.sources.csv_files import COMBINED_COLUMNS, header_line
 from forecourt.streaming.landing import Landing
 from tests.support import T2, frame, price, response, station
 
@@ -20,6 +22,24 @@ def test_run_passes_typed_settings_and_writes_the_result(spark, sample_dir, tmp_
         main(["run", "cheapest_by_postcode", "--data", sample_dir, "--set", "bottom=2"])
 
 
+def test_clean_reads_export_files_one_by_one(spark, tmp_path):
+    def line(code, amount):
+        return f'B,"",Alpha,{code},"two\nlines",1 ST,True,-33.5,151.2,007,R91,{amount},3/4/2025 7: 05'
+
+    # The cut-off line is made up for the test.
+    header = header_line(COMBINED_COLUMNS)
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "a.csv").write_text(
+        "\n".join([header, "B,cut", line("007", ""), line("007", 2), header, line("007", 1)])
+    )
+    (tmp_path / "old" / "b.csv").write_text("\r\n".join([header, line("7", 3), ""]))
+    main(["clean", "--input", str(tmp_path / "old"), "--output", str(tmp_path / "new")])
+    files = (tmp_path / "new").glob("*.csv")
+    rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines(keepends=True))]
+    assert sorted((row["price"], row["code"]) for row in rows) == [("2.0", "\\N"), ("3.0", "7")]
+    assert {(row["name"], row["lastupdated"]) for row in rows} == {("two\nlines", "2025-04-03 07:05:00")}
+
+
 def test_the_services_carry_a_landed_change_to_the_subscribers_export(spark, tmp_path):
     poller, publisher, subscriber, saved = (
         str(tmp_path / name) for name in ("poller", "publisher", "subscriber", "old.json")

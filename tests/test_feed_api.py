@@ -8,6 +8,7 @@ import urllib.request
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from forecourt.sources.feed_api import (
     KEY_VARIABLE,
@@ -16,9 +17,12 @@ from forecourt.sources.feed_api import (
     FeedClient,
     HttpTransport,
     RecordedTransport,
+    credentials_for_replay,
     credentials_from_environment,
+    fetch,
     request_timestamp,
 )
+from tests.support import frame, response, tuples
 
 CREDENTIALS = Credentials("made-up-key", "made-up-secret")
 REQUEST = {
@@ -114,3 +118,16 @@ def test_a_recording_refuses_an_unknown_token():
 
 def test_noon_is_pm():
     assert request_timestamp(datetime(2025, 4, 3, 12, 5, 9)) == "03/04/2025 12:05:09 PM"
+
+
+def test_a_retried_task_asks_for_a_snapshot_since_its_delta_is_gone(spark):
+    class DiesOnce(RecordedTransport):
+        repeatable = False
+
+        def ask_prices(self, request, endpoint, headers):
+            if TaskContext.get().attemptNumber() == 0:
+                raise MemoryError
+            return super().ask_prices(request, endpoint, headers)
+
+    fetched = fetch(frame(spark, "feed_responses", [response(1, "delta")]), DiesOnce(), credentials_for_replay)
+    assert tuples(fetched, "kind", "endpoint", "http_status") == [("snapshot", "prices", 200)]

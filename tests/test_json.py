@@ -87,6 +87,10 @@ def test_a_mistyped_field_costs_only_itself(spark):
     assert decoded(spark, [text], *fields) == [("7", "[1,true]", None, None, None, 2.0)]
 
 
+def test_a_bare_nan_in_a_text_field_reads_as_its_spelling(spark):
+    assert decoded(spark, ['{"brand": NaN}', '{"brand": "NaN"}'], "brand") == [("NaN",), ("NaN",)]
+
+
 def test_responses_are_classified_by_the_first_rule_that_applies(spark):
     usable = '{"stations": [{}], "prices": [{}]}'
     cases = [

@@ -37,33 +37,36 @@ def inbox(spark, tmp_path, table):
     return BatchLog(spark, str(tmp_path / table), TABLE_SCHEMAS[table])
 
 
-def crash_before(monkeypatch, table, batch):
-    """Make the write of one batch to the table whose path ends so fail, as if the process had died."""
+def crash(monkeypatch, when, table, batch):
+    """Fail before or after writing one batch to the table whose path ends so, as if the process had died."""
     append = BatchLog.append
 
     def failing(log, batch_id, rows):
-        if log.path.endswith(table) and batch_id == batch:
+        is_doomed = log.path.endswith(table) and batch_id == batch
+        if not is_doomed or when == "after":
+            append(log, batch_id, rows)
+        if is_doomed:
             raise RuntimeError("crash")
-        append(log, batch_id, rows)
 
     monkeypatch.setattr(BatchLog, "append", failing)
 
 
 @pytest.mark.parametrize(
-    ("job", "table"),
+    ("job", "when", "table"),
     [
-        (publishing.stream_publisher_messages, "messages"),
-        (publishing.stream_republish_snapshots, "polls/upserts"),
-        (publishing.stream_land_responses, "polls/upserts"),
-        (monitoring.stream_change_feed, "messages"),
-        (monitoring.stream_drop_resends, "passed"),
-        (monitoring.stream_price_jump_alerts, "accepted/upserts"),
-        (monitoring.stream_station_silences, "silences/upserts"),
+        (publishing.stream_publisher_messages, "before", "messages"),
+        (publishing.stream_republish_snapshots, "after", "messages"),
+        (publishing.stream_land_responses, "after", "responses"),
+        (monitoring.stream_change_feed, "before", "messages"),
+        (monitoring.stream_drop_resends, "before", "passed"),
+        (monitoring.stream_drop_resends, "after", "passed"),
+        (monitoring.stream_price_jump_alerts, "after", "accepted/upserts"),
+        (monitoring.stream_station_silences, "before", "silences/upserts"),
     ],
 )
-def test_a_crash_between_two_writes_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, table):
+def test_a_crash_in_a_batch_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, when, table):
     with monkeypatch.context() as patch:
-        crash_before(patch, table, batch=1)
+        crash(patch, when, table, batch=1)
         with pytest.raises(StreamingQueryException, match="crash"):
             job(spark, awkward_dir, str(tmp_path), instalments=4)
     assert_matches_definition(job(spark, awkward_dir, str(tmp_path), instalments=1), job.__name__, awkward_dir)
@@ -78,7 +81,7 @@ def test_the_publisher_shows_only_finished_batches_and_passes_over_old_polls(spa
     publisher.process(polls((1, "delta", price("1", "early", 9)), snapshot), 0)
     second = polls(snapshot, (3, "delta", price("1", "A", 1), price("1", "B", 2, T2), price("1", "new", 0)))
     with monkeypatch.context() as patch:
-        crash_before(patch, "polls/upserts", batch=1)
+        crash(patch, "before", "polls/upserts", batch=1)
         with pytest.raises(RuntimeError):
             publisher.process(second, 1)
     assert tuples(publisher.state(), "fueltype", "poll_id") == [("A", 2), ("B", 2), ("C", 2)]
@@ -159,7 +162,7 @@ def test_the_poller_asks_for_a_snapshot_whenever_changes_may_have_been_lost(spar
         spark, str(tmp_path), frame(spark, "feed_id BIGINT", [(10,), (20,)]), Service(), credentials_for_replay
     )
     with monkeypatch.context() as patch:
-        crash_before(patch, "responses", batch=3)
+        crash(patch, "before", "responses", batch=3)
         with pytest.raises(StreamingQueryException, match="crash"):
             poller.start(poller.ticks(), interval_seconds=0).awaitTermination()
     query = poller.start(poller.ticks(), interval_seconds=3600)
