@@ -4,9 +4,13 @@ Petrol prices move in local cycles: a jump, then a slow fall. Where a key stands
 most about what comes next, so the features describe that, from the point itself and earlier ones only.
 """
 
+import math
+import sys
+from collections.abc import Iterable
+
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
@@ -21,8 +25,9 @@ from forecourt.sources.folders import materialize
 # Assumed for a key until it has been seen to jump twice.
 TYPICAL_CYCLE_DAYS = 14
 
-# Below any real value of the tree's features, so that one split sets the unknown ones apart.
-_UNKNOWN = -999.0
+# Fixed bands for the tree's features. Bands sampled from the data would make the model depend on its partitioning.
+_DAY_BANDS = [-5, -3, -2, -1, -0.5, -0.2, -0.05, 0.05, 0.1, 0.2, 0.5, 1, 2, 3, 5, 8, 11, 14, 18, 25]
+_CENT_BANDS = [-15, -10, -6, -3, 0, 3, 6, 10, 15, 20, 25, 30]
 
 
 def forecast_prices(reports: DataFrame, cutoff: str) -> DataFrame:
@@ -33,19 +38,22 @@ def forecast_prices(reports: DataFrame, cutoff: str) -> DataFrame:
     """
     price, wait = F.col("price"), _days(F.col("next_at") - F.col("updated_at"))
     overdue = F.col("since_jump") - F.col("cycle")
-    features = {
+    in_days = {
         "wait": wait,
         "usual_wait": F.col("usual_wait"),
         "since_jump": F.col("since_jump"),
         "overdue": overdue,
         "overdue_by_then": overdue + wait,
+    }
+    in_cents = {
         "below_peak": F.col("peak") - price,
         "above_trough": price - F.col("trough"),
         "above_usual": price - F.col("usual"),
     }
-    steps = _with_features(_steps(reports), features, _UNKNOWN).withColumn("label", F.col("next_price") - price)
+    steps = _with_bands(_with_bands(_steps(reports), in_days, _DAY_BANDS), in_cents, _CENT_BANDS)
+    steps = _with_vector(steps, [*in_days, *in_cents]).withColumn("label", F.col("next_price") - price)
     is_past = F.col("next_at") < F.lit(cutoff).cast("timestamp_ntz")
-    tree = DecisionTreeRegressor(maxDepth=7, maxBins=64, minInstancesPerNode=40, seed=0)
+    tree = DecisionTreeRegressor(maxDepth=7, minInstancesPerNode=40, seed=0)
     return _estimate(tree, steps.where(is_past), steps.where(~is_past), F.col("prediction")).selectExpr(
         *KEY,
         "next_at AS updated_at",
@@ -74,7 +82,8 @@ def predict_rises(reports: DataFrame, cutoff: str) -> DataFrame:
         "dearness": _share(10 * (price / F.col("usual") - 1)),
     }
     rose = F.col("next_price") > RISE_FACTOR * price
-    steps = _with_features(_steps(reports), features, 0.0).withColumn("label", rose.cast("double"))
+    steps = _with_vector(_with_values(_steps(reports), features, 0.0), features)
+    steps = steps.withColumn("label", rose.cast("double"))
     start = F.lit(cutoff).cast("timestamp_ntz")
     past, future = steps.where(F.col("next_at") < start), steps.where(F.col("updated_at") >= start)
     regression = LogisticRegression(maxIter=20, regParam=1e-4)
@@ -119,9 +128,23 @@ def _steps(reports: DataFrame) -> DataFrame:
     return materialize(steps)
 
 
-def _with_features(steps: DataFrame, features: dict[str, Column], unknown: float) -> DataFrame:
-    filled = {f"x_{name}": F.coalesce(value, F.lit(unknown)) for name, value in features.items()}
-    return VectorAssembler(inputCols=list(filled), outputCol="features").transform(steps.withColumns(filled))
+def _with_values(steps: DataFrame, features: dict[str, Column], unknown: float) -> DataFrame:
+    return steps.withColumns({f"x_{name}": F.coalesce(value, F.lit(unknown)) for name, value in features.items()})
+
+
+def _with_bands(steps: DataFrame, features: dict[str, Column], edges: list[float]) -> DataFrame:
+    """Add each feature as the number of its band. An unknown value has a band of its own."""
+    raw = _with_values(steps, {f"raw_{name}": value for name, value in features.items()}, -math.inf)
+    bands = Bucketizer(
+        splitsArray=[[-math.inf, -sys.float_info.max, *edges, math.inf]] * len(features),
+        inputCols=[f"x_raw_{name}" for name in features],
+        outputCols=[f"x_{name}" for name in features],
+    )
+    return bands.transform(raw)
+
+
+def _with_vector(steps: DataFrame, names: Iterable[str]) -> DataFrame:
+    return VectorAssembler(inputCols=[f"x_{name}" for name in names], outputCol="features").transform(steps)
 
 
 def _estimate(learner: Estimator, training: DataFrame, wanted: DataFrame, output: Column) -> DataFrame:

@@ -2,8 +2,8 @@
 
 In each pass every task merges the edges that it happens to hold, each node joins the best-ranked root
 that any task found for it, and the edges are rewritten between those roots. Ranks are drawn afresh in
-every pass, so even a long chain shrinks by a constant share each time. Edges may be spread over tasks in
-any way, so a hub with millions of them needs no special care.
+every pass, so even a long chain shrinks by a constant share each time. Any spread of the edges over tasks
+is correct. Ranges of their ends keep most components in one task, and still split a hub's millions of edges.
 """
 
 from collections.abc import Iterator
@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     edges = edges.select("a", "b").where("a <> b").distinct()
     while not relabellings or not edges.isEmpty():
         merge = partial(_merge_in_chunks, seed=len(relabellings), chunk_size=edges_in_memory)
-        stars = materialize(edges.mapInPandas(merge, "node STRING, root STRING, rank BIGINT"))
+        together = edges.repartitionByRange("a", "b").sortWithinPartitions("a")
+        stars = materialize(together.mapInPandas(merge, "node STRING, root STRING, rank BIGINT"))
         labels = materialize(stars.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
         relabellings.append(labels)
         ends = lookup(lookup(stars, labels.toDF("node", "a"), ["node"]), labels.toDF("root", "b"), ["root"])

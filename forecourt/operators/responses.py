@@ -22,6 +22,7 @@ from forecourt.functions.json_text import (
 )
 from forecourt.functions.wire import wire_field
 from forecourt.operators.columns import lift_fields, with_computed
+from forecourt.operators.skew import partition_texts
 from forecourt.schemas import DELTA, PRICE_FIELDS, SNAPSHOT, STATION_DETAILS
 
 POLL_COLUMNS = ("poll_id", "feed_id", "kind")
@@ -121,7 +122,7 @@ def integrate(responses: DataFrame, keep_orphans: bool = False) -> DataFrame:
     instead of a join, so neither the pairing nor any later step per poll needs another shuffle. No
     group is larger than the one response that it came from.
     """
-    parsed = parse_responses(responses.where(is_answered()).repartition("poll_id")).where(is_usable())
+    parsed = parse_responses(partition_texts(responses.where(is_answered()), "poll_id")).where(is_usable())
 
     def entry(index: Column, station: Column, price: Column) -> Column:
         return F.struct(index.alias("index"), station.alias("station"), price.alias("raw_price"))

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 HOT_KEY_SETTING = "spark.forecourt.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+# JSON and CSV compress so well that this much of them is already enough parsing for a task.
+TEXT_BYTES_PER_TASK = 128 << 10
+
 _SAMPLES_PER_HOT_KEY = 100
 _SAMPLES_PER_RANGE = 30
 # Spark does not cut files into splits smaller than this.
@@ -55,6 +58,12 @@ def spread(rows: DataFrame, column: str, bytes_per_task: int) -> DataFrame:
     return rows.repartition(wanted, column) if wanted >= 2 * (size // _MIN_SPLIT_BYTES + 1) else rows
 
 
+def partition_texts(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle unparsed texts by a column. Left to itself, Spark would size the tasks by compressed bytes."""
+    wanted = max(2, estimated_bytes(rows) // TEXT_BYTES_PER_TASK)
+    return rows.repartition(min(wanted, shuffle_partitions(rows.sparkSession)), column)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> HotKeys | None:
     """Find the keys with more rows than ``spark.forecourt.hotKeyRows``, if there are any.
 
@@ -93,12 +102,15 @@ def range_number(rows: DataFrame, order: Sequence[Column | str], n_rows: int, n_
     as_json, count = sample.agg(picked.alias("picked")).select(F.to_json("picked"), F.size("picked")).first()
     position_type = sample.schema["position"].dataType.simpleString()
     boundaries = F.sort_array(F.from_json(F.lit(as_json), f"array<{position_type}>"))
+    steps = F.lit([1 << bit for bit in reversed(range(max(count, 1).bit_length()))])
+
+    def binary_search(target: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(boundaries, passed + step - 1) <= target, passed + step).otherwise(passed)
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(boundaries, passed + step - 1) <= position, passed + step).otherwise(passed)
+        return F.aggregate(steps, F.lit(0), advance)
 
-    binary_search_steps = [1 << bit for bit in reversed(range(max(count, 1).bit_length()))]
-    return F.aggregate(F.lit(binary_search_steps), F.lit(0), advance)
+    return F.transform(F.array(position), binary_search)[0]
 
 
 def _sample_values(rows: DataFrame, columns: Sequence[Column | str], fraction: float) -> DataFrame:

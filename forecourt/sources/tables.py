@@ -4,19 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators.skew import spread
+from forecourt.operators.skew import TEXT_BYTES_PER_TASK, spread
 from forecourt.schemas import TABLE_SCHEMAS
 
 BATCH_BYTES_PER_CORE = 1 << 30
 
-# Tables of JSON and CSV text, which compresses so well that a small file is a lot of parsing.
 _TEXT_TABLES = ("feed_responses", "topic_messages", "combined_lines", "state_files")
-_TEXT_BYTES_PER_TASK = 128 << 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return spread(rows, rows.columns[0], _TEXT_BYTES_PER_TASK) if name in _TEXT_TABLES else rows
+    return spread(rows, rows.columns[0], TEXT_BYTES_PER_TASK) if name in _TEXT_TABLES else rows
 
 
 def batch_bytes(spark: SparkSession) -> int:
