@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from forecourt.catalog import all_jobs
 from forecourt.operators.cleaning import clean_exports, clean_responses, with_parsed_time
+from forecourt.operators.responses import classify
 from forecourt.schemas import DELTA, SNAPSHOT, TOPIC
 from forecourt.session import build_session
 from forecourt.sources.brokers import MqttBroker
@@ -58,9 +59,9 @@ def _export(options: argparse.Namespace) -> None:
     schema = "poll_id BIGINT, feed_id BIGINT, kind STRING, url STRING"
     request = build_session().createDataFrame([(1, 1, options.mode, options.url)], schema)
     response = materialize(fetch(request, HttpTransport(options.token_url)))
-    error_text = response.select("error_text").first()[0]
-    if error_text:
-        raise SystemExit(f"The call failed: {error_text}")
+    status, error_text = classify(response).select("status", "error_text").first()
+    if status != "usable":
+        raise SystemExit(f"Nothing was exported: {error_text or f'the response is {status}'}.")
     save_csv(with_parsed_time(clean_responses(response)), options.output)
 
 

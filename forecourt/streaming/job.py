@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forecourt.session import COALESCE_CACHED_SETTING
+from forecourt.sources import folders
+from forecourt.sources.batch_log import BatchLog, KeyedTable
 from forecourt.sources.replay import replay
 
 _log = logging.getLogger(__name__)
@@ -48,8 +50,13 @@ class StreamJob(ABC):
             self.catch_up(stream)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        checkpoint = f"{self.folder}/checkpoint"
+        tables = (value for value in vars(self).values() if isinstance(value, BatchLog | KeyedTable))
+        if not folders.exists(self.spark, checkpoint) and any(table.next_batch_id() > 0 for table in tables):
+            # Batch ids would start again from 0, and new batches would be skipped as repeats.
+            raise FileNotFoundError(f"{self.folder} has tables but no checkpoint. Start again in a new folder.")
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.option("checkpointLocation", checkpoint)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The batch's session is the query's own copy, so this leaves the caller's settings alone.

@@ -72,6 +72,13 @@ def test_a_crash_in_a_batch_loses_and_repeats_nothing(spark, awkward_dir, tmp_pa
     assert_matches_definition(job(spark, awkward_dir, str(tmp_path), instalments=1), job.__name__, awkward_dir)
 
 
+def test_a_job_that_lost_its_checkpoint_refuses_to_run(spark, tmp_path):
+    subscriber = Subscriber(spark, str(tmp_path / "job"))
+    subscriber.rejects.append(0, subscriber.rejects.read())
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        subscriber.catch_up(inbox(spark, tmp_path, "topic_messages").stream())
+
+
 def test_the_publisher_shows_only_finished_batches_and_passes_over_old_polls(spark, tmp_path, monkeypatch):
     def polls(*rows):
         return frame(spark, "feed_responses", [response(*row[:2], [station("1")], row[2:]) for row in rows])

@@ -1,3 +1,4 @@
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +8,7 @@ from forecourt.analytics.bars import DailyBars
 from forecourt.plans.state import upsert_saved_prices, upsert_stations
 from forecourt.sources.batch_log import BatchLog, KeyedTable, RangedLog
 from forecourt.sources.folders import materialize, shared_root
+from forecourt.sources.replay import replay
 from tests.support import T1, T2, assert_matches_definition, frame, report, tuples
 
 SCHEMA = "key STRING, value BIGINT"
@@ -70,3 +72,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("ids", [[-(2**63), -1, 0, 7, 7, 2**63 - 1], [2**62 + 700 * step for step in range(9)], [5, 5]])
+def test_a_replay_lands_every_row_once_in_rising_order(spark, tmp_path, ids):
+    list(replay(frame(spark, "id BIGINT", [(value,) for value in reversed(ids)]), "id", str(tmp_path), instalments=3))
+    log = BatchLog(spark, str(tmp_path), "id BIGINT")
+    landed = [[value for (value,) in tuples(log.read_batches([batch_id]))] for batch_id in log.batch_ids()]
+    assert sum(landed, []) == ids
+    assert all(earlier[-1] < later[0] for earlier, later in pairwise(landed))
