@@ -33,10 +33,10 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     suffixes = lookup(symbols, counts, ["col"]).selectExpr(
         "sequence", "pos AS offset", "size - pos AS length", "array(col) AS ranks", "count > 1 AS tied"
     )
-    sequence = Window.partitionBy("sequence")
+    in_sequence = Window.partitionBy("sequence").orderBy("offset")
     sorted_out, depth = [], 1
     while True:
-        suffixes = materialize(suffixes.withColumn("onward", F.lead("ranks", depth).over(sequence.orderBy("offset"))))
+        suffixes = materialize(suffixes.withColumn("onward", F.lead("ranks", depth).over(in_sequence)))
         # ``tied`` is false in the round that settles a suffix, and null from then on.
         sorted_out.append(suffixes.where("NOT tied").select(*_SUFFIX, "length", "ranks"))
         if suffixes.where("tied").isEmpty():
@@ -52,7 +52,8 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
             ((F.col("count") > 1) & (F.col("length") >= depth)).alias("tied"),
         )
         settled = suffixes.where("tied IS NOT TRUE").select(*_SUFFIX, "length", "ranks", F.lit(None).alias("tied"))
-        needed = F.bool_or("tied").over(sequence.orderBy("offset"))
+        # A suffix settled earlier stays only while a tied one before it may still look up its ranks.
+        needed = F.isnotnull("tied") | F.bool_or("tied").over(in_sequence)
         suffixes = refined.union(settled).withColumn("needed", needed).where("needed").drop("needed")
 
 
