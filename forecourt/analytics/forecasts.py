@@ -94,23 +94,26 @@ def predict_rises(reports: DataFrame, cutoff: str) -> DataFrame:
 
 def _steps(reports: DataFrame) -> DataFrame:
     """Each point that has a next one, with that point's time and price and a summary of the key's past."""
-    points, timeline = price_series(plausible_prices(reports))
+    points, per_key = price_series(plausible_prices(reports))
     time, price = F.col("updated_at"), F.col("price")
-    paired = timeline.scan(
-        timeline.pin(points),
-        before=previous_row(price),
-        after=next_row(time, price),
-        n_points=running_count(),
-        price_sum=running_sum(price),
-        first_at=running_min(time),
-    )
     is_jump = F.coalesce(price > RISE_FACTOR * F.col("before.price"), F.lit(False))
     jump = F.struct(time, price.alias("peak"), F.col("before.price").alias("trough"))
-    tracked = timeline.scan(
-        paired,
-        jump=last_known(F.when(is_jump, jump)),
-        n_jumps=running_sum(is_jump.cast("int")),
-        first_jump_at=running_min(F.when(is_jump, time)),
+    tracked = per_key.chain(
+        points,
+        lambda timeline, rows: timeline.scan(
+            rows,
+            before=previous_row(price),
+            after=next_row(time, price),
+            n_points=running_count(),
+            price_sum=running_sum(price),
+            first_at=running_min(time),
+        ),
+        lambda timeline, rows: timeline.scan(
+            rows,
+            jump=last_known(F.when(is_jump, jump)),
+            n_jumps=running_sum(is_jump.cast("int")),
+            first_jump_at=running_min(F.when(is_jump, time)),
+        ),
     )
     steps = tracked.where(F.col("after").isNotNull()).select(
         *KEY,

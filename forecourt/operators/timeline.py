@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import find_hot_keys, range_number, shuffle_partitions
+from forecourt.sources.folders import materialize
 
 _STRETCH = "_stretch"
 
@@ -136,20 +137,29 @@ class Timeline:
         number = range_number(rows.where(hot.contains), by_key_and_order, hot.n_rows, hot.n_pieces)
         return cls(keys, order, hot.contains, F.when(hot.contains, number))
 
-    def pin(self, rows: DataFrame) -> DataFrame:
-        """Mark rows with their stretch until ``unpin``, so that several scans in a row share one shuffle."""
-        return rows if self.stretch is None else rows.withColumn(_STRETCH, self.stretch)
+    def chain(self, rows: DataFrame, *steps: Callable[["Timeline", DataFrame], DataFrame]) -> DataFrame:
+        """Apply steps that each scan what the one before returned, on the timeline that they are passed.
 
-    def unpin(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(_STRETCH)
+        ``rows`` is computed once. Ordinary keys take plain windows that share one shuffle. The rows of hot keys
+        go their own way and are written down before each step, so that no step is computed again.
+        """
+        if self.stretch is None:
+            for step in steps:
+                rows = step(self, rows)
+            return rows
+        rows = materialize(rows)
+        hot = rows.where(self.is_hot).withColumn(_STRETCH, self.stretch)
+        for step in steps:
+            hot = step(self, materialize(hot))
+        return Timeline(self.keys, self.order).chain(rows.where(~self.is_hot), *steps).unionByName(hot.drop(_STRETCH))
 
     def scan(self, rows: DataFrame, /, **scans: Scan) -> DataFrame:
-        """Add one column per named scan."""
+        """Add one column per named scan. With hot keys this reads ``rows`` twice, so ``chain`` scans in a row."""
         if self.stretch is None:
             frames = _Frames(self.keys, self.order)
             return rows.withColumns({name: scan.within(frames) for name, scan in scans.items()})
         if _STRETCH not in rows.columns:
-            return self.unpin(self.scan(self.pin(rows), **scans))
+            return self.scan(rows.withColumn(_STRETCH, self.stretch), **scans).drop(_STRETCH)
 
         pieces = [*self.keys, _STRETCH]
         summaries = (scan.summarise(F.struct(*self.order)).alias(name) for name, scan in scans.items())
@@ -170,15 +180,21 @@ class Timeline:
         the next run's first row (``next_start``, null for a key's last run) as structs.
         """
         value, mark = F.struct(*equal_in), F.struct(*marks).alias("mark")
-        numbered = self.scan(
-            self.pin(rows),
-            _row_no=running_count(),
-            _first=running_min(F.struct(*self.order, mark)),
-            _next=next_row(value.alias("value"), mark),
-        )
-        ends = numbered.where(~F.col("_next.value").eqNullSafe(value)).withColumn("next_start", F.col("_next.mark"))
+
+        def keep_ends(timeline: Timeline, rows: DataFrame) -> DataFrame:
+            numbered = timeline.scan(
+                rows,
+                _row_no=running_count(),
+                _first=running_min(F.struct(*self.order, mark)),
+                _next=next_row(value.alias("value"), mark),
+            )
+            return numbered.where(~F.col("_next.value").eqNullSafe(value)).withColumn("next_start", F.col("_next.mark"))
+
+        def number_runs(timeline: Timeline, ends: DataFrame) -> DataFrame:
+            return timeline.scan(ends, run_no=running_count(), _before=previous_row("_row_no", "next_start"))
+
         return (
-            self.unpin(self.scan(ends, run_no=running_count(), _before=previous_row("_row_no", "next_start")))
+            self.chain(rows, keep_ends, number_runs)
             .withColumn("run_start", F.coalesce("_before.next_start", "_first.mark"))
             .withColumn("run_length", F.col("_row_no") - F.coalesce("_before._row_no", F.lit(0)))
             .drop("_row_no", "_first", "_next", "_before")

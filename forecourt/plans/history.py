@@ -24,10 +24,11 @@ def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     Only a key's last report in each poll counts. Replaying the log gives each key's last price and time.
     """
     reports = drop_keyless(read_table(spark, data_dir, "price_reports")).select(*PRICE_FIELDS, *ARRIVAL)
-    timeline = Timeline.of(reports, KEY, ["poll_id"])
-    last_in_poll = timeline.pin(latest(blank_nan_prices(reports), ["poll_id", *KEY], ["pos"]))
-    changed = track_changes(last_in_poll, timeline).where(F.col("op") != UNCHANGED)
-    return timeline.unpin(timeline.scan(changed, change_no=running_count()))
+    return Timeline.of(reports, KEY, ["poll_id"]).chain(
+        latest(blank_nan_prices(reports), ["poll_id", *KEY], ["pos"]),
+        lambda timeline, rows: track_changes(rows, timeline).where(F.col("op") != UNCHANGED),
+        lambda timeline, changes: timeline.scan(changes, change_no=running_count()),
+    )
 
 
 def price_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -116,9 +116,10 @@ def price_rise_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     market, time = ["postcode", "fueltype"], F.col("updated_at")
     per_market = Timeline.of(located, market, ["updated_at", "stationcode"])
     follows_on = time - F.col("before.updated_at") <= seconds(WAVE_GAP_SECONDS)
-    in_waves = per_market.scan(
-        per_market.scan(per_market.pin(located), before=previous_row(time)),
-        started_at=last_known(F.when(follows_on, None).otherwise(time)),
+    in_waves = per_market.chain(
+        located,
+        lambda timeline, rows: timeline.scan(rows, before=previous_row(time)),
+        lambda timeline, rows: timeline.scan(rows, started_at=last_known(F.when(follows_on, None).otherwise(time))),
     )
     waves = in_waves.groupBy(*market, "started_at").agg(
         F.max(time).alias("ended_at"),
