@@ -16,7 +16,7 @@ def find_cycles(daily: DataFrame, series: Sequence[str]) -> DataFrame:
 
     A peak is the dearest day around it and a jump above the cheapest of the days just before, its trough.
     ``cycle_days`` is the median time between troughs, and ``next_cheap_date`` is the first trough expected
-    after the series ends. A series with fewer than two troughs has no cycle and no row.
+    after the series ends. A series with fewer than two troughs has ``n_cycles`` 0, and nulls.
     """
     day, price = F.col("price_date"), F.col("price")
     whole = Window.partitionBy(*series)
@@ -31,9 +31,11 @@ def find_cycles(daily: DataFrame, series: Sequence[str]) -> DataFrame:
     trough_date = F.col("trough.price_date")
     # A series may begin in the middle of a jump, so its first day does not count as a trough.
     is_jump = (price > RISE_FACTOR * F.col("trough.price")) & (trough_date > F.col("first_date"))
-    peaks = days.where(F.col("is_top") & is_jump)
-    spaced = peaks.withColumn("gap", F.datediff(trough_date, F.lag(trough_date).over(by_day)))
-    cycles = spaced.groupBy(*series, "last_date").agg(
+    peak = F.when(F.col("is_top") & is_jump, F.struct(day, price, "trough"))
+    previous = F.last("peak.trough.price_date", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    spaced = days.withColumn("peak", peak).withColumn("gap", F.datediff("peak.trough.price_date", previous))
+    # Days without a peak stay, as nulls, so that every series keeps a row.
+    cycles = spaced.select(*series, "last_date", "gap", "peak.*").groupBy(*series, "last_date").agg(
         F.count("gap").alias("n_cycles"),
         F.median("gap").alias("cycle_days"),
         F.sort_array(F.collect_list(day)).alias("peak_dates"),
@@ -44,4 +46,6 @@ def find_cycles(daily: DataFrame, series: Sequence[str]) -> DataFrame:
     last_trough, length = F.array_max("trough_dates"), F.col("cycle_days")
     cycles_ahead = F.floor(F.datediff("last_date", last_trough) / length) + 1
     next_cheap_date = F.date_add(last_trough, F.ceil(cycles_ahead * length).cast("int"))
-    return cycles.where("n_cycles > 0").withColumn("next_cheap_date", next_cheap_date).drop("last_date")
+    cycles = cycles.withColumn("next_cheap_date", next_cheap_date).drop("last_date")
+    figures = (name for name in cycles.columns if name not in (*series, "n_cycles"))
+    return cycles.withColumns({name: F.when(F.col("n_cycles") > 0, F.col(name)) for name in figures})

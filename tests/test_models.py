@@ -127,9 +127,9 @@ def test_a_sawtooth_has_a_cycle_and_a_steady_price_has_none(spark, tmp_path):
         }
         for index, code in enumerate("ab")
     ]
-    (cycle,) = detect_price_cycles(
-        spark, write_tables(tmp_path, price_reports=reports, station_records=records)
-    ).collect()
+    data_dir = write_tables(tmp_path, price_reports=reports, station_records=records)
+    steady, cycle = detect_price_cycles(spark, data_dir).orderBy("fueltype").collect()
+    assert tuple(steady) == ("a", "DSL", 0, *[None] * 6)
     assert (cycle.market_code, cycle.fueltype, cycle.n_cycles, cycle.cycle_days) == ("a", "R91", 2, 12)
     assert cycle.trough_dates == [date(2025, 1, 12), date(2025, 1, 24), date(2025, 2, 5)]
     assert cycle.peak_dates == [date(2025, 1, 14), date(2025, 1, 26), date(2025, 2, 7)]
