@@ -41,6 +41,9 @@ _DIALECT = {
     "lineSep": "\n",
 }
 
+# A field may hold line breaks, so a file is read by one task. This keeps that task small.
+_ROWS_PER_FILE = 1_000_000
+
 _IN_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = f',((?:"{_IN_QUOTES})?[^,]*+)'
 
@@ -52,7 +55,8 @@ def header_line(columns: Sequence[str]) -> str:
 def save_csv(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder of CSV files, with the columns under their wire names, and return it as read back."""
     check_replaceable(rows.sparkSession, path, "csv")
-    rows.select(*_for_writing(rows, rows.columns)).write.mode("overwrite").options(**_DIALECT).csv(path, header=True)
+    writer = rows.select(*_for_writing(rows, rows.columns)).write.mode("overwrite")
+    writer.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, header=True)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
