@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.times import week_start
 from forecourt.operators.prices import price_points, timed_reports
 from forecourt.schemas import ARRIVAL, KEY
-from forecourt.sources.batch_log import KeyedTable
+from forecourt.sources.keyed_table import KeyedTable
 
 _DAY = (*KEY, "price_date")
 _DAY_SCHEMA = "stationcode STRING, fueltype STRING, price_date DATE"
@@ -19,13 +20,14 @@ class DailyBars:
     """A table with a bar per station, fuel and day of the prices' own times.
 
     A later report can correct a point that was the day's high or low, so the points are kept beside the
-    bars. A load rebuilds only the bars that it touches. Loads may come in any order and may overlap;
-    repeat one that was cut short.
+    bars. A load reads only the weeks and rebuilds only the bars that it touches. Loads may come in any
+    order and may overlap; repeat one that was cut short.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._points = KeyedTable(spark, f"{folder}/points", _POINT_SCHEMA, ["updated_at", *_DAY], ARRIVAL)
-        self._bars = KeyedTable(spark, f"{folder}/bars", _BAR_SCHEMA, _DAY)
+        week = week_start(F.col("price_date"))
+        self._points = KeyedTable(spark, f"{folder}/points", _POINT_SCHEMA, ["updated_at", *_DAY], ARRIVAL, week)
+        self._bars = KeyedTable(spark, f"{folder}/bars", _BAR_SCHEMA, _DAY, partition=week)
 
     def load(self, reports: DataFrame) -> None:
         load_id = self._points.next_batch_id()

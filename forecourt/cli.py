@@ -3,23 +3,24 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from forecourt.catalog import all_jobs
 from forecourt.operators.cleaning import clean_exports, clean_responses, with_parsed_time
 from forecourt.operators.responses import classify
-from forecourt.schemas import DELTA, SNAPSHOT, TOPIC
+from forecourt.schemas import DELTA, SNAPSHOT, TOPIC, ExtraField
 from forecourt.session import build_session
+from forecourt.sources.batch_log import Intake
 from forecourt.sources.brokers import MqttBroker
 from forecourt.sources.csv_files import read_combined_files, save_csv
 from forecourt.sources.feed_api import HttpTransport, fetch
 from forecourt.sources.folders import materialize
-from forecourt.sources.json_files import read_state_files
+from forecourt.sources.json_files import LAYOUTS
 from forecourt.streaming.job import StreamJob
 from forecourt.streaming.landing import POLL_INTERVAL_SECONDS, Landing, Poller
-from forecourt.streaming.publisher import MESSAGE_SEQUENCE, Publisher, PublisherSettings
+from forecourt.streaming.publisher import MESSAGE_SEQUENCE, DeltaPublisher, Publisher, PublisherSettings, message_log
 from forecourt.streaming.relay import PAUSE_SECONDS, Relay
 from forecourt.streaming.republisher import Republisher
 from forecourt.streaming.subscriber import Subscriber
@@ -87,38 +88,56 @@ def _publish(options: argparse.Namespace) -> None:
         topic=options.topic,
         clean_deltas=options.clean_deltas,
         publish_inserts=options.publish_inserts,
-        export_every=options.export_every,
+        export_seconds=_export_seconds(options),
+        extras=options.extra,
     )
-    publisher = (Republisher if options.snapshots_only else Publisher)(spark, options.folder, settings)
-    _serve(publisher, Landing(spark, options.poller).responses.stream(), options)
+    responses = Landing(spark, options.poller).responses.follow(options.max_batches)
+    if options.snapshots_only:
+        return _serve(Republisher(spark, options.folder, settings), responses, options)
+    publisher = (DeltaPublisher if options.restore else Publisher)(spark, options.folder, settings)
+    if options.restore:
+        publisher.restore(options.restore)
+    _serve(publisher, responses, options, publisher.export_csv)
 
 
 def _relay(options: argparse.Namespace) -> None:
     """Send a publisher's messages to an MQTT broker."""
     spark = build_session()
     broker = MqttBroker(options.host, options.port)
-    relay = Relay(spark, options.folder, broker, options.pause, sequence=MESSAGE_SEQUENCE)
-    _serve(relay, Publisher(spark, options.publisher).messages.stream(), options)
+    relay = Relay(spark, options.folder, broker, "feed_id", options.pause, options.lanes, MESSAGE_SEQUENCE)
+    _serve(relay, message_log(spark, options.publisher).follow(options.max_batches), options)
 
 
 def _subscribe(options: argparse.Namespace) -> None:
     """Rebuild the latest prices from a publisher's messages or an MQTT broker."""
     spark = build_session()
     if options.publisher:
-        stream, sequence = Publisher(spark, options.publisher).messages.stream(), MESSAGE_SEQUENCE
+        stream, sequence = message_log(spark, options.publisher).follow(options.max_batches), MESSAGE_SEQUENCE
     else:
         stream, sequence = MqttBroker(options.host, options.port).subscribe(spark, options.topic), ("msg_id",)
-    subscriber = Subscriber(spark, options.folder, options.topic, sequence, options.export_every)
+    subscriber = Subscriber(spark, options.folder, options.topic, sequence, _export_seconds(options), options.extra)
     if options.restore:
-        subscriber.restore(read_state_files(spark, options.restore))
-    _serve(subscriber, stream, options)
+        subscriber.restore_from(options.restore, options.layout)
+    _serve(subscriber, stream, options, subscriber.export_json)
 
 
-def _serve(job: StreamJob, stream: DataFrame, options: argparse.Namespace) -> None:
+def _serve(
+    job: StreamJob, source: DataFrame | Intake, options: argparse.Namespace, export: Callable = lambda: None
+) -> None:
     if options.once:
-        job.catch_up(stream)
+        job.catch_up(source)
+        export()
     else:
-        job.start(stream, options.interval).awaitTermination()
+        job.start(source, options.interval).awaitTermination()
+
+
+def _export_seconds(options: argparse.Namespace) -> float | None:
+    """A single run exports once, at its end."""
+    return None if options.once else options.export_seconds
+
+
+def _extra_field(text: str) -> ExtraField:
+    return ExtraField(*text.split(":"))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -135,9 +154,17 @@ def _parser() -> argparse.ArgumentParser:
     service.add_argument("--folder", required=True, help="where this service keeps its progress and tables")
     service.add_argument("--interval", type=float, default=1, help="seconds between looks for new input")
     service.add_argument("--once", action="store_true", help="stop when the input so far is processed")
+    service.add_argument("--max-batches", type=int, help="the most batches of its input to take in at a time")
     stateful = argparse.ArgumentParser(add_help=False)
     stateful.add_argument("--topic", default=TOPIC)
-    stateful.add_argument("--export-every", type=int, default=1, help="batches between state exports; 0 for none")
+    stateful.add_argument("--export-seconds", type=float, default=300, help="the least time between state exports")
+    stateful.add_argument(
+        "--extra",
+        type=_extra_field,
+        action="append",
+        default=[],
+        help="a further field to carry, such as prices:unit or stations:hours.open:DOUBLE",
+    )
 
     command(_list)
 
@@ -166,7 +193,9 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = command(_publish, service, stateful)
     publish.add_argument("--poller", required=True, help="the poller's folder")
-    publish.add_argument("--snapshots-only", action="store_true", help="republish whole snapshots and ignore deltas")
+    start = publish.add_mutually_exclusive_group()
+    start.add_argument("--snapshots-only", action="store_true", help="republish whole snapshots and ignore deltas")
+    start.add_argument("--restore", help="a saved CSV state to apply the deltas to, ignoring snapshots")
     publish.add_argument("--clean-deltas", action="store_true")
     publish.add_argument("--publish-inserts", action="store_true")
 
@@ -175,11 +204,13 @@ def _parser() -> argparse.ArgumentParser:
     relay.add_argument("--host", required=True)
     relay.add_argument("--port", type=int, default=MqttBroker.port)
     relay.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds per message")
+    relay.add_argument("--lanes", type=int, help="parallel connections; each feed keeps to one")
 
     subscribe = command(_subscribe, service, stateful)
     source = subscribe.add_mutually_exclusive_group(required=True)
     source.add_argument("--publisher", help="the publisher's folder")
     source.add_argument("--host", help="an MQTT broker")
     subscribe.add_argument("--port", type=int, default=MqttBroker.port)
-    subscribe.add_argument("--restore", help="files of saved state, each one JSON array, to start from")
+    subscribe.add_argument("--restore", help="a subscriber's JSON export, or files of one array each, to start from")
+    subscribe.add_argument("--layout", choices=LAYOUTS, default="auto", help="how the files to restore are laid out")
     return parser

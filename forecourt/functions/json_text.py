@@ -3,16 +3,29 @@
 ``from_json`` alone is too forgiving for a feed: it ignores whatever follows the first value, and it
 treats a mistyped field like a broken document. Here a document is either whole and of the right shape,
 or unreadable. Fields whose type may drift are declared ``VARIANT`` and narrowed one by one afterwards,
-so that a bad price costs that price and nothing else.
+so that a bad price costs that price and nothing else. Whether a document is readable therefore never
+depends on the fields that are asked for.
 """
 
-from pyspark.sql import Column
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import decimal_number
 
 _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_RESPELT_NUMBER = r"NaN|-0|-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the last value of a name that an object repeats count inside a ``VARIANT``, as it does outside one.
+
+    Spark would otherwise give up the whole document. It offers this as a setting of the session only.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def is_json_object(text: Column) -> Column:
@@ -20,19 +33,20 @@ def is_json_object(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
-def json_objects(text: Column, fields: str) -> Column:
+def json_objects(text: Column, fields: str, text_fields: Sequence[str] = ()) -> Column:
     """The objects in a text that holds one object or an array of nothing but objects; otherwise null.
 
-    ``fields`` declares the objects' fields in DDL. Bare ``NaN`` counts as a number.
+    ``fields`` declares the objects' fields in DDL. Bare ``NaN`` counts as a number. A number in one of the
+    ``text_fields`` reads as it was spelt. With ``VARIANT`` fields, call ``allow_repeated_names`` first.
     """
     lone = is_json_object(text)
     # The text is followed by a seal that it cannot contain itself, its own hash. The parser finds the
     # seal in second place only if the text was exactly one complete value.
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(
-        F.lit('{"parts":['),
-        F.when(lone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text),
-        F.lit(',[{"_seal":"'),
+        F.when(lone, '{"parts":[[').otherwise('{"parts":['),
+        _quote_numbers(text, text_fields),
+        F.when(lone, '],[{"_seal":"').otherwise(',[{"_seal":"'),
         seal,
         F.lit('"}]]}'),
     )
@@ -46,6 +60,17 @@ def json_objects(text: Column, fields: str) -> Column:
     return F.when(~_has_bare_infinity(text), F.transform(F.array(parsed), unseal)[0])
 
 
+def _quote_numbers(text: Column, names: Sequence[str]) -> Column:
+    """Put quotes around the named fields' numbers that the parser would respell, as it does 1.50 to 1.5.
+
+    Both quotes of the name are unescaped, so the pattern cannot match inside a string.
+    """
+    if not names:
+        return text
+    member = rf'"(?<!\\")(?:{"|".join(map(re.escape, names))})"\s*+:\s*+'
+    return F.regexp_replace(text, rf"({member})({_RESPELT_NUMBER})(?=\s*+[,}}])", '$1"$2"')
+
+
 def has_null_element(array: Column) -> Column:
     return F.coalesce(F.exists(array, lambda element: element.isNull()), F.lit(False))
 
@@ -70,11 +95,6 @@ def json_number(value: Column, allow_quoted: bool = False) -> Column:
     return number.otherwise(decimal_number(value.try_cast("string"))) if allow_quoted else number
 
 
-def json_text(value: Column) -> Column:
-    """A field that was declared as text. The parser spells any other value as JSON, but quotes a bare NaN."""
-    return F.when(value == '"NaN"', "NaN").otherwise(value)
-
-
 def json_boolean(value: Column) -> Column:
     """A variant as a boolean if it is ``true`` or ``false``."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))

@@ -6,45 +6,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.json_text import json_boolean, json_number, json_objects, json_text
+from forecourt.functions.json_text import json_boolean, json_number, json_objects
 from forecourt.functions.numbers import is_finite
-from forecourt.schemas import KEY, RECORD_FIELDS, wire_name
+from forecourt.schemas import KEY, RECORD_FIELDS, Field, column_name, sql_type, wire_name
 
 WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-_NUMBERS = ("price", "latitude", "longitude")
-_FLAG = "isadblueavailable"
 
-
-def wire_objects(text: Column, fields: Sequence[str] = RECORD_FIELDS) -> Column:
+def wire_objects(text: Column, fields: Sequence[Field] = RECORD_FIELDS) -> Column:
     """The raw records in a JSON text, or null if it is unreadable. Only ``fields`` are extracted."""
-    declared = (f"`{wire_name(name)}` {'VARIANT' if name in (*_NUMBERS, _FLAG) else 'STRING'}" for name in fields)
-    return json_objects(text, ", ".join(declared))
+    declared = {wire_name(field): raw_type(field) for field in fields} or {"_unread": "VARIANT"}
+    ddl = ", ".join(f"`{name}` {kind}" for name, kind in declared.items())
+    return json_objects(text, ddl, [name for name, kind in declared.items() if kind == "STRING"])
 
 
-def wire_field(raw: Column, name: str) -> Column:
-    """One field of a raw record, with its declared type and its column name."""
-    value = raw[wire_name(name)]
-    if name in _NUMBERS:
-        value = json_number(value, allow_quoted=name == "price")
-    elif name == _FLAG:
+def raw_type(field: Field) -> str:
+    """The type under which a field is parsed. It takes any JSON value."""
+    return "STRING" if sql_type(field) == "STRING" else "VARIANT"
+
+
+def narrowed(value: Column, field: Field) -> Column:
+    """A parsed value with its field's type and column name."""
+    if sql_type(field) == "DOUBLE":
+        value = json_number(value, allow_quoted=field == "price")
+    elif sql_type(field) == "BOOLEAN":
         value = json_boolean(value)
-    else:
-        value = json_text(value)
-    return value.alias(name)
+    return value.cast(sql_type(field)).alias(column_name(field))
+
+
+def wire_field(raw: Column, field: Field) -> Column:
+    """One field of a raw record, with its declared type and its column name."""
+    return narrowed(raw[wire_name(field)], field)
 
 
-def wire_columns(fields: Sequence[str], keep_nan: bool = False) -> list[Column]:
+def wire_columns(fields: Sequence[Field], keep_nan: bool = False) -> list[Column]:
     """The named columns under their wire names. NaN and infinities become null unless ``keep_nan``."""
 
-    def value(name: str) -> Column:
-        column = F.col(name)
-        return F.when(is_finite(column), column) if name in _NUMBERS and not keep_nan else column
+    def value(field: Field) -> Column:
+        column = F.col(column_name(field))
+        return F.when(is_finite(column), column) if sql_type(field) == "DOUBLE" and not keep_nan else column
 
-    return [value(name).alias(wire_name(name)) for name in fields]
+    return [value(field).alias(wire_name(field)) for field in fields]
 
 
-def wire_json(fields: Sequence[str] = RECORD_FIELDS, keep_nan: bool = False) -> Column:
+def wire_json(fields: Sequence[Field] = RECORD_FIELDS, keep_nan: bool = False) -> Column:
     """The named columns as the text of a JSON object, with nulls spelt out.
 
     Any JSON parser can read the result. ``keep_nan`` instead writes NaN and infinities the way
@@ -53,7 +58,8 @@ def wire_json(fields: Sequence[str] = RECORD_FIELDS, keep_nan: bool = False) ->
     text = F.to_json(F.struct(*wire_columns(fields, keep_nan)), WRITE_OPTIONS)
     if not keep_nan:
         return text
-    number_field = '([{,]"(?:' + "|".join(re.escape(wire_name(name)) for name in _NUMBERS) + ')":)'
+    numbers = (re.escape(wire_name(field)) for field in fields if sql_type(field) == "DOUBLE")
+    number_field = '([{,]"(?:' + "|".join(numbers) + ')":)'
     text = F.regexp_replace(text, number_field + '"NaN"', "$1NaN")
     return F.regexp_replace(text, number_field + '"(?<sign>-?)Infinity"', "$1${sign}1e999")
 

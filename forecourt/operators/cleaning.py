@@ -12,12 +12,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.arrays import bind
 from forecourt.functions.times import dayfirst_time, standard_time
 from forecourt.operators.dedup import earliest
 from forecourt.operators.joins import lookup
-from forecourt.operators.responses import PAIR_ORDER, integrate
+from forecourt.operators.responses import pair_responses, pair_rows
 from forecourt.operators.timeline import Timeline, running_min
-from forecourt.schemas import KEY, RECORD_FIELDS
+from forecourt.schemas import KEY, PRICE_FIELDS, RECORD_FIELDS, ExtraField, sql_type
 from forecourt.sources.folders import materialize
 
 # Rows that are equal in these columns are duplicates.
@@ -52,9 +53,9 @@ def clean(
     return keep_positive(earliest(drop_incomplete(rows), [within, *duplicate_key], order))
 
 
-def clean_responses(responses: DataFrame) -> DataFrame:
+def clean_responses(responses: DataFrame, extras: Sequence[ExtraField] = ()) -> DataFrame:
     """The cleaned prices of each usable response, with station details and ``lastupdated`` as text."""
-    return clean(integrate(responses).drop("code"), "poll_id", PAIR_ORDER)
+    return label_responses(responses, extras).where(F.col("outcome") == KEPT).drop("code", "outcome")
 
 
 def clean_exports(rows: DataFrame) -> DataFrame:
@@ -85,13 +86,7 @@ def label_outcomes(rows: DataFrame, duplicates: Timeline) -> DataFrame:
     columns of the row that hides a duplicate.
     """
     complete, position = is_complete(rows, RECORD_FIELDS), F.struct(*duplicates.order)
-    outcome = (
-        F.when(F.col("code").isNull(), "orphan")
-        .when(~complete, "incomplete")
-        .when(position != F.col("_first"), "duplicate")
-        .when(F.col("price") <= 0, "not_positive")
-        .otherwise(KEPT)
-    )
+    outcome = _outcome(F.col("code"), complete, position != F.col("_first"), F.col("price"))
     return (
         duplicates.scan(rows, _first=running_min(F.when(complete, position)))
         .withColumn("outcome", outcome)
@@ -100,10 +95,48 @@ def label_outcomes(rows: DataFrame, duplicates: Timeline) -> DataFrame:
     )
 
 
-def label_responses(responses: DataFrame) -> DataFrame:
-    """Every price of each usable response, with station details and its cleaning ``outcome``."""
-    within_one_response = Timeline(["poll_id", *DUPLICATE_KEY], PAIR_ORDER)
-    return label_outcomes(integrate(responses, keep_orphans=True), within_one_response).drop("duplicate_of")
+def label_reports(reports: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each distinct report with its ``outcome`` and its row of ``stations``, which has one per ``stationcode``."""
+    duplicates = Timeline.of(lookup(reports, stations, ["stationcode"], "left"), ["poll_id", *DUPLICATE_KEY], ["pos"])
+    return label_outcomes(lookup(reports.distinct(), stations, ["stationcode"], "left"), duplicates)
+
+
+def label_responses(responses: DataFrame, extras: Sequence[ExtraField] = ()) -> DataFrame:
+    """Every price of each usable response, with station details and its cleaning ``outcome``. No shuffle is needed."""
+    paired = pair_responses(responses, extras)
+    return pair_rows(paired.withColumn("pairs", label_pairs(F.col("pairs"))), extras, "outcome")
+
+
+def label_pairs(pairs: Column) -> Column:
+    """Add ``outcome`` to the pairs of one response. Sorting them puts each duplicate right after its like."""
+
+    def keyed(pair: Column) -> Column:
+        values = {name: pair["price" if name in PRICE_FIELDS else "station"][name] for name in RECORD_FIELDS}
+        numbers = (~F.isnan(value) for name, value in values.items() if sql_type(name) == "DOUBLE")
+        complete = reduce(and_, [*(value.isNotNull() for value in values.values()), *numbers])
+        key = F.when(complete, F.struct(*(values[name].alias(name) for name in DUPLICATE_KEY)))
+        # A price starts with its position, and a station with its code and position, so ties sort in order of arrival.
+        return F.struct(key.alias("key"), pair["price"].alias("price"), pair["station"].alias("station"))
+
+    def labelled(ordered: Column) -> Column:
+        def label(pair: Column, index: Column) -> Column:
+            key, price, station = pair["key"], pair["price"], pair["station"]
+            outcome = _outcome(station["code"], key.isNotNull(), F.get(ordered, index - 1)["key"] == key, price["price"])
+            return F.struct(price.alias("price"), station.alias("station"), outcome.alias("outcome"))
+
+        return F.transform(ordered, label)
+
+    return bind(F.sort_array(F.transform(pairs, keyed)), labelled)
+
+
+def _outcome(code: Column, complete: Column, repeats: Column, price: Column) -> Column:
+    return (
+        F.when(code.isNull(), "orphan")
+        .when(~complete, "incomplete")
+        .when(repeats, "duplicate")
+        .when(price <= 0, "not_positive")
+        .otherwise(KEPT)
+    )
 
 
 def differs(left: str, right: str) -> Column:

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.json_text import is_json_object, json_array
+from forecourt.functions.json_text import allow_repeated_names, is_json_object, json_array
 from forecourt.functions.wire import message_key, wire_field, wire_json, wire_objects
 from forecourt.operators.dedup import latest
 from forecourt.operators.responses import PAIR_ORDER
-from forecourt.schemas import KEY, RECORD_FIELDS, TOPIC
+from forecourt.schemas import KEY, RECORD_FIELDS, TOPIC, Field
 
 RECORDS_PER_MESSAGE = 2000
 
@@ -25,28 +25,43 @@ def payload_text() -> Column:
 
 def unreadable_messages(messages: DataFrame) -> DataFrame:
     """The messages that hold no sound JSON, with the ``reason``: ``no_payload``, ``not_utf8`` or ``malformed``."""
-    reason = (
-        F.when(F.coalesce(F.octet_length("payload"), F.lit(0)) == 0, "no_payload")
-        .when(payload_text().isNull(), "not_utf8")
-        .otherwise("malformed")
+    return messages.where(wire_objects(payload_text(), ()).isNull()).withColumn("reason", _why_unreadable())
+
+
+def decode_or_reject(messages: DataFrame, fields: Sequence[Field] = RECORD_FIELDS) -> DataFrame:
+    """In one parse, a row per record and a row per unreadable message. Only the latter have a reason and payload."""
+    allow_repeated_names(messages.sparkSession)
+    # A readable array holds no null, so one null can stand for an unreadable payload.
+    raws = F.coalesce(wire_objects(payload_text(), fields), F.array(F.lit(None)))
+    rejected = F.isnull("_raw")
+    exploded = messages.select("*", F.posexplode(raws).alias("_index", "_raw")).withColumns(
+        {"reason": F.when(rejected, _why_unreadable()), "payload": F.when(rejected, F.col("payload"))}
     )
-    return messages.where(wire_objects(payload_text(), KEY[:1]).isNull()).withColumn("reason", reason)
+    return _typed_records(exploded, fields)
 
 
-def decode_records(documents: DataFrame, column: str, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+def decode_records(documents: DataFrame, column: str, fields: Sequence[Field] = RECORD_FIELDS) -> DataFrame:
     """Replace a column of JSON texts by one row per record, with its 0-based ``item_pos``.
 
     An unreadable text gives no rows, not even the records before the damage. Ask only for the
     ``fields`` you need: the others are skipped while parsing.
     """
+    allow_repeated_names(documents.sparkSession)
     exploded = documents.select("*", F.posexplode(wire_objects(F.col(column), fields)).alias("_index", "_raw"))
-    typed = exploded.select(
-        "*", F.col("_index").cast("bigint").alias("item_pos"), *(wire_field(F.col("_raw"), name) for name in fields)
-    )
-    return typed.drop(column, "_index", "_raw")
+    return _typed_records(exploded.drop(column), fields)
+
+
+def _typed_records(exploded: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    typed = (wire_field(F.col("_raw"), field) for field in fields)
+    return exploded.select("*", F.col("_index").cast("bigint").alias("item_pos"), *typed).drop("_index", "_raw")
+
+
+def _why_unreadable() -> Column:
+    is_void = F.coalesce(F.octet_length("payload"), F.lit(0)) == 0
+    return F.when(is_void, "no_payload").when(payload_text().isNull(), "not_utf8").otherwise("malformed")
 
 
-def decode_payloads(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+def decode_payloads(messages: DataFrame, fields: Sequence[Field] = RECORD_FIELDS) -> DataFrame:
     """The records of all readable payloads. ``form`` tells whether each came as an object or in an array."""
     texts = messages.withColumn("payload", payload_text())
     form = F.when(is_json_object(F.col("payload")), "object").otherwise("array")
@@ -67,7 +82,7 @@ def chunk_number(ordinal: Column, size: int) -> Column:
     return F.call_function("div", ordinal - 1, F.lit(size)) + 1
 
 
-def encode_rows(records: DataFrame, fields: Sequence[str] = RECORD_FIELDS, topic: str = TOPIC) -> DataFrame:
+def encode_rows(records: DataFrame, fields: Sequence[Field] = RECORD_FIELDS, topic: str = TOPIC) -> DataFrame:
     """Make each row a message, by adding ``topic``, ``message_key`` and ``payload``."""
     return records.withColumns(
         {"topic": F.lit(topic), "message_key": message_key(), "payload": wire_json(fields).cast("binary")}
@@ -78,7 +93,7 @@ def encode_batches(
     records: DataFrame,
     within: Sequence[str] = (),
     summaries: Sequence[Column] = (),
-    fields: Sequence[str] = RECORD_FIELDS,
+    fields: Sequence[Field] = RECORD_FIELDS,
     size: int = RECORDS_PER_MESSAGE,
     topic: str = TOPIC,
 ) -> DataFrame:
@@ -102,6 +117,7 @@ def compact(messages: DataFrame) -> DataFrame:
     Gives each message that still holds a record, with ``n_records`` as before, ``n_kept``,
     ``kept_positions`` and the shortened ``payload``.
     """
+    allow_repeated_names(messages.sparkSession)
     parsed = messages.select(
         "msg_id", "topic", is_json_object(payload_text()).alias("lone"), wire_objects(payload_text()).alias("raws")
     )

@@ -8,34 +8,30 @@ A response body is ``{"stations": [...], "prices": [...]}``. Its ``status`` is t
 * ``usable``.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.arrays import bind, count_leading, split_runs
 from forecourt.functions.json_text import (
+    allow_repeated_names,
     has_null_element,
     is_json_object,
     json_member,
-    json_number,
     json_objects,
-    json_text,
     json_type,
 )
-from forecourt.functions.wire import wire_field
-from forecourt.operators.columns import lift_fields, with_computed
-from forecourt.operators.skew import partition_texts
-from forecourt.schemas import DELTA, PRICE_FIELDS, SNAPSHOT, STATION_DETAILS
+from forecourt.functions.wire import narrowed, raw_type
+from forecourt.operators.columns import with_computed
+from forecourt.operators.dedup import latest
+from forecourt.schemas import DELTA, PRICE_FIELDS, SNAPSHOT, STATION_DETAILS, ExtraField, Field, wire_name
 
 POLL_COLUMNS = ("poll_id", "feed_id", "kind")
 PAIR_ORDER = ("pos", "station_pos")
+STATION_FIELDS = ("code", *STATION_DETAILS)
 NO_STATION = -1
 
-_RAW_STATION = (
-    "STRUCT<brandid STRING, stationid STRING, brand STRING, code STRING, name STRING, address STRING, "
-    "location VARIANT, isAdBlueAvailable VARIANT>"
-)
-_RAW_PRICE = "STRUCT<stationcode STRING, fueltype STRING, price VARIANT, lastupdated STRING>"
-_UNREAD = "STRUCT<_unread STRING>"
-
 
 def is_snapshot() -> Column:
     """True for a full snapshot. Every other kind of response is a delta."""
@@ -63,13 +59,26 @@ def of_mode(responses: DataFrame, mode: str) -> DataFrame:
     return responses.where(conditions[mode])
 
 
-def parse_responses(responses: DataFrame, station_type: str = _RAW_STATION, price_type: str = _RAW_PRICE) -> DataFrame:
+def parse_responses(
+    responses: DataFrame,
+    station_fields: Sequence[Field] | str = STATION_FIELDS,
+    price_fields: Sequence[Field] | str = PRICE_FIELDS,
+) -> DataFrame:
     """Add ``status``, the raw arrays ``stations`` and ``prices``, and their lengths ``n_stations`` and ``n_prices``.
 
+    The elements hold the given fields, or have the type that a text gives in DDL.
     The arrays of a failed or malformed response are null and their lengths 0.
     """
+    allow_repeated_names(responses.sparkSession)
+    arrays, text_fields = [], []
+    for section, fields in (("stations", station_fields), ("prices", price_fields)):
+        if not isinstance(fields, str):
+            members = _raw_members(fields)
+            text_fields += [name for name, kind in members.items() if kind == "STRING"]
+            fields = "STRUCT<" + ", ".join(f"`{name}` {kind}" for name, kind in members.items()) + ">"
+        arrays.append(f"{section} ARRAY<{fields}>")
     body = F.col("body")
-    documents = json_objects(body, f"stations ARRAY<{station_type}>, prices ARRAY<{price_type}>")
+    documents = json_objects(body, ", ".join(arrays), text_fields)
     parsed = with_computed(responses, "_document", F.when(is_answered() & is_json_object(body), F.get(documents, 0)))
     stations, prices = F.col("_document.stations"), F.col("_document.prices")
     sound = F.col("_document").isNotNull() & ~has_null_element(stations) & ~has_null_element(prices)
@@ -84,28 +93,36 @@ def parse_responses(responses: DataFrame, station_type: str = _RAW_STATION, pric
     return parsed.withColumns(columns).withColumns(lengths).drop("_document")
 
 
-def parse_prices_only(responses: DataFrame, price_type: str = _RAW_PRICE) -> DataFrame:
+def parse_prices_only(responses: DataFrame, price_fields: Sequence[Field] | str = PRICE_FIELDS) -> DataFrame:
     """Like ``parse_responses``, but stations are only checked and counted, which is cheaper."""
-    return parse_responses(responses, _UNREAD, price_type)
+    return parse_responses(responses, (), price_fields)
 
 
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``status``, ``n_stations`` and ``n_prices``, without extracting any field."""
-    return parse_responses(responses, _UNREAD, _UNREAD).drop("stations", "prices")
+    return parse_responses(responses, (), ()).drop("stations", "prices")
 
 
 def response_prices(parsed: DataFrame, *keep: str) -> DataFrame:
     """One typed row per price of the parsed responses, with its 0-based position ``pos``."""
     exploded = parsed.select(*POLL_COLUMNS, *keep, F.posexplode("prices").alias("pos", "_raw"))
-    fields = _price_fields(F.col("_raw"))
+    fields = _typed(F.col("_raw"), PRICE_FIELDS)
     return exploded.select("poll_id", F.col("pos").cast("bigint"), "feed_id", "kind", *fields, *keep)
 
 
 def response_stations(parsed: DataFrame) -> DataFrame:
     """One typed row per station of the parsed responses, with its 0-based position ``station_pos``."""
     exploded = parsed.select(*POLL_COLUMNS, F.posexplode("stations").alias("station_pos", "_raw"))
-    typed = exploded.select(*POLL_COLUMNS, F.col("station_pos").cast("bigint"), *_station_fields(F.col("_raw")))
-    return lift_fields(typed, "location")
+    as_sent = (*STATION_DETAILS[:3], "code", *STATION_DETAILS[3:])
+    typed = exploded.select("*", *_typed(F.col("_raw"), as_sent))
+    location = F.when(json_type(F.col("_raw.location")) == "object", F.struct("latitude", "longitude"))
+    return typed.withColumns({"station_pos": F.col("station_pos").cast("bigint"), "location": location}).drop("_raw")
+
+
+def last_listed_stations(responses: DataFrame) -> DataFrame:
+    """Per station code, its last listing in any response that is neither failed nor malformed."""
+    listed = response_stations(parse_responses(responses, price_fields=())).where(F.col("code").isNotNull())
+    return latest(listed.select(*STATION_FIELDS, "poll_id", "station_pos"), ["code"], ["poll_id", "station_pos"])
 
 
 def usable_prices(responses: DataFrame) -> DataFrame:
@@ -113,58 +130,67 @@ def usable_prices(responses: DataFrame) -> DataFrame:
     return response_prices(parse_prices_only(responses).where(is_usable()))
 
 
-def integrate(responses: DataFrame, keep_orphans: bool = False) -> DataFrame:
+def integrate(responses: DataFrame, keep_orphans: bool = False, extras: Sequence[ExtraField] = ()) -> DataFrame:
     """Pair each price of a usable response with each station of that response that has its code.
 
     With ``keep_orphans``, a price without a station stays, with null details and ``station_pos`` -1.
-
-    The bodies are shuffled by poll once and parsed once. Stations and prices then meet in a window
-    instead of a join, so neither the pairing nor any later step per poll needs another shuffle. No
-    group is larger than the one response that it came from.
+    A response is one row, so this takes one parse and no shuffle.
     """
-    parsed = parse_responses(partition_texts(responses.where(is_answered()), "poll_id")).where(is_usable())
+    rows = pair_rows(pair_responses(responses, extras), extras)
+    return rows if keep_orphans else rows.where(F.col("station_pos") != NO_STATION)
 
-    def entry(index: Column, station: Column, price: Column) -> Column:
-        return F.struct(index.alias("index"), station.alias("station"), price.alias("raw_price"))
 
-    no_station, no_price = F.lit(None).cast(_RAW_STATION), F.lit(None).cast(_RAW_PRICE)
-    entries = F.concat(
-        F.transform("stations", lambda station, index: entry(index, station, no_price)),
-        F.transform("prices", lambda price, index: entry(index, no_station, price)),
-    )
-    raw_station = F.col("station")
-    station = F.struct(F.col("index").alias("station_pos"), *_station_fields(raw_station))
-    typed = parsed.select(*POLL_COLUMNS, F.inline(entries)).select(
-        *POLL_COLUMNS,
-        F.col("index").cast("bigint").alias("pos"),
-        *_price_fields(F.col("raw_price")),
-        json_text(F.coalesce("station.code", "raw_price.stationcode")).alias("_code"),
-        F.when(raw_station.isNotNull(), station).alias("_station"),
-    )
-    listed = F.when(F.col("_code").isNotNull(), F.col("_station"))
-    explode = F.explode_outer if keep_orphans else F.explode
-    pairs = (
-        typed.withColumn("_matches", F.collect_list(listed).over(Window.partitionBy("poll_id", "_code")))
-        .where(F.col("_station").isNull())
-        .select(*POLL_COLUMNS, "pos", *PRICE_FIELDS, explode("_matches").alias("_match"))
-        .select("*", "_match.*")
-    )
-    station_pos = F.coalesce("station_pos", F.lit(NO_STATION)).cast("bigint").alias("station_pos")
-    return lift_fields(pairs, "location").select(
-        "poll_id", "pos", station_pos, "feed_id", "kind", "code", *STATION_DETAILS, *PRICE_FIELDS
+def pair_responses(responses: DataFrame, extras: Sequence[ExtraField] = ()) -> DataFrame:
+    """Each response's status and array lengths, and its ``pairs``: structs of a ``price`` and a ``station`` or null.
+
+    Only a usable response has any. Its stations are sorted by code, and each price finds its own by binary search.
+    """
+    station_fields, price_fields = (
+        [*standard, *(extra for extra in extras if extra.section == section)]
+        for section, standard in (("stations", STATION_FIELDS), ("prices", PRICE_FIELDS))
     )
 
+    def station(raw: Column, index: Column) -> Column:
+        code, *details = _typed(raw, station_fields)
+        return F.struct(code, index.cast("bigint").alias("station_pos"), *details)
+
+    def price(raw: Column, index: Column) -> Column:
+        return F.struct(index.cast("bigint").alias("pos"), *_typed(raw, price_fields))
+
+    def pair_all(by_code: Column) -> Column:
+        def pair(offer: Column) -> Column:
+            place = count_leading(by_code, lambda run: run[0]["code"] < offer["stationcode"])
+            matches = bind(F.get(by_code, place), lambda run: F.when(run[0]["code"] == offer["stationcode"], run))
+            partners = F.coalesce(matches, F.array(F.lit(None)))
+            return F.transform(partners, lambda partner: F.struct(offer.alias("price"), partner.alias("station")))
+
+        return F.flatten(F.transform(F.transform("prices", price), pair))
+
+    coded = F.sort_array(F.filter(F.transform("stations", station), lambda listed: listed["code"].isNotNull()))
+    pairs = bind(bind(coded, lambda stations: split_runs(stations, "code")), pair_all)
+    parsed = parse_responses(responses, station_fields, price_fields)
+    return parsed.select(*POLL_COLUMNS, "status", "n_stations", "n_prices", F.when(is_usable(), pairs).alias("pairs"))
+
+
+def pair_rows(paired: DataFrame, extras: Sequence[ExtraField], *labels: str) -> DataFrame:
+    """One flat row per element of ``pairs``, with any ``labels`` that were added to the elements."""
+    # The outer form keeps the optimizer from pairing again just to filter out the empty arrays.
+    pairs = paired.select(*POLL_COLUMNS, F.inline_outer("pairs")).where(F.col("price").isNotNull())
+    station_pos = F.coalesce("station_pos", F.lit(NO_STATION)).alias("station_pos")
+    fields = (*STATION_FIELDS, *PRICE_FIELDS, *(extra.column for extra in extras))
+    flat = pairs.select(*POLL_COLUMNS, "price.*", "station.*", *labels)
+    return flat.select("poll_id", "pos", station_pos, "feed_id", "kind", *fields, *labels)
+
+
+def _raw_members(fields: Sequence[Field]) -> Mapping[str, str]:
+    """The members of a station or price in which these fields lie, each with the type to parse it as."""
+    paths = ((wire_name(field).partition("."), raw_type(field)) for field in fields)
+    return {member: "VARIANT" if inner else kind for (member, _, inner), kind in paths} or {"_unread": "VARIANT"}
 
-def _price_fields(raw: Column) -> list[Column]:
-    return [wire_field(raw, name) for name in PRICE_FIELDS]
 
+def _typed(raw: Column, fields: Sequence[Field]) -> list[Column]:
+    def value(field: Field) -> Column:
+        member, _, inner = wire_name(field).partition(".")
+        return json_member(raw[member], inner) if inner else raw[member]
 
-def _station_fields(raw: Column) -> list[Column]:
-    location = raw["location"]
-    axes = ("latitude", "longitude")
-    coordinates = F.struct(*(json_number(json_member(location, name)).alias(name) for name in axes))
-    return [
-        *(wire_field(raw, name) for name in ("brandid", "stationid", "brand", "code", "name", "address")),
-        F.when(json_type(location) == "object", coordinates).alias("location"),
-        wire_field(raw, "isadblueavailable"),
-    ]
+    return [narrowed(value(field), field) for field in fields]

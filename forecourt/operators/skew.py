@@ -58,12 +58,6 @@ def spread(rows: DataFrame, column: str, bytes_per_task: int) -> DataFrame:
     return rows.repartition(wanted, column) if wanted >= 2 * (size // _MIN_SPLIT_BYTES + 1) else rows
 
 
-def partition_texts(rows: DataFrame, column: str) -> DataFrame:
-    """Shuffle unparsed texts by a column. Left to itself, Spark would size the tasks by compressed bytes."""
-    wanted = max(2, estimated_bytes(rows) // TEXT_BYTES_PER_TASK)
-    return rows.repartition(min(wanted, shuffle_partitions(rows.sparkSession)), column)
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> HotKeys | None:
     """Find the keys with more rows than ``spark.forecourt.hotKeyRows``, if there are any.
 

@@ -5,13 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.analytics.cleaned_archive import CleanedArchive
 from forecourt.functions.times import dayfirst_time, standard_time
-from forecourt.operators.cleaning import DUPLICATE_KEY, KEPT, clean, drop_incomplete, label_outcomes, with_parsed_time
+from forecourt.operators.cleaning import DUPLICATE_KEY, KEPT, clean, drop_incomplete, label_reports, with_parsed_time
 from forecourt.operators.dedup import latest
 from forecourt.operators.joins import as_of_join, lookup
 from forecourt.operators.messages import decode_payloads, on_topic
 from forecourt.operators.prices import current_stations, valid_prices, with_station, with_update_time
-from forecourt.operators.responses import usable_prices
+from forecourt.operators.responses import last_listed_stations, usable_prices
 from forecourt.operators.timeline import Timeline, overall
 from forecourt.schemas import ARRIVAL, KEY, PRICE_FIELDS, STATION_DETAILS
 from forecourt.sources.folders import materialize, output_folder
@@ -45,9 +46,7 @@ def clean_reports(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     reports = read_table(spark, data_dir, "price_reports").select(*ARRIVAL, *PRICE_FIELDS)
     stations = materialize(current_stations(read_table(spark, data_dir, "station_records"), "code", *STATION_DETAILS))
-    duplicates = Timeline.of(lookup(reports, stations, ["stationcode"], "left"), ["poll_id", *DUPLICATE_KEY], ["pos"])
-    labelled = label_outcomes(lookup(reports.distinct(), stations, ["stationcode"], "left"), duplicates)
-    rows = labelled.select(
+    rows = label_reports(reports, stations).select(
         *ARRIVAL,
         *PRICE_FIELDS,
         *STATION_DETAILS,
@@ -58,6 +57,17 @@ def clean_reports(spark: SparkSession, data_dir: str, output: str | None = None)
     return save_table(rows, output_folder(spark, output, "clean-reports"), ["table"]).drop("table", *STATION_DETAILS)
 
 
+def reprocess_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Clean the archive, correct it for the newer station details in the responses, and list what that changed.
+
+    ``action`` says whether a report was recovered, withdrawn, refreshed with new details, or only reclassified.
+    """
+    cleaned = CleanedArchive(spark, output_folder(spark, output, "cleaned-archive"))
+    archived = current_stations(read_table(spark, data_dir, "station_records"), "code", *STATION_DETAILS)
+    cleaned.build(read_table(spark, data_dir, "price_reports"), archived)
+    return cleaned.correct(last_listed_stations(read_table(spark, data_dir, "feed_responses")))
+
+
 def lookup_report_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report of a known station, uncleaned, with that station's current details."""
     reports = read_table(spark, data_dir, "price_reports").select(*ARRIVAL, *PRICE_FIELDS).distinct()

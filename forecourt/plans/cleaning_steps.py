@@ -14,9 +14,9 @@ from forecourt.operators.cleaning import (
     keep_positive,
 )
 from forecourt.operators.dedup import earliest
-from forecourt.operators.responses import integrate
 from forecourt.schemas import KEY
 from forecourt.sources.csv_files import combined_rows
+from forecourt.sources.folders import materialize
 from forecourt.sources.tables import read_table
 
 
@@ -37,8 +37,9 @@ def columns_all_equal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_redundant_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses' prices and stations, without ``code`` once a check shows that it repeats ``stationcode``."""
-    return drop_if_redundant(integrate(read_table(spark, data_dir, "feed_responses")), "code", "stationcode")
+    """The complete rows of the old CSV exports, without ``code`` if a check shows that it repeats ``stationcode``."""
+    complete = materialize(drop_incomplete(combined_rows(read_table(spark, data_dir, "combined_lines"))))
+    return drop_if_redundant(complete, "code", "stationcode")
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

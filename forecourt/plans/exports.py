@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.caching import cached
 from forecourt.operators.cleaning import clean_exports, clean_responses, with_parsed_time
 from forecourt.operators.responses import (
     integrate,
     is_answered,
     of_mode,
-    parse_prices_only,
     parse_responses,
     response_prices,
     response_stations,
@@ -47,9 +47,9 @@ def split_responses(spark: SparkSession, data_dir: str, output: str | None = Non
     Nothing is cleaned, and every record keeps its poll and position.
     """
     folder = output_folder(spark, output, "split-responses")
-    responses = read_table(spark, data_dir, "feed_responses")
-    save_table(response_stations(parse_responses(responses)), f"{folder}/stations")
-    return save_table(response_prices(parse_prices_only(responses), "n_stations"), f"{folder}/prices")
+    with cached(parse_responses(read_table(spark, data_dir, "feed_responses")).drop("body")) as parsed:
+        save_table(response_stations(parsed), f"{folder}/stations")
+        return save_table(response_prices(parsed, "n_stations"), f"{folder}/prices")
 
 
 def clean_combined_csv(spark: SparkSession, data_dir: str) -> DataFrame:

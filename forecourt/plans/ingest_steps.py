@@ -21,8 +21,8 @@ from forecourt.operators.responses import (
 from forecourt.schemas import ARRIVAL, DELTA, PRICE_FIELDS, SNAPSHOT, STATION_DETAILS
 from forecourt.sources.csv_files import combined_rows, save_csv
 from forecourt.sources.feed_api import fetch_recorded
-from forecourt.sources.folders import output_folder
-from forecourt.sources.json_files import save_json_lines, saved_records
+from forecourt.sources.folders import materialize, output_folder
+from forecourt.sources.json_files import load_saved_state, save_json_lines, saved_records
 from forecourt.sources.tables import read_table
 
 
@@ -65,10 +65,10 @@ def cast_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the split price and station tables by poll and code. Orphans vanish and repeated stations multiply."""
-    responses = read_table(spark, data_dir, "feed_responses")
-    prices = response_prices(parse_prices_only(responses))
-    stations = response_stations(parse_responses(responses)).withColumnRenamed("code", "stationcode")
-    pairs = prices.join(stations, ["poll_id", "stationcode"])
+    parsed = parse_responses(read_table(spark, data_dir, "feed_responses"))
+    parsed = materialize(parsed.select(*POLL_COLUMNS, "stations", "prices"))
+    stations = response_stations(parsed).withColumnRenamed("code", "stationcode")
+    pairs = response_prices(parsed).join(stations, ["poll_id", "stationcode"])
     return pairs.select(*ARRIVAL, "station_pos", *PRICE_FIELDS, *STATION_DETAILS)
 
 
@@ -96,9 +96,9 @@ def flatten_nested(spark: SparkSession, data_dir: str, separator: str = "_") ->
 
 
 def extract_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station record's coordinates as columns of their own."""
+    """Each station record's coordinates as columns of their own, beside the ``location`` that holds them."""
     records = lift_fields(read_table(spark, data_dir, "station_records"), "location")
-    return records.selectExpr("record_id", "code", "location IS NOT NULL AS has_location", "latitude", "longitude")
+    return records.select("record_id", "code", "location", "latitude", "longitude")
 
 
 def source_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +112,13 @@ def sink_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     return save_csv(reports, output_folder(spark, output, "last-reports"))
 
 
-def source_json_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that a subscriber would restore from its saved files."""
+def source_json_state(spark: SparkSession, data_dir: str, path: str | None = None, layout: str = "auto") -> DataFrame:
+    """The records that a subscriber would restore from its saved files.
+
+    With ``path`` they are the files there, in the ``layout`` ``lines``, ``array`` or ``auto``, and not the table's.
+    """
+    if path:
+        return load_saved_state(spark, path, layout).records
     return saved_records(read_table(spark, data_dir, "state_files"))
 
 

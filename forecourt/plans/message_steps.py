@@ -18,7 +18,7 @@ from forecourt.operators.messages import (
 from forecourt.operators.prices import last_reports, with_station
 from forecourt.operators.responses import PAIR_ORDER
 from forecourt.operators.timeline import number_rows
-from forecourt.schemas import ARRIVAL, KEY, RECORD_FIELDS, TABLE_SCHEMAS, TOPIC
+from forecourt.schemas import ARRIVAL, KEY, RECORD_FIELDS, TOPIC
 from forecourt.sources.batch_log import BatchLog
 from forecourt.sources.folders import output_folder
 from forecourt.sources.replay import id_ranges
@@ -65,7 +65,7 @@ def sink_messages(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records in each message; null for an unreadable one."""
-    n_records = F.array_size(wire_objects(payload_text(), KEY[:1])).cast("bigint")
+    n_records = F.array_size(wire_objects(payload_text(), ())).cast("bigint")
     return read_table(spark, data_dir, "topic_messages").select("msg_id", "topic", n_records.alias("n_records"))
 
 
@@ -82,14 +82,12 @@ def source_messages(spark: SparkSession, data_dir: str, output: str | None = Non
     return recorder.digests()
 
 
-def stream_rate_limit(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Work off a backlog of messages in several micro-batches, by limiting the files that each takes in."""
-    folder = output_folder(spark, output, "limited-subscription")
-    backlog = BatchLog(spark, f"{folder}/backlog", TABLE_SCHEMAS["topic_messages"])
-    for number, messages in enumerate(id_ranges(read_table(spark, data_dir, "topic_messages"), "msg_id", batches)):
-        backlog.append(number, messages)
-    recorder = TopicRecorder(spark, f"{folder}/subscription")
-    recorder.catch_up(backlog.stream(max_files=max(1, len(backlog.read().inputFiles()) // batches)))
+def stream_rate_limit(
+    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 6, max_batches: int = 2
+) -> DataFrame:
+    """Work off a backlog of messages that landed in ``instalments``, taking in ``max_batches`` of them at a time."""
+    recorder = TopicRecorder(spark, output_folder(spark, output, "limited-subscription"))
+    recorder.backfill(read_table(spark, data_dir, "topic_messages"), "msg_id", instalments, max_batches)
     return recorder.digests()
 
 
@@ -113,7 +111,8 @@ def stream_resume(spark: SparkSession, data_dir: str, output: str | None = None)
     export = f"{folder}/state_json"
     for number, messages in enumerate(id_ranges(read_table(spark, data_dir, "topic_messages"), "msg_id", 2)):
         subscriber = Subscriber(spark, f"{folder}/subscriber_{number}")
-        subscriber.restore_export(export)
+        if number:
+            subscriber.restore_from(export)
         subscriber.backfill(messages, "msg_id", instalments=1)
         state = subscriber.export_json(export)
     return state.select(*RECORD_FIELDS, "state_pos")

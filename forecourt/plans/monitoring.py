@@ -8,6 +8,7 @@ from forecourt.sources.folders import output_folder
 from forecourt.sources.tables import read_table, stream_table
 from forecourt.streaming.change_feed import ChangeFeed, ResendFilter
 from forecourt.streaming.dashboards import HourlyPrices, LiveFuelAverages
+from forecourt.streaming.job import StreamJob
 from forecourt.streaming.monitors import DeliveryLatency, PriceJumpAlerts, StationSilences, sightings_of
 
 
@@ -30,11 +31,13 @@ def stream_drop_resends(
     return resends.passed.read()
 
 
-def stream_hourly_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_prices(
+    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2
+) -> DataFrame:
     """Maintain price statistics per hour, fuel and brand, in which late reports correct past hours."""
     station_records = read_table(spark, data_dir, "station_records")
     hourly = HourlyPrices(spark, output_folder(spark, output, "hourly-prices"), station_records)
-    hourly.catch_up(stream_table(spark, data_dir, "price_reports"))
+    _backfill_by_time(hourly, read_table(spark, data_dir, "price_reports"), instalments)
     return hourly.result()
 
 
@@ -60,13 +63,19 @@ def stream_station_silences(
     """Detect the stations that stop reporting for more than a week, and when they come back."""
     silences = StationSilences(spark, output_folder(spark, output, "silences"))
     reports = read_table(spark, data_dir, "price_reports").select("stationcode", "received_at")
-    silences.backfill(reports.withColumn("second", span_number(F.col("received_at"), 1)), "second", instalments)
+    _backfill_by_time(silences, reports, instalments)
     return silences.result()
 
 
-def stream_delivery_latency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_delivery_latency(
+    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2
+) -> DataFrame:
     """Measure how long each change took from being polled to reaching subscribers."""
     latency = DeliveryLatency(spark, output_folder(spark, output, "delivery-latency"))
-    messages, reports = (stream_table(spark, data_dir, name) for name in ("topic_messages", "price_reports"))
-    latency.catch_up(sightings_of(messages, reports))
-    return latency.latencies.read()
+    messages, reports = (read_table(spark, data_dir, name) for name in ("topic_messages", "price_reports"))
+    _backfill_by_time(latency, sightings_of(messages, reports), instalments)
+    return latency.result()
+
+
+def _backfill_by_time(job: StreamJob, archive: DataFrame, instalments: int) -> None:
+    job.backfill(archive.withColumn("second", span_number(F.col("received_at"), 1)), "second", instalments)

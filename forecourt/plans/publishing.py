@@ -3,37 +3,73 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.responses import of_mode
-from forecourt.schemas import KEY, PRICE_FIELDS, RECORD_FIELDS, SNAPSHOT, STATION_DETAILS, TOPIC
-from forecourt.sources.brokers import FolderBroker
-from forecourt.sources.feed_api import fetch_recorded
-from forecourt.sources.folders import output_folder
-from forecourt.sources.replay import replay
+from forecourt.functions.wire import wire_objects
+from forecourt.operators.messages import payload_text
+from forecourt.operators.responses import is_snapshot, of_mode
+from forecourt.operators.timeline import number_rows
+from forecourt.schemas import KEY, PRICE_FIELDS, RECORD_FIELDS, SNAPSHOT, STATION_DETAILS, TOPIC, ExtraField
+from forecourt.sources.brokers import SpoolFolder
+from forecourt.sources.csv_files import save_csv
+from forecourt.sources.folders import materialize, output_folder
+from forecourt.sources.replay import id_ranges, replay
+from forecourt.sources.response_store import ResponseStore
 from forecourt.sources.tables import read_table, stream_table
-from forecourt.streaming.landing import Landing
-from forecourt.streaming.publisher import MESSAGE_SEQUENCE, Publisher, PublisherSettings, published_records
+from forecourt.streaming.landing import Landing, RecordedPoller
+from forecourt.streaming.publisher import (
+    MESSAGE_SEQUENCE,
+    DeltaPublisher,
+    Publisher,
+    PublisherSettings,
+    published_records,
+)
 from forecourt.streaming.quarantine import Quarantine, rejects_of
-from forecourt.streaming.relay import Relay, TopicRecorder
+from forecourt.streaming.relay import PAUSE_SECONDS, Relay, TopicRecorder
 from forecourt.streaming.republisher import Republisher
 from forecourt.streaming.subscriber import Subscriber
 
+UNIT_AND_HOURS = (
+    ExtraField("prices", "unit"),
+    ExtraField("stations", "hours.open", "DOUBLE"),
+    ExtraField("stations", "hours.close", "DOUBLE"),
+)
+
 
 def stream_land_responses(
-    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2, max_batches: int = 1
 ) -> DataFrame:
     """Land every response once, and mark where a lost delta leaves a feed in need of a new snapshot."""
     landing = Landing(spark, output_folder(spark, output, "landing"))
-    landing.backfill(read_table(spark, data_dir, "feed_responses"), "poll_id", instalments)
-    return landing.polls.history()
+    landing.backfill(read_table(spark, data_dir, "feed_responses"), "poll_id", instalments, max_batches)
+    return landing.polls.history().drop("lost_poll_id")
 
 
-def stream_poll(spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2) -> DataFrame:
-    """Send the recorded requests as a stream and land the answers. Returns where each feed stands at the end."""
-    folder = output_folder(spark, output, "polling")
-    landing = Landing(spark, folder)
-    for requests in replay(read_table(spark, data_dir, "feed_responses"), "poll_id", f"{folder}/requests", instalments):
-        landing.catch_up(fetch_recorded(requests))
-    return landing.polls.read()
+def stream_poll(
+    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2, max_batches: int = 1
+) -> DataFrame:
+    """Poll the recorded feeds and land the answers. Returns what each poll asked for, and how that turned out."""
+    poller = _poll(spark, data_dir, output, instalments, max_batches)
+    polls = poller.polls.history().join(poller.requests.read().selectExpr("poll_id", "kind AS asked"), "poll_id")
+    return polls.select("poll_id", "feed_id", "poll_no", "asked", "status", "base_poll_id", "in_sync")
+
+
+def stream_resync_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2, max_batches: int = 1
+) -> DataFrame:
+    """The poller's choice at every recorded poll, with its reason: a snapshot at first and after each lost delta."""
+    poller = _poll(spark, data_dir, output, instalments, max_batches)
+    requests = poller.requests.read().join(poller.responses.read().selectExpr("poll_id", "kind AS recorded"), "poll_id")
+    as_recorded = (is_snapshot() == (F.col("recorded") == SNAPSHOT)).alias("as_recorded")
+    choice = (is_snapshot().alias("asks_snapshot"), "endpoint", "reason", "lost_poll_id")
+    return requests.select("poll_id", "feed_id", *choice, as_recorded)
+
+
+def archive_landed_responses(spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2) -> DataFrame:
+    """Keep live only the responses that a restart needs, archive the others by day, and say where each one is."""
+    store = ResponseStore(spark, output_folder(spark, output, "response-store"))
+    for responses in id_ranges(read_table(spark, data_dir, "feed_responses"), "poll_id", loads):
+        store.land(responses)
+    stored = store.live().union(store.archive()).withColumn("body_sha256", F.sha2("body", 256))
+    return stored.select("poll_id", "feed_id", "kind", "http_status", "tier", "poll_date", "body_sha256")
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -101,11 +137,13 @@ def stream_publisher_restart(
 ) -> DataFrame:
     """Stop and restart the publisher on its way through the responses, and count what each feed ended with."""
     folder = output_folder(spark, output, "restarted-publisher")
-    for responses in replay(read_table(spark, data_dir, "feed_responses"), "poll_id", f"{folder}/inbox", stops + 1):
-        Publisher(spark, folder).catch_up(responses)
+    for inbox in replay(read_table(spark, data_dir, "feed_responses"), "poll_id", f"{folder}/inbox", stops + 1):
+        Publisher(spark, folder).catch_up(inbox.follow())
 
     publisher = Publisher(spark, folder)
-    feeds = publisher.polls.read().selectExpr("feed_id", "poll_id AS last_poll_id", "base_poll_id AS last_snapshot_id")
+    feeds = publisher.poll_report().groupBy("feed_id").agg(
+        F.max("poll_id").alias("last_poll_id"), F.max("base_poll_id").alias("last_snapshot_id")
+    )
     saved = publisher.state().groupBy("feed_id").agg(F.count("*").alias("n_state"))
     in_array = F.col("form") == "array"
     published = published_records(publisher.messages.read(), KEY).groupBy("feed_id").agg(
@@ -114,6 +152,25 @@ def stream_publisher_restart(
     return feeds.join(saved, "feed_id", "left").join(published, "feed_id", "left").fillna(0)
 
 
+def stream_publisher_from_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2, max_batches: int = 1
+) -> DataFrame:
+    """Start a publisher from the saved state as CSV, apply the deltas, and return the CSV that it saves at the end.
+
+    ``poll_id`` names the delta that a row came from, and ``n_published`` counts its key's messages.
+    """
+    folder = output_folder(spark, output, "delta-publisher")
+    save_csv(read_table(spark, data_dir, "saved_prices"), f"{folder}/initial_csv")
+    publisher = DeltaPublisher(spark, folder)
+    publisher.restore(f"{folder}/initial_csv")
+    publisher.backfill(read_table(spark, data_dir, "feed_responses"), "poll_id", instalments, max_batches)
+
+    counts = published_records(publisher.messages.read(), KEY).groupBy(*KEY).agg(F.count("*").alias("n_published"))
+    saved = publisher.export_csv().join(publisher.state().select(*KEY, "poll_id"), list(KEY))
+    counted = saved.join(counts, list(KEY), "left").fillna(0, ["n_published"])
+    return counted.select(*PRICE_FIELDS, *STATION_DETAILS, "poll_id", "n_published")
+
+
 def stream_subscriber_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the subscriber from an empty state, save that state as JSON, and return it in order of last arrival."""
     subscriber = Subscriber(spark, output_folder(spark, output, "subscriber"))
@@ -127,8 +184,8 @@ def stream_subscriber_resume(
     """Restore the subscriber from its saved files, apply the messages across a restart, and save the result."""
     folder = output_folder(spark, output, "resumed-subscriber")
     Subscriber(spark, folder).restore(read_table(spark, data_dir, "state_files"))
-    for messages in replay(read_table(spark, data_dir, "topic_messages"), "msg_id", f"{folder}/inbox", stops + 1):
-        Subscriber(spark, folder).catch_up(messages)
+    for inbox in replay(read_table(spark, data_dir, "topic_messages"), "msg_id", f"{folder}/inbox", stops + 1):
+        Subscriber(spark, folder).catch_up(inbox.follow())
     state = Subscriber(spark, folder).export_json()
     return state.selectExpr(*PRICE_FIELDS, *STATION_DETAILS, "origin", "msg_id AS origin_id", "item_pos")
 
@@ -140,24 +197,54 @@ def stream_replica_from_feed(
     folder = output_folder(spark, output, "replica")
     publisher = _publish(spark, data_dir, f"{folder}/publisher", instalments)
     subscriber = Subscriber(spark, f"{folder}/subscriber", sequence=MESSAGE_SEQUENCE)
-    subscriber.catch_up(publisher.messages.stream())
+    subscriber.catch_up(publisher.messages.follow())
     return subscriber.export_json().select(*PRICE_FIELDS, *STATION_DETAILS, "feed_id", "poll_id")
 
 
+def stream_carry_extra_fields(
+    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2
+) -> DataFrame:
+    """Carry each price's unit and its station's opening hours through publisher, topic and subscriber.
+
+    Halfway, a new subscriber takes over with only the saved JSON, and numbers the remaining messages from 0 again.
+    """
+    folder = output_folder(spark, output, "extra-fields")
+    publisher = _publish(spark, data_dir, f"{folder}/publisher", instalments, PublisherSettings(extras=UNIT_AND_HOURS))
+    for number, messages in enumerate(id_ranges(publisher.messages.read(), "poll_id", 2)):
+        subscriber = Subscriber(spark, f"{folder}/subscriber_{number}", extras=UNIT_AND_HOURS)
+        if number:
+            subscriber.restore_from(f"{folder}/state_json")
+        received = number_rows(messages, MESSAGE_SEQUENCE, "msg_id").selectExpr("msg_id - 1 msg_id", "topic", "payload")
+        subscriber.backfill(materialize(received), "msg_id", instalments=1)
+        state = subscriber.export_json(f"{folder}/state_json")
+    return state.select(*PRICE_FIELDS, *STATION_DETAILS, *(extra.column for extra in UNIT_AND_HOURS))
+
+
 def stream_broker_relay(
-    spark: SparkSession, data_dir: str, output: str | None = None, pause_seconds: float = 0.00001
+    spark: SparkSession, data_dir: str, output: str | None = None, pause_seconds: float = PAUSE_SECONDS
 ) -> DataFrame:
-    """Relay the message log to a folder broker, subscribe to the main topic there, and return what arrives.
+    """Relay the message log to a spool folder at ten messages a second, subscribe there, and return what arrives.
 
-    This is a backfill, so it runs in parallel and far faster than a relay's default of ten messages a second.
+    Messages that start with the same station and fuel keep their order.
     """
     folder = output_folder(spark, output, "relay")
-    broker = FolderBroker(f"{folder}/broker")
-    relay = Relay(spark, f"{folder}/relay", broker, pause_seconds, lanes=spark.sparkContext.defaultParallelism)
-    relay.catch_up(stream_table(spark, data_dir, "topic_messages"))
+    spool = SpoolFolder(f"{folder}/spool")
+    relay = Relay(spark, f"{folder}/relay", spool, F.get(wire_objects(payload_text(), KEY), 0), pause_seconds)
+    relay.backfill(read_table(spark, data_dir, "topic_messages"), "msg_id", instalments=1)
     recorder = TopicRecorder(spark, f"{folder}/subscription")
-    recorder.catch_up(broker.subscribe(spark, TOPIC))
-    return recorder.digests()
+    recorder.catch_up(spool.subscribe(spark, TOPIC))
+    return recorder.digests().distinct()
+
+
+def relay_backlog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Relay a whole message log as ``stream_broker_relay`` does, but without pauses, to fill a new destination."""
+    return stream_broker_relay(spark, data_dir, output, pause_seconds=0.0)
+
+
+def _poll(spark: SparkSession, data_dir: str, output: str | None, instalments: int, max_batches: int) -> RecordedPoller:
+    poller = RecordedPoller(spark, output_folder(spark, output, "poller"))
+    poller.backfill(read_table(spark, data_dir, "feed_responses"), "poll_id", instalments, max_batches)
+    return poller
 
 
 def _publish(

@@ -7,7 +7,7 @@ from forecourt.functions.json_text import json_type
 from forecourt.functions.numbers import is_valid_price
 from forecourt.functions.text import bare_code
 from forecourt.functions.times import HOUR_SECONDS, seconds, standard_time
-from forecourt.operators.cleaning import KEPT, differs, label_responses
+from forecourt.operators.cleaning import KEPT, differs, label_pairs
 from forecourt.operators.columns import with_computed
 from forecourt.operators.joins import lookup
 from forecourt.operators.medians import describe_groups
@@ -16,6 +16,7 @@ from forecourt.operators.responses import (
     is_lost,
     is_snapshot,
     is_usable,
+    pair_responses,
     parse_responses,
     usable_prices,
 )
@@ -44,7 +45,8 @@ DECLARED_TYPES = {
 
 def poll_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every poll, its status and the rows received, joined, left after each cleaning rule, and saved."""
-    responses = read_table(spark, data_dir, "feed_responses")
+    paired = pair_responses(read_table(spark, data_dir, "feed_responses"))
+    polls = with_computed(paired, "outcomes", F.coalesce(label_pairs(F.col("pairs"))["outcome"], F.array()))
     outcomes_counted = {
         "n_orphans": ["orphan"],
         "n_joined": ["incomplete", "duplicate", "not_positive", KEPT],
@@ -52,10 +54,12 @@ def poll_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_distinct": ["not_positive", KEPT],
         "n_saved": [KEPT],
     }
-    counts = (F.count_if(F.col("outcome").isin(outcomes)).alias(name) for name, outcomes in outcomes_counted.items())
-    funnel = label_responses(responses).groupBy("poll_id").agg(*counts)
-    polls = classify(responses).select("poll_id", "feed_id", "status", "n_stations", "n_prices")
-    return polls.join(funnel, "poll_id", "left").fillna(0, list(outcomes_counted))
+
+    def count(outcomes: list[str]) -> Column:
+        return F.size(F.filter("outcomes", lambda outcome: outcome.isin(outcomes))).cast("bigint")
+
+    counts = (count(outcomes).alias(name) for name, outcomes in outcomes_counted.items())
+    return polls.select("poll_id", "feed_id", "status", "n_stations", "n_prices", *counts)
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,5 @@
--- uses: pairs
-SELECT * EXCLUDE (code) FROM pairs WHERE code IS NOT NULL
+-- For exports in which some code was rewritten, so that the column stays.
+-- uses: csv_rows
+SELECT line_id, file_id, brandid, stationid, brand, code, name, address, isadblueavailable, latitude, longitude,
+    stationcode, fueltype, price, lastupdated
+FROM csv_rows WHERE COLUMNS(*) IS NOT NULL

@@ -1 +1 @@
-SELECT record_id, code, location IS NOT NULL AS has_location, location.latitude, location.longitude FROM station_records
+SELECT record_id, code, location, location.latitude, location.longitude FROM station_records

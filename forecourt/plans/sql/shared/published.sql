@@ -1,13 +1,4 @@
--- uses: accepted_rows
-WITH quoted AS (
-    SELECT *, {'price': CASE WHEN NOT isnan(price) THEN price END, 'time': lastupdated} AS quote FROM accepted_rows
-), sent AS (
-    SELECT * FROM quoted WHERE kind = 'snapshot'
-    UNION ALL
-    SELECT * FROM quoted WHERE is_last
-    WINDOW w AS (PARTITION BY base_poll_id, stationcode, fueltype ORDER BY poll_id)
-    QUALIFY row_number() OVER w > 1 AND lag(quote) OVER w IS DISTINCT FROM quote
-)
+-- uses: sent_rows
 SELECT poll_id, row_number() OVER (PARTITION BY poll_id ORDER BY pos, station_pos) AS ordinal, feed_id,
     CASE WHEN kind = 'snapshot' THEN 'array' ELSE 'object' END AS form,
     count(*) OVER (PARTITION BY poll_id) AS n_records,
@@ -15,4 +6,4 @@ SELECT poll_id, row_number() OVER (PARTITION BY poll_id ORDER BY pos, station_po
     CASE WHEN isfinite(latitude) THEN latitude END AS latitude,
     CASE WHEN isfinite(longitude) THEN longitude END AS longitude,
     stationcode, fueltype, CASE WHEN isfinite(price) THEN price END AS price, lastupdated
-FROM sent
+FROM sent_rows

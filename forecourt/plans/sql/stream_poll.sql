@@ -1,6 +1,6 @@
--- uses: responses
-SELECT max(poll_id) AS poll_id, feed_id, count(*) AS poll_no, arg_max(status, r.poll_id) AS status,
-    max(r.poll_id) FILTER (kind = 'snapshot' AND r.status = 'usable') AS base_poll_id,
-    base_poll_id IS NOT NULL AND (base_poll_id
-        < max(r.poll_id) FILTER (kind <> 'snapshot' AND r.status IN ('failed', 'malformed'))) IS NOT TRUE AS in_sync
-FROM responses r GROUP BY feed_id
+-- uses: requests
+SELECT poll_id, feed_id, row_number() OVER (PARTITION BY feed_id ORDER BY poll_id) AS poll_no,
+    if(reason IS NULL, 'delta', 'snapshot') AS asked, status,
+    if(kind = 'snapshot' AND status = 'usable', poll_id, earlier_base) AS base_poll_id,
+    kind = 'snapshot' AND status = 'usable' OR reason IS NULL AND NOT is_lost AS in_sync
+FROM requests

@@ -16,12 +16,13 @@ from forecourt.operators.prices import (
     with_station,
     with_update_time,
 )
-from forecourt.operators.responses import parse_responses, response_stations
+from forecourt.operators.responses import last_listed_stations
 from forecourt.operators.timeline import Timeline, overall, running_max
 from forecourt.schemas import ARRIVAL, KEY, PRICE_FIELDS, QUOTE, RECORD_SCHEMA, STATION_DETAILS, STATION_DETAILS_SCHEMA
-from forecourt.sources.batch_log import SEED_BATCH, KeyedTable
+from forecourt.sources.batch_log import SEED_BATCH
 from forecourt.sources.folders import materialize, output_folder
 from forecourt.sources.json_files import saved_records
+from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.tables import read_table, save_table
 
 
@@ -36,9 +37,7 @@ def upsert_stations(spark: SparkSession, data_dir: str, output: str | None = Non
     archived = current_stations(read_table(spark, data_dir, "station_records"), "code", *STATION_DETAILS)
     table.upsert(SEED_BATCH, archived.withColumns({name: F.lit(None) for name in order}))
 
-    listed = response_stations(parse_responses(read_table(spark, data_dir, "feed_responses")))
-    coded = drop_keyless(listed.select("code", *STATION_DETAILS, *order), ["code"])
-    table.upsert(table.next_batch_id(), latest(coded, ["code"], order))
+    table.upsert(table.next_batch_id(), last_listed_stations(read_table(spark, data_dir, "feed_responses")))
     origin = F.when(F.col("poll_id").isNull(), "archive").otherwise("response")
     return table.read().select("code", *STATION_DETAILS, origin.alias("origin"))
 

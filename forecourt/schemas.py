@@ -1,5 +1,8 @@
 """Names and types shared by all jobs. Schemas are always declared, so a code like '007' stays text."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 TOPIC = "fuel/all"
 SNAPSHOT = "snapshot"
 DELTA = "delta"
@@ -45,6 +48,53 @@ TABLE_SCHEMAS = {
 }
 
 
-def wire_name(column: str) -> str:
+@dataclass(frozen=True)
+class ExtraField:
+    """A further field of the feed's ``stations`` or ``prices`` that is to travel with each record.
+
+    ``path`` names it in a response, with dots between nested names, and is its flat name in messages and files.
+    It plays no part in cleaning or in deciding what changed.
+    """
+
+    section: str
+    path: str
+    sql_type: str = "STRING"
+
+    def __post_init__(self):
+        if self.section not in ("stations", "prices") or self.sql_type not in ("STRING", "DOUBLE", "BOOLEAN"):
+            raise ValueError("An extra field belongs to stations or prices, and is a STRING, DOUBLE or BOOLEAN.")
+        if not self.column.isidentifier() or self.column.lower() in ("code", *RECORD_FIELDS):
+            raise ValueError(f"{self.path!r} is a standard field, or not a plain name.")
+
+    @property
+    def column(self) -> str:
+        return self.path.replace(".", "_")
+
+
+# A standard column by its name, or an extra one.
+Field = str | ExtraField
+
+_TYPES = dict(entry.split() for entry in RECORD_SCHEMA.split(", "))
+
+
+def column_name(field: Field) -> str:
+    return field if isinstance(field, str) else field.column
+
+
+def wire_name(field: Field) -> str:
     """The name under which a column appears in JSON and CSV."""
-    return WIRE_NAMES.get(column, column)
+    return WIRE_NAMES.get(field, field) if isinstance(field, str) else field.path
+
+
+def sql_type(field: Field) -> str:
+    return _TYPES.get(field, "STRING") if isinstance(field, str) else field.sql_type
+
+
+def schema_of(fields: Sequence[Field]) -> str:
+    return ", ".join(f"{column_name(field)} {sql_type(field)}" for field in fields)
+
+
+def fields_named(columns: Sequence[str], extras: Sequence[ExtraField]) -> list[Field]:
+    """The columns, with each extra one replaced by its declaration."""
+    declared = {extra.column: extra for extra in extras}
+    return [declared.get(name, name) for name in columns]

@@ -1,21 +1,26 @@
 """A Spark session with settings that suit these jobs. Any other session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 # Without this, a small cached table keeps one partition, and writes one file, per shuffle partition.
 COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
-SETTINGS = {
-    COALESCE_CACHED_SETTING: "true",
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Streaming state never expires here, so it belongs on disk rather than on the heap.
+# Streaming state never expires here, so it belongs on disk rather than on the heap.
+STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SETTINGS = {
+    COALESCE_CACHED_SETTING: "true",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    **STATE_STORE_SETTINGS,
     # A micro-batch runs more generated classes than the default cache holds, and every streaming query
     # would compile its own copies of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -29,3 +34,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
     builder = SparkSession.builder.appName("forecourt").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session's owner has not chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -5,52 +5,70 @@ As with a streaming checkpoint, that takes one writer and a file system that ren
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forecourt.operators.dedup import latest
-from forecourt.operators.joins import lookup
 from forecourt.sources import folders
 
 # The id for rows that a table holds before a stream's first batch, which is number 0.
 SEED_BATCH = -1
 
 _PREFIX = "batch_"
+_PARTITION = "partition"
+# Holds a batch's id. Readers of the Parquet files pass over folders whose names start so.
+_COMMIT_FILE = "_commit/id"
+_COMMIT_SPACING_MS = 60_000
 
 
 class BatchLog:
-    """An append-only table with one folder per batch."""
+    """An append-only table with one folder per batch.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    With ``partition``, an expression that gives a number, date or plain word, a batch has a subfolder per value.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self.partition = partition
 
     def has(self, batch_id: int) -> bool:
-        return folders.exists(self.spark, self._folder(batch_id))
+        return folders.exists(self.spark, self.folder(batch_id))
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add the table's columns of ``rows`` as a batch, unless that batch is there already."""
-        if self.has(batch_id):
-            return
-        staging = self.new_staging_folder()
-        rows.selectExpr(*self._typed("`{name}`")).write.parquet(staging)
-        self.adopt(batch_id, staging)
+        if not self.has(batch_id):
+            self.adopt(batch_id, self.stage(rows))
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write rows to a new folder that is not part of the table yet."""
+        staging, rows = self.new_staging_folder(), rows.selectExpr(*self._typed("`{name}`"))
+        if self.partition is None:
+            rows.write.parquet(staging)
+        else:
+            # Rebalancing makes few files per partition, and still splits a large one over many tasks.
+            together = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+            together.write.partitionBy(_PARTITION).parquet(staging)
+        return staging
 
     def adopt(self, batch_id: int, staging: str) -> None:
         """Make a finished folder of Parquet files a batch."""
-        folders.rename(self.spark, staging, self._folder(batch_id))
+        # A file stream takes files in order of their times, so these follow the ids rather than any clock.
+        time_ms = (batch_id - SEED_BATCH + 1) * _COMMIT_SPACING_MS
+        folders.write_text(self.spark, f"{staging}/{_COMMIT_FILE}", str(batch_id), time_ms)
+        folders.rename(self.spark, staging, self.folder(batch_id))
 
     def new_staging_folder(self) -> str:
         return f"{self.path}/_staging_{uuid.uuid4().hex}"
 
+    def folder(self, batch_id: int) -> str:
+        return f"{self.path}/{batch_name(batch_id)}"
+
     def batch_ids(self, before: int | None = None) -> list[int]:
-        names = folders.list_names(self.spark, self.path)
-        ids = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
+        return batches_in(self.spark, self.path, before)
 
     def next_batch_id(self) -> int:
         return max(self.batch_ids(), default=SEED_BATCH) + 1
@@ -59,20 +77,26 @@ class BatchLog:
         """All rows, or those of the batches before the given one."""
         return self.read_batches(self.batch_ids(before))
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        if not batch_ids:
+    def read_batches(self, batch_ids: Sequence[int], partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of some batches. If ``partitions`` are named, no other is opened."""
+        paths = list(map(self.folder, batch_ids))
+        if partitions is not None:
+            listed = (entry for path in paths for entry in partitions_in(self.spark, path).items())
+            paths = [path for name, path in listed if name in partitions]
+        return self.read_folders(paths)
+
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return self.spark.range(0).limit(0).selectExpr(*self._typed("NULL"))
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batch_ids))
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """Follow the table as a stream, oldest files first, taking at most ``max_files`` per micro-batch."""
-        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
-        if max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(f"{self.path}/{_PREFIX}*")
+    def stream(self) -> DataFrame:
+        """Follow a table without partitions as a stream of rows. A micro-batch takes all batches that are new."""
+        return self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d").parquet(f"{self.path}/{_PREFIX}*")
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{_PREFIX}{batch_id:010d}"
+    def follow(self, max_batches: int | None = None) -> "Intake":
+        """Follow the table in order, with at most ``max_batches`` whole batches in a micro-batch."""
+        return Intake(self, max_batches)
 
     def _typed(self, value: str) -> list[str]:
         return [
@@ -81,92 +105,38 @@ class BatchLog:
         ]
 
 
-class KeyedTable:
-    """A table with one current row per key, updated by upserts.
+@dataclass(frozen=True)
+class Intake:
+    """A ``BatchLog`` as a streaming job's input.
 
-    An upsert writes only its own rows. The current row of a key is the greatest by the ``order``
-    columns, and then the one upserted last. After every ``compact_every`` upserts the current rows
-    are saved whole, which bounds what a reader has to merge. Nothing is deleted: batches before the
-    newest one under ``compacted`` serve only ``history`` and reads of earlier versions.
+    What is streamed is one small file per batch. A limit on files could otherwise cut a batch between two of its
+    Parquet files, whose rows are in no order.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        order: Sequence[str] = (),
-        compact_every: int = 16,
-    ):
-        self.keys = keys
-        self.order = order
-        self.compact_every = compact_every
-        self._upserts = BatchLog(spark, f"{path}/upserts", f"{schema}, _batch_id BIGINT")
-        self._compacted = BatchLog(spark, f"{path}/compacted", f"{schema}, _batch_id BIGINT")
-
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Insert new keys and replace known ones, unless that batch was applied already."""
-        self._upserts.append(batch_id, rows.withColumn("_batch_id", F.lit(batch_id)))
-        base, later = self._layers(batch_id + 1)
-        if len(later) >= self.compact_every:
-            self._compacted.append(batch_id, self._current(self._rows(base, later)))
-
-    def has(self, batch_id: int) -> bool:
-        return self._upserts.has(batch_id)
-
-    def next_batch_id(self) -> int:
-        return self._upserts.next_batch_id()
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that were current before the given batch.
+    log: BatchLog
+    max_batches: int | None
 
-        ``matching`` holds distinct values of some or all key columns. Other keys are dropped as they
-        are scanned, so a small batch can consult a large table without shuffling it.
-        """
-        base, later = self._layers(before)
-        rows = self._rows(base, later)
-        if matching is not None and (base or later):
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        return self._current(rows).drop("_batch_id")
+    def commits(self) -> DataFrame:
+        limit = {} if self.max_batches is None else {"maxFilesPerTrigger": self.max_batches}
+        return self.log.spark.readStream.options(**limit).text(f"{self.log.path}/{_PREFIX}*/{_COMMIT_FILE}")
 
-    def upserted(self, batch_id: int) -> DataFrame:
-        """The rows of one upsert."""
-        return self._upserts.read_batches([batch_id]).drop("_batch_id")
+    def rows(self, commits: DataFrame) -> DataFrame:
+        """The rows of the batches that a micro-batch of ``commits`` names."""
+        paths = [self.log.folder(int(commit.value)) for commit in commits.collect()]
+        return commits.sparkSession.read.schema(self.log.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def history(self) -> DataFrame:
-        """Every row that was ever upserted."""
-        return self._upserts.read().drop("_batch_id")
 
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        base = self._compacted.batch_ids(before)[-1:]
-        return base, [batch_id for batch_id in self._upserts.batch_ids(before) if not base or batch_id > base[0]]
+def batch_name(batch_id: int) -> str:
+    return f"{_PREFIX}{batch_id:010d}"
 
-    def _rows(self, base: list[int], later: list[int]) -> DataFrame:
-        return self._compacted.read_batches(base).unionByName(self._upserts.read_batches(later))
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.keys, [*self.order, "_batch_id"])
+def batches_in(spark: SparkSession, folder: str, before: int | None = None) -> list[int]:
+    """The ids of the batches in a folder, in rising order."""
+    ids = (int(name.removeprefix(_PREFIX)) for name in folders.list_names(spark, folder) if name.startswith(_PREFIX))
+    return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
 
 
-class RangedLog(BatchLog):
-    """A ``BatchLog`` that notes each batch's range of a whole-number column, so reads need not open them all."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
-        super().__init__(spark, path, schema)
-        self.column = column
-        self._ranges = KeyedTable(spark, f"{path}/ranges", "batch_id BIGINT, low BIGINT, high BIGINT", ["batch_id"])
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        super().append(batch_id, rows)
-        bounds = self.read_batches([batch_id]).agg(F.lit(batch_id), F.min(self.column), F.max(self.column))
-        self._ranges.upsert(batch_id, bounds.toDF("batch_id", "low", "high"))
-
-    def read_near(self, rows: DataFrame, before: int, below: int = 0, above: int = 0) -> DataFrame:
-        """The rows of the batches before the given one that lie in the range of ``rows``, widened by two margins."""
-        if not self.batch_ids(before):
-            return self.read_batches([])
-        low, high = rows.agg(F.min(self.column) - below, F.max(self.column) + above).first()
-        overlapping = self._ranges.read(before).where((F.col("low") <= high) & (F.col("high") >= low))
-        batch_ids = [batch.batch_id for batch in overlapping.collect()]
-        return self.read_batches(batch_ids).where(F.col(self.column).between(low, high))
+def partitions_in(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each partition of a batch or staging folder, by its value."""
+    names = (name for name in folders.list_names(spark, folder) if name.startswith(f"{_PARTITION}="))
+    return {name.partition("=")[2]: f"{folder}/{name}" for name in names}

@@ -2,19 +2,23 @@
 
 import queue
 import time
-from collections.abc import Callable, Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Protocol
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from forecourt.schemas import TABLE_SCHEMAS
 from forecourt.shipping import ship_with_tasks
-from forecourt.sources.batch_log import BatchLog
+from forecourt.sources import folders
 
 ship_with_tasks(__name__)
 
@@ -22,13 +26,22 @@ RECEIVED_SCHEMA = TABLE_SCHEMAS["topic_messages"]
 
 
 class Broker(Protocol):
-    def send(self, lanes: DataFrame, pause_seconds: float, batch_id: int) -> None:
-        """Send each partition's ``msg_id``, ``topic`` and ``payload`` rows in order, pausing after each."""
+    def publish(self, messages: Iterable[Row]) -> None:
+        """In a task, send rows with a ``topic`` and ``payload`` over one connection, each as soon as it comes."""
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
         """One topic's messages as a stream of ``RECEIVED_SCHEMA``."""
 
 
+def send_lane(broker: Broker, pause_seconds: float, lane_sizes: Mapping[int, int], messages: Iterable[Row]) -> None:
+    """Publish a task's messages at its share of the pace. The lanes start one pause apart."""
+    lane = TaskContext.get().partitionId()
+    if lane in lane_sizes:
+        time.sleep(pause_seconds * sorted(lane_sizes).index(lane))
+        messages = paced(messages, pause_seconds * sum(lane_sizes.values()) / lane_sizes[lane])
+    broker.publish(messages)
+
+
 def paced(items: Iterable, pause_seconds: float) -> Iterator:
     """Yield at most one item per pause. Time lost in a stall is not made up by a burst afterwards."""
     for item in items:
@@ -43,25 +56,37 @@ def _utc_now() -> datetime:
 
 
 @dataclass(frozen=True)
-class FolderBroker:
-    """Topics in a shared folder, for consumers on the same storage. One relay may send to it.
+class SpoolFolder:
+    """Delivery as Parquet files in a folder that PyArrow can reach, for consumers on the same storage.
 
-    Messages keep their ids, and a batch that is sent again is not delivered again.
+    A message is visible at once, unless the lane has written a file within the last ``linger_seconds``; then it
+    goes out with the next. Sending is at least once, and messages keep their ``msg_id``, by which repeats are known.
     """
 
     path: str
-
-    def send(self, lanes: DataFrame, pause_seconds: float, batch_id: int) -> None:
-        def stamp(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                times = pa.array([_utc_now() for _ in paced(range(batch.num_rows), pause_seconds)], pa.timestamp("us"))
-                yield batch.add_column(2, "received_at", times)
-
-        delivered = lanes.select("msg_id", "topic", "payload").mapInArrow(stamp, RECEIVED_SCHEMA)
-        BatchLog(lanes.sparkSession, self.path, RECEIVED_SCHEMA).append(batch_id, delivered)
+    linger_seconds: float = 0.05
+
+    def publish(self, messages: Iterable[Row]) -> None:
+        waiting, due = [], time.monotonic()
+        for message in messages:
+            waiting.append((message.msg_id, message.topic, _utc_now(), message.payload))
+            if time.monotonic() >= due:
+                self._deliver(waiting)
+                waiting, due = [], time.monotonic() + self.linger_seconds
+        if waiting:
+            self._deliver(waiting)
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
-        return BatchLog(spark, self.path, RECEIVED_SCHEMA).stream().where(F.col("topic") == topic)
+        folders.make_folder(spark, self.path)
+        return spark.readStream.schema(RECEIVED_SCHEMA).parquet(self.path).where(F.col("topic") == topic)
+
+    def _deliver(self, messages: list[tuple]) -> None:
+        types = {"msg_id": pa.int64(), "topic": pa.string(), "received_at": pa.timestamp("us"), "payload": pa.binary()}
+        file_system, folder = FileSystem.from_uri(self.path)
+        name = f"{uuid.uuid4().hex}.parquet"
+        file_system.create_dir(folder)
+        pq.write_table(pa.table(list(zip(*messages)), schema=pa.schema(types)), f"{folder}/_{name}", filesystem=file_system)
+        file_system.move(f"{folder}/_{name}", f"{folder}/{name}")
 
 
 def _paho_client():
@@ -85,10 +110,7 @@ class MqttBroker:
     timeout_seconds: float = 60.0
     new_client: Callable = _paho_client
 
-    def send(self, lanes: DataFrame, pause_seconds: float, batch_id: int) -> None:
-        lanes.select("topic", "payload").foreachPartition(lambda rows: self._publish(paced(rows, pause_seconds)))
-
-    def _publish(self, messages: Iterable[Row]) -> None:
+    def publish(self, messages: Iterable[Row]) -> None:
         client = self.new_client()
         client.connect(self.host, self.port)
         client.loop_start()

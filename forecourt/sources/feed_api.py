@@ -149,9 +149,9 @@ class FeedClient:
         """Send a request, and return it with the columns of ``FETCHED_SCHEMA`` filled in."""
         requested_at = request.get("requested_at") or datetime.now(timezone.utc).replace(tzinfo=None)
         sent = {
+            "endpoint": SNAPSHOT_ENDPOINT if request["kind"] == SNAPSHOT else DELTA_ENDPOINT,
             **request,
             "requested_at": requested_at,
-            "endpoint": SNAPSHOT_ENDPOINT if request["kind"] == SNAPSHOT else DELTA_ENDPOINT,
             "request_timestamp": request_timestamp(requested_at),
         }
         may_have_expired = self._token is not None
@@ -189,7 +189,7 @@ class FeedClient:
 def fetch(
     requests: DataFrame, transport: Transport, credentials: Callable[[], Credentials] = credentials_from_environment
 ) -> DataFrame:
-    """Send requests with ``poll_id``, ``feed_id``, ``kind`` and optionally ``requested_at``.
+    """Send requests with ``poll_id``, ``feed_id``, ``kind`` and optionally ``endpoint`` and ``requested_at``.
 
     Write the result before using it, since every action on it calls the service again. Asking the live
     service for a delta moves its cursor, so a task that is retried asks for snapshots instead.
@@ -200,7 +200,7 @@ def fetch(
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = FeedClient(transport, credentials())
         must_resync = TaskContext.get().attemptNumber() > 0 and not transport.repeatable
-        override = {"kind": SNAPSHOT} if must_resync else {}
+        override = {"kind": SNAPSHOT, "endpoint": SNAPSHOT_ENDPOINT} if must_resync else {}
         for batch in batches:
             for start in range(0, batch.num_rows, _RESPONSES_PER_BATCH):
                 pending = batch.slice(start, _RESPONSES_PER_BATCH).to_pylist()

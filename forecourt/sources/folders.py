@@ -16,7 +16,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="forecourt-")).as_uri())
     return context.getCheckpointDir()
@@ -67,10 +67,27 @@ def check_replaceable(spark: SparkSession, folder: str, extension: str) -> None:
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a name that is still free."""
     file_system, target_path = _locate(spark, target)
+    file_system.mkdirs(target_path.getParent())
     if file_system.exists(target_path) or not file_system.rename(_locate(spark, source)[1], target_path):
         raise OSError(f"Could not rename {source} to {target}.")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def write_text(spark: SparkSession, location: str, text: str, modified_ms: int) -> None:
+    """Make a small new file with the given modification time."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    file_system.setTimes(path, modified_ms, -1)
+
+
 def _locate(spark: SparkSession, location: str):
     path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

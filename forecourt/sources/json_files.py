@@ -1,47 +1,84 @@
 """Saved subscriber state as JSON.
 
-State is written with one wire record per line, so that any number of tasks can write and read it. Older
-state, with one indented array per file, is read a file at a time.
+State is written in the ``lines`` layout, one wire record per line, so that any number of tasks can write and read it.
+Older state is in the ``array`` layout, one indented array per file, and is read a file at a time.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from forecourt.functions.json_text import is_json_object
 from forecourt.functions.wire import WRITE_OPTIONS, wire_columns, wire_objects
+from forecourt.operators.columns import with_computed
 from forecourt.operators.messages import decode_records
 from forecourt.operators.timeline import number_rows
-from forecourt.schemas import KEY, RECORD_FIELDS, TABLE_SCHEMAS, wire_name
+from forecourt.schemas import RECORD_FIELDS, ExtraField, Field, column_name, fields_named, sql_type, wire_name
 from forecourt.sources import folders
 
+LAYOUTS = ("auto", "lines", "array")
 
-def save_json_lines(rows: DataFrame, path: str, keep_nan: bool = False) -> DataFrame:
+
+class SavedState(NamedTuple):
+    """Loaded ``records``, ordered by ``file_id`` and ``item_pos``, and the ``path`` and ``reason`` of what was ``skipped``."""
+
+    records: DataFrame
+    skipped: DataFrame
+
+
+def save_json_lines(rows: DataFrame, path: str, keep_nan: bool = False, extras: Sequence[ExtraField] = ()) -> DataFrame:
     """Overwrite a folder of files with one JSON object per line, and return it as read back.
 
     The JSON is strictly valid: NaN becomes null or, with ``keep_nan``, the text ``"NaN"``, which loads as NaN.
     """
     folders.check_replaceable(rows.sparkSession, path, "json")
-    rows.select(*wire_columns(rows.columns, keep_nan)).write.mode("overwrite").options(**WRITE_OPTIONS).json(path)
-    return read_json_lines(rows.sparkSession, path, rows.schema)
+    named = rows.select(*wire_columns(fields_named(rows.columns, extras), keep_nan))
+    named.write.mode("overwrite").options(**WRITE_OPTIONS).json(path)
+    return read_json_lines(rows.sparkSession, path, rows.schema, extras)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, schema: StructType, extras: Sequence[ExtraField] = ()) -> DataFrame:
     """Load what ``save_json_lines`` wrote. A damaged line is an error."""
-    in_files = StructType([StructField(wire_name(field.name), field.dataType) for field in schema])
+    names = map(wire_name, fields_named(schema.names, extras))
+    in_files = StructType([StructField(name, field.dataType) for name, field in zip(names, schema)])
     return spark.read.schema(in_files).option("mode", "FAILFAST").json(path).toDF(*schema.names)
 
 
+def load_saved_state(
+    spark: SparkSession, path: str, layout: str = "auto", fields: Sequence[Field] = RECORD_FIELDS
+) -> SavedState:
+    """Load the state in a file or folder. A missing path gives no records, nor does a damaged file or line.
+
+    Lines are ordered by the ``state_pos`` that an export gives them, and arrays by when their files were saved.
+    With ``auto`` the layout is ``lines`` if any line has a ``state_pos``.
+    """
+    if layout not in LAYOUTS:
+        raise ValueError(f"The layout must be one of {', '.join(LAYOUTS)}, not {layout!r}.")
+    if not folders.exists(spark, path):
+        missing = spark.range(1, numPartitions=1).select(F.lit(path).alias("path"), F.lit("missing").alias("reason"))
+        return SavedState(saved_records(read_state_files(spark, path).drop("path"), fields), missing)
+    if layout != "array":
+        state = _load_lines(spark, path, fields)
+        if layout == "lines" or not state.records.where(F.col("item_pos").isNotNull()).isEmpty():
+            return state
+    files = read_state_files(spark, path)
+    return SavedState(saved_records(files.drop("path"), fields), unreadable_files(files).select("path", "reason"))
+
+
 def read_state_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a path as ``file_id``, in order of saving, and ``content``. None if it is missing."""
+    """The files under a path: ``file_id`` in order of saving, ``path`` and ``content``. None if it is missing."""
     if not folders.exists(spark, path):
-        return spark.createDataFrame([], TABLE_SCHEMAS["state_files"])
+        return spark.createDataFrame([], "file_id BIGINT, path STRING, content STRING")
     files = number_rows(spark.read.format("binaryFile").load(path), ["modificationTime", "path"], "file_id")
-    return files.select("file_id", F.try_validate_utf8(F.col("content").cast("string")).alias("content"))
+    # A file that is not UTF-8 is there, but corrupt.
+    content = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return files.select("file_id", "path", content.alias("content"))
 
 
-def saved_records(state_files: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+def saved_records(state_files: DataFrame, fields: Sequence[Field] = RECORD_FIELDS) -> DataFrame:
     """The records of the readable state files. A missing, empty or corrupt file gives none."""
     return decode_records(state_files, "content", fields)
 
@@ -50,4 +87,19 @@ def unreadable_files(state_files: DataFrame) -> DataFrame:
     """The files that ``saved_records`` skips, with the ``reason``: missing, empty or corrupt."""
     content = F.col("content")
     reason = F.when(content.isNull(), "missing").when(content == "", "empty").otherwise("corrupt")
-    return state_files.where(wire_objects(content, KEY[:1]).isNull()).select("file_id", reason.alias("reason"), content)
+    return state_files.where(wire_objects(content, ()).isNull()).withColumn("reason", reason)
+
+
+def _load_lines(spark: SparkSession, path: str, fields: Sequence[Field]) -> SavedState:
+    line = F.col("value")
+    lines = spark.read.text(path).select(line, F.col("_metadata.file_path").alias("path")).where(F.trim(line) != "")
+    declared = ", ".join(f"`{wire_name(field)}` {sql_type(field)}" for field in fields)
+    is_sound = is_json_object(line) & wire_objects(line, ()).isNotNull()
+    parsed = with_computed(lines, "record", F.when(is_sound, F.from_json(line, f"{declared}, state_pos BIGINT")))
+    record = F.col("record")
+    records = parsed.where(record.isNotNull()).select(
+        F.lit(0).cast("bigint").alias("file_id"),
+        record["state_pos"].alias("item_pos"),
+        *(record[wire_name(field)].alias(column_name(field)) for field in fields),
+    )
+    return SavedState(records, parsed.where(record.isNull()).select("path", F.lit("corrupt line").alias("reason")))

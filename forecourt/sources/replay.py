@@ -24,17 +24,16 @@ def id_ranges(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     return [rows.where(F.col(column).between(start, stop - 1)) for start, stop in pairwise(starts) if start < stop]
 
 
-def replay(rows: DataFrame, order: str, inbox: str, instalments: int = 2) -> Iterator[DataFrame]:
-    """Land ``rows`` in ``inbox`` in rising ranges of an id column, and yield the stream after each.
+def replay(rows: DataFrame, order: str, inbox: str, instalments: int = 2) -> Iterator[BatchLog]:
+    """Land ``rows`` in the log ``inbox`` in rising ranges of an id column, and yield that log after each.
 
     There are at least ``instalments`` ranges, and more if the table is too large for so few micro-batches.
-    Rows with the same id arrive together. Let the job catch up before asking for the next instalment.
-    A replay into a used inbox goes on after the last id landed there.
+    Rows with the same id arrive together. A replay into a used inbox goes on after the last id landed there.
     """
     spark = rows.sparkSession
     log = BatchLog(spark, inbox, rows.schema.toNullable().toDDL())
     if log.batch_ids():
-        yield log.stream()
+        yield log
         rows = rows.where(F.col(order) > log.read().agg(F.max(order)).first()[0])
     least, greatest, n_rows = rows.agg(F.min(order), F.max(order), F.count("*")).first()
     if least is None:
@@ -47,7 +46,7 @@ def replay(rows: DataFrame, order: str, inbox: str, instalments: int = 2) -> Ite
     names = [name for name in folders.list_names(spark, staging) if name.startswith("instalment=")]
     for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
         log.adopt(log.next_batch_id(), f"{staging}/{name}")
-        yield log.stream()
+        yield log
 
 
 def _batches_needed(rows: DataFrame, n_rows: int) -> int:

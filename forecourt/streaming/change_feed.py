@@ -10,8 +10,9 @@ from forecourt.operators.messages import encode_rows
 from forecourt.operators.prices import last_saved
 from forecourt.operators.timeline import Timeline
 from forecourt.schemas import ARRIVAL, KEY, PRICE_FIELDS, PRICE_SCHEMA, TABLE_SCHEMAS, TOPIC
-from forecourt.sources.batch_log import SEED_BATCH, BatchLog, KeyedTable
-from forecourt.streaming.job import StreamJob, drain
+from forecourt.sources.batch_log import SEED_BATCH, BatchLog
+from forecourt.sources.keyed_table import KeyedTable, key_bucket
+from forecourt.streaming.job import AggregatingJob, StreamJob, drain
 
 _STATE_SCHEMA = f"poll_id BIGINT, pos BIGINT, {PRICE_SCHEMA}"
 _MESSAGE_SCHEMA = (
@@ -23,13 +24,13 @@ class ChangeFeed(StreamJob):
     """Writes a message whenever the price or time of a known key changes. New keys enter silently.
 
     The state is a table rather than executor memory, so it can be of any size and never expires. A batch
-    writes and shuffles only the keys that it names.
+    writes only the keys that it names, and reads only the buckets in which they lie.
     """
 
     def __init__(self, spark: SparkSession, folder: str, topic: str = TOPIC):
         super().__init__(spark, folder)
         self.topic = topic
-        self.state = KeyedTable(spark, f"{folder}/state", _STATE_SCHEMA, KEY)
+        self.state = KeyedTable(spark, f"{folder}/state", _STATE_SCHEMA, KEY, partition=key_bucket(spark, folder, KEY))
         self.messages = BatchLog(spark, f"{folder}/messages", _MESSAGE_SCHEMA)
 
     def seed(self, saved_prices: DataFrame) -> None:
@@ -48,15 +49,13 @@ class ChangeFeed(StreamJob):
         self.messages.append(batch_id, encode_rows(updates, PRICE_FIELDS, self.topic))
 
 
-class ResendFilter(StreamJob):
+class ResendFilter(AggregatingJob):
     """Appends the first report of each distinct price to ``passed``, however much later it is sent again.
 
     ``dropDuplicates`` would pass an arbitrary copy and shuffle all the others. An aggregation in the
     state store keeps the first, and folds copies together before the shuffle.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.passed = BatchLog(spark, f"{folder}/passed", TABLE_SCHEMAS["price_reports"])

@@ -4,22 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import is_valid_price
-from forecourt.functions.times import hour_start
+from forecourt.functions.times import hour_start, week_start
 from forecourt.operators.dedup import latest
 from forecourt.operators.messages import decode_payloads, on_topic
 from forecourt.operators.prices import valid_prices, with_station, with_update_time
 from forecourt.schemas import ARRIVAL, KEY, TOPIC
-from forecourt.sources.batch_log import BatchLog, KeyedTable, RangedLog
-from forecourt.streaming.job import StreamJob, drain
+from forecourt.sources.batch_log import BatchLog
+from forecourt.sources.keyed_table import KeyedTable, key_bucket
+from forecourt.streaming.job import StreamJob
 
 _HOUR_KEY = ("hour_start", "fueltype", "brand")
 _COUNTED_SCHEMA = (
-    "poll_id BIGINT, pos BIGINT, stationcode STRING, fueltype STRING, hour_start TIMESTAMP_NTZ, price DOUBLE"
+    "poll_id BIGINT, pos BIGINT, received_on DATE, "
+    "stationcode STRING, fueltype STRING, hour_start TIMESTAMP_NTZ, price DOUBLE"
 )
 _HOURS_SCHEMA = (
     "hour_start TIMESTAMP_NTZ, fueltype STRING, brand STRING, "
     "n_reports BIGINT, min_price DOUBLE, sum_price DOUBLE, max_price DOUBLE"
 )
+_LIVE_SCHEMA = "stationcode STRING, fueltype STRING, price DOUBLE, msg_id BIGINT, item_pos BIGINT"
+_PARTIALS_SCHEMA = (
+    "bucket BIGINT, fueltype STRING, n_stations BIGINT, sum_price DOUBLE, max_price DOUBLE, "
+    "cheapest STRUCT<price: DOUBLE, stationcode: STRING>"
+)
 _AVERAGES_SCHEMA = (
     "fueltype STRING, n_stations BIGINT, min_price DOUBLE, mean_price DOUBLE, max_price DOUBLE, cheapest_code STRING"
 )
@@ -29,24 +36,27 @@ class HourlyPrices(StreamJob):
     """Price statistics per fuel, brand and hour of the price's own time.
 
     There is no watermark: a report corrects its hour however late it is. ``counted`` remembers every
-    report, so a poll that lands twice counts once; a batch consults only its own range of polls there.
+    report, so a poll that lands twice counts once; a batch consults only its own days of arrival there.
+    Any order gives the same result, but only in order of arrival does a batch's work stay the same as history grows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, station_records: DataFrame):
         super().__init__(spark, folder)
         self.station_records = station_records
-        self.counted = RangedLog(spark, f"{folder}/counted", _COUNTED_SCHEMA, "poll_id")
-        self.hours = KeyedTable(spark, f"{folder}/hours", _HOURS_SCHEMA, _HOUR_KEY)
+        day, week = F.col("received_on"), week_start(F.col("hour_start"))
+        self.counted = KeyedTable(spark, f"{folder}/counted", _COUNTED_SCHEMA, [*ARRIVAL, "received_on"], partition=day)
+        self.hours = KeyedTable(spark, f"{folder}/hours", _HOURS_SCHEMA, _HOUR_KEY, partition=week)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         priced = with_update_time(stream.where(F.col("fueltype").isNotNull() & is_valid_price(F.col("price"))))
-        return priced.select(*ARRIVAL, *KEY, hour_start(F.col("updated_at")).alias("hour_start"), "price")
+        received_on = F.col("received_at").cast("date").alias("received_on")
+        return priced.select(*ARRIVAL, received_on, *KEY, hour_start(F.col("updated_at")).alias("hour_start"), "price")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.counted.read_near(batch, before=batch_id)
-        self.counted.append(batch_id, batch.distinct().join(seen, list(ARRIVAL), "left_anti"))
+        self.counted.upsert(batch_id, batch.distinct().join(seen, list(ARRIVAL), "left_anti"))
 
-        fresh = self.counted.read_batches([batch_id])
+        fresh = self.counted.upserted(batch_id)
         added = with_station(fresh, self.station_records, "brand", how="left").selectExpr(
             *_HOUR_KEY, "1L n_reports", "price min_price", "price sum_price", "price max_price"
         )
@@ -70,30 +80,39 @@ class HourlyPrices(StreamJob):
 class LiveFuelAverages(StreamJob):
     """The spread of each fuel's current prices on a topic, refreshed after every batch.
 
-    The state store holds one live price per station and fuel. A replaced price may have been the
-    cheapest, so the figures are taken from all live prices again rather than adjusted.
+    A replaced price may have been the cheapest, so figures cannot simply be adjusted. They are kept in parts, one
+    per bucket of the ``live`` prices, and a batch works out again only the parts of the buckets that it touches.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, folder: str, topic: str = TOPIC):
         super().__init__(spark, folder)
         self.topic = topic
+        bucket = key_bucket(spark, folder, KEY)
+        self.live = KeyedTable(spark, f"{folder}/live", _LIVE_SCHEMA, KEY, ["msg_id", "item_pos"], bucket)
+        self.partials = KeyedTable(spark, f"{folder}/partials", _PARTIALS_SCHEMA, ["bucket", "fueltype"])
         self.versions = BatchLog(spark, f"{folder}/averages", _AVERAGES_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         records = decode_payloads(on_topic(stream, self.topic).select("msg_id", "payload"), [*KEY, "price"])
-        return latest(valid_prices(records).drop("form"), KEY, ["msg_id", "item_pos"])
+        return valid_prices(records).drop("form")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.versions.has(batch_id):
-            return drain(batch)
-        averages = batch.groupBy("fueltype").agg(
+        self.live.upsert(batch_id, latest(batch, KEY, self.live.order))
+        touched = self.live.read_near(self.live.upserted(batch_id), batch_id + 1)
+        partials = touched.groupBy(self.live.partition.alias("bucket"), "fueltype").agg(
             F.count("*").alias("n_stations"),
-            F.min("price").alias("min_price"),
-            F.avg("price").alias("mean_price"),
+            F.sum("price").alias("sum_price"),
             F.max("price").alias("max_price"),
-            F.min(F.struct("price", "stationcode"))["stationcode"].alias("cheapest_code"),
+            F.min(F.struct("price", "stationcode")).alias("cheapest"),
+        )
+        self.partials.upsert(batch_id, partials)
+        fuels = self.partials.read(batch_id + 1).groupBy("fueltype")
+        averages = fuels.agg(
+            F.sum("n_stations").alias("n_stations"),
+            F.min("cheapest")["price"].alias("min_price"),
+            (F.sum("sum_price") / F.sum("n_stations")).alias("mean_price"),
+            F.max("max_price").alias("max_price"),
+            F.min("cheapest")["stationcode"].alias("cheapest_code"),
         )
         self.versions.append(batch_id, averages)
 

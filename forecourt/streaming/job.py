@@ -1,15 +1,18 @@
 """What all streaming jobs share: a folder, a checkpoint, and three ways to run."""
 
 import logging
+import math
 import time
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.session import COALESCE_CACHED_SETTING
+from forecourt.functions.json_text import allow_repeated_names
+from forecourt.session import COALESCE_CACHED_SETTING, STATE_STORE_SETTINGS, defaults
 from forecourt.sources import folders
-from forecourt.sources.batch_log import BatchLog, KeyedTable
+from forecourt.sources.batch_log import BatchLog, Intake
+from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.replay import replay
 
 _log = logging.getLogger(__name__)
@@ -20,6 +23,8 @@ class StreamJob(ABC):
 
     Spark runs a micro-batch again if it was cut short. ``process`` therefore reads its tables as they
     were before its own batch, and writes under the batch's id, which makes a second run harmless.
+
+    The input is any streaming DataFrame, or ``BatchLog.follow``, which can limit the intake without changing results.
     """
 
     output_mode = "append"
@@ -36,34 +41,71 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of the prepared stream to the job's tables."""
 
-    def start(self, stream: DataFrame, interval_seconds: float = 0) -> StreamingQuery:
+    def start(self, source: DataFrame | Intake, interval_seconds: float = 0) -> StreamingQuery:
         """Run until stopped, starting a micro-batch at most once per interval."""
-        return self._writer(stream).trigger(processingTime=f"{interval_seconds} seconds").start()
+        return self._start(source, processingTime=f"{interval_seconds} seconds")
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process what the stream holds now, then stop."""
-        self._writer(stream).trigger(availableNow=True).start().awaitTermination()
+    def catch_up(self, source: DataFrame | Intake) -> None:
+        """Process what the source holds now, then stop."""
+        self._start(source, availableNow=True).awaitTermination()
 
-    def backfill(self, archive: DataFrame, order: str, instalments: int = 2) -> None:
-        """Process an archived table as a stream, in rising order of an id column."""
-        for stream in replay(archive, order, f"{self.folder}/inbox", instalments):
-            self.catch_up(stream)
+    def backfill(self, archive: DataFrame, order: str, instalments: int = 2, max_batches: int | None = 1) -> None:
+        """Process an archived table as a stream, in rising ranges of an id column, ``max_batches`` at a time."""
+        landed = list(replay(archive, order, f"{self.folder}/inbox", instalments))
+        if landed:
+            self.catch_up(landed[-1].follow(max_batches))
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _start(self, source: DataFrame | Intake, **trigger) -> StreamingQuery:
         checkpoint = f"{self.folder}/checkpoint"
         tables = (value for value in vars(self).values() if isinstance(value, BatchLog | KeyedTable))
         if not folders.exists(self.spark, checkpoint) and any(table.next_batch_id() > 0 for table in tables):
             # Batch ids would start again from 0, and new batches would be skipped as repeats.
             raise FileNotFoundError(f"{self.folder} has tables but no checkpoint. Start again in a new folder.")
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
-        return writer.option("checkpointLocation", checkpoint)
-
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch's session is the query's own copy, so this leaves the caller's settings alone.
-        batch.sparkSession.conf.set(COALESCE_CACHED_SETTING, "true")
-        started = time.monotonic()
-        self.process(batch, batch_id)
-        _log.info("%s finished batch %d in %.1f s", type(self).__name__, batch_id, time.monotonic() - started)
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            # The batch's session is the query's own copy, so this leaves the caller's settings alone.
+            batch.sparkSession.conf.set(COALESCE_CACHED_SETTING, "true")
+            started = time.monotonic()
+            self.process(self.prepare(source.rows(batch)) if isinstance(source, Intake) else batch, batch_id)
+            _log.info("%s finished batch %d in %.1f s", type(self).__name__, batch_id, time.monotonic() - started)
+
+        allow_repeated_names(self.spark)
+        stream = source.commits() if isinstance(source, Intake) else self.prepare(source)
+        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(run_batch)
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+class AggregatingJob(StreamJob):
+    """A job whose ``prepare`` aggregates in Spark's state store, and whose batches hold the rows that changed.
+
+    The store is RocksDB unless the session names another. The input must be a stream of rows.
+    """
+
+    output_mode = "update"
+
+    def backfill(self, archive: DataFrame, order: str, instalments: int = 2) -> None:
+        for inbox in replay(archive, order, f"{self.folder}/inbox", instalments):
+            self.catch_up(inbox.stream())
+
+    def _start(self, source: DataFrame, **trigger) -> StreamingQuery:
+        if isinstance(source, Intake):
+            raise TypeError(f"{type(self).__name__} aggregates the stream itself. Pass it BatchLog.stream().")
+        with defaults(source.sparkSession, STATE_STORE_SETTINGS):
+            return super()._start(source, **trigger)
+
+
+class Timer:
+    """Tells when work that is done every so many seconds is due: at once, and never if ``seconds`` is None."""
+
+    def __init__(self, seconds: float | None):
+        self._seconds = seconds
+        self._last = -math.inf
+
+    def is_due(self) -> bool:
+        due = self._seconds is not None and time.monotonic() - self._last >= self._seconds
+        if due:
+            self._last = time.monotonic()
+        return due
 
 
 def drain(batch: DataFrame) -> None:

@@ -6,68 +6,107 @@ A feed is *in sync* from a usable snapshot until its next failed or malformed de
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.responses import classify, is_lost, is_snapshot, is_usable
-from forecourt.operators.timeline import Timeline, last_known, number_rows, running_sum
+from forecourt.operators.timeline import Timeline, last_known, number_rows, running_max, running_sum
 from forecourt.schemas import DELTA, SNAPSHOT, TABLE_SCHEMAS
-from forecourt.sources.batch_log import BatchLog, KeyedTable
-from forecourt.sources.feed_api import Credentials, Transport, credentials_from_environment, fetch
+from forecourt.sources.batch_log import BatchLog, Intake
+from forecourt.sources.feed_api import (
+    DELTA_ENDPOINT,
+    SNAPSHOT_ENDPOINT,
+    Credentials,
+    Transport,
+    credentials_from_environment,
+    fetch,
+    fetch_recorded,
+)
+from forecourt.sources.keyed_table import KeyedTable
 from forecourt.streaming.job import StreamJob
+from forecourt.streaming.poll_order import newer_polls
 
 POLL_INTERVAL_SECONDS = 60
 
-_POLLS_SCHEMA = "poll_id BIGINT, feed_id BIGINT, poll_no BIGINT, status STRING, base_poll_id BIGINT, in_sync BOOLEAN"
+_POLLS_SCHEMA = (
+    "poll_id BIGINT, feed_id BIGINT, poll_no BIGINT, status STRING, "
+    "base_poll_id BIGINT, in_sync BOOLEAN, lost_poll_id BIGINT"
+)
+_CHOICE_SCHEMA = "poll_id BIGINT, kind STRING, endpoint STRING, reason STRING, lost_poll_id BIGINT"
 
 
 class Landing(StreamJob):
     """Lands a stream of responses, in rising ``poll_id`` order per feed, exactly once each.
 
-    ``responses`` holds them unchanged, for other jobs to follow. ``polls`` holds each one's status, its
-    number within the feed, the snapshot that it builds on and whether the feed is then in sync. To limit
-    the intake per batch, limit the stream, as ``BatchLog.stream(max_files)`` does.
+    ``responses`` holds them unchanged, for other jobs to follow. ``polls`` holds each one's status, its number
+    within the feed, the snapshot that it builds on, and whether the feed is then in sync or which delta it lost.
+    A repeat is passed over, and a new response that is older than its feed's last goes to ``late``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.responses = BatchLog(spark, f"{folder}/responses", TABLE_SCHEMAS["feed_responses"])
+        self.late = BatchLog(spark, f"{folder}/late", TABLE_SCHEMAS["feed_responses"])
         self.polls = KeyedTable(spark, f"{folder}/polls", _POLLS_SCHEMA, ["feed_id"], ["poll_id"])
 
-    def start(self, stream: DataFrame, interval_seconds: float = POLL_INTERVAL_SECONDS) -> StreamingQuery:
-        return super().start(stream, interval_seconds)
+    def start(self, source: DataFrame | Intake, interval_seconds: float = POLL_INTERVAL_SECONDS) -> StreamingQuery:
+        return super().start(source, interval_seconds)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.responses.append(batch_id, batch)
-        landed = self.responses.read_batches([batch_id])
-        restarts = is_snapshot() & is_usable()
-        arrived = classify(landed).select(
-            "poll_id",
+        self._land(newer_polls(batch, self.polls, self.late, batch_id), batch_id)
+
+    def _land(self, responses: DataFrame, batch_id: int) -> None:
+        self.responses.append(batch_id, responses)
+        base = F.coalesce("new_base", "base_poll_id")
+        lost = F.when(F.isnull("new_base") & base.isNotNull(), F.coalesce("lost_poll_id", "new_loss"))
+        after = {"base_poll_id": base, "lost_poll_id": lost, "in_sync": base.isNotNull() & lost.isNull()}
+        self.polls.upsert(batch_id, self._track(self.responses.read_batches([batch_id]), batch_id).withColumns(after))
+
+    def _track(self, responses: DataFrame, batch_id: int) -> DataFrame:
+        """Each poll with its feed's ``base_poll_id`` and first ``lost_poll_id`` since, as they were just before it."""
+        poll_id = F.col("poll_id")
+        arrived = classify(responses).select(
+            poll_id,
             "feed_id",
             "status",
             F.lit(1).alias("n_polls"),
-            F.when(restarts, F.col("poll_id")).alias("new_base"),
-            F.when(restarts, True).when(~is_snapshot() & is_lost(), False).alias("new_sync"),
+            F.when(is_snapshot() & is_usable(), poll_id).alias("new_base"),
+            F.when(~is_snapshot() & is_lost(), poll_id).alias("new_loss"),
         )
         so_far = self.polls.read(batch_id).selectExpr(
-            "poll_id", "feed_id", "poll_no n_polls", "base_poll_id new_base", "in_sync new_sync"
+            "poll_id", "feed_id", "poll_no n_polls", "base_poll_id new_base", "lost_poll_id new_loss"
         )
-        polls = Timeline.of(landed, ["feed_id"], ["poll_id"]).scan(
+        # The greatest of these is the first loss after the newest snapshot that was followed by any.
+        loss = F.struct(F.coalesce("new_base", "base_poll_id").alias("base"), F.bitwise_not("new_loss"), "new_loss")
+        tracked = Timeline.of(responses, ["feed_id"], ["poll_id"]).chain(
             arrived.unionByName(so_far, allowMissingColumns=True),
-            poll_no=running_sum(F.col("n_polls")),
-            base_poll_id=last_known(F.col("new_base")),
-            in_sync=last_known(F.col("new_sync")),
+            lambda timeline, polls: timeline.scan(
+                polls, poll_no=running_sum(F.col("n_polls")), base_poll_id=last_known(F.col("new_base"), inclusive=False)
+            ),
+            lambda timeline, polls: timeline.scan(
+                polls, loss=running_max(F.when(F.isnotnull("new_loss"), loss), inclusive=False)
+            ),
         )
-        self.polls.upsert(batch_id, polls.where(F.col("status").isNotNull()).fillna(False, ["in_sync"]))
+        lost = F.when(F.col("loss.base") == F.col("base_poll_id"), F.col("loss.new_loss"))
+        return tracked.where(F.isnotnull("status")).withColumn("lost_poll_id", lost)
+
+
+def choose_request() -> dict[str, Column]:
+    """What a poller asks a feed for, given its ``base_poll_id`` and ``lost_poll_id``: a delta if it is in sync."""
+    reason = F.when(F.isnull("base_poll_id"), "start").when(F.isnotnull("lost_poll_id"), "lost_delta")
+    return {
+        "reason": reason,
+        "kind": F.when(reason.isNull(), DELTA).otherwise(SNAPSHOT),
+        "endpoint": F.when(reason.isNull(), DELTA_ENDPOINT).otherwise(SNAPSHOT_ENDPOINT),
+    }
 
 
 class Poller(Landing):
-    """Calls every feed once per tick and lands the answers.
+    """Calls every feed once per tick, as ``choose_request`` says, and lands the answers.
 
-    ``feeds`` has a row per ``feed_id``, with whatever the transport needs, such as ``url``. A feed that
-    is in sync is asked for its delta and any other for a snapshot. Requests are logged before they are
-    sent; if a tick is cut short between asking and landing, its second run asks only for snapshots.
+    ``feeds`` has a row per ``feed_id``, with whatever the transport needs, such as ``url``. Requests are logged before
+    they are sent; if a tick is cut short between asking and landing, its second run asks only for snapshots.
     """
 
     def __init__(
@@ -86,8 +125,7 @@ class Poller(Landing):
         self.transport = transport
         self.credentials = credentials
         self.snapshots_only = snapshots_only
-        schema = f"{feeds.schema.toNullable().toDDL()}, poll_id BIGINT, kind STRING"
-        self.requests = BatchLog(spark, f"{folder}/requests", schema)
+        self.requests = BatchLog(spark, f"{folder}/requests", f"{feeds.schema.toNullable().toDDL()}, {_CHOICE_SCHEMA}")
 
     def ticks(self) -> DataFrame:
         """A stream of one row per micro-batch, to pass to ``start``."""
@@ -98,15 +136,34 @@ class Poller(Landing):
         self.requests.append(batch_id, self._next_requests(batch_id))
         requests = self.requests.read_batches([batch_id])
         if was_interrupted or self.snapshots_only:
-            requests = requests.withColumn("kind", F.lit(SNAPSHOT))
-        super().process(fetch(requests, self.transport, self.credentials), batch_id)
+            requests = requests.withColumns({"kind": F.lit(SNAPSHOT), "endpoint": F.lit(SNAPSHOT_ENDPOINT)})
+        self._land(fetch(requests, self.transport, self.credentials), batch_id)
 
     def _next_requests(self, batch_id: int) -> DataFrame:
         so_far = self.polls.read(batch_id)
         last_poll_id = so_far.agg(F.max("poll_id")).first()[0] or 0
-        numbered = number_rows(self.feeds, ["feed_id"], "poll_id")
-        requests = numbered.join(so_far.select("feed_id", "in_sync"), "feed_id", "left").withColumns(
-            {"poll_id": F.col("poll_id") + last_poll_id, "kind": F.when(F.col("in_sync"), DELTA).otherwise(SNAPSHOT)}
+        requests = (
+            number_rows(self.feeds, ["feed_id"], "poll_id")
+            .join(so_far.select("feed_id", "base_poll_id", "lost_poll_id"), "feed_id", "left")
+            .withColumns({"poll_id": F.col("poll_id") + last_poll_id, **choose_request()})
         )
         # Calls wait on the network, so they are spread over all cores however few bytes they take.
         return requests.repartition(self.spark.sparkContext.defaultParallelism, "feed_id")
+
+
+class RecordedPoller(Landing):
+    """The poller over a stream of recorded responses, each of which is one tick of its feed.
+
+    Every request is chosen from the feed's earlier answers alone, logged, and sent through the client. The recording
+    answers as it did then, with the kind that it had then. That is what lets a batch hold many ticks.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.requests = BatchLog(spark, f"{folder}/requests", f"feed_id BIGINT, {_CHOICE_SCHEMA}")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        recording = newer_polls(batch, self.polls, self.late, batch_id)
+        self.requests.append(batch_id, self._track(recording, batch_id).withColumns(choose_request()))
+        requests = recording.join(self.requests.read_batches([batch_id]).select("poll_id", "endpoint"), "poll_id")
+        self._land(fetch_recorded(requests), batch_id)

@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import HOUR_SECONDS, seconds, span_number, whole_units
+from forecourt.functions.times import DAY_SECONDS, HOUR_SECONDS, seconds, span_number, whole_units
 from forecourt.operators.caching import cached
 from forecourt.operators.cleaning import drop_keyless
 from forecourt.operators.dedup import earliest, latest
-from forecourt.operators.joins import least_in_lookback
+from forecourt.operators.joins import least_in_lookback, lookup
 from forecourt.operators.messages import decode_payloads, on_topic
 from forecourt.operators.prices import timed_reports
 from forecourt.operators.timeline import Timeline, running_max
 from forecourt.schemas import ARRIVAL, KEY, TOPIC
-from forecourt.sources.batch_log import BatchLog, KeyedTable, RangedLog
+from forecourt.sources.batch_log import BatchLog
+from forecourt.sources.keyed_table import KeyedTable, key_bucket
 from forecourt.streaming.job import StreamJob
 
 _ACCEPTED_SCHEMA = "stationcode STRING, fueltype STRING, updated_at TIMESTAMP_NTZ, price DOUBLE"
@@ -24,10 +25,13 @@ _LAST_SEEN_SCHEMA = "stationcode STRING, last TIMESTAMP_NTZ"
 _SILENCE_SCHEMA = "stationcode STRING, silent_from TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ"
 _SIGHTING_KEY = (*KEY, "lastupdated")
 _SIGHTING_SCHEMA = (
-    "msg_id BIGINT, poll_id BIGINT, pos BIGINT, received_at TIMESTAMP_NTZ, second BIGINT, "
+    "msg_id BIGINT, poll_id BIGINT, pos BIGINT, received_at TIMESTAMP_NTZ, "
     "stationcode STRING, fueltype STRING, lastupdated STRING"
 )
-_LATENCY_SCHEMA = "msg_id BIGINT, stationcode STRING, fueltype STRING, poll_id BIGINT, pos BIGINT, latency_ms BIGINT"
+_LATENCY_SCHEMA = (
+    "msg_id BIGINT, received_at TIMESTAMP_NTZ, stationcode STRING, fueltype STRING, "
+    "poll_id BIGINT, pos BIGINT, latency_ms BIGINT"
+)
 
 
 class PriceJumpAlerts(StreamJob):
@@ -40,7 +44,7 @@ class PriceJumpAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tolerance: float = 0.1):
         super().__init__(spark, folder)
         self.tolerance = tolerance
-        self.accepted = KeyedTable(spark, f"{folder}/accepted", _ACCEPTED_SCHEMA, KEY)
+        self.accepted = KeyedTable(spark, f"{folder}/accepted", _ACCEPTED_SCHEMA, KEY, (), key_bucket(spark, folder, KEY))
         self.alerts = BatchLog(spark, f"{folder}/alerts", _ALERT_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -115,24 +119,38 @@ class DeliveryLatency(StreamJob):
     """Matches each change message to the first report of the same price time in the seconds before it.
 
     Either stream may run ahead of the other. A message is entered in ``latencies`` at once, with nulls
-    if nothing matches yet, and corrected if its report turns up later. A batch reads only the stretch
-    of time around its own rows from the log of sightings.
+    if nothing matches yet, and matched again only if a report of its price turns up later. A batch opens only
+    the spans of ``span_seconds`` in the table of sightings that are within reach of its own rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_seconds: int = 600):
+    def __init__(self, spark: SparkSession, folder: str, max_seconds: int = 600, span_seconds: int = DAY_SECONDS):
         super().__init__(spark, folder)
         self.max_seconds = max_seconds
-        self.sightings = RangedLog(spark, f"{folder}/sightings", _SIGHTING_SCHEMA, "second")
-        self.latencies = KeyedTable(spark, f"{folder}/latencies", _LATENCY_SCHEMA, ["msg_id"])
+        span, keys = span_number(F.col("received_at"), max(span_seconds, max_seconds)), ["received_at", "msg_id", *ARRIVAL]
+        self.sightings = KeyedTable(spark, f"{folder}/sightings", _SIGHTING_SCHEMA, keys, partition=span)
+        self.latencies = KeyedTable(spark, f"{folder}/latencies", _LATENCY_SCHEMA, keys[:2], partition=span)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.sightings.append(batch_id, batch.withColumn("second", span_number(F.col("received_at"), 1)))
-        arrived, is_message = self.sightings.read_batches([batch_id]), F.col("msg_id").isNotNull()
-        messages = self.sightings.read_near(arrived, batch_id + 1, above=self.max_seconds).where(is_message)
-        reports = self.sightings.read_near(messages, batch_id + 1, below=self.max_seconds).where(~is_message)
-        reports = reports.withColumn("report", F.struct(*ARRIVAL, "received_at"))
-        matched = least_in_lookback(messages, reports, _SIGHTING_KEY, "received_at", self.max_seconds, "report")
-        latency_ms = whole_units(F.col("received_at") - F.col("report.received_at"), "1 millisecond")
-        self.latencies.upsert(
-            batch_id, matched.select("msg_id", *KEY, "report.poll_id", "report.pos", latency_ms.alias("latency_ms"))
-        )
+        self.sightings.upsert(batch_id, batch)
+        arrived, is_message = self.sightings.upserted(batch_id), F.col("msg_id").isNotNull()
+        new_reports = arrived.where(~is_message)
+        waiting = self._within_reach(new_reports, self.max_seconds, batch_id).where(is_message)
+        affected = lookup(waiting, new_reports.select(*_SIGHTING_KEY).distinct(), _SIGHTING_KEY, "left_semi")
+        with cached(arrived.where(is_message).unionByName(affected)) as messages:
+            reports = self._within_reach(messages, -self.max_seconds, batch_id + 1).where(~is_message)
+            reports = reports.withColumn("report", F.struct(*ARRIVAL, "received_at"))
+            matched = least_in_lookback(messages, reports, _SIGHTING_KEY, "received_at", self.max_seconds, "report")
+            latency_ms = whole_units(F.col("received_at") - F.col("report.received_at"), "1 millisecond")
+            found = {"poll_id": F.col("report.poll_id"), "pos": F.col("report.pos"), "latency_ms": latency_ms}
+            self.latencies.upsert(batch_id, matched.withColumns(found))
+
+    def result(self) -> DataFrame:
+        return self.latencies.read().drop("received_at")
+
+    def _within_reach(self, rows: DataFrame, reach_seconds: int, before: int) -> DataFrame:
+        """The sightings from the times of these rows to so many seconds later, or earlier if that is negative."""
+        time = F.col("received_at")
+        ends = rows.select(F.explode(F.array(time, time + seconds(reach_seconds))).alias("received_at"))
+        first, last = ends.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+        in_range = time.between(*(F.lit(bound).cast("timestamp_ntz") for bound in (first, last)))
+        return self.sightings.read_near(ends, before).where(in_range)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.operators.caching import cached
 from forecourt.operators.cleaning import KEPT, drop_keyless, label_responses
@@ -18,12 +19,25 @@ from forecourt.operators.messages import (
     encode_rows,
     number_in_poll,
 )
+from forecourt.operators.prices import last_saved
 from forecourt.operators.responses import PAIR_ORDER, is_snapshot
-from forecourt.operators.timeline import Timeline, last_known, overall
-from forecourt.schemas import KEY, RECORD_FIELDS, RECORD_SCHEMA, SNAPSHOT, TOPIC
-from forecourt.sources.batch_log import BatchLog, KeyedTable
-from forecourt.sources.csv_files import save_csv
-from forecourt.streaming.job import StreamJob
+from forecourt.operators.timeline import Timeline, last_known, number_rows
+from forecourt.schemas import (
+    KEY,
+    RECORD_FIELDS,
+    SNAPSHOT,
+    TABLE_SCHEMAS,
+    TOPIC,
+    ExtraField,
+    Field,
+    column_name,
+    schema_of,
+)
+from forecourt.sources.batch_log import SEED_BATCH, BatchLog
+from forecourt.sources.csv_files import read_csv, save_csv
+from forecourt.sources.keyed_table import KeyedTable, key_bucket
+from forecourt.streaming.job import StreamJob, Timer
+from forecourt.streaming.poll_order import newer_polls
 
 # ``ordinal`` is the number of a message's first record among the ``n_records`` that its poll published.
 MESSAGE_SCHEMA = (
@@ -32,7 +46,8 @@ MESSAGE_SCHEMA = (
 )
 MESSAGE_SEQUENCE = ("poll_id", "ordinal", "feed_id")
 
-_PRICES_SCHEMA = f"feed_id BIGINT, base_poll_id BIGINT, poll_id BIGINT, pos BIGINT, {RECORD_SCHEMA}"
+_ORIGIN_SCHEMA = "feed_id BIGINT, base_poll_id BIGINT, poll_id BIGINT, pos BIGINT"
+# The counts are null for a poll that was not applied.
 _POLLS_SCHEMA = "feed_id BIGINT, poll_id BIGINT, base_poll_id BIGINT, n_saved BIGINT, n_published BIGINT"
 
 
@@ -42,7 +57,8 @@ class PublisherSettings:
 
     By default only snapshots are cleaned, a key that first appears in a delta is saved but not
     published, and a snapshot goes out with any repeated keys that cleaning left in it. With
-    ``export_every``, the CSV export of the state is refreshed after that many batches.
+    ``export_seconds``, a batch refreshes the CSV export of the state if it is that old. ``extras``
+    are further fields of the feed to carry into the state and the messages.
     """
 
     topic: str = TOPIC
@@ -50,43 +66,59 @@ class PublisherSettings:
     clean_deltas: bool = False
     publish_inserts: bool = False
     unique_snapshot_keys: bool = False
-    export_every: int | None = None
+    export_seconds: float | None = None
+    extras: Sequence[ExtraField] = ()
+
+    @property
+    def fields(self) -> tuple[Field, ...]:
+        return (*RECORD_FIELDS, *self.extras)
+
+    @property
+    def columns(self) -> list[str]:
+        return list(map(column_name, self.fields))
 
 
 class Publisher(StreamJob):
     """Keeps the latest prices of many feeds, and writes what changed to a message log.
 
     Feed it responses in rising ``poll_id`` order per feed. A feed starts at its first usable snapshot.
-    Every snapshot replaces the feed's state and every delta is upserted into it. Responses that are not
-    usable, or not newer than the feed's last one, are passed over.
+    Every snapshot replaces the feed's state and every delta is upserted into it. Repeats and responses that are
+    not usable are passed over. A new response that is older than its feed's last goes to the table ``late``.
 
     Each price belongs to the snapshot that it builds on, its *base*. Changes are sought among prices of
     one base, and only those of a feed's newest base are current. Any number of polls can therefore be
     applied at once, and replacing a feed's state deletes nothing.
     """
 
+    _bucketed_by = ("feed_id",)
+
     def __init__(self, spark: SparkSession, folder: str, settings: PublisherSettings = PublisherSettings()):
         super().__init__(spark, folder)
         self.settings = settings
-        self.messages = BatchLog(spark, f"{folder}/messages", MESSAGE_SCHEMA)
-        self.prices = KeyedTable(spark, f"{folder}/prices", _PRICES_SCHEMA, [*KEY, "feed_id"])
+        self.messages = message_log(spark, folder)
+        self.late = BatchLog(spark, f"{folder}/late", TABLE_SCHEMAS["feed_responses"])
         self.polls = KeyedTable(spark, f"{folder}/polls", _POLLS_SCHEMA, ["feed_id"], ["poll_id"])
+        schema, bucket = f"{_ORIGIN_SCHEMA}, {schema_of(settings.fields)}", key_bucket(spark, folder, self._bucketed_by)
+        self.prices = KeyedTable(spark, f"{folder}/prices", schema, [*KEY, "feed_id"], partition=bucket)
+        self._export_timer = Timer(settings.export_seconds)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        responses = newer_polls(batch, self.polls, self.late, batch_id)
         with (
-            cached(label_responses(batch)) as received,
-            cached(self._new_polls(received, batch_id)) as polls,
+            cached(label_responses(responses, self.settings.extras)) as received,
+            cached(self._place(responses, received, batch_id)) as polls,
             cached(self._compare(received, polls, batch_id)) as rows,
         ):
-            saved = rows.where("is_saved").select("feed_id", "base_poll_id", "poll_id", "pos", *RECORD_FIELDS)
+            saved = rows.where("is_saved").select("feed_id", "base_poll_id", "poll_id", "pos", *self.settings.columns)
             self.prices.upsert(batch_id, latest(saved, self.prices.keys, ["poll_id"]))
             self.messages.append(batch_id, self._encode(rows.where("is_published")))
             counts = rows.groupBy("poll_id").agg(
                 F.count_if("is_saved").alias("n_saved"), F.count_if("is_published").alias("n_published")
             )
+            filled = {name: F.coalesce(name, F.when(F.col("is_applied"), 0)) for name in ("n_saved", "n_published")}
             # Written last: readers take the batches in this table to be complete.
-            self.polls.upsert(batch_id, polls.join(counts, "poll_id", "left").fillna(0, ["n_saved", "n_published"]))
-        if self.settings.export_every and (batch_id + 1) % self.settings.export_every == 0:
+            self.polls.upsert(batch_id, polls.join(counts, "poll_id", "left").withColumns(filled))
+        if self._export_timer.is_due():
             self.export_csv()
 
     def state(self) -> DataFrame:
@@ -97,24 +129,26 @@ class Publisher(StreamJob):
 
     def poll_report(self) -> DataFrame:
         """The rows saved and published for each poll that was applied."""
-        return self.polls.history()
-
-    def export_csv(self, path: str | None = None) -> None:
-        save_csv(self.state().select("feed_id", *RECORD_FIELDS), path or f"{self.folder}/state_csv")
-
-    def _new_polls(self, received: DataFrame, batch_id: int) -> DataFrame:
-        """The polls to apply, each with its base."""
-        own_base = F.when(is_snapshot(), F.col("poll_id")).alias("known_base")
-        arrived = received.select("feed_id", "poll_id", own_base).distinct()
-        applied = self.polls.read(batch_id).selectExpr(
-            "feed_id", "poll_id", "base_poll_id AS known_base", "poll_id AS applied"
-        )
-        polls = arrived.unionByName(applied, allowMissingColumns=True)
-        placed = Timeline.of(received, ["feed_id"], ["poll_id"]).scan(
-            polls, base_poll_id=last_known(F.col("known_base")), last_applied=overall(F.max, F.col("applied"))
+        return self.polls.history().where(F.col("n_saved").isNotNull())
+
+    def export_csv(self, path: str | None = None) -> DataFrame:
+        """Overwrite the saved CSV state, and return it as read back."""
+        return save_csv(self._exported(), path or f"{self.folder}/state_csv")
+
+    def _exported(self) -> DataFrame:
+        return self.state().select("feed_id", *self.settings.columns)
+
+    def _place(self, responses: DataFrame, received: DataFrame, batch_id: int) -> DataFrame:
+        """Every poll with its base, and whether it ``is_applied``."""
+        usable = received.select("poll_id", is_snapshot().alias("is_base")).distinct()
+        arrived = responses.select("feed_id", "poll_id", F.lit(True).alias("is_new")).join(usable, "poll_id", "left")
+        earlier = self.polls.read(batch_id).selectExpr("feed_id", "poll_id", "base_poll_id AS earlier_base")
+        placed = Timeline.of(responses, ["feed_id"], ["poll_id"]).scan(
+            arrived.unionByName(earlier, allowMissingColumns=True),
+            base_poll_id=last_known(F.when(F.col("is_base"), F.col("poll_id")).otherwise(F.col("earlier_base"))),
         )
-        is_new = F.col("last_applied").isNull() | (F.col("poll_id") > F.col("last_applied"))
-        return placed.where(is_new & F.col("base_poll_id").isNotNull()).select("feed_id", "poll_id", "base_poll_id")
+        is_applied = F.isnotnull("is_base") & F.isnotnull("base_poll_id")
+        return placed.where("is_new").select("feed_id", "poll_id", "base_poll_id", is_applied.alias("is_applied"))
 
     def _compare(self, received: DataFrame, polls: DataFrame, batch_id: int) -> DataFrame:
         """The accepted rows of those polls, with their change and whether each is saved and published."""
@@ -122,7 +156,8 @@ class Publisher(StreamJob):
         accepted = drop_keyless(received).where(is_kept if self.settings.clean_deltas else is_kept | ~is_snapshot())
         last_first = Window.partitionBy("poll_id", *KEY).orderBy(*map(F.desc, PAIR_ORDER))
         is_last = F.row_number().over(last_first) == 1
-        rows = accepted.join(polls.drop("feed_id"), "poll_id").withColumn("is_saved", is_last)
+        applied = polls.where("is_applied").select("poll_id", "base_poll_id")
+        rows = accepted.join(applied, "poll_id").withColumn("is_saved", is_last)
 
         delta_keys = accepted.where(~is_snapshot()).select(*self.prices.keys).distinct()
         held = self.prices.read(batch_id, matching=delta_keys).withColumn("is_saved", F.lit(True))
@@ -140,16 +175,49 @@ class Publisher(StreamJob):
 
     def _encode(self, published: DataFrame) -> DataFrame:
         arrays = encode_snapshots(number_in_poll(published.where(is_snapshot())), self.settings)
-        objects = encode_rows(number_in_poll(published.where(~is_snapshot())), topic=self.settings.topic)
+        objects = encode_rows(number_in_poll(published.where(~is_snapshot())), self.settings.fields, self.settings.topic)
         return arrays.unionByName(objects.select(*arrays.columns))
 
 
+class DeltaPublisher(Publisher):
+    """A publisher that starts from a saved CSV state instead of a snapshot, and ignores snapshots.
+
+    The file names no feeds, so all feeds share one state. In the tables and messages they count as feed 0.
+    """
+
+    _bucketed_by = KEY
+
+    def restore(self, path: str) -> None:
+        """Start from what ``export_csv`` writes. A key's greatest ``row_id`` counts, and only the first call does."""
+        saved = read_csv(self.spark, path, StructType.fromDDL(f"row_id BIGINT, {schema_of(self.settings.fields)}"))
+        # The saved state stands in for a snapshot that came before every poll.
+        base, blank = F.lit(-(2**63)), F.lit(None)
+        shared = {"feed_id": F.lit(0), "base_poll_id": base}
+        self.prices.upsert(SEED_BATCH, last_saved(saved).withColumns({**shared, "poll_id": blank, "pos": F.col("row_id")}))
+        poll = {**shared, "poll_id": base, "n_saved": blank, "n_published": blank}
+        self.polls.upsert(SEED_BATCH, self.spark.range(1, numPartitions=1).withColumns(poll))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        if not self.polls.has(SEED_BATCH):
+            raise ValueError("Restore a saved state first: without one, no delta could be applied.")
+        return stream.where(~is_snapshot()).withColumn("feed_id", F.lit(0).cast("bigint"))
+
+    def _exported(self) -> DataFrame:
+        return number_rows(self.state(), ["poll_id", "pos"], "row_id").select("row_id", *self.settings.columns)
+
+
+def message_log(spark: SparkSession, folder: str) -> BatchLog:
+    """The messages of the publisher that works in a folder."""
+    return BatchLog(spark, f"{folder}/messages", MESSAGE_SCHEMA)
+
+
 def encode_snapshots(numbered: DataFrame, settings: PublisherSettings) -> DataFrame:
     """The numbered records of snapshots as array messages of ``MESSAGE_SCHEMA``."""
     arrays = encode_batches(
         numbered,
         within=["poll_id", "feed_id", "n_records"],
         summaries=[F.min("ordinal").alias("ordinal")],
+        fields=settings.fields,
         size=settings.records_per_message,
         topic=settings.topic,
     )
@@ -157,7 +225,7 @@ def encode_snapshots(numbered: DataFrame, settings: PublisherSettings) -> DataFr
     return arrays.drop("batch_no").withColumns({"op": F.lit(SNAPSHOT), **blanks})
 
 
-def published_records(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+def published_records(messages: DataFrame, fields: Sequence[Field] = RECORD_FIELDS) -> DataFrame:
     """Decode a publisher's messages, giving every record its own ``ordinal``."""
     records = decode_payloads(messages, fields)
     return records.withColumn("ordinal", F.col("ordinal") + F.col("item_pos")).drop("item_pos")

@@ -1,22 +1,23 @@
 """Between message logs and an outside broker."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.sources.batch_log import BatchLog
-from forecourt.sources.brokers import RECEIVED_SCHEMA, Broker
+from forecourt.sources.brokers import RECEIVED_SCHEMA, Broker, send_lane
 from forecourt.streaming.job import StreamJob
 
 PAUSE_SECONDS = 0.1
 
 
 class Relay(StreamJob):
-    """Sends a message log to a broker at no more than one message per ``pause_seconds``.
+    """Sends a message log to a broker, at least once each, at one message per ``pause_seconds`` overall.
 
-    A single lane sends every batch in the order of its ``sequence`` columns, and is all that a slow pace
-    needs. More lanes share the pace and send in parallel; use them only if subscribers order by id.
+    Messages are dealt by ``key`` into ``lanes``, by default one per core, and each lane sends in the order of the
+    ``sequence`` columns. So messages with the same key keep their order. Lanes share the pace by their sizes.
     """
 
     def __init__(
@@ -24,19 +25,25 @@ class Relay(StreamJob):
         spark: SparkSession,
         folder: str,
         broker: Broker,
+        key: Column | str,
         pause_seconds: float = PAUSE_SECONDS,
-        lanes: int = 1,
+        lanes: int | None = None,
         sequence: Sequence[str] = ("msg_id",),
     ):
         super().__init__(spark, folder)
         self.broker = broker
+        self.key = key
         self.pause_seconds = pause_seconds
-        self.lanes = lanes
+        self.lanes = lanes or spark.sparkContext.defaultParallelism
         self.sequence = sequence
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lanes = batch.repartition(self.lanes, *self.sequence).sortWithinPartitions(*self.sequence)
-        self.broker.send(lanes, self.pause_seconds * self.lanes, batch_id)
+        # This is the partition that ``repartition`` gives a key.
+        lane = F.pmod(F.hash(self.key), F.lit(self.lanes))
+        sizes = dict(batch.groupBy(lane).count().collect()) if self.pause_seconds else {}
+        lanes = batch.repartition(self.lanes, self.key).sortWithinPartitions(*self.sequence)
+        send = partial(send_lane, self.broker, self.pause_seconds, sizes)
+        lanes.select(*self.sequence, "topic", "payload").foreachPartition(send)
 
 
 class TopicRecorder(StreamJob):

@@ -8,12 +8,12 @@ from forecourt.operators.caching import cached
 from forecourt.operators.cleaning import KEPT, label_responses
 from forecourt.operators.messages import number_in_poll
 from forecourt.operators.responses import is_snapshot
-from forecourt.schemas import RECORD_FIELDS, RECORD_SCHEMA
+from forecourt.schemas import schema_of
 from forecourt.sources import folders
-from forecourt.sources.batch_log import BatchLog, KeyedTable
 from forecourt.sources.csv_files import read_csv, write_csv_per_group
+from forecourt.sources.keyed_table import KeyedTable
 from forecourt.streaming.job import StreamJob
-from forecourt.streaming.publisher import MESSAGE_SCHEMA, PublisherSettings, encode_snapshots
+from forecourt.streaming.publisher import PublisherSettings, encode_snapshots, message_log
 
 
 class Republisher(StreamJob):
@@ -26,7 +26,7 @@ class Republisher(StreamJob):
         super().__init__(spark, folder)
         self.settings = settings
         self.csv_path = f"{folder}/csv"
-        self.messages = BatchLog(spark, f"{folder}/messages", MESSAGE_SCHEMA)
+        self.messages = message_log(spark, folder)
         self.polls = KeyedTable(
             spark, f"{folder}/polls", "feed_id BIGINT, poll_id BIGINT, n_published BIGINT", ["feed_id"], ["poll_id"]
         )
@@ -36,7 +36,7 @@ class Republisher(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_kept = F.col("outcome") == KEPT
-        with cached(label_responses(batch)) as received:
+        with cached(label_responses(batch, self.settings.extras)) as received:
             records = number_in_poll(received.where(is_kept))
             self.messages.append(batch_id, encode_snapshots(records, self.settings))
             counts = received.groupBy("poll_id", "feed_id").agg(F.count_if(is_kept).alias("n_published"))
@@ -45,11 +45,11 @@ class Republisher(StreamJob):
             arrived = self.polls.upserted(batch_id).select("poll_id")
             newest = self.polls.read(batch_id + 1).join(arrived, "poll_id", "left_semi")
             current = records.join(newest.select("poll_id"), "poll_id", "left_semi")
-            write_csv_per_group(current, newest.select("feed_id"), self.csv_path, "ordinal", RECORD_FIELDS)
+            write_csv_per_group(current, newest.select("feed_id"), self.csv_path, "ordinal", self.settings.columns)
 
     def current_files(self) -> DataFrame:
         """The rows in all feeds' CSV files."""
-        schema = StructType.fromDDL(f"{RECORD_SCHEMA}, feed_id BIGINT")
+        schema = StructType.fromDDL(f"{schema_of(self.settings.fields)}, feed_id BIGINT")
         if not folders.exists(self.spark, self.csv_path):
             return self.spark.createDataFrame([], schema)
         return read_csv(self.spark, self.csv_path, schema)

@@ -1,5 +1,6 @@
 """The subscriber: the latest record per station and fuel, rebuilt from one topic."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,15 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.caching import cached
 from forecourt.operators.dedup import latest
-from forecourt.operators.messages import decode_payloads, on_topic, unreadable_messages
+from forecourt.operators.messages import decode_or_reject, decode_payloads, on_topic
 from forecourt.operators.timeline import number_rows
-from forecourt.schemas import KEY, PRICE_FIELDS, PRICE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA, TOPIC
-from forecourt.sources import folders
-from forecourt.sources.batch_log import SEED_BATCH, BatchLog, KeyedTable
-from forecourt.sources.json_files import read_json_lines, save_json_lines, saved_records
-from forecourt.streaming.job import StreamJob, drain
+from forecourt.schemas import KEY, PRICE_FIELDS, PRICE_SCHEMA, RECORD_FIELDS, TOPIC, ExtraField, column_name, schema_of
+from forecourt.sources.batch_log import SEED_BATCH, BatchLog
+from forecourt.sources.json_files import load_saved_state, save_json_lines, saved_records
+from forecourt.sources.keyed_table import KeyedTable, key_bucket
+from forecourt.streaming.job import AggregatingJob, StreamJob, Timer, drain
+
+_log = logging.getLogger(__name__)
 
 # Where a record came from. The names sort in the order in which the two apply.
 FROM_FILE, FROM_MESSAGE = "file", "message"
@@ -24,7 +27,8 @@ class Subscriber(StreamJob):
 
     ``sequence`` names the whole-number columns that order the messages. Since every record is stored
     with them, messages may be processed in any order and more than once. Unreadable payloads go to the
-    ``rejects`` table. With ``export_every``, the JSON export is refreshed after that many batches.
+    ``rejects`` table. With ``export_seconds``, a batch refreshes the JSON export if it is that old.
+    ``extras`` are the further fields that records carry.
     """
 
     def __init__(
@@ -33,34 +37,48 @@ class Subscriber(StreamJob):
         folder: str,
         topic: str = TOPIC,
         sequence: Sequence[str] = ("msg_id",),
-        export_every: int | None = None,
+        export_seconds: float | None = None,
+        extras: Sequence[ExtraField] = (),
     ):
         super().__init__(spark, folder)
         self.topic = topic
         self.sequence = sequence
-        self.export_every = export_every
+        self.extras = extras
+        self.fields = (*RECORD_FIELDS, *extras)
         ids = ", ".join(f"{name} BIGINT" for name in sequence)
-        schema = f"{RECORD_SCHEMA}, origin STRING, {ids}, item_pos BIGINT"
-        self.records = KeyedTable(spark, f"{folder}/records", schema, KEY, ["origin", *sequence, "item_pos"])
+        schema = f"{schema_of(self.fields)}, origin STRING, {ids}, item_pos BIGINT"
+        order = ["origin", *sequence, "item_pos"]
+        self.records = KeyedTable(spark, f"{folder}/records", schema, KEY, order, key_bucket(spark, folder, KEY))
         self.rejects = BatchLog(spark, f"{folder}/rejects", f"{ids}, reason STRING, payload BINARY")
+        self.skipped = BatchLog(spark, f"{folder}/skipped", "path STRING, reason STRING")
+        self._export_timer = Timer(export_seconds)
 
     def restore(self, state_files: DataFrame) -> None:
-        """Start from saved JSON files, which come before every message. Only the first call counts."""
-        file_order = {name: F.col("file_id") for name in self.sequence}
-        self._keep(SEED_BATCH, saved_records(state_files).withColumns(file_order), FROM_FILE)
+        """Start from a table of saved JSON files, which come before every message. Only the first restore counts."""
+        self._seed(saved_records(state_files, self.fields))
+
+    def restore_from(self, path: str, layout: str = "auto") -> None:
+        """Start from what ``export_json`` wrote, or from files of one array each. Only the first restore counts.
 
-    def restore_export(self, path: str) -> None:
-        """Start from what a subscriber's ``export_json`` wrote, if the path exists. Use this or ``restore``."""
-        if folders.exists(self.spark, path):
-            self.records.upsert(SEED_BATCH, read_json_lines(self.spark, path, self.records.read().schema))
+        The records keep their order and come before every message, however those are numbered.
+        What is missing or damaged is listed in the table ``skipped``.
+        """
+        if self.records.has(SEED_BATCH):
+            return
+        state = load_saved_state(self.spark, path, layout, self.fields)
+        self.skipped.append(SEED_BATCH, state.skipped)
+        if n_skipped := self.skipped.read().count():
+            _log.warning("%d files or lines of %s could not be restored. See %s.", n_skipped, path, self.skipped.path)
+        self._seed(state.records)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return on_topic(stream, self.topic).select(*self.sequence, "payload")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.rejects.append(batch_id, unreadable_messages(batch))
-        self._keep(batch_id, decode_payloads(batch), FROM_MESSAGE)
-        if self.export_every and (batch_id + 1) % self.export_every == 0:
+        with cached(decode_or_reject(batch, self.fields)) as decoded:
+            self.rejects.append(batch_id, decoded.where(F.isnotnull("reason")))
+            self._keep(batch_id, decoded.where(F.isnull("reason")), FROM_MESSAGE)
+        if self._export_timer.is_due():
             self.export_json()
 
     def export_json(self, path: str | None = None) -> DataFrame:
@@ -70,23 +88,24 @@ class Subscriber(StreamJob):
         """
         with cached(self.records.read()) as state:
             numbered = number_rows(state, self.records.order, "state_pos")
-            return save_json_lines(numbered, path or f"{self.folder}/state_json", keep_nan=True)
+            return save_json_lines(numbered, path or f"{self.folder}/state_json", keep_nan=True, extras=self.extras)
+
+    def _seed(self, records: DataFrame) -> None:
+        self._keep(SEED_BATCH, records.withColumns({name: F.col("file_id") for name in self.sequence}), FROM_FILE)
 
     def _keep(self, batch_id: int, records: DataFrame, origin: str) -> None:
         arrival = [*self.sequence, "item_pos"]
-        newest = latest(records.select(*RECORD_FIELDS, *arrival), KEY, arrival)
+        newest = latest(records.select(*map(column_name, self.fields), *arrival), KEY, arrival)
         self.records.upsert(batch_id, newest.withColumn("origin", F.lit(origin)))
 
 
-class LatestPerTopic(StreamJob):
+class LatestPerTopic(AggregatingJob):
     """Keeps the latest price per key of every topic in the state store, and mirrors it to the ``prices`` table."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"topic STRING, {PRICE_SCHEMA}, msg_id BIGINT, item_pos BIGINT"
-        self.prices = KeyedTable(spark, f"{folder}/prices", schema, [*KEY, "topic"])
+        self.prices = KeyedTable(spark, f"{folder}/prices", schema, [*KEY, "topic"], (), key_bucket(spark, folder, KEY))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         records = decode_payloads(stream.select("msg_id", "topic", "payload"), PRICE_FIELDS).drop("form")

@@ -120,6 +120,10 @@ class _Maker(Random):
         for poll_id in range(5, 365, 3):
             stations = [self.drifted(self.nested_station()) for _ in range(self.choice([0, 1, 8, 8, 8, 12, 12]))]
             prices = [self.drifted(self.price()) for _ in range(self.choice([0, 1, 5, 5, 14, 14, 14]))]
+            for index, record in enumerate(stations[::2]):
+                record["hours"] = [{"open": 6, "close": poll_id / 20}, {"open": "six"}, "always"][(poll_id + index) % 3]
+            for index, record in enumerate(prices[::2]):
+                record["unit"] = ["litre", 5, None][(poll_id + index) % 3]
             broken = self.choice([*BROKEN_JSON, None, "{}", "[]", '{"stations": {}}', '{"prices": [null]}'])
             status = self.choice([200] * 15 + [304, 400, 503, None])
             rows.append(

@@ -21,6 +21,8 @@ NAN = float("nan")
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -57,7 +59,7 @@ def tuples(result, *columns: str) -> list[tuple]:
     """The rows of a DataFrame or Arrow table in a fixed order, with NaN as the text 'NaN' so that it equals itself."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
     values = (table[name].to_pylist() for name in columns or table.column_names)
-    rows = [tuple("NaN" if value != value else value for value in row) for row in zip(*values)]
+    rows = [tuple(map(_comparable, row)) for row in zip(*values)]
 
     def order(row):
         exact = [(type(value).__name__, value) for value in row if value is not None and not isinstance(value, float)]
@@ -66,6 +68,10 @@ def tuples(result, *columns: str) -> list[tuple]:
     return sorted(rows, key=order)
 
 
+def _comparable(value):
+    return repr(value) if isinstance(value, dict) else "NaN" if value != value else value
+
+
 def assert_same_rows(actual, expected) -> None:
     """Same columns, types and rows in any order. Averages may differ in their last digits."""
     actual, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))

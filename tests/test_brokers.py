@@ -1,29 +1,26 @@
 """Relaying to brokers. A file stands in for the MQTT broker, whose address is made up."""
 
+import time
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
-from forecourt.sources.brokers import FolderBroker, MqttBroker
+import pytest
+from pyspark.sql import functions as F
+
+from forecourt.plans.publishing import stream_broker_relay
+from forecourt.sources.brokers import MqttBroker
 from forecourt.streaming.relay import Relay, TopicRecorder
-from tests.support import frame, message, tuples
+from tests.support import frame, message, tuples, write_tables
 
 MESSAGES = [
     message(number, f"m{number}".encode(), "other" if number == 3 else "fuel/all") for number in (5, 1, 3, 2, 4)
 ]
 
 
-def test_a_relay_keeps_order_and_its_default_pace(spark, tmp_path):
-    broker = FolderBroker(str(tmp_path / "broker"))
-    Relay(spark, str(tmp_path / "relay"), broker).backfill(frame(spark, "topic_messages", MESSAGES), "msg_id")
-    recorder = TopicRecorder(spark, str(tmp_path / "recorder"))
-    recorder.catch_up(broker.subscribe(spark, "fuel/all"))
-    times, payloads = zip(*tuples(recorder.messages.read(), "received_at", "payload"))
-    assert payloads == (b"m1", b"m2", b"m4", b"m5")
-    assert all((later - earlier).total_seconds() >= 0.09 for earlier, later in pairwise(times))
-
-
-def test_messages_pass_through_an_mqtt_client_both_ways(spark, tmp_path):
+@pytest.fixture
+def broker(tmp_path):
+    """A broker whose clients note each call of ``publish``, with its time, in the file ``wire``."""
     wire = str(tmp_path / "wire")
 
     class Client:
@@ -37,13 +34,13 @@ def test_messages_pass_through_an_mqtt_client_both_ways(spark, tmp_path):
                 self.on_connect()
 
         def subscribe(self, topic, qos):
-            for sent_to, payload in (line.split() for line in Path(wire).read_text().splitlines()):
+            for _, sent_to, payload in (line.split() for line in Path(wire).read_text().splitlines()):
                 if sent_to == topic:
                     self.on_message(self, None, SimpleNamespace(topic=topic, payload=payload.encode()))
 
         def publish(self, topic, payload, qos):
             with open(wire, "a") as file:
-                print(topic, payload.decode(), file=file)
+                file.write(f"{time.monotonic()} {topic} {payload.decode()}\n")
             return SimpleNamespace(wait_for_publish=lambda timeout: None, is_published=lambda: True)
 
         def disconnect(self):
@@ -51,8 +48,39 @@ def test_messages_pass_through_an_mqtt_client_both_ways(spark, tmp_path):
 
         loop_stop = disconnect
 
-    broker = MqttBroker("broker.example", new_client=Client)
-    relay = Relay(spark, str(tmp_path / "relay"), broker, pause_seconds=0)
+    return MqttBroker("broker.example", new_client=Client)
+
+
+def published(tmp_path) -> list[tuple[float, str]]:
+    return [(float(at), payload) for at, _, payload in map(str.split, (tmp_path / "wire").read_text().splitlines())]
+
+
+def test_a_relay_keeps_a_keys_order_and_its_default_pace(spark, tmp_path, broker):
+    relay = Relay(spark, str(tmp_path / "relay"), broker, key=F.length("payload"))
+    relay.backfill(frame(spark, "topic_messages", MESSAGES), "msg_id")
+    times, payloads = zip(*published(tmp_path))
+    assert payloads == ("m1", "m2", "m3", "m4", "m5")
+    assert all(later - earlier >= 0.09 for earlier, later in pairwise(times))
+
+
+def test_lanes_send_side_by_side_and_share_the_pace(spark, tmp_path, broker):
+    messages = [message(number, f"{number % 5}-{number:02d}".encode()) for number in reversed(range(40))]
+    relay = Relay(spark, str(tmp_path / "relay"), broker, F.col("msg_id") % 5, pause_seconds=0.05, lanes=2)
+    relay.backfill(frame(spark, "topic_messages", messages), "msg_id", instalments=1)
+    times, payloads = zip(*published(tmp_path))
+    assert sorted(payloads, key=lambda payload: payload[0]) == sorted(row["payload"].decode() for row in messages)
+    assert max(times) - min(times) > 0.05 * 35
+
+
+def test_the_spool_shows_each_message_as_it_is_sent(spark, tmp_path):
+    arrived = stream_broker_relay(spark, write_tables(tmp_path, topic_messages=MESSAGES), str(tmp_path / "job"))
+    assert tuples(arrived, "msg_id") == [(1,), (2,), (4,), (5,)]
+    times = sorted(file.stat().st_mtime for file in (tmp_path / "job" / "spool").iterdir())
+    assert len(times) >= 4 and times[-1] - times[0] >= 0.25
+
+
+def test_messages_pass_through_an_mqtt_client_both_ways(spark, tmp_path, broker):
+    relay = Relay(spark, str(tmp_path / "relay"), broker, "topic", pause_seconds=0)
     relay.backfill(frame(spark, "topic_messages", MESSAGES), "msg_id")
     recorder = TopicRecorder(spark, str(tmp_path / "recorder"))
     query = recorder.start(broker.subscribe(spark, "fuel/all"), interval_seconds=0.2)

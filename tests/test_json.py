@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.wire import wire_json, wire_objects
 from forecourt.operators.messages import decode_payloads, decode_records, unreadable_messages
 from forecourt.operators.responses import classify, parse_responses, response_stations
-from forecourt.plans.quality import response_schema_drift
+from forecourt.plans.exports import export_all_prices
+from forecourt.plans.messaging import decode_messages
+from forecourt.plans.publishing import stream_quarantine
+from forecourt.plans.quality import poll_row_counts, response_schema_drift
 from forecourt.schemas import PRICE_FIELDS, PRICE_SCHEMA
 from tests.support import NAN, frame, message, response, station, tuples, write_tables
 
@@ -91,6 +94,28 @@ def test_a_bare_nan_in_a_text_field_reads_as_its_spelling(spark):
     assert decoded(spark, ['{"brand": NaN}', '{"brand": "NaN"}'], "brand") == [("NaN",), ("NaN",)]
 
 
+def test_text_is_unchanged_and_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["1.50", "1e2", "-0", "-1.0E-7", "1e999", "12345678901234567890123"]
+    texts = ['"NaN"', '{"stationcode": 1.50}', '\\","stationcode":1.50,']
+    documents = [f'{{"stationcode" :\n{value} , "price": 1.50}}' for value in (*numbers, *map(json.dumps, texts))]
+    assert decoded(spark, documents, "stationcode", "price") == [(value, 1.5) for value in numbers + texts]
+
+
+def test_a_repeated_name_costs_no_document_in_a_session_with_default_settings(spark, tmp_path):
+    location = '"location": {"latitude": 1, "latitude": -33.5, "longitude": 151}'
+    body = f'{{"stations": [{{"code": 1.50, {location}}}], "prices": [{{"stationcode": "1.50", "price": 2}}]}}'
+    payloads = [b'[{"price": {"a": 1, "a": 2}}, {"price": 3}]', b"[{]"]
+    data_dir = write_tables(
+        tmp_path,
+        feed_responses=[response(1, "delta", body=body)],
+        topic_messages=[message(*item) for item in enumerate(payloads)],
+    )
+    assert tuples(export_all_prices(spark.newSession(), data_dir), "code", "latitude", "price") == [("1.50", -33.5, 2)]
+    assert tuples(poll_row_counts(spark.newSession(), data_dir), "status", "n_orphans", "n_joined") == [("usable", 0, 1)]
+    assert tuples(decode_messages(spark.newSession(), data_dir), "msg_id", "item_pos") == [(0, 0), (0, 1)]
+    assert tuples(stream_quarantine(spark.newSession(), data_dir), "origin", "origin_id") == [("message", 1)]
+
+
 def test_responses_are_classified_by_the_first_rule_that_applies(spark):
     usable = '{"stations": [{}], "prices": [{}]}'
     cases = [

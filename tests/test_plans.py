@@ -2,14 +2,17 @@
 
 import re
 
+from forecourt.operators import timeline
 from forecourt.operators.cleaning import clean_responses
 from forecourt.operators.messages import encode_batches, number_in_poll
+from forecourt.operators.responses import integrate
 from forecourt.plans.archive import lookup_report_stations
 from forecourt.plans.estimates import approx_price_quantiles
 from forecourt.plans.history import price_change_log
 from forecourt.plans.ingest_steps import source_csv
 from forecourt.plans.market import time_weighted_prices
 from forecourt.plans.messaging import decode_messages
+from forecourt.plans.quality import poll_row_counts
 from forecourt.sources.tables import read_table
 from tests.support import physical_plan
 
@@ -24,6 +27,12 @@ def test_responses_become_messages_with_one_parse_and_one_shuffle(spark, sample_
     assert shuffles(messages) == 1 and physical_plan(messages).count("from_json(") == 1
 
 
+def test_pairing_cleaning_and_counting_need_one_parse_and_no_shuffle(strained, awkward_dir):
+    responses = read_table(strained, awkward_dir, "feed_responses")
+    for rows in (integrate(responses), clean_responses(responses), poll_row_counts(strained, awkward_dir)):
+        assert shuffles(rows) == 0 and physical_plan(rows).count("from_json(") == 1
+
+
 def test_texts_are_parsed_once_and_in_the_jvm(spark, sample_dir):
     for job, parser in (
         (decode_messages, "from_json("),
@@ -46,3 +55,16 @@ def test_stations_are_broadcast_only_under_the_threshold(spark, strained, sample
 
 def test_successive_scans_share_their_shuffle(spark, sample_dir):
     assert shuffles(price_change_log(spark, sample_dir)) == 2
+
+
+def test_successive_scans_of_hot_keys_compute_their_input_once(strained, awkward_dir, monkeypatch):
+    materialize, plans = timeline.materialize, []
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(timeline, "materialize", recording)
+    result = price_change_log(strained, awkward_dir)
+    assert not any("price_reports" in file for file in result.inputFiles())
+    assert [plan.count("FileScan") for plan in (*plans, physical_plan(result))] == [1, 1, 2, 3]

@@ -57,6 +57,10 @@ def crash(monkeypatch, when, table, batch):
         (publishing.stream_publisher_messages, "before", "messages"),
         (publishing.stream_republish_snapshots, "after", "messages"),
         (publishing.stream_land_responses, "after", "responses"),
+        (publishing.stream_resync_requests, "after", "requests"),
+        (publishing.stream_publisher_from_csv, "before", "polls/upserts"),
+        (monitoring.stream_hourly_prices, "before", "hours/upserts"),
+        (monitoring.stream_delivery_latency, "before", "latencies/upserts"),
         (monitoring.stream_change_feed, "before", "messages"),
         (monitoring.stream_drop_resends, "before", "passed"),
         (monitoring.stream_drop_resends, "after", "passed"),
@@ -83,7 +87,7 @@ def test_the_publisher_shows_only_finished_batches_and_passes_over_old_polls(spa
     def polls(*rows):
         return frame(spark, "feed_responses", [response(*row[:2], [station("1")], row[2:]) for row in rows])
 
-    publisher = Publisher(spark, str(tmp_path), PublisherSettings(records_per_message=2, export_every=1))
+    publisher = Publisher(spark, str(tmp_path), PublisherSettings(records_per_message=2, export_seconds=0))
     snapshot = (2, "snapshot", price("1", "A", 1), price("1", "B", 2), price("1", "C", 3))
     publisher.process(polls((1, "delta", price("1", "early", 9)), snapshot), 0)
     second = polls(snapshot, (3, "delta", price("1", "A", 1), price("1", "B", 2, T2), price("1", "new", 0)))
@@ -114,8 +118,8 @@ def test_hourly_prices_are_corrected_by_late_and_repeated_landings(spark, awkwar
     hourly = HourlyPrices(spark, str(tmp_path / "job"), read_table(spark, awkward_dir, "station_records"))
     for number, condition in enumerate(["poll_id > 200", "pos % 2 = 0", "poll_id < 250"]):
         arrivals.append(number, reports.where(condition).coalesce(1))
-    hourly.catch_up(arrivals.stream(max_files=1))
-    assert hourly.counted.batch_ids() == [0, 1, 2]
+    hourly.catch_up(arrivals.follow(max_batches=1))
+    assert hourly.counted.next_batch_id() == 3
     assert_matches_definition(hourly.result(), "stream_hourly_prices", awkward_dir)
 
 
@@ -126,7 +130,7 @@ def test_subscribers_take_messages_in_any_order(spark, awkward_dir, tmp_path):
     subscriber = Subscriber(spark, str(tmp_path / "subscriber"))
     averages = LiveFuelAverages(spark, str(tmp_path / "averages"))
     for job in (subscriber, averages):
-        job.catch_up(arrivals.stream(max_files=1))
+        job.catch_up(arrivals.follow(max_batches=1))
     expected = run_sql(awkward_dir, definition("stream_subscriber_state"))
     assert tuples(subscriber.export_json(), *expected.column_names) == tuples(expected)
     assert averages.versions.batch_ids() == [0, 1]
@@ -140,7 +144,7 @@ def test_latency_is_right_whichever_stream_runs_ahead(spark, awkward_dir, tmp_pa
     for number, (table, condition) in enumerate(arrivals):
         logs[table].append(number, read_table(spark, awkward_dir, table).where(condition))
         latency.catch_up(sightings_of(*(log.stream() for log in logs.values())))
-    assert_matches_definition(latency.latencies.read(), "stream_delivery_latency", awkward_dir)
+    assert_matches_definition(latency.result(), "stream_delivery_latency", awkward_dir)
 
 
 def test_a_silence_opens_when_the_clock_passes_it_and_closes_on_the_next_report(spark, tmp_path):

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -5,11 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.analytics.bars import DailyBars
+from forecourt.analytics.cleaned_archive import CleanedArchive
 from forecourt.plans.state import upsert_saved_prices, upsert_stations
-from forecourt.sources.batch_log import BatchLog, KeyedTable, RangedLog
+from forecourt.schemas import STATION_DETAILS_SCHEMA
+from forecourt.sources import folders
+from forecourt.sources.batch_log import BatchLog
 from forecourt.sources.folders import materialize, shared_root
+from forecourt.sources.keyed_table import BUCKETS_SETTING, KeyedTable, key_bucket
 from forecourt.sources.replay import replay
-from tests.support import T1, T2, assert_matches_definition, frame, report, tuples
+from forecourt.sources.response_store import ResponseStore
+from tests.support import NOON, T1, T2, assert_matches_definition, frame, price, report, response, station, tuples
 
 SCHEMA = "key STRING, value BIGINT"
 
@@ -27,8 +33,10 @@ def test_a_batch_is_added_whole_and_only_once(spark, tmp_path):
     assert tuples(log.read()) == [(0,), (1,)]
 
 
-def test_every_version_of_a_keyed_table_stays_readable_across_compactions(spark, tmp_path):
-    table, state, versions = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2), {}, []
+@pytest.mark.parametrize(("partition", "n_folders"), [(None, 2), ("nvl(key, 'none')", 4)])
+def test_every_version_of_a_keyed_table_stays_readable_across_compactions(spark, tmp_path, partition, n_folders):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], (), partition and F.expr(partition), compact_every=2)
+    state, versions = {}, []
     for batch_id, keys in enumerate([["a", None], ["a", "b"], [], [None], ["b"]]):
         versions.append(set(state.items()))
         table.upsert(batch_id, frame(spark, SCHEMA, [(key, 10 - batch_id) for key in keys]))
@@ -36,16 +44,75 @@ def test_every_version_of_a_keyed_table_stays_readable_across_compactions(spark,
     assert [set(tuples(table.read(before))) for before in range(5)] == versions
     assert set(tuples(table.read())) == set(state.items())
     assert tuples(table.read(matching=frame(spark, "key STRING", [("a",), ("c",)]))) == [("a", 9)]
-    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
-
-
-def test_a_ranged_log_opens_only_the_batches_in_range(spark, tmp_path):
-    log = RangedLog(spark, str(tmp_path), "id BIGINT", "id")
-    for batch_id in range(4):
-        log.append(batch_id, spark.range(10 * batch_id, 10 * batch_id + 10, 1, 1))
-    near = log.read_near(spark.range(20, 22), before=4, below=1)
-    assert tuples(near) == [(19,), (20,), (21,)] and len(near.inputFiles()) == 2
-    assert log.read_near(spark.range(0), before=4).isEmpty()
+    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == n_folders
+
+
+def test_one_key_is_read_and_compacted_without_the_other_partitions(strained, tmp_path):
+    table = KeyedTable(strained, str(tmp_path), SCHEMA, ["key"], partition=F.length("key"), compact_every=2)
+    everything, one = [("a" * size, size) for size in range(1, 7)], frame(strained, SCHEMA, [("aaa", 0)])
+    for batch_id in range(5):
+        table.upsert(batch_id, one.withColumn("value", F.lit(-batch_id)) if batch_id else frame(strained, SCHEMA, everything))
+        found = table.read(matching=one.select("key"))
+        assert all("/partition=3/" in file or "/compacted/3/" in file for file in found.inputFiles())
+    assert tuples(found) == [("aaa", -4)] and table.read().count() == 6
+    assert [len(list((tmp_path / "compacted" / name).iterdir())) for name in "23"] == [1, 2]
+
+
+def test_a_compaction_that_was_cut_short_is_finished_by_the_retry(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], partition=F.col("key"), compact_every=1)
+    rows = frame(spark, SCHEMA, [("a", 1), ("b", 2)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(folders, "make_folder", lambda *_: 1 / 0)
+        table.upsert(0, rows)
+    assert tuples(table.read()) == tuples(rows)
+    table.upsert(0, rows)
+    assert tuples(table.read()) == tuples(rows) and all("/compacted/" in file for file in table.read().inputFiles())
+
+
+def test_a_job_keeps_its_number_of_buckets_when_the_setting_changes(spark, tmp_path):
+    session, counts = spark.newSession(), []
+    for wanted in ("3", "9"):
+        session.conf.set(BUCKETS_SETTING, wanted)
+        counts.append(session.range(99).select(key_bucket(session, str(tmp_path), ["id"])).distinct().count())
+    assert counts == [3, 3]
+
+
+def test_a_snapshot_moves_its_feeds_earlier_responses_to_the_archive(spark, tmp_path):
+    def polls(*rows):
+        content = ([station("1")], [price("1", "R91", 1)])
+        made = (response(n, kind, *content, requested_at=NOON + timedelta(days=n), **more) for n, kind, more in rows)
+        return frame(spark, "feed_responses", list(made))
+
+    first = polls((1, "delta", {}), (2, "snapshot", {}), (3, "delta", {}), (4, "snapshot", {"feed_id": 2}))
+    second = polls((5, "snapshot", {}), (6, "snapshot", {"http_status": 500}))
+    store = ResponseStore(spark, str(tmp_path))
+    for responses in (first, second, first, second):
+        store.land(responses)
+    assert tuples(store.live(), "poll_id") == [(4,), (5,), (6,)]
+    assert tuples(store.archive(), "poll_id") == [(1,), (2,), (3,)]
+    one_day = store.archive((NOON + timedelta(days=2)).date())
+    assert tuples(one_day, "poll_id") == [(2,)] and len(one_day.inputFiles()) == 1
+
+
+def test_late_station_details_move_reports_between_the_clean_and_reject_tables(spark, tmp_path):
+    def stations(**addresses):
+        rows = [(code, "B", "", "Alpha", "name", address, True, -33.0, 151.0) for code, address in addresses.items()]
+        return frame(spark, f"code STRING, {STATION_DETAILS_SCHEMA}", rows)
+
+    offers = [("twin", 1), ("known", 1), ("moved", 1), ("free", 0), ("same", 1)]
+    reports = [report(1, pos, code, "R91", amount) for pos, (code, amount) in enumerate(offers)]
+    archive = CleanedArchive(spark, str(tmp_path))
+    archive.build(frame(spark, "price_reports", reports * 2), stations(known="1 ST", moved="2 ST", same="3 ST"))
+    newer = stations(twin="1 ST", moved="9 ST", free="4 ST", same="3 ST")
+    assert tuples(archive.correct(newer), "pos", "action", "old_outcome", "new_outcome") == [
+        (0, "recovered", "orphan", "kept"),
+        (1, "withdrawn", "kept", "duplicate"),
+        (2, "refreshed", "kept", "kept"),
+        (3, "reclassified", "orphan", "not_positive"),
+    ]
+    assert archive.correct(newer).isEmpty()
+    assert tuples(archive.clean(), "pos", "address") == [(0, "1 ST"), (2, "9 ST"), (4, "3 ST")]
+    assert tuples(archive.rejects(), "pos") == [(1,), (3,)]
 
 
 @pytest.mark.parametrize("job", [upsert_stations, upsert_saved_prices])
@@ -68,8 +135,9 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in materialize(spark.range(3)).inputFiles()[0]
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
