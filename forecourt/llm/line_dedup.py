@@ -7,9 +7,10 @@ Equal stretches enter the suffix array once. That makes copied documents and com
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.arrays import bind
 from forecourt.llm.frames import attach, document_key, join_unsorted, ranked
 from forecourt.llm.suffix_array import earlier_copies
-from forecourt.llm.text_statistics import bind, has_word
+from forecourt.llm.text_statistics import has_word
 from forecourt.operators.joins import lookup
 from forecourt.sources.folders import materialize
 

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.arrays import bind
 from forecourt.llm import text_statistics as stats
 from forecourt.llm.frames import derive
 from forecourt.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
@@ -29,7 +30,7 @@ def quality_features(text: Column) -> Column:
         return F.struct(*(value.alias(name) for name, value in features.items()))
 
     parts = F.struct(stats.words(text).alias("tokens"), stats.worded_lines(text).alias("lines"))
-    return stats.bind(parts, lambda bound: over(bound.tokens, bound.lines))
+    return bind(parts, lambda bound: over(bound.tokens, bound.lines))
 
 
 def train_quality_classifier(

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.arrays import bind
 from forecourt.llm import text_statistics as stats
 from forecourt.llm.frames import attach, derive, group_key
 from forecourt.sources.folders import materialize
@@ -75,7 +76,7 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
         return {**{name: counted[name] for name in names}, "base_failed": (counted.n_words < MIN_WORDS) | repetitive}
 
     parts = F.struct(stats.words(content).alias("tokens"), stats.worded_lines(content).alias("lines"))
-    return derive(docs, stats.bind(parts, counts), outputs)
+    return derive(docs, bind(parts, counts), outputs)
 
 
 def calibrate_rules(

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.arrays import bind, count_leading
 from forecourt.llm.frames import long_array, unused_name
 from forecourt.sources.folders import materialize
 
@@ -122,13 +123,4 @@ def _histogram(rows: DataFrame, cell: Column, n_cells: int) -> list[int]:
 
 def _count_up_to(rising: Sequence[int], value: Column) -> Column:
     """How many of the rising numbers are at most ``value``, by binary search."""
-    numbers = long_array(rising)
-    steps = F.lit([1 << bit for bit in reversed(range(max(len(rising), 1).bit_length()))])
-
-    def search(target: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(numbers, passed + step - 1) <= target, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    return F.transform(F.array(value), search)[0]
+    return bind(value, lambda target: count_leading(long_array(rising), lambda number: number <= target))
