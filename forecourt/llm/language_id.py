@@ -1,6 +1,8 @@
 """Language identification with a recurrent network that labels every byte and pools the labels per document."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +35,26 @@ class LanguageModel:
     def pool(self, texts: pa.Array) -> pa.Array:
         """Per text, each language's probability averaged over all its bytes."""
         windows, firsts = cut_windows(texts.to_pylist(), self.window)
-        blocks = (windows[start : start + _LANES] for start in range(0, len(windows), _LANES))
-        by_window = np.concatenate([self.network.label(block).sum(axis=0).T for block in blocks])
+        by_window = np.concatenate([labels.sum(axis=0).T for labels in self._label(windows)])
         sums = np.add.reduceat(by_window, firsts, dtype=np.float64)
         pooled = sums / np.maximum(sums.sum(axis=1, keepdims=True), 0.5)
         return pa.ListArray.from_arrays(np.arange(0, pooled.size + 1, pooled.shape[1]), pooled.ravel())
 
+    def segment(self, texts: pa.Array) -> pa.Array:
+        """Per text, the runs of bytes that have the same likeliest language."""
+        texts = texts.to_pylist()
+        windows, firsts = cut_windows(texts, self.window)
+        best = np.concatenate([labels.argmax(axis=1).T.ravel() for labels in self._label(windows)])
+        spans = []
+        for text, offset in zip(texts, firsts * self.window):
+            labels = best[offset : offset + len(text)]
+            edges = pairwise([*np.flatnonzero(np.diff(labels, prepend=-1)), len(text)])
+            spans.append([(start, stop - start, self.languages[labels[start]]) for start, stop in edges])
+        return pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "lang": pa.string()})))
+
+    def _label(self, windows: np.ndarray) -> Iterator[np.ndarray]:
+        return (self.network.label(windows[start : start + _LANES]) for start in range(0, len(windows), _LANES))
+
 
 def train_language_model(
     docs: DataFrame,
@@ -105,5 +121,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     return derive(docs, pooled, outputs)
 
 
+def language_spans(text: Column, model: LanguageModel) -> Column:
+    """Where a text changes language: the ``start``, from 0, the ``length`` and the ``lang`` of each run of its bytes.
+
+    A null or empty text has no spans, nor has any if the model knows no language.
+    """
+    spans = "array<struct<start: int, length: int, lang: string>>"
+    return map_slices(model.segment, utf8(text), spans) if model.languages else F.array().cast(spans)
+
+
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.byte_gru import ByteGru, cut_windows
 from forecourt.llm.jobs import predict_languages
-from forecourt.llm.language_id import identify_languages, train_language_model
+from forecourt.llm.language_id import identify_languages, language_spans, train_language_model
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, sample_rows, with_clashing_columns
 from tests.support import data_folder, frame, physical_plan, tuples
 
@@ -56,10 +56,20 @@ def test_a_position_is_labelled_from_both_sides():
 
 
 def test_the_whole_of_a_long_text_counts(spark, model):
-    text = f"{text_in('north', 60_000)} {text_in('south', 200_000)}"
+    opening = text_in("north", 60_000)
+    text = f"{opening} {text_in('south', 200_000)}"
     (row,) = identify_languages(documents(spark, [text]), model).drop("text").collect()
     assert row.lang_pred == "south"
-    assert row.lang_shares["north"] == pytest.approx(len(text_in("north", 60_000).encode()) / len(text.encode()), abs=0.03)
+    assert row.lang_shares["north"] == pytest.approx(len(opening.encode()) / len(text.encode()), abs=0.03)
+
+
+def test_spans_cover_a_text_and_find_where_its_language_changes(spark, model):
+    halves = [text_in(language, 40).encode() + b" " for language in ("north", "south")]
+    docs = documents(spark, [b"".join(halves).decode(), None, ""])
+    mixed, *blank = (spans for (spans,) in docs.select(language_spans(F.col("text"), model)).collect())
+    labels = [span.lang for span in mixed for _ in range(span.length)]
+    assert np.mean(np.array(labels) == np.repeat(["north", "south"], list(map(len, halves)))) > 0.9
+    assert blank == [[], []]
 
 
 def test_texts_without_letters_are_undetermined_and_copies_agree(spark, model):
