@@ -17,7 +17,9 @@ from forecourt.sources.folders import materialize
 _RUNS = "array<struct<first_line: int, last_line: int>>"
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_chars: int = 20, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """Delete from each text the maximal runs of lines that also start earlier in the corpus, in order of id and line.
 
     A run goes only if its lines hold ``min_chars`` characters or more, so a short line such as ``}`` goes only as part
@@ -119,5 +121,7 @@ def _outside(lines: Column, runs: Column) -> Column:
 
 
 def _count_inside(runs: Column) -> Column:
-    fresh = F.transform(runs, lambda run, index: run.last_line + 1 - F.greatest(run.first_line, _resumes_at(runs, index)))
-    return F.aggregate(fresh, F.lit(0).cast("long"), lambda total, count: total + count)
+    def new_lines(run: Column, index: Column) -> Column:
+        return run.last_line + 1 - F.greatest(run.first_line, _resumes_at(runs, index))
+
+    return F.aggregate(F.transform(runs, new_lines), F.lit(0).cast("long"), lambda total, count: total + count)

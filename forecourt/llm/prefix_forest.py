@@ -5,6 +5,8 @@ those with a common prefix form one range. A search descends to the query's long
 all trees in step. It stops once a vector as near as its present k-th would almost surely have been met.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from forecourt.shipping import ship_with_tasks
@@ -14,6 +16,14 @@ ship_with_tasks(__name__)
 HASH_BITS = 32
 
 
+class Found(NamedTuple):
+    """One query's neighbours, nearest first, and the number of vectors that were scored to find them."""
+
+    ids: np.ndarray
+    cosines: np.ndarray
+    n_scored: int
+
+
 class PrefixForest:
     """An index of finite, non-zero vectors of one length. All trees share one array, with the tree in the top bits."""
 
@@ -28,13 +38,15 @@ class PrefixForest:
 
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, miss_rate: float, skip_own: bool
-    ) -> list[tuple[np.ndarray, np.ndarray, int]]:
-        """Per query: the ids of its k nearest found, their cosines, and the number of vectors that were scored."""
+    ) -> list[Found]:
+        """The k nearest found for each query. With ``skip_own``, a query passes over vectors with its own id."""
         queries, norms = _measured(queries)
         own_ids = query_ids if skip_own else [None] * len(queries)
         return [self._search(*query, k, miss_rate) for query in zip(own_ids, queries, norms, self._hash(queries))]
 
-    def _search(self, own_id: int | None, query: np.ndarray, norm: float, strings: np.ndarray, k: int, miss_rate: float):
+    def _search(
+        self, own_id: int | None, query: np.ndarray, norm: float, strings: np.ndarray, k: int, miss_rate: float
+    ) -> Found:
         met = np.zeros(len(self._ids), bool) if own_id is None else self._ids == own_id
         ids, cosines, n_scored = self._ids[:0], np.empty(0), 0
         starts = stops = self._strings.searchsorted(strings)
@@ -53,7 +65,7 @@ class PrefixForest:
             ids, cosines = _best(np.append(ids, self._ids[fresh]), np.append(cosines, scores), k)
             if len(ids) == k and self._chance_of_miss(cosines[-1], depth) <= miss_rate:
                 break
-        return ids, cosines, n_scored
+        return Found(ids, cosines, n_scored)
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
         bits = (np.packbits(vectors @ planes > 0, axis=1).view(">u4") for planes in self._planes)

@@ -144,7 +144,8 @@ def apply_rules(
         broken = F.array_compact(
             F.array(*(F.when(rule.severity() > match.leniency, name) for name, rule in rules.items()))
         )
-        return {"kept": ~F.col("base_failed") & (F.size(broken) == 0), "leniency": match.leniency, "broken_rules": broken}
+        kept = ~F.col("base_failed") & (F.size(broken) == 0)
+        return {"kept": kept, "leniency": match.leniency, "broken_rules": broken}
 
     return attach(measured, group_key(F.col(stratum)), calibration.select("stratum", "leniency"), outputs)
 

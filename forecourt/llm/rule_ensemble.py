@@ -84,7 +84,7 @@ def fit_rule_ensemble(
 
 
 def lasso_logistic(design: np.ndarray, labels: np.ndarray, strength: float) -> np.ndarray:
-    """Minimise mean log loss plus ``strength`` times the absolute weights, except the first, by proximal Newton steps."""
+    """Minimise mean log loss plus ``strength`` times all absolute weights but the first, by proximal Newton steps."""
     design = design.astype(np.float32)
     penalties = np.append(0, np.full(design.shape[1] - 1, strength))
 

@@ -96,7 +96,8 @@ def earlier_copies(sequences: DataFrame, block_slots: int = 1024) -> DataFrame:
     if block_slots < 2:
         raise ValueError("A block must hold at least two slots.")
     array = suffix_array(sequences)
-    edges = common_prefixes(array).selectExpr("stack(2, slot, common, 0L, slot - 1, 0L, common) AS (slot, before, after)")
+    both_ends = "stack(2, slot, common, 0L, slot - 1, 0L, common) AS (slot, before, after)"
+    edges = common_prefixes(array).selectExpr(both_ends)
     edges = edges.groupBy("slot").agg(F.max("before").alias("before"), F.max("after").alias("after"))
     remaining = array.select("slot", *_SUFFIX).join(edges, "slot")
     schema = "slot BIGINT, sequence BIGINT, offset BIGINT, before BIGINT, after BIGINT, common BIGINT"

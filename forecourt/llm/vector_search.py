@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.prefix_forest import PrefixForest
@@ -28,7 +28,7 @@ def nearest_neighbours(
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
-    """Each query's ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``.
+    """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``.
 
     Every vector is indexed. Whatever the data, a true neighbour is missed with a probability of about ``miss_rate``
     at most; the closer the neighbours, the fewer vectors are scored. Both sides are dealt by hash into blocks of
@@ -45,14 +45,14 @@ def nearest_neighbours(
         _count_blocks(vectors, "n_index_blocks", block_rows), "length"
     )
     blocks = materialize(blocks)
+    n_cells = blocks.agg(F.sum(F.col("n_query_blocks") * F.col("n_index_blocks"))).first()[0] or 1
 
-    def cells(rows: DataFrame, own: str, other: str):
+    def cells(rows: DataFrame, own: str, other: str) -> GroupedData:
         home = F.pmod(F.xxhash64("id", "vector"), F.col(f"n_{own}s"))
         visited = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1))
         dealt = lookup(rows, blocks, ["length"]).select("length", "id", "vector", home.alias(own), visited.alias(other))
-        # Searching costs far more than these bytes suggest, so the partitions are not left to be merged by size.
-        n_cells = blocks.agg(F.sum(F.col("n_query_blocks") * F.col("n_index_blocks"))).first()[0] or 1
         cell = ["length", "query_block", "index_block"]
+        # Searching costs far more than these bytes suggest, so the partitions are not left to be merged by size.
         return dealt.repartition(_partitions_for(n_cells), *cell).groupBy(*cell)
 
     search = _searcher(k, trees, miss_rate, skip_own, seed)
@@ -89,9 +89,9 @@ def _searcher(k: int, trees: int, miss_rate: float, skip_own: bool, seed: int) -
             forest = PrefixForest(vectors["id"].to_numpy(), _matrix(vectors), trees, seed)
             found = forest.search(query_ids, _matrix(queries), k, miss_rate, skip_own)
         columns = {
-            "query_id": np.repeat(query_ids[: len(found)], [len(ids) for ids, _, _ in found]),
-            "vec_id": np.concatenate([np.empty(0, np.int64), *(ids for ids, _, _ in found)]),
-            "score": np.concatenate([np.empty(0), *(cosines for _, cosines, _ in found)]),
+            "query_id": np.repeat(query_ids[: len(found)], [len(hits.ids) for hits in found]),
+            "vec_id": np.concatenate([np.empty(0, np.int64), *(hits.ids for hits in found)]),
+            "score": np.concatenate([np.empty(0), *(hits.cosines for hits in found)]),
         }
         return pa.table(columns)
 

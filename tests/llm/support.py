@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï 🚗 x y", "a\x00b\x1c c", "\n\nend\n", "12 34 !?"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï 🚗\u00a0x\u2028y", "a\x00b\x1c c", "\n\nend\n", "12 34 !?"]
 
 # The names of the operators' working columns, and names that are awkward to refer to.
 CLASHING_NAMES = (

@@ -38,7 +38,7 @@ def test_the_hash_is_minimal_and_perfect(size):
 
 def test_odd_random_and_long_texts_encode_as_the_public_library_does(spark, codec, public_encoder):
     random = Random(0)
-    bits = [*"aAe1٣ \n\t\r.'\x1c\x85  ​́語🚗", "'s", "'LL", "  ", "the", "<|endoftext|>"]
+    bits = [*"aAe1٣ \n\t\r.'\x1c\x85\u00a0\u2003\u200b\u0301語🚗", "'s", "'LL", "  ", "the", "<|endoftext|>"]
     texts = ["".join(random.choices(bits, k=random.randrange(40))) for _ in range(2000)]
     texts += [*ODD_TEXTS * 2, prose(random, 300_000), "a" * 20_001, prose(random, 4000).replace(" ", "")]
     docs = with_clashing_columns(documents(spark, texts))
@@ -64,7 +64,7 @@ def test_ids_that_stand_for_nothing_decode_to_null(spark):
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark, codec):
     # The damaged text is made up for the test.
     (coded,) = spark.range(1).select(codec.round_trip(F.unhex(F.lit("61FF")).cast("string"))).first()
-    assert coded.decoded == "a�".encode()
+    assert coded.decoded == "a\ufffd".encode()
 
 
 def test_no_documents_give_no_rows(spark, codec):
@@ -74,7 +74,8 @@ def test_no_documents_give_no_rows(spark, codec):
 def test_the_job_digests_the_public_librarys_ids_in_one_pass(spark, sample_dir, public_encoder):
     def digests(doc):
         ids = public_encoder(doc["text"])
-        return doc["doc_id"], len(ids), *(sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), doc["text"]))
+        texts = (" ".join(map(str, ids)), doc["text"])
+        return doc["doc_id"], len(ids), *(sha256(text.encode()).hexdigest() for text in texts)
 
     result = tokenize_documents(spark, sample_dir)
     assert physical_plan(result).count("ArrowEvalPython") == 1

@@ -59,7 +59,8 @@ def test_nulls_ties_repeats_and_long_texts(spark):
 def test_a_huge_conversation_is_formatted_in_parts_that_lose_nothing(spark):
     turns = [(1, number, ("user", "assistant")[number % 2], str(number)) for number in range(2500)]
     assert tuples(format_chats(frame(spark, TURNS, turns)), "part") == [(0,), (1,), (2,)]
-    assert_same_rows(audit_chats(frame(spark, TURNS, turns)), run_duckdb(CHAT_AUDIT_SQL, turns=arrow_table(TURNS, turns)))
+    expected = run_duckdb(CHAT_AUDIT_SQL, turns=arrow_table(TURNS, turns))
+    assert_same_rows(audit_chats(frame(spark, TURNS, turns)), expected)
 
 
 def test_no_turns_give_no_rows(spark):

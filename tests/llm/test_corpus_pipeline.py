@@ -30,10 +30,11 @@ def run(spark, folder, rows) -> dict[str, list[dict]]:
 
 @pytest.fixture(scope="module")
 def stages(spark, tmp_path_factory):
-    rows = [
-        (key, text, None if key == 2 else "xx", "big" if key == 30 else ("a", None)[key % 2], len(text) if text else None)
-        for key, text in (CLEAN | PLANTED).items()
-    ]
+    def document(key, text):
+        source = "big" if key == 30 else ("a", None)[key % 2]
+        return key, text, None if key == 2 else "xx", source, len(text) if text else None
+
+    rows = [document(*entry) for entry in (CLEAN | PLANTED).items()]
     return run(spark, tmp_path_factory.mktemp("corpus"), [*rows, rows[3], (None, prose(RANDOM, 70), None, None, None)])
 
 

@@ -97,4 +97,5 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_job_matches_brute_force(spark, sample_dir):
     texts = [doc["text"] for doc in sorted(sample_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"])]
-    assert tuples(deduplicate_lines(spark, sample_dir), "doc_id", "text", "n_removed_lines") == without_repeats(texts, 20)
+    result = deduplicate_lines(spark, sample_dir)
+    assert tuples(result, "doc_id", "text", "n_removed_lines") == without_repeats(texts, 20)

@@ -64,7 +64,7 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_weights_rotate_in_order_of_code_points_with_null_last(spark):
-    sources = ["", "B", "a", "￮", "🚗", None]
+    sources = ["", "B", "a", "\uffee", "🚗", None]
     weights = rotating_weights(frame(spark, "source STRING", [(source,) for source in sources * 2]))
     assert dict(weights.collect()) == dict(zip(sources, [1, 2, 3, 1, 2, 3]))
 

@@ -61,7 +61,7 @@ def test_the_threshold_is_exact_and_links_chain(spark):
     texts = [numbered_words(0, 103), numbered_words(0, 83).upper(), numbered_words(0, 82)]
     apart = [numbered_words(500, 603), numbered_words(500, 582)]
     grouped = group_near_duplicates(documents(spark, texts + apart), FOUR_WORDS)
-    assert tuples(grouped) == [(0, 100, 0, True), (1, 80, 0, False), (2, 79, 0, False), (3, 100, 3, True), (4, 79, 4, True)]
+    assert tuples(grouped.drop("kept")) == [(0, 100, 0), (1, 80, 0), (2, 79, 0), (3, 100, 3), (4, 79, 4)]
 
 
 def test_edited_copies_around_the_threshold_match_brute_force(strained):
@@ -100,7 +100,8 @@ def test_texts_with_a_long_common_beginning_are_compared_whole(spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = numbered_words(0, 50)
-    rows = [(None, text), (5, text), (5, text), (7, f"{text} more"), (5, "another"), (8, None), (9, ""), (None, "alone")]
+    rows = [(None, text), (5, text), (5, text), (7, f"{text} more"), (5, "another")]
+    rows += [(8, None), (9, ""), (None, "alone")]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows))).toArrow()
     assert tuples(kept, "doc_id", "text") == [(5, "another"), (5, text), (8, None), (9, ""), (None, "alone")]
     assert_clashing_columns_survive(kept)

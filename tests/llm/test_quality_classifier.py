@@ -15,7 +15,7 @@ from tests.llm.support import (
     sample_rows,
     with_clashing_columns,
 )
-from tests.support import data_folder, frame, physical_plan, tuples
+from tests.support import data_folder, frame, physical_plan
 
 LABELS = "doc_id BIGINT, quality INT"
 
@@ -44,7 +44,8 @@ def test_a_conjunction_is_learned_as_a_few_rules_and_compiled_faithfully(spark):
 
     features = dict(zip("xyz", values[2000:].T))
     odds = model.intercept + sum(
-        weight * np.all([condition.holds(features) for condition in rule], axis=0) for rule, weight in model.weights.items()
+        weight * np.all([condition.holds(features) for condition in rule], axis=0)
+        for rule, weight in model.weights.items()
     )
     rows = frame(spark, "x DOUBLE, y DOUBLE, z DOUBLE", list(map(tuple, values[2000:])))
     compiled = [score for (score,) in rows.select(model.probability(F.struct("x", "y", "z"))).collect()]

@@ -37,13 +37,13 @@ def plain_counts(text: str | None) -> tuple:
 
 def test_counts_match_plain_python(spark):
     random = Random(0)
-    bits = ["a", "a", "b", "é🚗", "#", "<>", " ", " ", " ", "\n", "\n", "\r", " "]
+    bits = ["a", "a", "b", "é🚗", "#", "<>", " ", " ", " ", "\n", "\n", "\r", "\u00a0"]
     texts = ["".join(random.choices(bits, k=random.randrange(300))) for _ in range(200)]
     half = [f"w{number}" for number in range(45)]
     texts += [*ODD_TEXTS, "a a", "a a a", "a a a a", " ".join(half + half[:15]), " ".join(half + half[:16])]
     texts += [prose(random, 200_000), "a " * 200_000]
-    measured = measure_quality(documents(spark, texts))
-    assert tuples(measured.drop("text"), "doc_id", *COUNTS) == [(at, *plain_counts(text)) for at, text in enumerate(texts)]
+    measured = measure_quality(documents(spark, texts)).drop("text")
+    assert tuples(measured, "doc_id", *COUNTS) == [(at, *plain_counts(text)) for at, text in enumerate(texts)]
 
 
 def test_binomial_p_values_are_exact_even_where_the_first_terms_underflow(spark):

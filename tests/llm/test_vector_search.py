@@ -20,7 +20,7 @@ def all_cosines(vectors: np.ndarray) -> np.ndarray:
 def assert_good_neighbours(result, vectors: np.ndarray, query_ids: range) -> None:
     cosines, rows = all_cosines(vectors), tuples(result)
     assert [row[:2] for row in rows] == [(query, rank) for query in query_ids for rank in range(1, 6)]
-    assert [score for *_, score in rows] == pytest.approx([cosines[query, found] for query, _, found, _ in rows], abs=1e-14)
+    assert all(score == pytest.approx(cosines[query, found], abs=1e-14) for query, _, found, score in rows)
     assert np.mean([found in np.argsort(-cosines[query])[:5] for query, _, found, _ in rows]) >= 0.9
 
 
@@ -46,15 +46,15 @@ def test_on_clustered_vectors_a_search_scores_only_a_few():
 
 
 def test_copies_tie_towards_the_smaller_id(spark):
-    rows = frame(spark, VECTORS, [(number, [0.3, -0.7, 0.1] if number % 2 else [1, number, 2]) for number in range(600)])
+    rows = frame(spark, VECTORS, [(n, [0.3, -0.7, 0.1] if n % 2 else [1, n, 2]) for n in range(600)])
     result = nearest_neighbours(rows.where("vec_id = 3"), rows, block_rows=100)
     assert tuples(result, "rank", "vec_id") == [(1, 1), (2, 5), (3, 7), (4, 9), (5, 11)]
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [float("inf"), 1.0]]
-    rows = [(1, [1.0, 0.0]), (2, [-1e300, 0.0]), (3, [0.0, 1e-320]), (3, [0.0, 1e-320]), (4, [0.0, 1.0]), (4, [2.0, 0.0])]
-    rows += [(None, [1.0, 0.0]), (5, [1.0] * 5000), *enumerate(unusable, 10)]
+    rows = [(1, [1.0, 0.0]), (2, [-1e300, 0.0]), (3, [0.0, 1e-320]), (3, [0.0, 1e-320])]
+    rows += [(4, [0.0, 1.0]), (4, [2.0, 0.0]), (None, [1.0, 0.0]), (5, [1.0] * 5000), *enumerate(unusable, 10)]
     vectors = with_clashing_columns(frame(spark, VECTORS, rows))
     found = tuples(nearest_neighbours(vectors, vectors))
     assert [row for row in found if row[0] == 1] == [(1, 1, 4, 1.0), (1, 2, 3, 0.0), (1, 3, 2, -1.0)]
