@@ -77,7 +77,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written to a Parquet table of its name under ``output``, and reread."""
+    """Apply the stages to ``documents``. Each is written as a Parquet table under ``output``, and reread."""
     folder = output_folder(spark, output, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
