@@ -32,7 +32,8 @@ def find_cycles(daily: DataFrame, series: Sequence[str]) -> DataFrame:
     # A series may begin in the middle of a jump, so its first day does not count as a trough.
     is_jump = (price > RISE_FACTOR * F.col("trough.price")) & (trough_date > F.col("first_date"))
     peak = F.when(F.col("is_top") & is_jump, F.struct(day, price, "trough"))
-    previous = F.last("peak.trough.price_date", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last("peak.trough.price_date", ignorenulls=True).over(earlier_days)
     spaced = days.withColumn("peak", peak).withColumn("gap", F.datediff("peak.trough.price_date", previous))
     # Days without a peak stay, as nulls, so that every series keeps a row.
     cycles = spaced.select(*series, "last_date", "gap", "peak.*").groupBy(*series, "last_date").agg(

@@ -26,7 +26,10 @@ def split_runs(items: Column, field: str) -> Column:
     """Cut an array of structs into the runs in which a non-null field stays the same."""
     starts = F.transform(items, lambda item, at: F.when(~F.get(items, at - 1)[field].eqNullSafe(item[field]), at))
 
-    def cut(at: Column) -> Column:
-        return F.transform(at, lambda start, n: F.slice(items, start + 1, F.nvl(F.get(at, n + 1), F.size(items)) - start))
+    def cut(firsts: Column) -> Column:
+        def run(first: Column, number: Column) -> Column:
+            return F.slice(items, first + 1, F.coalesce(F.get(firsts, number + 1), F.size(items)) - first)
+
+        return F.transform(firsts, run)
 
     return bind(F.array_compact(starts), cut)

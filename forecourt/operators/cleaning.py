@@ -121,7 +121,8 @@ def label_pairs(pairs: Column) -> Column:
     def labelled(ordered: Column) -> Column:
         def label(pair: Column, index: Column) -> Column:
             key, price, station = pair["key"], pair["price"], pair["station"]
-            outcome = _outcome(station["code"], key.isNotNull(), F.get(ordered, index - 1)["key"] == key, price["price"])
+            repeats = F.get(ordered, index - 1)["key"] == key
+            outcome = _outcome(station["code"], key.isNotNull(), repeats, price["price"])
             return F.struct(price.alias("price"), station.alias("station"), outcome.alias("outcome"))
 
         return F.transform(ordered, label)

@@ -63,7 +63,9 @@ def stream_resync_requests(
     return requests.select("poll_id", "feed_id", *choice, as_recorded)
 
 
-def archive_landed_responses(spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2) -> DataFrame:
+def archive_landed_responses(
+    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2
+) -> DataFrame:
     """Keep live only the responses that a restart needs, archive the others by day, and say where each one is."""
     store = ResponseStore(spark, output_folder(spark, output, "response-store"))
     for responses in id_ranges(read_table(spark, data_dir, "feed_responses"), "poll_id", loads):

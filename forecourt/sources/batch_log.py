@@ -79,11 +79,13 @@ class BatchLog:
 
     def read_batches(self, batch_ids: Sequence[int], partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some batches. If ``partitions`` are named, no other is opened."""
-        paths = list(map(self.folder, batch_ids))
-        if partitions is not None:
-            listed = (entry for path in paths for entry in partitions_in(self.spark, path).items())
-            paths = [path for name, path in listed if name in partitions]
-        return self.read_folders(paths)
+        if partitions is None:
+            return self.read_folders(list(map(self.folder, batch_ids)))
+        return self.read_folders([path for name, path in self.partitions(batch_ids) if name in partitions])
+
+    def partitions(self, batch_ids: Sequence[int]) -> list[tuple[str, str]]:
+        """The value and path of every partition of some batches."""
+        return [entry for batch_id in batch_ids for entry in partitions_in(self.spark, self.folder(batch_id)).items()]
 
     def read_folders(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -92,7 +94,8 @@ class BatchLog:
 
     def stream(self) -> DataFrame:
         """Follow a table without partitions as a stream of rows. A micro-batch takes all batches that are new."""
-        return self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d").parquet(f"{self.path}/{_PREFIX}*")
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
+        return reader.parquet(f"{self.path}/{_PREFIX}*")
 
     def follow(self, max_batches: int | None = None) -> "Intake":
         """Follow the table in order, with at most ``max_batches`` whole batches in a micro-batch."""

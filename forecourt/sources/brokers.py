@@ -18,7 +18,6 @@ from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from forecourt.schemas import TABLE_SCHEMAS
 from forecourt.shipping import ship_with_tasks
-from forecourt.sources import folders
 
 ship_with_tasks(__name__)
 
@@ -77,16 +76,15 @@ class SpoolFolder:
             self._deliver(waiting)
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
-        folders.make_folder(spark, self.path)
-        return spark.readStream.schema(RECEIVED_SCHEMA).parquet(self.path).where(F.col("topic") == topic)
+        return spark.readStream.schema(RECEIVED_SCHEMA).parquet(f"{self.path}/*.parquet").where(F.col("topic") == topic)
 
     def _deliver(self, messages: list[tuple]) -> None:
         types = {"msg_id": pa.int64(), "topic": pa.string(), "received_at": pa.timestamp("us"), "payload": pa.binary()}
         file_system, folder = FileSystem.from_uri(self.path)
-        name = f"{uuid.uuid4().hex}.parquet"
+        stem = f"{folder}/{uuid.uuid4().hex}"
         file_system.create_dir(folder)
-        pq.write_table(pa.table(list(zip(*messages)), schema=pa.schema(types)), f"{folder}/_{name}", filesystem=file_system)
-        file_system.move(f"{folder}/_{name}", f"{folder}/{name}")
+        pq.write_table(pa.table(list(zip(*messages)), schema=pa.schema(types)), f"{stem}.part", filesystem=file_system)
+        file_system.move(f"{stem}.part", f"{stem}.parquet")
 
 
 def _paho_client():

@@ -23,7 +23,7 @@ LAYOUTS = ("auto", "lines", "array")
 
 
 class SavedState(NamedTuple):
-    """Loaded ``records``, ordered by ``file_id`` and ``item_pos``, and the ``path`` and ``reason`` of what was ``skipped``."""
+    """The records, ordered by ``file_id`` and ``item_pos``, and the ``path`` and ``reason`` of what was skipped."""
 
     records: DataFrame
     skipped: DataFrame

@@ -104,9 +104,7 @@ class KeyedTable:
         return rows.union(self._upserts.read_folders(saved))
 
     def _compact(self, batch_id: int, upserts: list[int]) -> None:
-        touched = None
-        if self.partition is not None:
-            touched = {name for number in upserts for name in partitions_in(self.spark, self._upserts.folder(number))}
+        touched = None if self.partition is None else {name for name, _ in self._upserts.partitions(upserts)}
         staging = self._upserts.stage(self._current(self._rows(batch_id + 1, touched)))
         for name, path in ({"all": staging} if touched is None else partitions_in(self.spark, staging)).items():
             if not folders.exists(self.spark, target := f"{self._compacted}/{name}/{batch_name(batch_id)}"):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import lookup
 from forecourt.operators.responses import classify, is_snapshot, is_usable
 from forecourt.schemas import TABLE_SCHEMAS
-from forecourt.sources.batch_log import BatchLog, partitions_in
+from forecourt.sources.batch_log import BatchLog
 from forecourt.sources.folders import materialize
 
 LIVE, ARCHIVE = "live", "archive"
@@ -38,7 +38,8 @@ class ResponseStore:
             "tier": F.when(F.col("poll_id") >= F.col("base_poll_id"), LIVE).otherwise(ARCHIVE),
             "poll_date": F.col("requested_at").cast("date"),
         }
-        self._loads.append(self._loads.next_batch_id(), lookup(candidates, bases, ["feed_id"], "left").withColumns(placed))
+        based = lookup(candidates, bases, ["feed_id"], "left")
+        self._loads.append(self._loads.next_batch_id(), based.withColumns(placed))
 
     def live(self) -> DataFrame:
         return self._loads.read_batches(self._loads.batch_ids()[-1:], [LIVE])
@@ -48,5 +49,4 @@ class ResponseStore:
         loads = self._loads.batch_ids()
         if day:
             return self._loads.read_batches(loads, [day.isoformat()])
-        listed = (entry for load in loads for entry in partitions_in(self._loads.spark, self._loads.folder(load)).items())
-        return self._loads.read_folders([path for name, path in listed if name != LIVE])
+        return self._loads.read_folders([path for name, path in self._loads.partitions(loads) if name != LIVE])

@@ -82,7 +82,9 @@ class Landing(StreamJob):
         tracked = Timeline.of(responses, ["feed_id"], ["poll_id"]).chain(
             arrived.unionByName(so_far, allowMissingColumns=True),
             lambda timeline, polls: timeline.scan(
-                polls, poll_no=running_sum(F.col("n_polls")), base_poll_id=last_known(F.col("new_base"), inclusive=False)
+                polls,
+                poll_no=running_sum(F.col("n_polls")),
+                base_poll_id=last_known(F.col("new_base"), inclusive=False),
             ),
             lambda timeline, polls: timeline.scan(
                 polls, loss=running_max(F.when(F.isnotnull("new_loss"), loss), inclusive=False)

@@ -44,7 +44,8 @@ class PriceJumpAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tolerance: float = 0.1):
         super().__init__(spark, folder)
         self.tolerance = tolerance
-        self.accepted = KeyedTable(spark, f"{folder}/accepted", _ACCEPTED_SCHEMA, KEY, (), key_bucket(spark, folder, KEY))
+        bucket = key_bucket(spark, folder, KEY)
+        self.accepted = KeyedTable(spark, f"{folder}/accepted", _ACCEPTED_SCHEMA, KEY, partition=bucket)
         self.alerts = BatchLog(spark, f"{folder}/alerts", _ALERT_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -126,9 +127,9 @@ class DeliveryLatency(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_seconds: int = 600, span_seconds: int = DAY_SECONDS):
         super().__init__(spark, folder)
         self.max_seconds = max_seconds
-        span, keys = span_number(F.col("received_at"), max(span_seconds, max_seconds)), ["received_at", "msg_id", *ARRIVAL]
-        self.sightings = KeyedTable(spark, f"{folder}/sightings", _SIGHTING_SCHEMA, keys, partition=span)
-        self.latencies = KeyedTable(spark, f"{folder}/latencies", _LATENCY_SCHEMA, keys[:2], partition=span)
+        span, keys = span_number(F.col("received_at"), max(span_seconds, max_seconds)), ["received_at", "msg_id"]
+        self.sightings = KeyedTable(spark, f"{folder}/sightings", _SIGHTING_SCHEMA, [*keys, *ARRIVAL], partition=span)
+        self.latencies = KeyedTable(spark, f"{folder}/latencies", _LATENCY_SCHEMA, keys, partition=span)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.sightings.upsert(batch_id, batch)

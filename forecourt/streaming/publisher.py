@@ -175,7 +175,8 @@ class Publisher(StreamJob):
 
     def _encode(self, published: DataFrame) -> DataFrame:
         arrays = encode_snapshots(number_in_poll(published.where(is_snapshot())), self.settings)
-        objects = encode_rows(number_in_poll(published.where(~is_snapshot())), self.settings.fields, self.settings.topic)
+        changes = number_in_poll(published.where(~is_snapshot()))
+        objects = encode_rows(changes, self.settings.fields, self.settings.topic)
         return arrays.unionByName(objects.select(*arrays.columns))
 
 
@@ -193,7 +194,8 @@ class DeltaPublisher(Publisher):
         # The saved state stands in for a snapshot that came before every poll.
         base, blank = F.lit(-(2**63)), F.lit(None)
         shared = {"feed_id": F.lit(0), "base_poll_id": base}
-        self.prices.upsert(SEED_BATCH, last_saved(saved).withColumns({**shared, "poll_id": blank, "pos": F.col("row_id")}))
+        origin = {**shared, "poll_id": blank, "pos": F.col("row_id")}
+        self.prices.upsert(SEED_BATCH, last_saved(saved).withColumns(origin))
         poll = {**shared, "poll_id": base, "n_saved": blank, "n_published": blank}
         self.polls.upsert(SEED_BATCH, self.spark.range(1, numPartitions=1).withColumns(poll))
 

@@ -63,17 +63,17 @@ def test_the_services_carry_a_landed_change_to_the_subscribers_export(spark, tmp
 
 def test_a_new_subscriber_restores_the_export_of_an_old_one_with_its_extra_fields(spark, tmp_path):
     def serve(name, poll_id, prices, *restore):
-        poller, publisher, subscriber = (str(tmp_path / f"{name}_{part}") for part in ("poller", "publisher", "subscriber"))
+        poller, publisher, subscriber = (str(tmp_path / name / part) for part in ("poller", "publisher", "subscriber"))
         snapshot = response(poll_id, "snapshot", [station("007", hours={"open": 6})], prices)
         Landing(spark, poller).responses.append(0, frame(spark, "feed_responses", [snapshot]))
         options = ["--once", "--extra", "stations:hours.open:DOUBLE"]
         main(["publish", "--poller", poller, "--folder", publisher, *options])
         main(["subscribe", "--publisher", publisher, "--folder", subscriber, *options, *restore])
-        files = (tmp_path / f"{name}_subscriber" / "state_json").glob("*.json")
+        files = (tmp_path / name / "subscriber" / "state_json").glob("*.json")
         records = (json.loads(line) for file in files for line in file.read_text().splitlines())
         return sorted((row["state_pos"], row["fueltype"], row["price"], row["hours.open"]) for row in records)
 
     old = serve("old", 50, [price("007", fuel, 1) for fuel in "CAB"])
     assert old == [(1, "C", 1, 6), (2, "A", 1, 6), (3, "B", 1, 6)]
-    new = serve("new", 0, [price("007", "A", 2)], "--restore", str(tmp_path / "old_subscriber" / "state_json"))
+    new = serve("new", 0, [price("007", "A", 2)], "--restore", str(tmp_path / "old" / "subscriber" / "state_json"))
     assert new == [(1, "C", 1, 6), (2, "B", 1, 6), (3, "A", 2, 6)]

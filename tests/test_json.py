@@ -111,7 +111,8 @@ def test_a_repeated_name_costs_no_document_in_a_session_with_default_settings(sp
         topic_messages=[message(*item) for item in enumerate(payloads)],
     )
     assert tuples(export_all_prices(spark.newSession(), data_dir), "code", "latitude", "price") == [("1.50", -33.5, 2)]
-    assert tuples(poll_row_counts(spark.newSession(), data_dir), "status", "n_orphans", "n_joined") == [("usable", 0, 1)]
+    counts = poll_row_counts(spark.newSession(), data_dir)
+    assert tuples(counts, "status", "n_orphans", "n_joined") == [("usable", 0, 1)]
     assert tuples(decode_messages(spark.newSession(), data_dir), "msg_id", "item_pos") == [(0, 0), (0, 1)]
     assert tuples(stream_quarantine(spark.newSession(), data_dir), "origin", "origin_id") == [("message", 1)]
 

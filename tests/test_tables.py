@@ -49,9 +49,10 @@ def test_every_version_of_a_keyed_table_stays_readable_across_compactions(spark,
 
 def test_one_key_is_read_and_compacted_without_the_other_partitions(strained, tmp_path):
     table = KeyedTable(strained, str(tmp_path), SCHEMA, ["key"], partition=F.length("key"), compact_every=2)
-    everything, one = [("a" * size, size) for size in range(1, 7)], frame(strained, SCHEMA, [("aaa", 0)])
+    everything = frame(strained, SCHEMA, [("a" * size, size) for size in range(1, 7)])
+    one = everything.where("key = 'aaa'")
     for batch_id in range(5):
-        table.upsert(batch_id, one.withColumn("value", F.lit(-batch_id)) if batch_id else frame(strained, SCHEMA, everything))
+        table.upsert(batch_id, one.withColumn("value", F.lit(-batch_id)) if batch_id else everything)
         found = table.read(matching=one.select("key"))
         assert all("/partition=3/" in file or "/compacted/3/" in file for file in found.inputFiles())
     assert tuples(found) == [("aaa", -4)] and table.read().count() == 6

@@ -81,7 +81,14 @@ TWO_SNAPSHOTS = [
     poll(1, "snapshot", price("1", "same", NAN), price("1", "told", 1), price("1", "untold", 1), price("1", "gone", 1)),
     poll(2, "delta", price("1", "told", 9), price("1", "told", 2)),
     poll(3, "delta", price("1", "untold", 2), **FAILED),
-    poll(4, "snapshot", price("1", "same", None), price("1", "told", 2), price("1", "untold", 1, T2), price("1", "new", 3)),
+    poll(
+        4,
+        "snapshot",
+        price("1", "same", None),
+        price("1", "told", 2),
+        price("1", "untold", 1, T2),
+        price("1", "new", 3),
+    ),
 ]
 
 
