@@ -3,15 +3,16 @@
 1. Documents with the same shingle set become one node, so copies cost nothing further.
 2. Each bucket proposes a star: an edge from its hub to every other member. That is linear in its size.
 3. Two members can be alike although neither is like the hub. So where the stars leave a bucket divided among
-   several groups, the members outside its largest group become hubs too. Before that, an exact bound takes out the
-   members that cannot match any other, such as the many documents that merely share a passage.
+   several groups, its members are filed again under their rarest shingles, as in an exact similarity join with
+   prefix and position filters (Xiao et al., 2008). Stars in those buckets run only between different groups.
 
-No bucket is capped. The groups are those that confirming every pair of every bucket would give.
+No bucket is capped, and no link between two members of a bucket is lost. Documents that merely share a passage,
+or are too heavily edited copies of one text, have no rare shingle in common, and so are not paired.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.frames import document_key, join_unsorted, unused_name
@@ -98,11 +99,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, doc_id: str, text: st
 
 def _groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``group`` of every ``node`` that has a link."""
-    members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    # The smallest set has the least besides what the bucket shares, so it is the likeliest to match the others.
-    hubs = members.groupBy("bucket").agg(F.min_by("node", "n_shingles").alias("hub"), F.count("*").alias("size"))
-    members = materialize(lookup(members, materialize(hubs.where("size > 1").drop("size")), ["bucket"]))
-
+    members = _bucket_members(nodes)
     compared = nodes.select("document", "node").join(members.select("node").distinct(), "node")
     compared = join_unsorted(texts, compared, ["document"]).dropDuplicates(["document"])
     sets = materialize(compared.select("node", shingle_set(F.col("text"), similarity.shingle_words).alias("shingles")))
@@ -113,9 +110,23 @@ def _groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     unsettled = _in_divided_buckets(_with_groups(spokes.drop("hub"), groups))
     if unsettled.isEmpty():
         return groups
-    unsettled = _in_divided_buckets(_able_to_match(unsettled, sets, similarity))
-    further = _confirm(_stars_across_groups(unsettled), sets, similarity)
-    return groups if further.isEmpty() else _connect(links.union(further))
+    edges = _stars_across_groups(_by_rare_shingles(sets.join(unsettled, "node"), similarity), similarity)
+    further = _confirm(edges, sets, similarity)
+    return groups if further.isEmpty() else _connect(groups.withColumnRenamed("group", "hub").unionByName(further))
+
+
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` of every ``bucket`` that has several, with the bucket's ``hub``.
+
+    The hub is the member that meets the most others over all its buckets. Among edited copies of one text, that is
+    the one closest to the original, and so the likeliest to match the rest.
+    """
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = materialize(members.groupBy("bucket").count().where("count > 1"))
+    members = materialize(lookup(members, shared, ["bucket"]))
+    known = members.withColumn("n_met", F.sum("count").over(Window.partitionBy("node")))
+    hubs = materialize(known.groupBy("bucket").agg(F.max_by("node", "n_met").alias("hub")))
+    return materialize(lookup(members.drop("count"), hubs, ["bucket"]))
 
 
 def _confirm(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -137,30 +148,45 @@ def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _in_divided_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several groups, with the size of each bucket's ``smallest`` set."""
-    members = materialize(members.select("bucket", "node", "group", "n_shingles"))
-    buckets = members.groupBy("bucket").agg(
-        F.min("n_shingles").alias("smallest"), (F.min("group") != F.max("group")).alias("divided")
-    )
-    return materialize(lookup(members, materialize(buckets.where("divided").drop("divided")), ["bucket"]))
+    """Each ``node`` and its ``group``, if it shares a bucket with a node of another group."""
+    members = materialize(members)
+    divided = members.groupBy("bucket").agg(_spans_groups()).where("spans_groups").select("bucket")
+    return materialize(lookup(members, divided, ["bucket"]).select("node", "group").distinct())
 
 
-def _able_to_match(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out members with so many shingles that no other member has that they cannot reach the threshold."""
-    shingles = sets.join(members.select("node").distinct(), "node").select("node", F.explode("shingles").alias("hash"))
-    owners = shingles.groupBy("hash").agg(F.min("node").alias("node"), F.count("*").alias("n_owners"))
-    private = owners.where("n_owners = 1").groupBy("node").agg(F.count("*").alias("n_private"))
-    size = F.col("n_shingles")
-    best_overlap = size - F.coalesce("n_private", F.lit(0))
-    return members.join(private, "node", "left").where(similarity.reached(best_overlap, size, F.col("smallest")))
+def _by_rare_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """File each set under every shingle that could be the rarest which it shares with a match in another group.
 
+    Such a match can share only that shingle and the set's more common ones, whose number is the ``room``.
+    """
+    shingles = materialize(sets).select(
+        "node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket")
+    )
+    owners = shingles.groupBy("bucket").agg(
+        F.count("*").alias("n_owners"), F.min("size").alias("smallest"), _spans_groups()
+    )
+    room, size = F.col("room"), F.col("size")
+    return materialize(
+        lookup(shingles, materialize(owners.where("spans_groups")), ["bucket"])
+        .withColumn("room", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_owners"), "bucket")))
+        .where(similarity.reached(room, size, F.greatest(room, "smallest")))
+        .select("bucket", "node", "group", size, room)
+    )
 
-def _stars_across_groups(members: DataFrame) -> DataFrame:
-    """Edges from each member outside its bucket's largest group to the members of the groups that outrank its own."""
-    sizes = materialize(members.groupBy("bucket", "group").count())
-    standing = F.struct("count", "group")
-    largest = sizes.groupBy("bucket").agg(F.max(standing).alias("standing"))
-    members = lookup(members, sizes, ["bucket", "group"]).select("bucket", "node", standing.alias("standing"))
+
+def _stars_across_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges from the members outside a bucket's largest group to those of larger groups, if both have room to match."""
+    counts = materialize(members.groupBy("bucket", "group").count())
+    standing = F.struct("count", "group").alias("standing")
+    largest = counts.groupBy("bucket").agg(F.max(standing).alias("standing"))
+    members = lookup(members, counts, ["bucket", "group"])
+    members = materialize(members.select("bucket", standing, "node", "size", "room"))
     hubs = lookup(members, largest, ["bucket", "standing"], "left_anti")
-    hubs = hubs.selectExpr("bucket", "node AS hub", "standing AS hub_standing")
-    return materialize(lookup(members, hubs, ["bucket"]).where("hub_standing < standing").select("hub", "node"))
+    hubs = materialize(hubs.toDF("bucket", "hub_standing", "hub", "hub_size", "hub_room"))
+    may_match = similarity.reached(F.least("room", "hub_room"), F.col("size"), F.col("hub_size"))
+    edges = lookup(members, hubs, ["bucket"]).where((F.col("hub_standing") < F.col("standing")) & may_match)
+    return materialize(edges.select("hub", "node").distinct())
+
+
+def _spans_groups() -> Column:
+    return (F.min("group") != F.max("group")).alias("spans_groups")
