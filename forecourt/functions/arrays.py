@@ -22,14 +22,12 @@ def count_leading(items: Column, passes: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.sequence(highest_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
 
 
-def split_runs(items: Column, field: str) -> Column:
-    """Cut an array of structs into the runs in which a non-null field stays the same."""
-    starts = F.transform(items, lambda item, at: F.when(~F.get(items, at - 1)[field].eqNullSafe(item[field]), at))
+def equal_range(items: Column, field: str, value: Column) -> Column:
+    """Of structs that are sorted by a field, those in which it has the given value; null if there are none."""
 
-    def cut(firsts: Column) -> Column:
-        def run(first: Column, number: Column) -> Column:
-            return F.slice(items, first + 1, F.coalesce(F.get(firsts, number + 1), F.size(items)) - first)
+    def starting_at(first: Column) -> Column:
+        is_repeated = F.get(items, first + 1)[field] == value
+        size = F.when(is_repeated, count_leading(items, lambda item: item[field] <= value) - first).otherwise(1)
+        return F.when(F.get(items, first)[field] == value, F.slice(items, first + 1, size))
 
-        return F.transform(firsts, run)
-
-    return bind(F.array_compact(starts), cut)
+    return bind(count_leading(items, lambda item: item[field] < value), starting_at)

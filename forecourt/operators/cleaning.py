@@ -16,7 +16,7 @@ from forecourt.functions.arrays import bind
 from forecourt.functions.times import dayfirst_time, standard_time
 from forecourt.operators.dedup import earliest
 from forecourt.operators.joins import lookup
-from forecourt.operators.responses import pair_responses, pair_rows
+from forecourt.operators.responses import PAIR_ORDER, pair_positions, pair_rows, pair_sides, typed_responses
 from forecourt.operators.timeline import Timeline, running_min
 from forecourt.schemas import KEY, PRICE_FIELDS, RECORD_FIELDS, ExtraField, sql_type
 from forecourt.sources.folders import materialize
@@ -103,31 +103,31 @@ def label_reports(reports: DataFrame, stations: DataFrame) -> DataFrame:
 
 def label_responses(responses: DataFrame, extras: Sequence[ExtraField] = ()) -> DataFrame:
     """Every price of each usable response, with station details and its cleaning ``outcome``. No shuffle is needed."""
-    paired = pair_responses(responses, extras)
-    return pair_rows(paired.withColumn("pairs", label_pairs(F.col("pairs"))), extras, "outcome")
+    return pair_rows(typed_responses(responses, extras), labelled_pairs(), extras, "outcome")
 
 
-def label_pairs(pairs: Column) -> Column:
-    """Add ``outcome`` to the pairs of one response. Sorting them puts each duplicate right after its like."""
+def labelled_pairs() -> Column:
+    """The ``pair_positions`` of a response, each with its ``outcome``. Sorting brings duplicates together."""
 
     def keyed(pair: Column) -> Column:
-        values = {name: pair["price" if name in PRICE_FIELDS else "station"][name] for name in RECORD_FIELDS}
+        price, station = pair_sides(pair)
+        values = {name: (price if name in PRICE_FIELDS else station)[name] for name in RECORD_FIELDS}
         numbers = (~F.isnan(value) for name, value in values.items() if sql_type(name) == "DOUBLE")
         complete = reduce(and_, [*(value.isNotNull() for value in values.values()), *numbers])
-        key = F.when(complete, F.struct(*(values[name].alias(name) for name in DUPLICATE_KEY)))
-        # A price starts with its position, and a station with its code and position, so ties sort in order of arrival.
-        return F.struct(key.alias("key"), pair["price"].alias("price"), pair["station"].alias("station"))
+        key = [values[name] for name in DUPLICATE_KEY]
+        # The hash only spares the sort most comparisons of texts.
+        return F.struct(F.hash(*key), F.when(complete, F.array(*key)).alias("key"), pair.alias("pair"))
 
     def labelled(ordered: Column) -> Column:
-        def label(pair: Column, index: Column) -> Column:
-            key, price, station = pair["key"], pair["price"], pair["station"]
+        def label(entry: Column, index: Column) -> Column:
+            key, (price, station) = entry["key"], pair_sides(entry["pair"])
             repeats = F.get(ordered, index - 1)["key"] == key
             outcome = _outcome(station["code"], key.isNotNull(), repeats, price["price"])
-            return F.struct(price.alias("price"), station.alias("station"), outcome.alias("outcome"))
+            return F.struct(*(entry["pair"][name].alias(name) for name in PAIR_ORDER), outcome.alias("outcome"))
 
         return F.transform(ordered, label)
 
-    return bind(F.sort_array(F.transform(pairs, keyed)), labelled)
+    return bind(F.sort_array(F.transform(pair_positions(), keyed)), labelled)
 
 
 def _outcome(code: Column, complete: Column, repeats: Column, price: Column) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.arrays import bind, count_leading, split_runs
+from forecourt.functions.arrays import bind, equal_range
 from forecourt.functions.json_text import (
     allow_repeated_names,
     has_null_element,
@@ -136,50 +136,65 @@ def integrate(responses: DataFrame, keep_orphans: bool = False, extras: Sequence
     With ``keep_orphans``, a price without a station stays, with null details and ``station_pos`` -1.
     A response is one row, so this takes one parse and no shuffle.
     """
-    rows = pair_rows(pair_responses(responses, extras), extras)
+    rows = pair_rows(typed_responses(responses, extras), pair_positions(), extras)
     return rows if keep_orphans else rows.where(F.col("station_pos") != NO_STATION)
 
 
-def pair_responses(responses: DataFrame, extras: Sequence[ExtraField] = ()) -> DataFrame:
-    """Each response's status and array lengths, and its ``pairs``: structs of a ``price`` and a ``station`` or null.
+def typed_responses(responses: DataFrame, extras: Sequence[ExtraField] = ()) -> DataFrame:
+    """Each response's status and array lengths and, if it is usable, its typed ``stations`` and ``prices``."""
+    fields = {
+        section: [*standard, *(extra for extra in extras if extra.section == section)]
+        for section, standard in (("stations", STATION_FIELDS), ("prices", PRICE_FIELDS))
+    }
+
+    def typed(section: str) -> Column:
+        elements = F.transform(section, lambda raw: F.struct(*_typed(raw, fields[section])))
+        return F.when(is_usable(), elements).alias(section)
+
+    # As the output of a generator, the arrays are computed once, however often their elements are looked up.
+    arrays = F.inline(F.array(F.struct(*map(typed, fields))))
+    parsed = parse_responses(responses, *fields.values())
+    return parsed.select(*POLL_COLUMNS, "status", "n_stations", "n_prices", arrays)
+
+
+def pair_positions() -> Column:
+    """The ``pos`` and ``station_pos`` of each pair in a row of ``typed_responses``, orphans included.
 
-    Only a usable response has any. Its stations are sorted by code, and each price finds its own by binary search.
+    The stations' codes are sorted, and each price finds its own by binary search. Array functions copy whatever
+    they return, which is why positions stand in for the records until ``pair_rows``.
     """
-    station_fields, price_fields = (
-        [*standard, *(extra for extra in extras if extra.section == section)]
-        for section, standard in (("stations", STATION_FIELDS), ("prices", PRICE_FIELDS))
-    )
 
-    def station(raw: Column, index: Column) -> Column:
-        code, *details = _typed(raw, station_fields)
-        return F.struct(code, index.cast("bigint").alias("station_pos"), *details)
+    def listed(code: Column, index: Column) -> Column:
+        return F.when(code.isNotNull(), F.struct(code.alias("code"), index.alias("station_pos")))
+
+    def pair_all(ordered: Column) -> Column:
+        def pair(code: Column, pos: Column) -> Column:
+            partners = F.coalesce(equal_range(ordered, "code", code)["station_pos"], F.lit([NO_STATION]))
+            return F.transform(partners, lambda partner: F.struct(pos.alias("pos"), partner.alias("station_pos")))
 
-    def price(raw: Column, index: Column) -> Column:
-        return F.struct(index.cast("bigint").alias("pos"), *_typed(raw, price_fields))
+        return F.flatten(F.transform(F.col("prices.stationcode"), pair))
 
-    def pair_all(by_code: Column) -> Column:
-        def pair(offer: Column) -> Column:
-            place = count_leading(by_code, lambda run: run[0]["code"] < offer["stationcode"])
-            matches = bind(F.get(by_code, place), lambda run: F.when(run[0]["code"] == offer["stationcode"], run))
-            partners = F.coalesce(matches, F.array(F.lit(None)))
-            return F.transform(partners, lambda partner: F.struct(offer.alias("price"), partner.alias("station")))
+    return bind(F.sort_array(F.array_compact(F.transform(F.col("stations.code"), listed))), pair_all)
 
-        return F.flatten(F.transform(F.transform("prices", price), pair))
 
-    coded = F.sort_array(F.filter(F.transform("stations", station), lambda listed: listed["code"].isNotNull()))
-    pairs = bind(bind(coded, lambda stations: split_runs(stations, "code")), pair_all)
-    parsed = parse_responses(responses, station_fields, price_fields)
-    return parsed.select(*POLL_COLUMNS, "status", "n_stations", "n_prices", F.when(is_usable(), pairs).alias("pairs"))
+def pair_sides(pair: Column) -> tuple[Column, Column]:
+    """The price and the station, or null, that an element of ``pair_positions`` names."""
+    return F.get("prices", pair["pos"]), F.get("stations", pair["station_pos"])
 
 
-def pair_rows(paired: DataFrame, extras: Sequence[ExtraField], *labels: str) -> DataFrame:
+def pair_rows(typed: DataFrame, pairs: Column, extras: Sequence[ExtraField], *labels: str) -> DataFrame:
     """One flat row per element of ``pairs``, with any ``labels`` that were added to the elements."""
+
+    def whole(pair: Column) -> Column:
+        price, station = pair_sides(pair)
+        return F.struct(pair.alias("pair"), price.alias("price"), station.alias("station"))
+
     # The outer form keeps the optimizer from pairing again just to filter out the empty arrays.
-    pairs = paired.select(*POLL_COLUMNS, F.inline_outer("pairs")).where(F.col("price").isNotNull())
-    station_pos = F.coalesce("station_pos", F.lit(NO_STATION)).alias("station_pos")
+    rows = typed.select(*POLL_COLUMNS, F.inline_outer(F.transform(pairs, whole))).where(F.col("pair").isNotNull())
+    positions = (F.col(name).cast("bigint") for name in PAIR_ORDER)
     fields = (*STATION_FIELDS, *PRICE_FIELDS, *(extra.column for extra in extras))
-    flat = pairs.select(*POLL_COLUMNS, "price.*", "station.*", *labels)
-    return flat.select("poll_id", "pos", station_pos, "feed_id", "kind", *fields, *labels)
+    flat = rows.select(*POLL_COLUMNS, "pair.*", "price.*", "station.*")
+    return flat.select("poll_id", *positions, "feed_id", "kind", *fields, *labels)
 
 
 def _raw_members(fields: Sequence[Field]) -> Mapping[str, str]:

@@ -7,7 +7,7 @@ from forecourt.functions.json_text import json_type
 from forecourt.functions.numbers import is_valid_price
 from forecourt.functions.text import bare_code
 from forecourt.functions.times import HOUR_SECONDS, seconds, standard_time
-from forecourt.operators.cleaning import KEPT, differs, label_pairs
+from forecourt.operators.cleaning import KEPT, differs, labelled_pairs
 from forecourt.operators.columns import with_computed
 from forecourt.operators.joins import lookup
 from forecourt.operators.medians import describe_groups
@@ -16,8 +16,8 @@ from forecourt.operators.responses import (
     is_lost,
     is_snapshot,
     is_usable,
-    pair_responses,
     parse_responses,
+    typed_responses,
     usable_prices,
 )
 from forecourt.operators.snapshots import reconcile
@@ -45,8 +45,8 @@ DECLARED_TYPES = {
 
 def poll_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every poll, its status and the rows received, joined, left after each cleaning rule, and saved."""
-    paired = pair_responses(read_table(spark, data_dir, "feed_responses"))
-    polls = with_computed(paired, "outcomes", F.coalesce(label_pairs(F.col("pairs"))["outcome"], F.array()))
+    typed = typed_responses(read_table(spark, data_dir, "feed_responses"))
+    polls = with_computed(typed, "outcomes", F.coalesce(labelled_pairs()["outcome"], F.array()))
     outcomes_counted = {
         "n_orphans": ["orphan"],
         "n_joined": ["incomplete", "duplicate", "not_positive", KEPT],
