@@ -16,6 +16,14 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of ``rows`` has."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem = f"_{stem}"
+    return stem
+
+
 def flatten(rows: DataFrame, separator: str = ".") -> DataFrame:
     """Replace every struct column, at any depth, by its leaves, named ``parent<separator>child``."""
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import seconds, span_number
+from forecourt.operators.columns import unused_name
 from forecourt.operators.skew import find_hot_keys, fits_broadcast
 from forecourt.operators.timeline import Timeline, last_known, running_min
 
@@ -24,10 +25,17 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     if hot is None:
         return facts.join(dimension, list(on), how)
     # Unlike a random salt, this one is the same when a task is retried. The partition separates exact copies.
-    salt = F.when(hot.contains, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), hot.n_pieces)).otherwise(0)
+    salt = F.when(hot.contains, F.pmod(F.hash(F.spark_partition_id(), *_hashable(facts)), hot.n_pieces)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.contains, hot.n_pieces - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", salt).join(dimension.withColumn("_salt", every_salt), [*on, "_salt"], how)
-    return salted.drop("_salt")
+    name = unused_name(facts, "_salt")
+    return facts.withColumn(name, salt).join(dimension.withColumn(name, every_salt), [*on, name], how).drop(name)
+
+
+def _hashable(rows: DataFrame) -> list[Column]:
+    """The columns that hold no map or variant, and that can be referred to by name."""
+    names = [name.lower() for name in rows.columns]
+    usable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return [F.col("`" + name.replace("`", "``") + "`") for name in usable if names.count(name.lower()) == 1]
 
 
 def as_of_join(

@@ -119,6 +119,13 @@ def test_a_salted_lookup_equals_a_plain_join(strained, how):
     assert tuples(joined) == tuples(facts.join(dimension, "key", how))
 
 
+def test_salting_takes_any_columns_along(strained):
+    awkward = {"_salt": F.lit("own"), "a.b`c": F.lit(1), "tags": F.create_map("step", "value")}
+    facts = frame(strained, SCHEMA, ROWS).withColumns(awkward)
+    joined = lookup(facts, frame(strained, "key STRING", [("hot",)]), ["key"], "left")
+    assert joined.columns == facts.columns and tuples(joined, "_salt") == [("own",)] * len(ROWS)
+
+
 def moments(seed, count):
     random = Random(seed)
     return [
