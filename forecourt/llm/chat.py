@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.arrays import bind
 from forecourt.operators.columns import with_computed
 
 START = "<|im_start|>"
@@ -19,7 +20,6 @@ END = "<|im_end|>\n"
 # Stands for a line feed inside a role, which would otherwise end the header.
 ROLE_BREAK = "<|im_break|>"
 
-_MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
 
 
@@ -45,8 +45,7 @@ def format_chats(
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
-    messages = F.aggregate("turns", F.array().cast(_MESSAGES), _merge_turn)
-    pieces = F.flatten(F.transform(messages, lambda message: _pieces(message, trained_roles)))
+    pieces = F.flatten(F.transform(bind(F.col("turns"), _merge_turns), lambda message: _pieces(message, trained_roles)))
     text = F.array_join(F.transform("pieces", lambda piece: F.concat(piece.opening, piece.body, piece.closing)), "")
     return with_computed(parts, "pieces", pieces).select(
         "conv_id", "part", text.alias("text"), _loss_spans(F.col("pieces")).alias("loss_spans")
@@ -79,15 +78,21 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
-def _merge_turn(messages: Column, turn: Column) -> Column:
-    def message(texts: Column) -> Column:
-        return F.struct(turn.role.alias("role"), texts.alias("texts"))
+def _merge_turns(turns: Column) -> Column:
+    """Each message's ``role`` and ``texts``. The aggregate's state is copied at every step, so it holds no text."""
 
-    last = F.try_element_at(messages, F.lit(-1))
-    extended = F.array_append(
-        F.slice(messages, 1, F.size(messages) - 1), message(F.array_append(last.texts, turn.text))
-    )
-    return F.when(last.role == turn.role, extended).otherwise(F.array_append(messages, message(F.array(turn.text))))
+    def note_opening(firsts: Column, index: Column) -> Column:
+        goes_on = F.get(turns, index - 1).role == F.get(turns, index).role
+        return F.when(goes_on, firsts).otherwise(F.array_append(firsts, index))
+
+    def messages(firsts: Column) -> Column:
+        def message(first: Column, number: Column) -> Column:
+            merged = F.slice(turns, first + 1, F.coalesce(F.get(firsts, number + 1), F.size(turns)) - first)
+            return F.struct(F.get(turns, first).role.alias("role"), merged.text.alias("texts"))
+
+        return F.transform(firsts, message)
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), F.array().cast("array<int>"), note_opening, messages)
 
 
 def _pieces(message: Column, trained_roles: Sequence[str]) -> Column:
