@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.columns import with_computed
+from forecourt.operators.columns import unused_name, with_computed
 from forecourt.operators.joins import lookup
 from forecourt.sources.folders import materialize
 
@@ -17,14 +17,6 @@ _ROW_BITS = 33
 Outputs = Callable[[Column], Mapping[str, Column]]
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem = f"_{stem}"
-    return stem
-
-
 def group_key(value: Column) -> Column:
     """A join key under which null matches null."""
     return F.struct(value.alias("value"))

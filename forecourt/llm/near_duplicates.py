@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.frames import document_key, join_unsorted, unused_name
+from forecourt.llm.frames import document_key, join_unsorted
 from forecourt.llm.minhash import shingle_set, sketch
+from forecourt.operators.columns import unused_name
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import lookup
 from forecourt.sources.folders import materialize

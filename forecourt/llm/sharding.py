@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import bind, count_leading
-from forecourt.llm.frames import long_array, unused_name
+from forecourt.llm.frames import long_array
+from forecourt.operators.columns import unused_name
 from forecourt.sources.folders import materialize
 
 # An arc is numbered in several stripes if it holds more rows than this, or than so many average arcs.
@@ -35,8 +36,8 @@ def assign_shards(
     the average, and fewer rows move when shards or rows are added. Rows with the same ``key`` share a point of the
     ring, and so a shard unless that fills up among them. A crowded arc is split over tasks by ``row_id``.
 
-    Null is a key like any other, and each of several repeated rows gets a slot of its own. The result does not
-    depend on the partitioning. ``rows`` is read twice and must give the same rows both times.
+    Null is a key like any other, and rows equal in key and id take neighbouring places in any order. Otherwise the
+    result does not depend on the partitioning. ``rows`` is read twice and must give the same rows both times.
     """
     if n_shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("A ring needs at least one shard and virtual node, and slack must not be negative.")

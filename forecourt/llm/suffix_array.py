@@ -24,9 +24,9 @@ _SUFFIX = ["sequence", "offset"]
 def suffix_array(sequences: DataFrame) -> DataFrame:
     """From distinct ``sequence`` numbers with their ``symbols``: every suffix with its ``slot`` in sorted order.
 
-    Prefix doubling gives each suffix a list of ``ranks``: those of its first 1, 2, 4, ... symbols. A round ranks the
+    Prefix doubling gives each suffix a list of ``ranks``: those of its first 1, 2, 4, ... symbols. A pass ranks the
     pair of a prefix and the one right after it. A suffix drops out once its prefix is unique or complete, and a
-    sequence once all its suffixes have, so later rounds work only on long repeats. Equal suffixes sort by sequence.
+    sequence once all its suffixes have, so later passes work only on long repeats. Equal suffixes sort by sequence.
     """
     symbols = sequences.select("sequence", F.size("symbols").alias("size"), F.posexplode("symbols"))
     counts = materialize(symbols.groupBy("col").count())
@@ -37,7 +37,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     sorted_out, depth = [], 1
     while True:
         suffixes = materialize(suffixes.withColumn("onward", F.lead("ranks", depth).over(in_sequence)))
-        # ``tied`` is false in the round that settles a suffix, and null from then on.
+        # ``tied`` is false in the pass that settles a suffix, and null from then on.
         sorted_out.append(suffixes.where("NOT tied").select(*_SUFFIX, "length", "ranks"))
         if suffixes.where("tied").isEmpty():
             return numbered(reduce(DataFrame.union, sorted_out), ["ranks", "sequence"], "slot")

@@ -17,6 +17,7 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï 🚗\u00a0x\u2028y", "a\
 CLASHING_NAMES = (
     *("key", "_key", "MATCH", "derived", "document", "draw", "range", "stripe", "turn", "run", "arc", "count"),
     *("node", "group", "hash", "lines", "id", "value", "weight", "label", "features", "coded", "a.b", "with space"),
+    "_salt",
 )
 
 

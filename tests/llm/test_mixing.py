@@ -46,7 +46,9 @@ def test_a_hot_source_meets_its_target_whatever_the_partitioning(spark, strained
     weights = [("hot", 1.0), ("b", 2.3), (None, 0.4)]
     mixed = mix(spark, rows, weights)
     assert_near_targets(mixed)
-    assert tuples(mixed) == tuples(mix(strained, frame(strained, SIZED, rows[::-1]).repartition(5), weights))
+    salted = mix(strained, with_clashing_columns(frame(strained, SIZED, rows[::-1])).repartition(5), weights).toArrow()
+    assert tuples(mixed) == tuples(salted, *mixed.columns)
+    assert_clashing_columns_survive(salted)
     assert tuples(mixed) != tuples(mix(spark, rows, weights, seed=1))
 
 

@@ -87,6 +87,14 @@ def test_documents_that_only_share_a_passage_are_not_paired_with_each_other(spar
     assert sum(one_bucket) == 299
 
 
+def test_heavily_edited_copies_of_one_text_are_not_all_paired(spark, one_bucket):
+    random = Random(0)
+    edits = [set(random.sample(range(200), number % 16)) for number in range(400)]
+    texts = [" ".join(f"x{random.randrange(30)}" if at in hit else f"w{at}" for at in range(200)) for hit in edits]
+    assert_matches_brute_force(documents(spark, texts))
+    assert sum(one_bucket) < 400 * 399 / 2 / 10
+
+
 def test_odd_short_and_long_texts(spark):
     long = numbered_words(0, 3000)
     assert_matches_brute_force(documents(spark, [*ODD_TEXTS * 2, "ONE", "ünï", "Ünï", "a b", "b a", long, f"{long} x"]))
