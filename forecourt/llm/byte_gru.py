@@ -38,6 +38,8 @@ class ByteGru(NamedTuple):
         embedding, entry = noise(256, features), noise(2, 3 * hidden, features)
         # A feature that all bytes share serves as the bias. It starts the update gate off holding on to the state.
         embedding[:, 0], entry[:, hidden : 2 * hidden, 0] = 1.0, 0.75
+        # Padding has no features, so the backward direction is still in its zero state when it reaches the text.
+        embedding[PADDING] = 0
         bias = np.zeros((n_classes, 1), np.float32)
         return cls(embedding, entry, noise(2, 3 * hidden, hidden), noise(2, n_classes, hidden), bias)
 
@@ -46,14 +48,14 @@ class ByteGru(NamedTuple):
         return self._classify(self._recur(self._embed(windows)), windows)
 
     def gradients(self, windows: np.ndarray, classes: np.ndarray) -> "ByteGru":
-        """The gradient of the mean cross-entropy over all bytes, each labelled with its window's class."""
+        """The gradient of the bytes' cross-entropy with their window's class. Every window weighs the same."""
         hidden, tape = self.recurrent.shape[-1], []
         inputs = self._embed(windows)
         states = self._recur(inputs, tape)
         real = windows.T != PADDING
         d_logits = self._classify(states, windows)
         d_logits[:, classes, np.arange(len(windows))] -= real
-        d_logits /= max(int(real.sum()), 1)
+        d_logits /= np.maximum(real.sum(axis=0), 1) * len(windows)
         d_outputs = _both_ways(d_logits)
         d_states = self.readout.mT @ d_outputs
 
@@ -72,6 +74,7 @@ class ByteGru(NamedTuple):
         d_inputs = d_entry.mT @ self.entry
         d_embedding = np.zeros_like(self.embedding)
         np.add.at(d_embedding, windows.T, d_inputs[:, 0] + d_inputs[::-1, 1])
+        d_embedding[PADDING] = 0
         return ByteGru(
             d_embedding,
             (d_entry @ inputs.mT).sum(axis=0),
@@ -131,7 +134,7 @@ def train(windows: np.ndarray, classes: np.ndarray, hidden: int, steps: int, see
     for step in range(1, steps + 1):
         picked = random.integers(len(windows), size=_BATCH_WINDOWS)
         shortened = random.random(_BATCH_WINDOWS) < _SHORTENED_SHARE
-        lengths = np.where(shortened, random.integers(1, width + 1, _BATCH_WINDOWS), width)
+        lengths = np.where(shortened, width ** random.uniform(0.3, 1, _BATCH_WINDOWS), width)
         batch = np.where(np.arange(width) < lengths[:, None], windows[picked], PADDING)
         rate = _LEARNING_RATE * min(1.0, 2 * (steps + 1 - step) / steps)
         for weights, gradient, mean, square in zip(network, network.gradients(batch, classes[picked]), means, squares):

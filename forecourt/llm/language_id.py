@@ -61,15 +61,16 @@ def train_language_model(
     max_windows: int = 24_000,
     window: int = 64,
     hidden: int = 12,
-    steps: int = 250,
+    steps_per_language: int = 80,
     seed: int = 0,
     text: str = "text",
     lang: str = "lang",
 ) -> LanguageModel:
     """Learn from at most ``max_windows`` windows of ``window`` bytes, drawn from all over the labelled texts.
 
-    Every language gets the same share of the sample. Rows without a language or a letter are left out, and copies
-    of a text add nothing. Without any usable row, the model knows no language. The same rows give the same model.
+    Every language gets the same share of the sample. Rows without a language or a letter are left out, and a
+    copied text counts once. Without any usable row, the model knows no language. The same rows give the same model.
+    The default ``hidden`` size suits a handful of languages; raise it for dozens.
     """
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna(subset="lang")
     sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("n_docs")))
@@ -95,7 +96,8 @@ def train_language_model(
         return LanguageModel((), None, window)
     languages, classes = np.unique(np.array([row.lang for row in sample], object), return_inverse=True)
     windows, _ = cut_windows([row.bytes for row in sample], window)
-    return LanguageModel(tuple(languages), train(windows, classes, hidden, steps, seed), window)
+    network = train(windows, classes, hidden, steps_per_language * len(languages), seed)
+    return LanguageModel(tuple(languages), network, window)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm.byte_gru import ByteGru, cut_windows
+from forecourt.llm.byte_gru import PADDING, ByteGru, cut_windows
 from forecourt.llm.jobs import predict_languages
 from forecourt.llm.language_id import identify_languages, language_spans, train_language_model
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, sample_rows, with_clashing_columns
@@ -27,7 +27,7 @@ def labelled(spark):
 
 @pytest.fixture(scope="module")
 def model(labelled):
-    return train_language_model(with_clashing_columns(labelled), max_windows=1000, steps=60)
+    return train_language_model(with_clashing_columns(labelled), max_windows=1000, steps_per_language=30)
 
 
 def test_backpropagation_agrees_with_finite_differences():
@@ -38,10 +38,12 @@ def test_backpropagation_agrees_with_finite_differences():
 
     def loss():
         right = network.label(windows)[:, classes, np.arange(3)]
-        return -np.log(right[right > 0]).mean()
+        return -np.mean([np.log(window[window > 0]).mean() for window in right.T])
 
     for weights, gradient in zip(network, network.gradients(windows, classes)):
         nudge = 1e-6 * random.standard_normal(weights.shape)
+        # The embedding of the padding is fixed.
+        nudge[PADDING:] = 0
         weights += nudge
         above = loss()
         weights -= 2 * nudge
@@ -55,6 +57,11 @@ def test_a_position_is_labelled_from_both_sides():
     assert len(set(middle)) == 3
 
 
+def test_padding_changes_no_label(model):
+    tight, padded = (model.network.label(cut_windows([b"vikta"], width)[0]) for width in (5, 40))
+    assert padded[:5] == pytest.approx(tight) and not padded[5:].any()
+
+
 def test_the_whole_of_a_long_text_counts(spark, model):
     opening = text_in("north", 60_000)
     text = f"{opening} {text_in('south', 200_000)}"
@@ -85,9 +92,10 @@ def test_texts_without_letters_are_undetermined_and_copies_agree(spark, model):
 
 
 def test_repeats_and_partitioning_do_not_disturb_training(labelled, model):
-    again = train_language_model(labelled.repartition(5), max_windows=1000, steps=60)
+    again = train_language_model(labelled.repartition(5), max_windows=1000, steps_per_language=30)
     assert all(map(np.array_equal, model.network, again.network))
-    assert train_language_model(labelled.union(labelled), max_windows=50, steps=1).languages == model.languages
+    doubled = train_language_model(labelled.union(labelled), max_windows=50, steps_per_language=1)
+    assert doubled.languages == model.languages
 
 
 def test_a_model_of_no_documents_knows_no_language(spark, labelled, model):
