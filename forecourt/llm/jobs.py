@@ -14,6 +14,7 @@ from forecourt.llm.language_id import identify_languages, train_language_model
 from forecourt.llm.line_dedup import remove_repeated_lines
 from forecourt.llm.mixing import mix_sources
 from forecourt.llm.near_duplicates import Similarity, group_near_duplicates
+from forecourt.llm.prefix_forest import Search
 from forecourt.llm.quality_classifier import score_quality, train_quality_classifier
 from forecourt.llm.quality_rules import apply_rules, calibrate_rules, measure_quality
 from forecourt.llm.sharding import assign_shards
@@ -72,7 +73,7 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, data_dir: str, query_every: int = 50, k: int = 5) -> DataFrame:
     """The nearest neighbours, among all other embeddings, of those whose id is divisible by ``query_every``."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(embeddings.where(F.col("vec_id") % query_every == 0), embeddings, k)
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % query_every == 0), embeddings, Search(k))
 
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:

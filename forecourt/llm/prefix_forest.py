@@ -5,6 +5,8 @@ those with a common prefix form one range. A search descends to the query's long
 all trees in step. It stops once a vector as near as its present k-th would almost surely have been met.
 """
 
+import math
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -16,56 +18,79 @@ ship_with_tasks(__name__)
 HASH_BITS = 32
 
 
+@dataclass(frozen=True)
+class Search:
+    """What to look for: ``k`` neighbours, each of which may be missed with a probability of about ``miss_rate``.
+
+    With ``skip_own``, a query passes over vectors that have its own id.
+    """
+
+    k: int = 5
+    miss_rate: float = 0.05
+    skip_own: bool = True
+    trees: int = 64
+    seed: int = 0
+
+    def __post_init__(self):
+        if min(self.k, self.trees) < 1 or not 0 < self.miss_rate < 1:
+            raise ValueError("k and trees must be at least 1, and miss_rate between 0 and 1.")
+
+    def covered_at(self, depth: int) -> float:
+        """The least cosine at which a vector is likely enough to share so many bits with the query in some tree."""
+        if not depth:
+            return -math.inf
+        same_bit = (1 - self.miss_rate ** (1 / self.trees)) ** (1 / depth)
+        return math.cos(math.pi * (1 - same_bit))
+
+
 class Found(NamedTuple):
-    """One query's neighbours, nearest first, and the number of vectors that were scored to find them."""
+    """A query's neighbours, nearest first, the vectors scored, and the cosine down to which the block was covered."""
 
     ids: np.ndarray
     cosines: np.ndarray
     n_scored: int
+    covered: float
 
 
 class PrefixForest:
     """An index of finite, non-zero vectors of one length. All trees share one array, with the tree in the top bits."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int, seed: int):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: Search):
         self._ids = ids
+        self._search = search
         self._vectors, self._norms = _measured(vectors)
-        self._planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1], HASH_BITS))
+        self._planes = np.random.default_rng(search.seed).standard_normal((search.trees, vectors.shape[1], HASH_BITS))
         strings = self._hash(self._vectors).T
         order = strings.argsort(axis=1)
         self._strings = np.take_along_axis(strings, order, axis=1).ravel()
         self._rows = order.astype(np.int32).ravel()
 
-    def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, miss_rate: float, skip_own: bool
-    ) -> list[Found]:
-        """The k nearest found for each query. With ``skip_own``, a query passes over vectors with its own id."""
+    def find(self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, budget: float = math.inf) -> list[Found]:
+        """Search for each query, but not for cosines below its floor, nor after ``budget`` vectors are scored."""
         queries, norms = _measured(queries)
-        own_ids = query_ids if skip_own else [None] * len(queries)
-        return [self._search(*query, k, miss_rate) for query in zip(own_ids, queries, norms, self._hash(queries))]
+        return [self._ascend(*query, budget) for query in zip(ids, queries, norms, self._hash(queries), floors)]
 
-    def _search(
-        self, own_id: int | None, query: np.ndarray, norm: float, strings: np.ndarray, k: int, miss_rate: float
+    def _ascend(
+        self, own_id: int, query: np.ndarray, norm: float, strings: np.ndarray, floor: float, budget: float
     ) -> Found:
-        met = np.zeros(len(self._ids), bool) if own_id is None else self._ids == own_id
+        met = (self._ids == own_id) & self._search.skip_own
         ids, cosines, n_scored = self._ids[:0], np.empty(0), 0
         starts = stops = self._strings.searchsorted(strings)
         for depth in range(self._longest_match(strings, starts), -1, -1):
             tail = (1 << HASH_BITS - depth) - 1
             lows, highs = self._strings.searchsorted([strings & ~tail, (strings | tail) + 1])
+            reached = np.full(len(met), depth == 0)
             if depth:
-                reached = np.zeros_like(met)
                 reached[self._rows[_ranges(np.append(lows, stops), np.append(starts, highs))]] = True
-            else:
-                reached = np.ones_like(met)
             fresh = np.flatnonzero(reached & ~met)
             met[fresh], starts, stops, n_scored = True, lows, highs, n_scored + len(fresh)
 
             scores = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query) / (self._norms[fresh] * norm)
-            ids, cosines = _best(np.append(ids, self._ids[fresh]), np.append(cosines, scores), k)
-            if len(ids) == k and self._chance_of_miss(cosines[-1], depth) <= miss_rate:
-                break
-        return Found(ids, cosines, n_scored)
+            ids, cosines = _best(np.append(ids, self._ids[fresh]), np.append(cosines, scores), self._search.k)
+            if len(ids) == self._search.k:
+                floor = max(floor, cosines[-1])
+            if self._search.covered_at(depth) <= floor or n_scored >= budget:
+                return Found(ids, cosines, n_scored, self._search.covered_at(depth))
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
         bits = (np.packbits(vectors @ planes > 0, axis=1).view(">u4") for planes in self._planes)
@@ -76,10 +101,6 @@ class PrefixForest:
         neighbours = self._strings.take([places - 1, places], mode="clip")
         return max(0, HASH_BITS - int((neighbours ^ strings).min()).bit_length())
 
-    def _chance_of_miss(self, cosine: float, depth: int) -> float:
-        same_bit = 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
-        return (1 - same_bit**depth) ** len(self._planes)
-
 
 def _measured(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors and their norms, scaled by powers of two. That changes no cosine, and no square can overflow."""
@@ -97,8 +118,8 @@ def _best(ids: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.
     """The k distinct ids with the greatest cosines, in that order; of equals, the smaller id."""
     shortlist = k
     while True:
-        floor = np.partition(cosines, -shortlist)[-shortlist] if shortlist < len(ids) else -np.inf
-        listed = np.flatnonzero(cosines >= floor)
+        least = np.partition(cosines, -shortlist)[-shortlist] if shortlist < len(ids) else -np.inf
+        listed = np.flatnonzero(cosines >= least)
         listed = listed[np.lexsort((ids[listed], -cosines[listed]))]
         chosen = listed[np.sort(np.unique(ids[listed], return_index=True)[1])[:k]]
         if len(chosen) == k or shortlist >= len(ids):

@@ -1,69 +1,58 @@
-"""Approximate nearest neighbours by cosine, with a hash-prefix forest per block of vectors."""
+"""Approximate nearest neighbours by cosine, in a hash-prefix forest that is spread over blocks of vectors.
+
+How far a query has to ascend depends on its k-th neighbour over all blocks, which no single block knows. So a first
+pass takes only the longest matches in each block. That settles the queries with close neighbours. The others ascend
+again, each only as far as the neighbours that it already has make necessary.
+"""
 
 import math
-from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.prefix_forest import PrefixForest
+from forecourt.llm.prefix_forest import PrefixForest, Search
 from forecourt.operators.joins import lookup
 from forecourt.shipping import ship_with_tasks
 from forecourt.sources.folders import materialize
 
 ship_with_tasks(__name__)
 
+_FIRST_PASS_CANDIDATES_PER_NEIGHBOUR = 2
+_MAX_PARTITIONS = 100_000
+
 
 def nearest_neighbours(
     queries: DataFrame,
     vectors: DataFrame,
-    k: int = 5,
-    trees: int = 64,
-    miss_rate: float = 0.05,
+    search: Search = Search(),
     block_rows: int = 16_384,
-    skip_own: bool = True,
-    seed: int = 0,
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
-    """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``.
+    """Each query's nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``.
 
-    Every vector is indexed. Whatever the data, a true neighbour is missed with a probability of about ``miss_rate``
-    at most; the closer the neighbours, the fewer vectors are scored. Both sides are dealt by hash into blocks of
-    about ``block_rows``, and every block of queries visits every block of the index, so copies cause no skew.
+    Every vector is indexed, and the miss rate holds whatever the data; the closer the neighbours, the fewer vectors
+    are scored. Both sides are dealt by hash into blocks of about ``block_rows``, and every block of queries visits
+    every block of the index, so copies cause no skew.
 
-    Ties go to the smaller id. With ``skip_own`` a query never finds its own id. Rows take no part if their id is
-    null, or their vector is null, empty, zero or holds a null or non-finite number. Only vectors of equal length are
-    compared. An id that occurs in several rows is listed once, with its best score. Other columns are ignored.
+    Ties go to the smaller id. Rows take no part if their id is null, or their vector is null, empty, zero or holds
+    a null or non-finite number. Only vectors of equal length are compared. An id that occurs in several rows is
+    listed once, with its best score. Other columns are ignored.
     """
-    if min(k, trees, block_rows) < 1:
-        raise ValueError("k, trees and block_rows must be at least 1.")
     queries, vectors = (_usable(rows, vec_id, vector) for rows in (queries, vectors))
-    blocks = _count_blocks(queries, "n_query_blocks", block_rows).join(
-        _count_blocks(vectors, "n_index_blocks", block_rows), "length"
-    )
-    blocks = materialize(blocks)
-    n_cells = blocks.agg(F.sum(F.col("n_query_blocks") * F.col("n_index_blocks"))).first()[0] or 1
+    visit = partial(_visit_blocks, vectors=vectors, search=search, block_rows=block_rows)
+    budget = _FIRST_PASS_CANDIDATES_PER_NEIGHBOUR * search.k
+    found = materialize(visit(queries.withColumn("floor", F.lit(-math.inf)), budget=budget))
 
-    def cells(rows: DataFrame, own: str, other: str) -> GroupedData:
-        home = F.pmod(F.xxhash64("id", "vector"), F.col(f"n_{own}s"))
-        visited = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1))
-        dealt = lookup(rows, blocks, ["length"]).select("length", "id", "vector", home.alias(own), visited.alias(other))
-        cell = ["length", "query_block", "index_block"]
-        # Searching costs far more than these bytes suggest, so the partitions are not left to be merged by size.
-        return dealt.repartition(_partitions_for(n_cells), *cell).groupBy(*cell)
-
-    search = _searcher(k, trees, miss_rate, skip_own, seed)
-    found = (
-        cells(queries, "query_block", "index_block")
-        .cogroup(cells(vectors, "index_block", "query_block"))
-        .applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = materialize(_nearest(found, search.k))
+    floors = best.where(F.col("rank") == search.k).selectExpr("query_id AS id", "score AS floor")
+    coverage = found.groupBy(F.col("query_id").alias("id")).agg(F.max("covered").alias("covered"))
+    unsettled = coverage.join(floors, "id", "left").fillna(-math.inf, "floor").where("floor < covered")
+    further = visit(materialize(queries.join(unsettled.drop("covered"), "id")), budget=math.inf)
+    return _nearest(best.unionByName(further, allowMissingColumns=True), search.k)
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -73,29 +62,49 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return materialize(rows.where(usable).distinct().withColumn("length", F.size("vector")))
 
 
-def _count_blocks(rows: DataFrame, name: str, block_rows: int) -> DataFrame:
-    return rows.groupBy("length").agg(F.ceil(F.count("*") / block_rows).alias(name))
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _partitions_for(n_cells: int) -> int:
-    """Enough that few cells share a task, but no more than a shuffle handles well."""
-    return min(4 * n_cells, 100_000)
+def _visit_blocks(queries: DataFrame, vectors: DataFrame, search: Search, block_rows: int, budget: float) -> DataFrame:
+    """What each query finds in each block of the index."""
 
+    def count_blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("length").agg(F.ceil(F.count("*") / block_rows).alias(name))
+
+    blocks = count_blocks(queries, "n_query_blocks").join(count_blocks(vectors, "n_index_blocks"), "length")
+    blocks = materialize(blocks)
+    n_cells = blocks.agg(F.sum(F.col("n_query_blocks") * F.col("n_index_blocks"))).first()[0] or 1
 
-def _searcher(k: int, trees: int, miss_rate: float, skip_own: bool, seed: int) -> Callable:
-    def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        query_ids, found = queries["id"].to_numpy(), []
-        if len(queries) and len(vectors):
-            forest = PrefixForest(vectors["id"].to_numpy(), _matrix(vectors), trees, seed)
-            found = forest.search(query_ids, _matrix(queries), k, miss_rate, skip_own)
+    def cells(rows: DataFrame, own: str, other: str) -> GroupedData:
+        home = F.pmod(F.xxhash64("id", "vector"), F.col(f"n_{own}s"))
+        visited = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1))
+        dealt = lookup(rows, blocks, ["length"]).select(*rows.columns, home.alias(own), visited.alias(other))
+        cell = ["length", "query_block", "index_block"]
+        # Searching costs far more than these bytes suggest, so there are enough partitions that few cells share one.
+        return dealt.repartition(min(4 * n_cells, _MAX_PARTITIONS), *cell).groupBy(*cell)
+
+    def search_cell(asked: pa.Table, indexed: pa.Table) -> pa.Table:
+        query_ids, found = asked["id"].to_numpy(), []
+        if len(asked) and len(indexed):
+            forest = PrefixForest(indexed["id"].to_numpy(), _matrix(indexed), search)
+            found = forest.find(query_ids, _matrix(asked), asked["floor"].to_numpy(), budget)
+        counts = np.array([len(hits.ids) for hits in found], int)
         columns = {
-            "query_id": np.repeat(query_ids[: len(found)], [len(hits.ids) for hits in found]),
+            "query_id": query_ids[: len(found)].repeat(counts),
             "vec_id": np.concatenate([np.empty(0, np.int64), *(hits.ids for hits in found)]),
             "score": np.concatenate([np.empty(0), *(hits.cosines for hits in found)]),
+            "covered": np.array([hits.covered for hits in found]).repeat(counts),
         }
         return pa.table(columns)
 
-    return search
+    return (
+        cells(queries, "query_block", "index_block")
+        .cogroup(cells(vectors, "index_block", "query_block"))
+        .applyInArrow(search_cell, "query_id BIGINT, vec_id BIGINT, score DOUBLE, covered DOUBLE")
+    )
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
 
+from forecourt.llm import vector_search
 from forecourt.llm.jobs import search_embeddings
-from forecourt.llm.prefix_forest import PrefixForest
+from forecourt.llm.prefix_forest import PrefixForest, Search
 from forecourt.llm.vector_search import nearest_neighbours
 from tests.llm.support import sample_rows, with_clashing_columns
 from tests.support import NAN, data_folder, frame, tuples
@@ -36,13 +37,31 @@ def test_every_block_of_queries_meets_every_block_of_the_index(strained):
     assert_good_neighbours(nearest_neighbours(rows.where("vec_id < 200"), rows, block_rows=90), vectors, range(200))
 
 
-def test_on_clustered_vectors_a_search_scores_only_a_few():
+@pytest.fixture(scope="module")
+def clustered():
     random = np.random.default_rng(0)
-    vectors = np.repeat(random.standard_normal((300, 32)), 10, axis=0) + 0.2 * random.standard_normal((3000, 32))
-    ids, cosines = np.arange(3000), all_cosines(vectors)
-    found = PrefixForest(ids, vectors, 64, 0).search(ids[::30], vectors[::30], 5, 0.05, skip_own=True)
-    hits = [np.isin(np.argsort(-cosines[query])[:5], result[0]) for query, result in zip(ids[::30], found)]
-    assert np.mean(hits) >= 0.95 and np.mean([n_scored for *_, n_scored in found]) < 30
+    return np.repeat(random.standard_normal((300, 32)), 10, axis=0) + 0.2 * random.standard_normal((3000, 32))
+
+
+def test_on_clustered_vectors_a_search_scores_only_a_few(clustered):
+    ids, cosines = np.arange(3000), all_cosines(clustered)
+    found = PrefixForest(ids, clustered, Search()).find(ids[::30], clustered[::30], np.full(100, -np.inf))
+    hits = [np.isin(np.argsort(-cosines[query])[:5], result.ids) for query, result in zip(ids[::30], found)]
+    assert np.mean(hits) >= 0.95 and np.mean([result.n_scored for result in found]) < 30
+
+
+def test_close_neighbours_end_the_ascent_even_in_blocks_that_hold_none(spark, clustered, monkeypatch):
+    visit, n_queries = vector_search._visit_blocks, []
+
+    def counting(queries, **settings):
+        n_queries.append(queries.count())
+        return visit(queries, **settings)
+
+    monkeypatch.setattr(vector_search, "_visit_blocks", counting)
+    rows = frame(spark, VECTORS, list(enumerate(clustered.tolist())))
+    result = nearest_neighbours(rows.where("vec_id % 30 = 0"), rows, block_rows=200)
+    assert_good_neighbours(result, clustered, range(0, 3000, 30))
+    assert n_queries == [100, 0]
 
 
 def test_copies_tie_towards_the_smaller_id(spark):
@@ -64,4 +83,4 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 def test_without_queries_or_vectors_there_are_no_rows(spark):
     one, none = frame(spark, VECTORS, [(1, [1.0])]), frame(spark, VECTORS, [])
     assert all(nearest_neighbours(*sides).isEmpty() for sides in ((one, none), (none, one), (one, one)))
-    assert tuples(nearest_neighbours(one, one, skip_own=False)) == [(1, 1, 1, 1.0)]
+    assert tuples(nearest_neighbours(one, one, Search(skip_own=False))) == [(1, 1, 1, 1.0)]
