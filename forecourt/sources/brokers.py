@@ -23,6 +23,8 @@ ship_with_tasks(__name__)
 
 RECEIVED_SCHEMA = TABLE_SCHEMAS["topic_messages"]
 
+_MAX_WAITING_MESSAGES = 10_000
+
 
 class Broker(Protocol):
     def publish(self, messages: Iterable[Row]) -> None:
@@ -162,7 +164,8 @@ class _Subscription(SimpleDataSourceStreamReader):
         return iter(())
 
     def _connect(self) -> None:
-        self._inbox = queue.SimpleQueue()
+        # A full inbox blocks the client, which then stops acknowledging, so the backlog stays with the broker.
+        self._inbox = queue.Queue(_MAX_WAITING_MESSAGES)
         client = self._broker.new_client()
         client.on_connect = lambda *_: client.subscribe(self._topic, qos=1)
         client.on_message = self._receive
