@@ -4,6 +4,7 @@ In each pass every task merges the edges that it happens to hold, each node join
 that any task found for it, and the edges are rewritten between those roots. Ranks are drawn afresh in
 every pass, so even a long chain shrinks by a constant share each time. Any spread of the edges over tasks
 is correct. Ranges of their ends keep most components in one task, and still split a hub's millions of edges.
+The passes end when so few edges are left that one task can hold them all.
 """
 
 from collections.abc import Iterator
@@ -29,17 +30,20 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     A component is named after one of its nodes. A node with no edge to another is left out.
     """
     relabellings = []
-    edges = edges.select("a", "b").where("a <> b").distinct()
-    while not relabellings or not edges.isEmpty():
+
+    def merged(edges: DataFrame) -> DataFrame:
         merge = partial(_merge_in_chunks, seed=len(relabellings), chunk_size=edges_in_memory)
-        together = edges.repartitionByRange("a", "b").sortWithinPartitions("a")
-        stars = materialize(together.mapInPandas(merge, "node STRING, root STRING, rank BIGINT"))
+        return materialize(edges.mapInPandas(merge, "node STRING, root STRING, rank BIGINT"))
+
+    edges = materialize(edges.select("a", "b").where("a <> b").distinct())
+    while edges.count() > edges_in_memory:
+        stars = merged(edges.repartitionByRange("a", "b").sortWithinPartitions("a"))
         labels = materialize(stars.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
         relabellings.append(labels)
         ends = lookup(lookup(stars, labels.toDF("node", "a"), ["node"]), labels.toDF("root", "b"), ["root"])
         edges = materialize(ends.select("a", "b").where("a <> b").distinct())
 
-    components = relabellings.pop()
+    components = merged(edges.coalesce(1)).selectExpr("node", "root AS component")
     for labels in reversed(relabellings):
         onward = lookup(labels, components.toDF("component", "final"), ["component"], "left")
         components = materialize(onward.select("node", F.coalesce("final", "component").alias("component")))
