@@ -106,14 +106,13 @@ def _groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     sets = materialize(compared.select("node", shingle_set(F.col("text"), similarity.shingle_words).alias("shingles")))
 
     spokes = members.where("node <> hub")
-    links = _confirm(spokes, sets, similarity)
-    groups = _connect(links)
-    unsettled = _in_divided_buckets(_with_groups(spokes.drop("hub"), groups))
+    groups = _connect(_confirm(spokes, sets, similarity))
+    unsettled = materialize(sets.join(_in_divided_buckets(_with_groups(spokes.drop("hub"), groups)), "node"))
     if unsettled.isEmpty():
         return groups
-    edges = _stars_across_groups(_by_rare_shingles(sets.join(unsettled, "node"), similarity), similarity)
-    further = _confirm(edges, sets, similarity)
-    return groups if further.isEmpty() else _connect(groups.withColumnRenamed("group", "hub").unionByName(further))
+    edges = _stars_across_groups(_by_rare_shingles(unsettled, similarity), similarity)
+    further = _confirm(edges, unsettled.drop("group"), similarity)
+    return _connect(groups.withColumnRenamed("group", "hub").unionByName(further))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -132,11 +131,10 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 def _confirm(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct edges from ``hub`` to ``node`` whose whole sets are alike."""
-    with_sets = lookup(edges.select("hub", "node").distinct(), sets, ["node"])
-    with_sets = lookup(with_sets, sets.toDF("hub", "hub_shingles"), ["hub"])
+    with_sets = lookup(materialize(edges.select("hub", "node").distinct()), sets.toDF("hub", "hub_shingles"), ["hub"])
     overlap = F.size(F.array_intersect("shingles", "hub_shingles"))
     alike = similarity.reached(overlap, F.size("shingles"), F.size("hub_shingles"))
-    return materialize(with_sets.where(alike).select("hub", "node"))
+    return with_sets.join(sets, "node").where(alike).select("hub", "node")
 
 
 def _connect(links: DataFrame) -> DataFrame:
@@ -152,7 +150,7 @@ def _in_divided_buckets(members: DataFrame) -> DataFrame:
     """Each ``node`` and its ``group``, if it shares a bucket with a node of another group."""
     members = materialize(members)
     divided = members.groupBy("bucket").agg(_spans_groups()).where("spans_groups").select("bucket")
-    return materialize(lookup(members, divided, ["bucket"]).select("node", "group").distinct())
+    return lookup(members, divided, ["bucket"]).select("node", "group").distinct()
 
 
 def _by_rare_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -160,9 +158,7 @@ def _by_rare_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     Such a match can share only that shingle and the set's more common ones, whose number is the ``room``.
     """
-    shingles = materialize(sets).select(
-        "node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket")
-    )
+    shingles = sets.select("node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
     owners = shingles.groupBy("bucket").agg(
         F.count("*").alias("n_owners"), F.min("size").alias("smallest"), _spans_groups()
     )
@@ -176,17 +172,15 @@ def _by_rare_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _stars_across_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges from the members outside a bucket's largest group to those of larger groups, if both have room to match."""
-    counts = materialize(members.groupBy("bucket", "group").count())
-    standing = F.struct("count", "group").alias("standing")
-    largest = counts.groupBy("bucket").agg(F.max(standing).alias("standing"))
-    members = lookup(members, counts, ["bucket", "group"])
-    members = materialize(members.select("bucket", standing, "node", "size", "room"))
-    hubs = lookup(members, largest, ["bucket", "standing"], "left_anti")
-    hubs = materialize(hubs.toDF("bucket", "hub_standing", "hub", "hub_size", "hub_room"))
+    """Edges from the members outside a bucket's largest group to those of other groups, if both have room to match."""
+    buckets = members.groupBy("bucket", "group").count().groupBy("bucket")
+    divided = buckets.agg(F.max_by("group", "count").alias("largest"), _spans_groups()).where("spans_groups")
+    members = materialize(lookup(members, materialize(divided), ["bucket"]))
+    hubs = members.where("group <> largest").selectExpr(
+        "bucket", "node AS hub", "group AS hub_group", "size AS hub_size", "room AS hub_room"
+    )
     may_match = similarity.reached(F.least("room", "hub_room"), F.col("size"), F.col("hub_size"))
-    edges = lookup(members, hubs, ["bucket"]).where((F.col("hub_standing") < F.col("standing")) & may_match)
-    return materialize(edges.select("hub", "node").distinct())
+    return lookup(members, hubs, ["bucket"]).where(F.expr("group = largest OR group > hub_group") & may_match)
 
 
 def _spans_groups() -> Column:

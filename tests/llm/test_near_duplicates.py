@@ -38,7 +38,7 @@ def one_bucket(monkeypatch):
     confirm, counts = near_duplicates._confirm, []
 
     def counting(edges, *rest):
-        counts.append(edges.count())
+        counts.append(edges.select("hub", "node").distinct().count())
         return confirm(edges, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
