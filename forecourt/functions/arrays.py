@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_HALVING_STEPS = f"array{tuple(1 << bit for bit in reversed(range(31)))}"
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` refers to it."""
@@ -12,14 +14,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def count_leading(items: Column, passes: Callable[[Column], Column]) -> Column:
-    """How many elements pass a test, by binary search. Those that pass must come first."""
+    """How many elements pass a test, by binary search. Those that pass must come first, and null must not pass."""
 
-    def advance(passed: Column, bit: Column) -> Column:
-        further = passed + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when((further <= F.size(items)) & passes(F.get(items, further - 1)), further).otherwise(passed)
+    def advance(last: Column, step: Column) -> Column:
+        further = last.bitwiseOR(step)
+        return F.when(passes(F.try_element_at(items, further)), further).otherwise(last)
 
-    highest_bit = F.log2(F.size(items) + 1.5).cast("int")
-    return F.aggregate(F.sequence(highest_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
+    n_steps = F.length(F.bin(F.size(items)))
+    return F.aggregate(F.slice(F.expr(_HALVING_STEPS), -n_steps, n_steps), F.lit(0), advance)
 
 
 def equal_range(items: Column, field: str, value: Column) -> Column:

@@ -52,7 +52,7 @@ TABLE_SCHEMAS = {
 class ExtraField:
     """A further field of the feed's ``stations`` or ``prices`` that is to travel with each record.
 
-    ``path`` names it in a response, with dots between nested names, and is its flat name in messages and files.
+    ``path`` names it in a response, with dots between nested names, and is its flat name in messages and JSON files.
     It plays no part in cleaning or in deciding what changed.
     """
 

@@ -2,6 +2,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
+from forecourt.functions.arrays import bind, count_leading, equal_range
 from forecourt.functions.text import bare_code, postcode, tidy_address
 from forecourt.functions.times import dayfirst_time, hour_start, standard_time, week_start, whole_units
 from forecourt.operators.columns import flatten, keys_as_text
@@ -72,3 +73,20 @@ def test_flatten_reaches_every_leaf(spark):
 def test_keys_as_text_keeps_leading_zeros_significant(spark):
     numbers = keys_as_text(frame(spark, "code INT", [(7,)]), ["code"])
     assert tuples(frame(spark, "code STRING", [("7",), ("007",)]).join(numbers, "code")) == [("7",)]
+
+
+def test_binary_searches_agree_with_a_plain_scan_at_every_size(spark):
+    cases = [([n // 3 * 2 for n in range(size)], wanted) for size in range(18) for wanted in (None, *range(-1, 12))]
+    rows = frame(spark, "numbers ARRAY<INT>, wanted INT", cases)
+    items = F.transform("numbers", lambda number, index: F.struct(number.alias("number"), index.alias("index")))
+    found = rows.select(
+        count_leading(F.col("numbers"), lambda number: number < F.col("wanted")),
+        bind(items, lambda bound: equal_range(bound, "number", F.col("wanted")))["index"],
+    )
+    assert list(map(tuple, found.collect())) == [
+        (
+            sum(wanted is not None and number < wanted for number in numbers),
+            [index for index, number in enumerate(numbers) if number == wanted] or None,
+        )
+        for numbers, wanted in cases
+    ]
