@@ -6,7 +6,21 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from forecourt.plans import cleaning_steps, history, ingest_steps, market, publishing, quality, state
-from tests.support import NAN, NOON, T1, T2, message, price, report, response, station, write_tables
+from forecourt.plans.sql import definition
+from tests.support import (
+    NAN,
+    NOON,
+    T1,
+    T2,
+    assert_same_rows,
+    message,
+    price,
+    report,
+    response,
+    run_sql,
+    station,
+    write_tables,
+)
 
 MONDAY = datetime(2025, 4, 7)
 FAILED = {"http_status": 503}
@@ -181,7 +195,9 @@ def test_a_resumed_subscriber_puts_messages_after_saved_records(rows_of):
 def test_code_stays_only_if_a_complete_row_has_another_than_its_stationcode(spark, tmp_path, code, stays):
     lines = [f"B,S,Alpha,{own},name,1 ST,True,-33.5,151.2,007,R91,150,{T1}" for own in ("007", code)]
     data_dir = write_tables(tmp_path, combined_lines=[(number, 1, line) for number, line in enumerate(lines)])
-    assert ("code" in cleaning_steps.drop_redundant_column(spark, data_dir).columns) == stays
+    columns = "*" if stays else "* EXCLUDE (code)"
+    complete = run_sql(data_dir, f"SELECT {columns} FROM ({definition('source_csv')}) WHERE COLUMNS(*) IS NOT NULL")
+    assert_same_rows(cleaning_steps.drop_redundant_column(spark, data_dir), complete)
 
 
 def test_coordinates_are_lifted_beside_their_location(rows_of):
