@@ -10,7 +10,7 @@ from forecourt.sources import folders
 from forecourt.sources.batch_log import BatchLog, batch_name, batches_in, partitions_in
 
 BUCKETS_SETTING = "spark.forecourt.stateBuckets"
-DEFAULT_BUCKETS = 4
+_MAX_DEFAULT_BUCKETS = 256
 
 
 class KeyedTable:
@@ -119,9 +119,11 @@ def key_bucket(spark: SparkSession, folder: str, columns: Sequence[str]) -> Colu
     """A partition by hash for the tables of the job in ``folder``.
 
     The number of buckets is ``spark.forecourt.stateBuckets`` when the job is first used, and stays so.
+    By default there is one per core.
     """
     recorded = folders.list_names(spark, f"{folder}/buckets")
-    count = int(recorded[0] if recorded else spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    default = min(spark.sparkContext.defaultParallelism, _MAX_DEFAULT_BUCKETS)
+    count = int(recorded[0] if recorded else spark.conf.get(BUCKETS_SETTING, str(default)))
     if not recorded:
         folders.make_folder(spark, f"{folder}/buckets/{count}")
     return F.pmod(F.xxhash64(*columns), F.lit(count))

@@ -14,9 +14,10 @@ from forecourt.session import STATE_STORE_SETTINGS
 from forecourt.sources.batch_log import BatchLog
 from forecourt.sources.csv_files import save_csv
 from forecourt.sources.json_files import load_saved_state
-from forecourt.sources.keyed_table import KeyedTable
+from forecourt.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from forecourt.sources.replay import id_ranges
 from forecourt.sources.tables import read_table
+from forecourt.streaming.change_feed import ChangeFeed
 from forecourt.streaming.landing import Landing
 from forecourt.streaming.publisher import DeltaPublisher, Publisher
 from forecourt.streaming.relay import TopicRecorder
@@ -129,8 +130,33 @@ def test_state_goes_to_rocksdb_in_a_session_that_chose_no_store(spark, awkward_d
     assert all(session.conf.get(name, None) is None for name in STATE_STORE_SETTINGS)
 
 
+@pytest.fixture
+def rows_opened(monkeypatch):
+    """For each read of a keyed table, the number of rows in the files that it opens."""
+    open_rows, counts = KeyedTable._rows, []
+
+    def counting(*arguments):
+        rows = open_rows(*arguments)
+        counts.append(sum(pq.read_metadata(file.removeprefix("file://")).num_rows for file in rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_rows", counting)
+    return counts
+
+
+def test_a_batch_of_one_key_opens_one_bucket_of_the_state(spark, tmp_path, rows_opened):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BUCKETS_SETTING, "20")
+    feed = ChangeFeed(session, str(tmp_path))
+    feed.seed(frame(session, "saved_prices", [{"row_id": n, **price(str(n), "A", 1)} for n in range(1000)]))
+    feed.process(feed.prepare(frame(session, "price_reports", [report(1, 0, "7", "A", 2)])), 0)
+    assert tuples(feed.messages.read(), "stationcode", "old_price", "price") == [("7", 1, 2)]
+    assert 0 < sum(rows_opened) < 80
+
+
 @pytest.mark.parametrize("job", [monitoring.stream_hourly_prices, monitoring.stream_delivery_latency])
-def test_a_batchs_reads_and_writes_do_not_grow_with_history(spark, tmp_path, monkeypatch, job):
+def test_a_batchs_reads_and_writes_do_not_grow_with_history(spark, tmp_path, rows_opened, job):
     times = [NOON + timedelta(hours=6 * number) for number in range(200)]
     offers = [price("1", "A", 150, f"{time:%d/%m/%Y %H:%M:%S}") for time in times]
     reports = [report(n, 0, *offer.values(), received_at=times[n]) for n, offer in enumerate(offers)]
@@ -139,16 +165,8 @@ def test_a_batchs_reads_and_writes_do_not_grow_with_history(spark, tmp_path, mon
         Random(0).shuffle(rows)
     data_dir = write_tables(tmp_path, price_reports=reports, topic_messages=messages)
 
-    open_rows, n_read = KeyedTable._rows, []
-
-    def counting(*arguments):
-        rows = open_rows(*arguments)
-        n_read.append(sum(pq.read_metadata(file.removeprefix("file://")).num_rows for file in rows.inputFiles()))
-        return rows
-
-    monkeypatch.setattr(KeyedTable, "_rows", counting)
     assert_matches_definition(job(spark, data_dir, str(tmp_path / "job"), instalments=5), job.__name__, data_dir)
     results = [path for name in ("hours", "latencies") for path in tmp_path.glob(f"job/{name}/upserts/batch_*")]
     assert [pq.read_table(batch).num_rows for batch in results] == [40] * 5
     # A batch holds 40 reports and 40 messages. The last read is that of the whole result.
-    assert max(n_read[:-1]) <= 90
+    assert max(rows_opened[:-1]) <= 90
