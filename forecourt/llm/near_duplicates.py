@@ -4,7 +4,8 @@
 2. Each bucket proposes a star: an edge from its hub to every other member. That is linear in its size.
 3. Two members can be alike although neither is like the hub. So where the stars leave a bucket divided among
    several groups, its members are filed again under their rarest shingles, as in an exact similarity join with
-   prefix and position filters (Xiao et al., 2008). Stars in those buckets run only between different groups.
+   prefix and position filters (Xiao et al., 2008). There the members outside the largest group are the hubs.
+   Each tries its most promising partners first, and the others only if it is still outside after that.
 
 No bucket is capped, and no link between two members of a bucket is lost. Documents that merely share a passage,
 or are too heavily edited copies of one text, have no rare shingle in common, and so are not paired.
@@ -110,9 +111,12 @@ def _groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     unsettled = materialize(sets.join(_in_divided_buckets(_with_groups(spokes.drop("hub"), groups)), "node"))
     if unsettled.isEmpty():
         return groups
-    edges = _stars_across_groups(_by_rare_shingles(unsettled, similarity), similarity)
-    further = _confirm(edges, unsettled.drop("group"), similarity)
-    return _connect(groups.withColumnRenamed("group", "hub").unionByName(further))
+    filed = _by_rare_shingles(unsettled, similarity)
+    for exhaustive in (False, True):
+        edges = _stars_of_outsiders(_with_groups(filed, groups), similarity, exhaustive)
+        further = _confirm(edges, unsettled.drop("group"), similarity)
+        groups = _connect(groups.withColumnRenamed("group", "hub").unionByName(further))
+    return groups
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -167,20 +171,28 @@ def _by_rare_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
         lookup(shingles, materialize(owners.where("spans_groups")), ["bucket"])
         .withColumn("room", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_owners"), "bucket")))
         .where(similarity.reached(room, size, F.greatest(room, "smallest")))
-        .select("bucket", "node", "group", size, room)
+        .select("bucket", "node", size, room)
     )
 
 
-def _stars_across_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges from the members outside a bucket's largest group to those of other groups, if both have room to match."""
+def _stars_of_outsiders(members: DataFrame, similarity: Similarity, exhaustive: bool) -> DataFrame:
+    """Edges from the members outside a bucket's largest group to those of other groups, if both have room to match.
+
+    A hub meets the roomiest member of each size. If ``exhaustive``, it goes on to all of the sizes that passed.
+    """
     buckets = members.groupBy("bucket", "group").count().groupBy("bucket")
     divided = buckets.agg(F.max_by("group", "count").alias("largest"), _spans_groups()).where("spans_groups")
     members = materialize(lookup(members, materialize(divided), ["bucket"]))
     hubs = members.where("group <> largest").selectExpr(
         "bucket", "node AS hub", "group AS hub_group", "size AS hub_size", "room AS hub_room"
     )
-    may_match = similarity.reached(F.least("room", "hub_room"), F.col("size"), F.col("hub_size"))
-    return lookup(members, hubs, ["bucket"]).where(F.expr("group = largest OR group > hub_group") & may_match)
+    roomiest = members.groupBy("bucket", "size").agg(F.max(F.struct("room", "node", "group")).alias("best"))
+    have_room = similarity.reached(F.least("room", "hub_room"), F.col("size"), F.col("hub_size"))
+    edges = lookup(hubs, roomiest.select("bucket", "size", "best.*"), ["bucket"]).where(have_room)
+    if not exhaustive:
+        return edges.where("group <> hub_group")
+    edges = lookup(members, edges.drop("room", "node", "group"), ["bucket", "size"]).where(have_room)
+    return edges.where("group = largest OR group > hub_group")
 
 
 def _spans_groups() -> Column:

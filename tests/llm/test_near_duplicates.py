@@ -92,7 +92,7 @@ def test_heavily_edited_copies_of_one_text_are_not_all_paired(spark, one_bucket)
     edits = [set(random.sample(range(200), number % 16)) for number in range(400)]
     texts = [" ".join(f"x{random.randrange(30)}" if at in hit else f"w{at}" for at in range(200)) for hit in edits]
     assert_matches_brute_force(documents(spark, texts))
-    assert sum(one_bucket) < 400 * 399 / 2 / 10
+    assert sum(one_bucket) < 3 * 400
 
 
 def test_odd_short_and_long_texts(spark):
