@@ -7,6 +7,7 @@ The others are merged from their bytes, which form a linked list, in the order t
 import base64
 from array import array
 from collections.abc import Callable, Mapping
+from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -24,6 +25,8 @@ ship_with_tasks(__name__)
 
 # The pre-token pattern of the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same splits, but quicker, since the most frequent case is tried first.
+_WORDS_FIRST = rf" \p{{L}}+|{SPLIT_PATTERN}"
 
 # A task remembers the ids of so many pre-tokens, of up to so many characters each.
 _REMEMBERED_PIECES = 500_000
@@ -37,7 +40,7 @@ class BytePairCodec:
     that are not UTF-8 as U+FFFD. The work on a pre-token of n bytes is n log n, so one may be of any length.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = _WORDS_FIRST):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must hold all 256 single bytes.")
         self._ranks = dict(ranks)
@@ -48,7 +51,7 @@ class BytePairCodec:
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
     @classmethod
-    def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
+    def from_rank_file(cls, path: str | Path, pattern: str = _WORDS_FIRST) -> "BytePairCodec":
         """Read a local file with a Base64 token and its rank on each line. Executors do not need the file."""
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
@@ -73,7 +76,8 @@ class BytePairCodec:
         return map_slices(there_and_back, utf8(text), "struct<ids: array<int>, decoded: binary>")
 
     def _encode_all(self, texts: pa.Array, memo: "_Memo") -> pa.Array:
-        split, ids_of = self._pattern.findall, memo.__getitem__
+        # Otherwise the matcher would release and retake the interpreter lock for every pre-token.
+        split, ids_of = partial(self._pattern.findall, concurrent=False), memo.__getitem__
         packed = [b"".join(map(ids_of, split(text.decode(errors="replace")))) for text in texts.to_pylist()]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
