@@ -6,8 +6,7 @@ The others are merged from their bytes, which form a linked list, in the order t
 
 import base64
 from array import array
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -28,6 +27,21 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The same splits, but quicker, since the most frequent case is tried first.
 _WORDS_FIRST = rf" \p{{L}}+|{SPLIT_PATTERN}"
 
+# The letters and numbers that Unicode added after version 16. The regex package knows them, but the vocabularies'
+# own encoder does not, and so splits them as it does any unassigned code point.
+_AFTER_UNICODE_16 = regex.compile(
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 # A task remembers the ids of so many pre-tokens, of up to so many characters each.
 _REMEMBERED_PIECES = 500_000
 _REMEMBERED_LENGTH = 64
@@ -76,12 +90,21 @@ class BytePairCodec:
         return map_slices(there_and_back, utf8(text), "struct<ids: array<int>, decoded: binary>")
 
     def _encode_all(self, texts: pa.Array, memo: "_Memo") -> pa.Array:
-        # Otherwise the matcher would release and retake the interpreter lock for every pre-token.
-        split, ids_of = partial(self._pattern.findall, concurrent=False), memo.__getitem__
-        packed = [b"".join(map(ids_of, split(text.decode(errors="replace")))) for text in texts.to_pylist()]
+        packed = [b"".join(map(memo.__getitem__, pre_tokens)) for pre_tokens in self._split_all(texts)]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
 
+    def _split_all(self, texts: pa.Array) -> Iterator[list[str]]:
+        recent = pc.match_substring_regex(texts.cast(pa.large_string(), safe=False), _AFTER_UNICODE_16.pattern)
+        for content, has_recent in zip(texts.to_pylist(), recent.to_pylist()):
+            text = content.decode(errors="replace")
+            if has_recent:
+                masked = _AFTER_UNICODE_16.sub(_NEVER_ASSIGNED, text)
+                yield [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+            else:
+                # Otherwise the matcher would release and retake the interpreter lock for every pre-token.
+                yield self._pattern.findall(text, concurrent=False)
+
     def _decode_all(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))

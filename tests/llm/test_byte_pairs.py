@@ -1,5 +1,6 @@
 import base64
 import os
+import sys
 from hashlib import sha256
 from pathlib import Path
 from random import Random
@@ -48,6 +49,15 @@ def test_odd_random_and_long_texts_encode_as_the_public_library_does(spark, code
     assert [row[2] for row in rows] == [(text or "").encode() for text in texts]
 
 
+def test_every_code_point_splits_as_in_the_public_library(spark, codec, public_encoder):
+    # Only a letter or number leaves the apostrophe after it to the contraction.
+    probes = [f"{chr(point)}'s" for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(probes[start : start + 4096]) for start in range(0, len(probes), 4096)]
+    encoded = documents(spark, texts).select("doc_id", codec.encode(F.col("text")).alias("ids")).toArrow().to_pylist()
+    assert len(encoded) == len(texts)
+    assert [row["doc_id"] for row in encoded if row["ids"] != public_encoder(texts[row["doc_id"]])] == []
+
+
 def test_a_whole_pre_token_is_found_even_if_no_merges_lead_to_it(spark):
     small = BytePairCodec({**BYTES, b"abc": 256, b"aa": 300})
     rows = documents(spark, ["abc", "abcd", "aaa"]).select(small.encode(F.col("text"))).collect()
