@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import bind
+from forecourt.llm.frames import group_key, numbered
 from forecourt.operators.columns import with_computed
+from forecourt.operators.joins import lookup
+from forecourt.sources.folders import materialize
 
 START = "<|im_start|>"
 SEPARATOR = "<|im_sep|>"
@@ -29,20 +32,19 @@ def format_chats(
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: ``conv_id``, ``part``, ``text`` and ``loss_spans``.
 
     ``loss_spans`` gives the start, from 0, and the length, in code points, of each text of a trained role.
-    A conversation takes one row per ``turns_per_part`` turn numbers, so that a huge one is spread over many tasks.
-    Its parts, in order, hold all its turns.
+    A conversation takes one row per ``turns_per_part`` turns, however they are numbered, so that a huge one is spread
+    over many tasks. Its parts, from 0, hold all its turns. Each is well-formed by itself: a cut closes the message.
 
     A null role or text is empty. Turns with the same number sort by role and text, and repeated rows all stay.
-    Turns without a number form a last part, numbered null. Rows without a ``conv_id`` are one conversation.
-    Other columns are ignored.
+    Turns without a number come last. Rows without a ``conv_id`` are one conversation. Other columns are ignored.
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be at least 1.")
     filled = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / turns_per_part)
+    turn = F.struct(F.isnull("turn").alias("no_number"), "turn", *filled)
     parts = (
-        turns.select("conv_id", part.alias("part"), F.struct("turn", *filled).alias("turn"))
-        .groupBy("conv_id", "part")
+        _with_parts(turns.select(group_key(F.col("conv_id")).alias("chat"), turn.alias("turn")), turns_per_part)
+        .groupBy(F.col("chat.value").alias("conv_id"), "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
     pieces = F.flatten(F.transform(bind(F.col("turns"), _merge_turns), lambda message: _pieces(message, trained_roles)))
@@ -78,6 +80,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Give each ``turn`` of a ``chat`` its ``part``. Only the turns of overlong chats need a distributed sort."""
+    overlong = materialize(turns.groupBy("chat").count().where(F.col("count") > turns_per_part).select("chat"))
+    first_part = F.lit(0).cast("long")
+    if overlong.isEmpty():
+        return turns.withColumn("part", first_part)
+    ordered = numbered(lookup(turns, overlong, ["chat"], "left_semi"), ["chat", "turn"], "place")
+    starts = materialize(ordered.groupBy("chat").agg(F.min("place").alias("start")))
+    cut = lookup(ordered, starts, ["chat"]).selectExpr("chat", "turn", f"(place - start) div {turns_per_part:d}")
+    return lookup(turns, overlong, ["chat"], "left_anti").withColumn("part", first_part).union(cut)
+
+
 def _merge_turns(turns: Column) -> Column:
     """Each message's ``role`` and ``texts``. The aggregate's state is copied at every step, so it holds no text."""
 

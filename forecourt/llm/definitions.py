@@ -28,13 +28,13 @@ FROM sets JOIN reachable USING (doc_id)
 GROUP BY doc_id
 """
 
-# Over a table named turns. It holds for roles without markers or line feeds, in conversations of one part.
+# Over a table named turns. It holds for roles without markers or line feeds.
 CHAT_AUDIT_SQL = r"""
 WITH filled AS (
     SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM turns
 ), ordered AS (
     SELECT *, row_number() OVER in_order AS place,
-        role = lag(role) OVER in_order AND (turn IS NULL) = (lag(turn) OVER in_order IS NULL) AS is_merged
+        role = lag(role) OVER in_order AND row_number() OVER in_order % 1024 <> 1 AS is_merged
     FROM filled
     WINDOW in_order AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)
 )

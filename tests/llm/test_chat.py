@@ -3,6 +3,7 @@
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from forecourt.llm.chat import END, START, format_chats, parse_chat, trained_texts
@@ -56,8 +57,17 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert_same_rows(audited, run_duckdb(CHAT_AUDIT_SQL, turns=arrow_table(TURNS, turns)))
 
 
+@pytest.mark.parametrize("numbers", [[None] * 7, [5] * 7, range(-3, 4), range(0, 7_000_000, 1_000_000)])
+def test_parts_are_full_and_bounded_however_the_turns_are_numbered(strained, numbers):
+    overlong = [(None, number, "user", text) for number, text in zip(numbers, "abccdef")]
+    turns = frame(strained, TURNS, overlong[::-1] + [(1, *turn[1:]) for turn in overlong[:3]])
+    parts = format_chats(turns, turns_per_part=3).withColumn("said", F.array_join(parse_chat(F.col("text")).text, ""))
+    found = {(row.conv_id, row.part): (row.said, row.text.count(START)) for row in parts.collect()}
+    assert found == {(None, 0): ("abc", 1), (None, 1): ("cde", 1), (None, 2): ("f", 1), (1, 0): ("abc", 1)}
+
+
 def test_a_huge_conversation_is_formatted_in_parts_that_lose_nothing(spark):
-    turns = [(1, number, ("user", "assistant")[number % 2], str(number)) for number in range(2500)]
+    turns = [(1, number, ("user", "assistant")[number // 3 % 2], str(number)) for number in range(2500)]
     assert tuples(format_chats(frame(spark, TURNS, turns)), "part") == [(0,), (1,), (2,)]
     expected = run_duckdb(CHAT_AUDIT_SQL, turns=arrow_table(TURNS, turns))
     assert_same_rows(audit_chats(frame(spark, TURNS, turns)), expected)
