@@ -24,12 +24,35 @@ def count_leading(items: Column, passes: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.slice(F.expr(_HALVING_STEPS), -n_steps, n_steps), F.lit(0), advance)
 
 
-def equal_range(items: Column, field: str, value: Column) -> Column:
-    """Of structs that are sorted by a field, those in which it has the given value; null if there are none."""
+def hash_index(items: Column, field: str) -> Column:
+    """The positions of an array's structs, dealt into buckets by the hash of a field, for ``positions_of``.
 
-    def starting_at(first: Column) -> Column:
-        is_repeated = F.get(items, first + 1)[field] == value
-        size = F.when(is_repeated, count_leading(items, lambda item: item[field] <= value) - first).otherwise(1)
-        return F.when(F.get(items, first)[field] == value, F.slice(items, first + 1, size))
+    ``items`` is referred to once per element, here and there, so it must be a plain column or a bound value.
+    """
+    n_buckets = F.array_size(items) + 1
 
-    return bind(count_leading(items, lambda item: item[field] < value), starting_at)
+    def entry(item: Column, position: Column) -> Column:
+        placed = F.struct(F.pmod(F.hash(item[field]), n_buckets).alias("bucket"), position.alias("position"))
+        return F.when(item[field].isNotNull(), placed)
+
+    def deal(entries: Column) -> Column:
+        def buckets_starting_at(place: Column) -> Column:
+            previous = F.coalesce(F.get(entries, place - 1).bucket, F.lit(-1))
+            return F.array_repeat(place, F.coalesce(F.get(entries, place).bucket, n_buckets) - previous)
+
+        def bucket(start: Column, stop: Column) -> Column:
+            return F.slice(entries, start + 1, stop - start).position
+
+        starts = F.flatten(F.transform(F.sequence(F.lit(0), F.array_size(entries)), buckets_starting_at))
+        return bind(starts, lambda at: F.zip_with(F.slice(at, 1, n_buckets), F.slice(at, 2, n_buckets), bucket))
+
+    return bind(F.sort_array(F.array_compact(F.transform(items, entry))), deal)
+
+
+def positions_of(value: Column, items: Column, field: str, index: Column) -> Column:
+    """The rising positions, from 0, of the structs whose field has this value. Null is found nowhere.
+
+    ``index`` is their bound ``hash_index``. The value must have the field's type, since hashes depend on it.
+    """
+    bucket = F.get(index, F.pmod(F.hash(value), F.array_size(index)))
+    return F.filter(bucket, lambda position: F.get(items, position)[field] == value)

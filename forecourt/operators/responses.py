@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.arrays import bind, equal_range
+from forecourt.functions.arrays import bind, hash_index, positions_of
 from forecourt.functions.json_text import (
     allow_repeated_names,
     has_null_element,
@@ -160,21 +160,22 @@ def typed_responses(responses: DataFrame, extras: Sequence[ExtraField] = ()) ->
 def pair_positions() -> Column:
     """The ``pos`` and ``station_pos`` of each pair in a row of ``typed_responses``, orphans included.
 
-    The stations' codes are sorted, and each price finds its own by binary search. Array functions copy whatever
-    they return, which is why positions stand in for the records until ``pair_rows``.
+    Each price finds its stations in a hash index of their codes. Array functions copy whatever they return,
+    which is why positions stand in for the records until ``pair_rows``.
     """
+    stations = F.col("stations")
 
-    def listed(code: Column, index: Column) -> Column:
-        return F.when(code.isNotNull(), F.struct(code.alias("code"), index.alias("station_pos")))
+    def pair_all(index: Column) -> Column:
+        def pairs(code: Column, pos: Column) -> Column:
+            def pair(partner: Column, otherwise: Column) -> Column:
+                return F.struct(pos.alias("pos"), F.coalesce(partner, otherwise).alias("station_pos"))
 
-    def pair_all(ordered: Column) -> Column:
-        def pair(code: Column, pos: Column) -> Column:
-            partners = F.coalesce(equal_range(ordered, "code", code)["station_pos"], F.lit([NO_STATION]))
-            return F.transform(partners, lambda partner: F.struct(pos.alias("pos"), partner.alias("station_pos")))
+            # Zipping pads the shorter array with nulls, so a price without partners still gets one pair.
+            return F.zip_with(positions_of(code, stations, "code", index), F.lit([NO_STATION]), pair)
 
-        return F.flatten(F.transform(F.col("prices.stationcode"), pair))
+        return F.flatten(F.transform(F.col("prices.stationcode"), pairs))
 
-    return bind(F.sort_array(F.array_compact(F.transform(F.col("stations.code"), listed))), pair_all)
+    return bind(hash_index(stations, "code"), pair_all)
 
 
 def pair_sides(pair: Column) -> tuple[Column, Column]:

@@ -1,8 +1,9 @@
 from datetime import date, datetime
+from random import Random
 
 from pyspark.sql import functions as F
 
-from forecourt.functions.arrays import bind, count_leading, equal_range
+from forecourt.functions.arrays import bind, count_leading, hash_index, positions_of
 from forecourt.functions.text import bare_code, postcode, tidy_address
 from forecourt.functions.times import dayfirst_time, hour_start, standard_time, week_start, whole_units
 from forecourt.operators.columns import flatten, keys_as_text
@@ -75,18 +76,26 @@ def test_keys_as_text_keeps_leading_zeros_significant(spark):
     assert tuples(frame(spark, "code STRING", [("7",), ("007",)]).join(numbers, "code")) == [("7",)]
 
 
-def test_binary_searches_agree_with_a_plain_scan_at_every_size(spark):
+def test_binary_search_agrees_with_a_plain_scan_at_every_size(spark):
     cases = [([n // 3 * 2 for n in range(size)], wanted) for size in range(18) for wanted in (None, *range(-1, 12))]
     rows = frame(spark, "numbers ARRAY<INT>, wanted INT", cases)
-    items = F.transform("numbers", lambda number, index: F.struct(number.alias("number"), index.alias("index")))
-    found = rows.select(
-        count_leading(F.col("numbers"), lambda number: number < F.col("wanted")),
-        bind(items, lambda bound: equal_range(bound, "number", F.col("wanted")))["index"],
-    )
-    assert list(map(tuple, found.collect())) == [
-        (
-            sum(wanted is not None and number < wanted for number in numbers),
-            [index for index, number in enumerate(numbers) if number == wanted] or None,
-        )
-        for numbers, wanted in cases
+    found = rows.select(count_leading(F.col("numbers"), lambda number: number < F.col("wanted")))
+    assert [count for (count,) in found.collect()] == [
+        sum(wanted is not None and number < wanted for number in numbers) for numbers, wanted in cases
+    ]
+
+
+def test_a_hash_index_agrees_with_a_plain_scan_at_every_size(spark):
+    random, values = Random(0), [None, "", *"abcdefgh"]
+    lists = [None, [None] * 3, *(random.choices(values, k=size) for size in range(30))]
+    cases = [(codes, wanted) for codes in lists for wanted in values]
+
+    def search(items):
+        return bind(hash_index(items, "code"), lambda index: positions_of(F.col("wanted"), items, "code", index))
+
+    items = F.transform("codes", lambda code: F.struct(code.alias("code")))
+    found = frame(spark, "codes ARRAY<STRING>, wanted STRING", cases).select(bind(items, search))
+    assert [positions for (positions,) in found.collect()] == [
+        codes and [position for position, code in enumerate(codes) if wanted is not None and code == wanted]
+        for codes, wanted in cases
     ]
