@@ -4,6 +4,9 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 All but the last return the columns of ``documents`` and no others. Given no rows, every stage returns none.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,8 @@ from forecourt.llm.mixing import mix_sources, repeat_copies
 from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.llm.tables import read_corpus_table
 from forecourt.llm.text_statistics import has_word, word_count
-from forecourt.sources.folders import output_folder
-from forecourt.sources.tables import save_table
+from forecourt.session import build_session
+from forecourt.sources.folders import exists, output_folder, rename
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -76,10 +79,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written as a Parquet table under ``output``, and reread."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to ``documents``. Each is written as a Parquet table under ``output``, and reread.
+
+    A table gets its stage's name only once it is complete. With ``resume``, the stages that an earlier run over the
+    same input has completed in ``output`` are not computed again. Without it they are an error; none is overwritten.
+    """
     folder = output_folder(spark, output, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        table = f"{folder}/{name}"
+        if not exists(spark, table):
+            # Any later table was made from other input than this stage is about to give.
+            resume, staging = False, f"{folder}/_staging_{name}_{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(staging)
+            rename(spark, staging, table)
+        elif not resume:
+            raise FileExistsError(f"{table} is left from an earlier run.")
+        docs = spark.read.parquet(table)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder that gets one table per stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an interrupted run completed")
+    arguments = parser.parse_args()
+    spark = build_session()
+    run(spark, arguments.data, arguments.output, arguments.resume)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{arguments.output}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()
