@@ -74,3 +74,32 @@ def test_all_but_the_last_stage_return_the_columns_of_documents(stages):
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert not any(run(spark, tmp_path, []).values())
+
+
+@pytest.fixture
+def run_stages(spark, tmp_path, monkeypatch):
+    """Runs the pipeline over the ids 1 and 2, with stages that each apply an SQL expression to the id."""
+    frame(spark, "doc_id BIGINT", [(1,), (2,)]).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def stage(expression):
+        return lambda spark, docs, sf_dir: docs.selectExpr(f"bigint({expression}) AS doc_id")
+
+    def run_stages(resume=False, **expressions):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage(sql)) for name, sql in expressions.items()])
+        return ids(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"), resume).collect())
+
+    return run_stages
+
+
+def test_a_run_that_failed_while_writing_resumes_at_that_stage(run_stages):
+    with pytest.raises(Exception, match="interrupted"):
+        run_stages(first="doc_id * 10", second="raise_error('interrupted')")
+    assert run_stages(resume=True, first="raise_error('computed again')", second="doc_id + 1") == {11: 1, 21: 1}
+
+
+def test_earlier_tables_are_neither_overwritten_nor_reused_when_stale(run_stages):
+    run_stages(last="doc_id")
+    with pytest.raises(FileExistsError):
+        run_stages(last="doc_id")
+    with pytest.raises(FileExistsError):
+        run_stages(resume=True, added="doc_id + 1", last="doc_id")
