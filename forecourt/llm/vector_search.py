@@ -22,6 +22,8 @@ ship_with_tasks(__name__)
 
 _FIRST_PASS_CANDIDATES_PER_NEIGHBOUR = 2
 _MAX_PARTITIONS = 100_000
+# In double precision, a block of so many vector components takes 32 MiB.
+_MAX_BLOCK_NUMBERS = 1 << 22
 
 
 def nearest_neighbours(
@@ -36,7 +38,7 @@ def nearest_neighbours(
 
     Every vector is indexed, and the miss rate holds whatever the data; the closer the neighbours, the fewer vectors
     are scored. Both sides are dealt by hash into blocks of about ``block_rows``, and every block of queries visits
-    every block of the index, so copies cause no skew.
+    every block of the index, so copies cause no skew. Long vectors get smaller blocks, which bounds a task's memory.
 
     Ties go to the smaller id. Rows take no part if their id is null, or their vector is null, empty, zero or holds
     a null or non-finite number. Only vectors of equal length are compared. An id that occurs in several rows is
@@ -72,7 +74,8 @@ def _visit_blocks(queries: DataFrame, vectors: DataFrame, search: Search, block_
     """What each query finds in each block of the index."""
 
     def count_blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("length").agg(F.ceil(F.count("*") / block_rows).alias(name))
+        room = F.least(F.lit(block_rows), F.ceil(_MAX_BLOCK_NUMBERS / F.col("length")))
+        return rows.groupBy("length").agg(F.ceil(F.count("*") / room).alias(name))
 
     blocks = count_blocks(queries, "n_query_blocks").join(count_blocks(vectors, "n_index_blocks"), "length")
     blocks = materialize(blocks)

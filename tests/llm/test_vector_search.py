@@ -37,6 +37,16 @@ def test_every_block_of_queries_meets_every_block_of_the_index(strained):
     assert_good_neighbours(nearest_neighbours(rows.where("vec_id < 200"), rows, block_rows=90), vectors, range(200))
 
 
+@pytest.mark.parametrize(("length", "n_blocks"), [(4, 1), (16, 4)])
+def test_longer_vectors_are_dealt_into_more_blocks(spark, monkeypatch, length, n_blocks):
+    monkeypatch.setattr(vector_search, "_MAX_BLOCK_NUMBERS", 400)
+    columns = "id BIGINT, vector ARRAY<DOUBLE>, length INT"
+    rows = frame(spark, columns, [(number, [1] * length, length) for number in range(100)])
+    query = frame(spark, f"{columns}, floor DOUBLE", [(0, [1] * length, length, -1)])
+    best_per_block = vector_search._visit_blocks(query, rows, Search(k=1), block_rows=1000, budget=np.inf)
+    assert best_per_block.count() == n_blocks
+
+
 @pytest.fixture(scope="module")
 def clustered():
     random = np.random.default_rng(0)
@@ -50,6 +60,22 @@ def test_on_clustered_vectors_a_search_scores_only_a_few(clustered):
     assert np.mean(hits) >= 0.95 and np.mean([result.n_scored for result in found]) < 30
 
 
+@pytest.mark.parametrize("trees", [1, 64])
+def test_an_ascent_that_cannot_stop_early_meets_every_vector_once(trees):
+    ids, vectors = np.arange(50), np.random.default_rng(0).standard_normal((50, 8))
+    found = PrefixForest(ids, vectors, Search(k=60, trees=trees)).find(ids, vectors, np.full(50, -np.inf))
+    assert [result.ids.tolist() for result in found] == np.argsort(-all_cosines(vectors))[:, :49].tolist()
+    assert {result.n_scored for result in found} == {49}
+
+
+def test_cosines_too_close_for_single_precision_are_told_apart():
+    random = np.random.default_rng(0)
+    ids, vectors = np.arange(300), random.standard_normal(64) + 1e-5 * random.standard_normal((300, 64))
+    cosines = all_cosines(vectors)
+    found = PrefixForest(ids, vectors, Search()).find(ids[:20], vectors[:20], np.sort(cosines[:20])[:, -6])
+    assert [result.ids.tolist() for result in found] == np.argsort(-cosines[:20])[:, :5].tolist()
+
+
 def test_close_neighbours_end_the_ascent_even_in_blocks_that_hold_none(spark, clustered, monkeypatch):
     visit, n_queries = vector_search._visit_blocks, []
 
