@@ -14,24 +14,28 @@ from forecourt.llm.text_statistics import has_word
 from forecourt.operators.joins import lookup
 from forecourt.sources.folders import materialize
 
+# From so many occurrences on, even a short line is taken for boilerplate rather than a chance repeat.
+MIN_COUNT = 10
+
 _RUNS = "array<struct<first_line: int, last_line: int>>"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_chars: int = 20, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, min_chars: int = 20, doc_id: str = "doc_id", text: str = "text", min_count: int = MIN_COUNT
 ) -> DataFrame:
     """Delete from each text the maximal runs of lines that also start earlier in the corpus, in order of id and line.
 
-    A run goes only if its lines hold ``min_chars`` characters or more, so a short line such as ``}`` goes only as part
-    of a longer run. Lines end at line feeds and are compared exactly, by a 128-bit hash. Blank lines are ignored when
-    runs are compared, and go with a run that surrounds them. The first occurrence of every line always stays.
+    A run goes if its lines hold ``min_chars`` characters or more, or if one of them occurs ``min_count`` times or more
+    in the corpus. So a common footer goes however short it is, and a rare short line only as part of such a run.
+    Lines end at line feeds and are compared exactly, by a 128-bit hash. Blank lines are ignored when runs are
+    compared, and go with a run that surrounds them. The first occurrence of every line always stays.
 
     Adds ``removed_runs``, the first and last line of each run, counted from 0, and ``n_removed_lines``.
 
     A null text stays null, and one that is deleted whole becomes empty. A null id comes last. Rows equal in id and
     text are one document and get the same result. Different texts under one id are ordered by their hashes.
     """
-    runs = repeated_runs(docs, min_chars, doc_id, text)
+    runs = repeated_runs(docs, min_chars, doc_id, text, min_count)
     runs = runs.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("first_line", "last_line"))).alias("runs"))
 
     def outputs(match: Column) -> dict[str, Column]:
@@ -46,13 +50,15 @@ def remove_repeated_lines(
     return attach(docs, document_key(doc_id, text), materialize(runs), outputs, join_unsorted)
 
 
-def repeated_runs(docs: DataFrame, min_chars: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_chars: int, doc_id: str = "doc_id", text: str = "text", min_count: int = MIN_COUNT
+) -> DataFrame:
     """The runs that ``remove_repeated_lines`` deletes: ``document``, ``first_line`` and ``last_line``.
 
     Runs may overlap, but none lies within another.
     """
-    stretches = _stretches(docs, doc_id, text).where(F.element_at("lines", -1).chars_after >= min_chars)
-    stretches = materialize(stretches)
+    stretches = _stretches(docs, doc_id, text, min_chars, min_count)
+    stretches = materialize(stretches.where(F.element_at("lines", -1).weight_after >= min_chars))
     distinct = stretches.groupBy(F.col("lines.symbol").alias("symbols")).agg(F.min("place").alias("first_place"))
     sequences = ranked(distinct, ["first_place"], "sequence")
 
@@ -74,13 +80,16 @@ def repeated_runs(docs: DataFrame, min_chars: int, doc_id: str = "doc_id", text:
     return (
         stretches.join(firsts, "place", "left")
         .select("place.document", F.inline(ends))
-        .where(F.col("last.chars_after") - F.col("first.chars_after") + F.col("first.chars") >= min_chars)
+        .where(F.col("last.weight_after") - F.col("first.weight_after") + F.col("first.weight") >= min_chars)
         .selectExpr("document", "first.number AS first_line", "last.number AS last_line")
     )
 
 
-def _stretches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Each unbroken stretch of recurring ``lines``, and the ``place`` where it starts."""
+def _stretches(docs: DataFrame, doc_id: str, text: str, min_chars: int, min_count: int) -> DataFrame:
+    """Each unbroken stretch of recurring ``lines``, and the ``place`` where it starts.
+
+    A line's ``weight`` is its length, raised to ``min_chars`` if it occurs ``min_count`` times or more.
+    """
     numbers = F.transform(F.split(text, "\n"), lambda line, index: F.struct(index.alias("number"), line.alias("text")))
     lines = materialize(
         docs.select(
@@ -91,18 +100,22 @@ def _stretches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         .where("index IS NOT NULL")
         .selectExpr("document", "index", "line.number", "length(line.text) AS chars", "unhex(md5(line.text)) AS hash")
     )
-    alphabet = lines.groupBy("hash").count().where("count > 1")
-    alphabet = materialize(alphabet.select("hash", F.monotonically_increasing_id().alias("symbol")))
+    # Repeated rows are one document, so they must not make its lines frequent.
+    short = lines.where(F.col("chars") < min_chars).distinct()
+    frequent = short.groupBy("hash").agg((F.count("*") >= min_count).alias("frequent")).where("frequent")
+    alphabet = lines.groupBy("hash").count().where("count > 1").join(frequent, "hash", "left")
+    alphabet = materialize(alphabet.select("hash", "frequent", F.monotonically_increasing_id().alias("symbol")))
 
     in_order = Window.partitionBy("document").orderBy("index")
     return (
         lookup(lines, alphabet, ["hash"])
-        .drop("hash")
+        .withColumn("weight", F.when(F.col("frequent"), min_chars).otherwise(F.col("chars")))
+        .drop("hash", "frequent", "chars")
         .distinct()
         .withColumn("stretch", F.col("index") - F.row_number().over(in_order))
-        .withColumn("chars_after", F.sum("chars").over(Window.partitionBy("document", "stretch").orderBy("index")))
+        .withColumn("weight_after", F.sum("weight").over(Window.partitionBy("document", "stretch").orderBy("index")))
         .groupBy("document", "stretch")
-        .agg(F.sort_array(F.collect_list(F.struct("number", "symbol", "chars", "chars_after"))).alias("lines"))
+        .agg(F.sort_array(F.collect_list(F.struct("number", "symbol", "weight", "weight_after"))).alias("lines"))
         .select(F.struct("document", "stretch").alias("place"), "lines")
     )
 

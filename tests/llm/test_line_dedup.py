@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import pairwise
 from os.path import commonprefix
 from random import Random
@@ -30,8 +31,9 @@ def sequences(spark):
     return frame(spark, "sequence BIGINT, symbols ARRAY<BIGINT>", list(enumerate(SEQUENCES)))
 
 
-def without_repeats(texts: list[str | None], min_chars: int) -> list[tuple[int, str | None, int]]:
+def without_repeats(texts: list[str | None], min_chars: int, min_count: int = 10) -> list[tuple[int, str | None, int]]:
     """Compare the lines from every position with those from every earlier one."""
+    counts = Counter(line for text in texts for line in (text or "").split("\n"))
     earlier, results = {}, []
     for doc_id, text in enumerate(texts):
         lines = (text or "").split("\n")
@@ -40,7 +42,7 @@ def without_repeats(texts: list[str | None], min_chars: int) -> list[tuple[int,
             suffix = [lines[number] for number in numbers[start:]]
             rivals = earlier.setdefault(suffix[0], [])
             run = max((commonprefix([suffix, rival]) for rival in rivals), key=len, default=[])
-            if run and sum(map(len, run)) >= min_chars:
+            if run and (sum(map(len, run)) >= min_chars or max(map(counts.get, run)) >= min_count):
                 doomed.update(range(numbers[start], numbers[start + len(run) - 1] + 1))
             rivals.append(suffix)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in doomed)
@@ -71,7 +73,19 @@ def test_a_short_line_goes_only_within_a_longer_run(spark):
     assert [list(map(tuple, row.removed_runs)) for row in result] == [[], [(2, 4)], []]
 
 
-def test_dense_repeats_and_a_hot_line_match_brute_force(strained):
+def test_a_frequent_short_line_goes_between_unique_lines_and_a_rare_one_stays(spark):
+    texts = [f"Home\nfirst {number}\nAd\nsecond {number}\n{'Yes.' if number else 'No.'}" for number in range(10)]
+    expected = [(0, texts[0]), *((number, f"first {number}\nsecond {number}\nYes.") for number in range(1, 10))]
+    assert tuples(remove_repeated_lines(documents(spark, texts)), "doc_id", "text") == expected
+
+
+def test_repeated_rows_do_not_make_a_short_line_frequent(spark):
+    rows = [(1, "one\nYes.")] * 10 + [(2, "two\nYes.")]
+    assert tuples(remove_repeated_lines(documents(spark, rows)), "doc_id", "text") == rows
+
+
+@pytest.mark.parametrize("min_count", [10, 10_000])
+def test_dense_repeats_and_a_hot_line_match_brute_force(strained, min_count):
     random = Random(1)
     lines = ["footer"] * 6 + ["", " ", "a", "bb", "é🚗é", "a\r", "a somewhat longer line"]
     texts = [
@@ -79,8 +93,8 @@ def test_dense_repeats_and_a_hot_line_match_brute_force(strained):
         for _ in range(120)
     ]
     texts += texts[:5] * 10 + ODD_TEXTS * 2
-    result = remove_repeated_lines(documents(strained, texts), min_chars=9)
-    assert tuples(result, "doc_id", "text", "n_removed_lines") == without_repeats(texts, 9)
+    result = remove_repeated_lines(documents(strained, texts), min_chars=9, min_count=min_count)
+    assert tuples(result, "doc_id", "text", "n_removed_lines") == without_repeats(texts, 9, min_count)
 
 
 def test_null_ids_repeated_rows_long_texts_and_clashing_columns(spark):
