@@ -24,6 +24,7 @@ END = "<|im_end|>\n"
 ROLE_BREAK = "<|im_break|>"
 
 _SPANS = "array<struct<start: int, length: int>>"
+_EDGE_ROLES = ("role_before", "role_after")
 
 
 def format_chats(
@@ -33,7 +34,8 @@ def format_chats(
 
     ``loss_spans`` gives the start, from 0, and the length, in code points, of each text of a trained role.
     A conversation takes one row per ``turns_per_part`` turns, however they are numbered, so that a huge one is spread
-    over many tasks. Its parts, from 0, hold all its turns. Each is well-formed by itself: a cut closes the message.
+    over many tasks. Its parts, from 0, join to exactly the uncut text: a message stays open across a cut, and the next
+    part then starts with the separator. Spans count from the start of their part.
 
     A null role or text is empty. Turns with the same number sort by role and text, and repeated rows all stay.
     Turns without a number come last. Rows without a ``conv_id`` are one conversation. Other columns are ignored.
@@ -45,9 +47,11 @@ def format_chats(
     parts = (
         _with_parts(turns.select(group_key(F.col("conv_id")).alias("chat"), turn.alias("turn")), turns_per_part)
         .groupBy(F.col("chat.value").alias("conv_id"), "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), *(F.max(name).alias(name) for name in _EDGE_ROLES))
+        .where(F.size("turns") > 0)
     )
-    pieces = F.flatten(F.transform(bind(F.col("turns"), _merge_turns), lambda message: _pieces(message, trained_roles)))
+    messages = bind(F.col("turns"), lambda turns: _merge_turns(turns, *map(F.col, _EDGE_ROLES)))
+    pieces = F.flatten(F.transform(messages, lambda message: _pieces(message, trained_roles)))
     text = F.array_join(F.transform("pieces", lambda piece: F.concat(piece.opening, piece.body, piece.closing)), "")
     return with_computed(parts, "pieces", pieces).select(
         "conv_id", "part", text.alias("text"), _loss_spans(F.col("pieces")).alias("loss_spans")
@@ -55,14 +59,21 @@ def format_chats(
 
 
 def parse_chat(formatted: Column) -> Column:
-    """The turns of a formatted text as they were before merging and escaping: an array of ``role`` and ``text``."""
+    """The turns of a formatted text as they were before merging and escaping: an array of ``role`` and ``text``.
+
+    If a part is read alone, the turns that continue a message of the part before it have a null role.
+    """
+
+    def turn(role: Column, text: Column) -> Column:
+        return F.struct(role.alias("role"), unescape(text).alias("text"))
 
     def turns_of(message: Column) -> Column:
-        header_end = F.instr(message, "\n")
+        has_header = ~message.startswith(SEPARATOR)
+        header_end = F.when(has_header, F.instr(message, "\n")).otherwise(len(SEPARATOR))
         role = F.substring(message, len(START) + 1, header_end - (len(START) + 1))
-        role = unescape(F.replace(role, F.lit(ROLE_BREAK), F.lit("\n")))
+        role = F.when(has_header, unescape(F.replace(role, F.lit(ROLE_BREAK), F.lit("\n"))))
         texts = F.split(F.substr(message, header_end + 1), re.escape(SEPARATOR))
-        return F.transform(texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text")))
+        return bind(role, lambda role: F.transform(texts, lambda text: turn(role, text)))
 
     return F.flatten(F.transform(F.array_remove(F.split(formatted, re.escape(END)), ""), turns_of))
 
@@ -81,19 +92,32 @@ def unescape(text: Column) -> Column:
 
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Give each ``turn`` of a ``chat`` its ``part``. Only the turns of overlong chats need a distributed sort."""
+    """Give each ``turn`` of a ``chat`` its ``part``. Only the turns of overlong chats need a distributed sort.
+
+    Further rows, without a turn, tell a part the ``role_before`` its first turn and the ``role_after`` its last.
+    """
     overlong = materialize(turns.groupBy("chat").count().where(F.col("count") > turns_per_part).select("chat"))
-    first_part = F.lit(0).cast("long")
+    only_part = {"part": F.lit(0).cast("long"), **dict.fromkeys(_EDGE_ROLES, F.lit(None).cast("string"))}
     if overlong.isEmpty():
-        return turns.withColumn("part", first_part)
+        return turns.withColumns(only_part)
     ordered = numbered(lookup(turns, overlong, ["chat"], "left_semi"), ["chat", "turn"], "place")
     starts = materialize(ordered.groupBy("chat").agg(F.min("place").alias("start")))
-    cut = lookup(ordered, starts, ["chat"]).selectExpr("chat", "turn", f"(place - start) div {turns_per_part:d}")
-    return lookup(turns, overlong, ["chat"], "left_anti").withColumn("part", first_part).union(cut)
+    cut = lookup(ordered, starts, ["chat"]).selectExpr(
+        "chat", "turn", f"(place - start) div {turns_per_part:d} AS part", f"(place - start) % {turns_per_part:d} AS at"
+    )
+    lasts = cut.where(F.col("at") == turns_per_part - 1).selectExpr("chat", "part + 1 part", "turn.role role_before")
+    firsts = cut.where(F.col("at") == 0).selectExpr("chat", "part - 1 part", "turn.role role_after")
+    rows = lookup(turns, overlong, ["chat"], "left_anti").withColumns(only_part)
+    for more in (cut.drop("at"), lasts, firsts):
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    return rows
 
 
-def _merge_turns(turns: Column) -> Column:
-    """Each message's ``role`` and ``texts``. The aggregate's state is copied at every step, so it holds no text."""
+def _merge_turns(turns: Column, role_before: Column, role_after: Column) -> Column:
+    """Each message's ``role`` and ``texts``, and whether it ``opens`` and ``closes`` within these turns.
+
+    The aggregate's state is copied at every step, so it holds no text.
+    """
 
     def note_opening(firsts: Column, index: Column) -> Column:
         goes_on = F.get(turns, index - 1).role == F.get(turns, index).role
@@ -101,8 +125,13 @@ def _merge_turns(turns: Column) -> Column:
 
     def messages(firsts: Column) -> Column:
         def message(first: Column, number: Column) -> Column:
-            merged = F.slice(turns, first + 1, F.coalesce(F.get(firsts, number + 1), F.size(turns)) - first)
-            return F.struct(F.get(turns, first).role.alias("role"), merged.text.alias("texts"))
+            role, stop = F.get(turns, first).role, F.coalesce(F.get(firsts, number + 1), F.size(turns))
+            return F.struct(
+                role.alias("role"),
+                F.slice(turns, first + 1, stop - first).text.alias("texts"),
+                ((first > 0) | ~role.eqNullSafe(role_before)).alias("opens"),
+                ((stop < F.size(turns)) | ~role.eqNullSafe(role_after)).alias("closes"),
+            )
 
         return F.transform(firsts, message)
 
@@ -115,9 +144,9 @@ def _pieces(message: Column, trained_roles: Sequence[str]) -> Column:
     return F.transform(
         message.texts,
         lambda text, index: F.struct(
-            F.when(index == 0, header).otherwise(SEPARATOR).alias("opening"),
+            F.when(message.opens & (index == 0), header).otherwise(SEPARATOR).alias("opening"),
             escape(text).alias("body"),
-            F.when(index == F.size(message.texts) - 1, END).otherwise("").alias("closing"),
+            F.when(message.closes & (index == F.size(message.texts) - 1), END).otherwise("").alias("closing"),
             message.role.isin(list(trained_roles)).alias("trained"),
         ),
     )

@@ -33,8 +33,7 @@ CHAT_AUDIT_SQL = r"""
 WITH filled AS (
     SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM turns
 ), ordered AS (
-    SELECT *, row_number() OVER in_order AS place,
-        role = lag(role) OVER in_order AND row_number() OVER in_order % 1024 <> 1 AS is_merged
+    SELECT *, row_number() OVER in_order AS place, role = lag(role) OVER in_order AS is_merged
     FROM filled
     WINDOW in_order AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)
 )

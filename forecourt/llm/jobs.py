@@ -109,24 +109,23 @@ def audit_chats(turns: DataFrame) -> DataFrame:
 
     SHA-256 cannot be computed in pieces, so this audit, unlike the formatting, gathers each conversation whole.
     """
-    parts = with_computed(chat.format_chats(turns), "turns", chat.parse_chat(F.col("text")))
+    parts = chat.format_chats(turns)
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     read_back = F.struct(
         F.isnull("part").alias("is_last"),
         "part",
-        F.array_join(lines, "").alias("transcript"),
+        "text",
         F.array_join(chat.trained_texts(F.col("text"), F.col("loss_spans")), "").alias("trained"),
     )
     conversations = parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.sort_array(F.collect_list(read_back)).alias("parts"),
     )
-    transcript, trained = (F.array_join(F.col("parts")[name], "") for name in ("transcript", "trained"))
-    return conversations.select(
+    text, trained = (F.array_join(F.col("parts")[name], "") for name in ("text", "trained"))
+    return with_computed(conversations, "turns", chat.parse_chat(text)).select(
         "conv_id",
-        "n_turns",
-        F.sha2(transcript, 256).alias("turns_sha256"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length(trained).cast("long").alias("loss_chars"),
         F.sha2(trained, 256).alias("loss_sha256"),
         "formatted_chars",

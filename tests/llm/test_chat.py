@@ -63,7 +63,19 @@ def test_parts_are_full_and_bounded_however_the_turns_are_numbered(strained, num
     turns = frame(strained, TURNS, overlong[::-1] + [(1, *turn[1:]) for turn in overlong[:3]])
     parts = format_chats(turns, turns_per_part=3).withColumn("said", F.array_join(parse_chat(F.col("text")).text, ""))
     found = {(row.conv_id, row.part): (row.said, row.text.count(START)) for row in parts.collect()}
-    assert found == {(None, 0): ("abc", 1), (None, 1): ("cde", 1), (None, 2): ("f", 1), (1, 0): ("abc", 1)}
+    assert found == {(None, 0): ("abc", 1), (None, 1): ("cde", 0), (None, 2): ("f", 0), (1, 0): ("abc", 1)}
+
+
+@pytest.mark.parametrize("turns_per_part", [1, 3])
+def test_parts_join_to_the_uncut_text_and_mask(spark, turns_per_part):
+    roles = ["user", "user", *["assistant"] * 7, "user", None, "", "", "user", "assistant"]
+    turns = frame(spark, TURNS, [(None, number, role, f"<|{number}\n🚗") for number, role in enumerate(roles)])
+    (uncut,) = format_chats(turns).collect()
+    text, spans = "", []
+    for part in format_chats(turns, turns_per_part=turns_per_part).orderBy("part").collect():
+        spans += [(len(text) + start, length) for start, length in part.loss_spans]
+        text += part.text
+    assert (text, spans) == (uncut.text, list(map(tuple, uncut.loss_spans)))
 
 
 def test_a_huge_conversation_is_formatted_in_parts_that_lose_nothing(spark):
