@@ -23,7 +23,7 @@ from forecourt.streaming.publisher import (
     published_records,
 )
 from forecourt.streaming.quarantine import Quarantine, rejects_of
-from forecourt.streaming.relay import PAUSE_SECONDS, Relay, TopicRecorder
+from forecourt.streaming.relay import PAUSE_SECONDS, Relay, TopicRecorder, relay_to_folder
 from forecourt.streaming.republisher import Republisher
 from forecourt.streaming.subscriber import Subscriber
 
@@ -239,8 +239,13 @@ def stream_broker_relay(
 
 
 def relay_backlog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Relay a whole message log as ``stream_broker_relay`` does, but without pauses, to fill a new destination."""
-    return stream_broker_relay(spark, data_dir, output, pause_seconds=0.0)
+    """Relay a whole message log to a Parquet folder without pauses, subscribe there, and return what arrives."""
+    folder = output_folder(spark, output, "relay")
+    messages = stream_table(spark, data_dir, "topic_messages")
+    delivered = relay_to_folder(messages, f"{folder}/delivered", f"{folder}/delivery_checkpoint")
+    recorder = TopicRecorder(spark, f"{folder}/received")
+    recorder.catch_up(delivered.where(F.col("topic") == TOPIC))
+    return recorder.digests()
 
 
 def _poll(spark: SparkSession, data_dir: str, output: str | None, instalments: int, max_batches: int) -> RecordedPoller:

@@ -1,4 +1,4 @@
-"""Between message logs and an outside broker."""
+"""Between message logs and an outside broker or a shared folder."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -46,6 +46,17 @@ class Relay(StreamJob):
         lanes.select(*self.sequence, "topic", "payload").foreachPartition(send)
 
 
+def relay_to_folder(messages: DataFrame, destination: str, checkpoint: str) -> DataFrame:
+    """Deliver what a stream of messages holds now to a Parquet folder, once each, and return that folder as a stream.
+
+    There is no pace, and the order is in ``msg_id`` alone, so the messages of one key need not share a task.
+    """
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    writer = messages.select("msg_id", "topic", now.alias("received_at"), "payload").writeStream
+    writer.trigger(availableNow=True).start(destination, "parquet", checkpointLocation=checkpoint).awaitTermination()
+    return messages.sparkSession.readStream.schema(RECEIVED_SCHEMA).parquet(destination)
+
+
 class TopicRecorder(StreamJob):
     """Lands a subscription in the ``messages`` log, where it can be read as often as needed."""
 

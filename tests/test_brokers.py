@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.plans.publishing import stream_broker_relay
+from forecourt.plans.publishing import relay_backlog, stream_broker_relay
 from forecourt.sources.brokers import MqttBroker
 from forecourt.streaming.relay import Relay, TopicRecorder
 from tests.support import frame, message, tuples, write_tables
@@ -79,6 +79,17 @@ def test_the_spool_shows_each_message_as_it_is_sent(spark, tmp_path):
     assert len(times) >= 4 and times[-1] - times[0] >= 0.25
 
 
+def test_a_backlog_on_one_key_is_written_by_several_tasks_and_only_once(spark, tmp_path):
+    backlog = frame(spark, "topic_messages", [message(number, b"{}") for number in range(40)])
+    backlog.repartition(4).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    for _ in range(2):
+        arrived = relay_backlog(spark, str(tmp_path), str(tmp_path / "job"))
+        assert tuples(arrived, "msg_id") == [(number,) for number in range(40)]
+    delivered = tmp_path / "job" / "delivered"
+    assert len({file.name.split("-")[1] for file in delivered.glob("part-*")}) > 1
+    assert spark.read.parquet(str(delivered)).count() == 40
+
+
 def test_messages_pass_through_an_mqtt_client_both_ways(spark, tmp_path, broker):
     relay = Relay(spark, str(tmp_path / "relay"), broker, "topic", pause_seconds=0)
     relay.backfill(frame(spark, "topic_messages", MESSAGES), "msg_id")
