@@ -68,7 +68,8 @@ def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_responses(read_table(spark, data_dir, "feed_responses"))
     parsed = materialize(parsed.select(*POLL_COLUMNS, "stations", "prices"))
     stations = response_stations(parsed).withColumnRenamed("code", "stationcode")
-    pairs = response_prices(parsed).join(stations, ["poll_id", "stationcode"])
+    # The planner sizes an exploded array like a single row, and so would broadcast a side however large it is.
+    pairs = response_prices(parsed).join(stations.hint("merge"), ["poll_id", "stationcode"])
     return pairs.select(*ARRIVAL, "station_pos", *PRICE_FIELDS, *STATION_DETAILS)
 
 
