@@ -1,9 +1,9 @@
 """The cleaned report archive, kept right when station details arrive late."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.cleaning import KEPT, label_reports
+from forecourt.operators.cleaning import KEPT, SITE_KEY, label_reports
 from forecourt.operators.joins import lookup
 from forecourt.schemas import ARRIVAL, PRICE_FIELDS, RECORD_SCHEMA, STATION_DETAILS, STATION_DETAILS_SCHEMA
 from forecourt.sources.batch_log import SEED_BATCH
@@ -16,7 +16,7 @@ _REPORT_SCHEMA = f"poll_id BIGINT, pos BIGINT, {RECORD_SCHEMA}, outcome STRING,
 class CleanedArchive:
     """Every report with its station and outcome. It is in ``clean`` or in ``rejects``, and moves in a single write.
 
-    A correction judges again only the polls that name a changed station, and writes only the reports that differ.
+    A correction judges again only the reports of changed stations and their twins, and writes only those that differ.
     Repeat one that was cut short.
     """
 
@@ -28,20 +28,18 @@ class CleanedArchive:
         """Clean the reports with these stations, one per ``code``. Only the first call counts."""
         self._stations.upsert(SEED_BATCH, stations)
         if not self._reports.has(SEED_BATCH):
-            labelled = self._label(reports.select(*ARRIVAL, *PRICE_FIELDS))
+            labelled = _label(reports.select(*ARRIVAL, *PRICE_FIELDS), self._stations.read())
             self._reports.upsert(SEED_BATCH, labelled.withColumn("old_outcome", F.lit(None)))
 
     def correct(self, stations: DataFrame) -> DataFrame:
         """Apply newer details, one row per ``code``, and return the reports whose outcome or clean row changes."""
         version = self._reports.next_batch_id()
         self._stations.upsert(version, stations.select("code", *STATION_DETAILS).subtract(self._stations.read(version)))
-        changed = self._stations.upserted(version).selectExpr("code AS stationcode")
-        polls = lookup(self._reports.upserted(SEED_BATCH), changed, ["stationcode"], "left_semi").select("poll_id")
-        before = self._reports.read(version, matching=materialize(polls.distinct())).select(
-            *ARRIVAL, *PRICE_FIELDS, F.col("outcome").alias("old_outcome"), _details().alias("old_details")
-        )
-        differs = (F.col("outcome") != F.col("old_outcome")) | (_details() != F.col("old_details"))
-        self._reports.upsert(version, self._label(before).where(differs))
+        affected = materialize(self._affected_stations(version))
+        codes = affected.selectExpr("code AS stationcode")
+        before = self._reports.read(version, matching=codes, without=[*STATION_DETAILS, "old_outcome"])
+        after = _label(materialize(before.withColumnRenamed("outcome", "old_outcome")), affected)
+        self._reports.upsert(version, after.where(F.col("is_changed") | (F.col("outcome") != F.col("old_outcome"))))
 
         was_kept, is_kept = F.col("old_outcome") == KEPT, F.col("outcome") == KEPT
         action = (
@@ -60,9 +58,13 @@ class CleanedArchive:
     def rejects(self) -> DataFrame:
         return self._reports.read().where(F.col("outcome") != KEPT).drop("old_outcome")
 
-    def _label(self, reports: DataFrame) -> DataFrame:
-        return label_reports(reports, materialize(self._stations.read().withColumn("stationcode", F.col("code"))))
+    def _affected_stations(self, version: int) -> DataFrame:
+        """The stations that a version changed, marked ``is_changed``, and the others at the sites they left or took."""
+        changed, earlier = self._stations.upserted(version), materialize(self._stations.read(version))
+        sites = earlier.join(changed, "code", "left_semi").unionByName(changed).select(*SITE_KEY).distinct()
+        twins = lookup(earlier, sites, SITE_KEY, "left_semi").join(changed, "code", "left_anti")
+        return changed.withColumn("is_changed", F.lit(True)).unionByName(twins.withColumn("is_changed", F.lit(False)))
 
 
-def _details() -> Column:
-    return F.struct(*STATION_DETAILS)
+def _label(reports: DataFrame, stations: DataFrame) -> DataFrame:
+    return label_reports(reports, materialize(stations.withColumn("stationcode", F.col("code"))))

@@ -21,8 +21,10 @@ from forecourt.operators.timeline import Timeline, running_min
 from forecourt.schemas import KEY, PRICE_FIELDS, RECORD_FIELDS, ExtraField, sql_type
 from forecourt.sources.folders import materialize
 
+# Stations that are equal in these columns are twins: codes for one site.
+SITE_KEY = ("brand", "stationid", "address")
 # Rows that are equal in these columns are duplicates.
-DUPLICATE_KEY = ("brand", "stationid", "address", "fueltype", "lastupdated")
+DUPLICATE_KEY = (*SITE_KEY, "fueltype", "lastupdated")
 KEPT = "kept"
 
 

@@ -58,13 +58,15 @@ class KeyedTable:
         """True if nothing was upserted, or nothing before the given batch."""
         return not self._upserts.batch_ids(before)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, without: Sequence[str] = ()
+    ) -> DataFrame:
         """The current rows, or those that were current before the given batch.
 
-        ``matching`` holds the wanted values of some key columns, those of the partition among them.
-        Only their partitions are opened.
+        ``matching`` holds the wanted values of some columns that never change for a key, those of the partition
+        among them. Only their partitions are opened. The columns in ``without`` are neither read nor shuffled.
         """
-        rows = self._rows(before, self._partitions_of(matching, before))
+        rows = self._rows(before, self._partitions_of(matching, before)).drop(*without)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
         return self._current(rows).drop("_batch_id")

@@ -1,9 +1,36 @@
 """What the jobs broadcast, shuffle and compute again, all of which grows with the archive."""
 
+from forecourt.analytics import cleaned_archive
+from forecourt.operators.cleaning import label_reports
 from forecourt.plans.ingest_steps import join_inner
-from tests.support import physical_plan
+from forecourt.schemas import STATION_DETAILS_SCHEMA
+from tests.support import frame, physical_plan, report, tuples
+
+
+def stations_at(spark, **addresses):
+    rows = [(code, "B", "", "Alpha", "name", address, True, -33.0, 151.0) for code, address in addresses.items()]
+    return frame(spark, f"code STRING, {STATION_DETAILS_SCHEMA}", rows)
+
+
+def one_poll(spark, *codes):
+    return frame(spark, "price_reports", [report(1, pos, code, "R91", 150) for pos, code in enumerate(codes)] * 2)
 
 
 def test_exploded_responses_are_never_broadcast(spark, awkward_dir):
     pairs = join_inner(spark, awkward_dir)
     assert pairs.collect() and "Broadcast" not in physical_plan(pairs)
+
+
+def test_a_correction_judges_only_the_sites_that_a_station_left_or_took(spark, tmp_path, monkeypatch):
+    archive, judged = cleaned_archive.CleanedArchive(spark, str(tmp_path)), []
+    stations = stations_at(spark, mover="1 ST", left="1 ST", joined="2 ST", apart="3 ST")
+    archive.build(one_poll(spark, "mover", "left", "joined", "apart"), stations)
+
+    def recording(reports, stations):
+        judged.extend(tuples(reports, "stationcode"))
+        return label_reports(reports, stations)
+
+    monkeypatch.setattr(cleaned_archive, "label_reports", recording)
+    corrected = archive.correct(stations_at(spark, mover="2 ST", apart="3 ST"))
+    assert tuples(corrected, "pos", "action") == [(0, "refreshed"), (1, "recovered"), (2, "withdrawn")]
+    assert judged == [("joined",), ("left",), ("mover",)]
