@@ -17,8 +17,9 @@ from forecourt.functions.times import dayfirst_time, standard_time
 from forecourt.operators.dedup import earliest
 from forecourt.operators.joins import lookup
 from forecourt.operators.responses import PAIR_ORDER, pair_positions, pair_rows, pair_sides, typed_responses
+from forecourt.operators.skew import find_hot_keys
 from forecourt.operators.timeline import Timeline, running_min
-from forecourt.schemas import KEY, PRICE_FIELDS, RECORD_FIELDS, ExtraField, sql_type
+from forecourt.schemas import KEY, PRICE_FIELDS, RECORD_FIELDS, STATION_DETAILS, ExtraField, sql_type
 from forecourt.sources.folders import materialize
 
 # Stations that are equal in these columns are twins: codes for one site.
@@ -80,27 +81,44 @@ def with_parsed_time(rows: DataFrame, strict: bool = False) -> DataFrame:
     return rows.withColumn("lastupdated", F.coalesce(standard_time(text), complaint) if strict else standard_time(text))
 
 
-def label_outcomes(rows: DataFrame, duplicates: Timeline) -> DataFrame:
+def label_outcomes(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Keep every row, and name the rule that removes it in ``outcome``.
 
     The outcome is ``orphan`` (null ``code``), ``incomplete``, ``duplicate``, ``not_positive`` or ``kept``.
-    ``duplicates`` groups and orders the rows for the second rule, and ``duplicate_of`` holds the order
-    columns of the row that hides a duplicate.
+    Each row comes with ``_first``, the ``order`` columns of the first complete row among its duplicates.
+    That becomes ``duplicate_of`` for a row that it hides.
     """
-    complete, position = is_complete(rows, RECORD_FIELDS), F.struct(*duplicates.order)
-    outcome = _outcome(F.col("code"), complete, position != F.col("_first"), F.col("price"))
+    repeats = F.struct(*order) != F.col("_first")
     return (
-        duplicates.scan(rows, _first=running_min(F.when(complete, position)))
-        .withColumn("outcome", outcome)
+        rows.withColumn("outcome", _outcome(F.col("code"), is_complete(rows, RECORD_FIELDS), repeats, F.col("price")))
         .withColumn("duplicate_of", F.when(F.col("outcome") == "duplicate", F.col("_first")))
         .drop("_first")
     )
 
 
 def label_reports(reports: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each distinct report with its ``outcome`` and its row of ``stations``, which has one per ``stationcode``."""
-    duplicates = Timeline.of(lookup(reports, stations, ["stationcode"], "left"), ["poll_id", *DUPLICATE_KEY], ["pos"])
-    return label_outcomes(lookup(reports.distinct(), stations, ["stationcode"], "left"), duplicates)
+    """Each distinct report with its ``outcome`` and its row of ``stations``, which has one per ``stationcode``.
+
+    While duplicates are sought, one code stands in for the details of a site. The details join after the last shuffle.
+    """
+    sited = lookup(reports, _twins(stations), ["stationcode"], "left")
+    sited = sited.withColumn("_site", F.coalesce("_site", "stationcode"))
+    keys = ["poll_id", "_site", *(name for name in DUPLICATE_KEY if name not in SITE_KEY)]
+    if find_hot_keys(sited, keys) is None:
+        # Copies lie in the same group, so one shuffle serves both to drop them and to find the duplicates.
+        sited, duplicates = sited.repartition(*keys), Timeline(keys, ["pos"])
+    else:
+        duplicates = Timeline.of(sited, keys, ["pos"])
+    first = running_min(F.when(is_complete(sited, PRICE_FIELDS), F.struct(*duplicates.order)))
+    scanned = duplicates.scan(sited.distinct(), _first=first).drop("_site")
+    return label_outcomes(lookup(scanned, stations, ["stationcode"], "left", like=reports), duplicates.order)
+
+
+def _twins(stations: DataFrame) -> DataFrame:
+    """The complete stations that share a site with a complete one of a lesser code, the least of which is ``_site``."""
+    complete = stations.where(is_complete(stations, ["stationcode", *STATION_DETAILS])).select("stationcode", *SITE_KEY)
+    named = Timeline.of(complete, SITE_KEY, ["stationcode"]).scan(complete, _site=running_min(F.col("stationcode")))
+    return materialize(named.where("stationcode <> _site").select("stationcode", "_site"))
 
 
 def label_responses(responses: DataFrame, extras: Sequence[ExtraField] = ()) -> DataFrame:

@@ -11,17 +11,20 @@ from forecourt.operators.skew import find_hot_keys, fits_broadcast
 from forecourt.operators.timeline import Timeline, last_known, running_min
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join facts to a dimension with few rows per key: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     A dimension under the session's broadcast threshold is broadcast. A larger one is joined by a
     shuffle, in which the facts of hot keys are salted and only those keys' dimension rows are repeated.
+    Finding those keys computes the facts once more, unless ``like`` is a cheaper frame with about the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot keep unmatched dimension rows, as a {how!r} join would.")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    hot = find_hot_keys(facts, on)
+    hot = find_hot_keys(facts if like is None else like, on)
     if hot is None:
         return facts.join(dimension, list(on), how)
     # Unlike a random salt, this one is the same when a task is retried. The partition separates exact copies.

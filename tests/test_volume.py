@@ -1,5 +1,7 @@
 """What the jobs broadcast, shuffle and compute again, all of which grows with the archive."""
 
+from pyspark.sql import functions as F
+
 from forecourt.analytics import cleaned_archive
 from forecourt.operators.cleaning import label_reports
 from forecourt.plans.ingest_steps import join_inner
@@ -34,3 +36,18 @@ def test_a_correction_judges_only_the_sites_that_a_station_left_or_took(spark, t
     corrected = archive.correct(stations_at(spark, mover="2 ST", apart="3 ST"))
     assert tuples(corrected, "pos", "action") == [(0, "refreshed"), (1, "recovered"), (2, "withdrawn")]
     assert judged == [("joined",), ("left",), ("mover",)]
+
+
+def test_reports_are_labelled_in_one_shuffle_without_their_station_details(spark):
+    stations = stations_at(spark, a="1 ST", b="1 ST", c="1 ST").withColumn("stationcode", F.col("code"))
+    stations = stations.withColumn("name", F.when(F.col("code") != "a", F.col("name")))
+    labelled = label_reports(one_poll(spark, "a", "c", "b", "unknown", None), stations)
+    shuffles = [line for line in physical_plan(labelled).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "address" not in shuffles[0]
+    assert tuples(labelled, "pos", "outcome") == [*enumerate(["incomplete", "kept", "duplicate", "orphan", "orphan"])]
+
+
+def test_a_site_that_floods_one_poll_keeps_its_first_report(strained):
+    stations = stations_at(strained, a="1 ST", b="1 ST").withColumn("stationcode", F.col("code"))
+    labelled = label_reports(one_poll(strained, *"ba" * 30), stations).selectExpr("pos", "duplicate_of.pos AS first")
+    assert tuples(labelled) == [(0, None), *((pos, 0) for pos in range(1, 60))]
