@@ -4,6 +4,7 @@ Samples and size estimates only decide where rows go. Results never depend on th
 """
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 HOT_KEY_SETTING = "spark.forecourt.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+TASK_BYTES_SETTING = "spark.forecourt.taskBytes"
+DEFAULT_TASK_BYTES = "16m"
+
 # JSON and CSV compress so well that this much of them is already enough parsing for a task.
 TEXT_BYTES_PER_TASK = 128 << 10
 
@@ -20,6 +24,8 @@ _SAMPLES_PER_HOT_KEY = 100
 _SAMPLES_PER_RANGE = 30
 # Spark does not cut files into splits smaller than this.
 _MIN_SPLIT_BYTES = 4 << 20
+_SHUFFLE_BYTES_PER_STORED_BYTE = 4
+_TASK_LIMITS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
 @dataclass(frozen=True)
@@ -58,6 +64,25 @@ def spread(rows: DataFrame, column: str, bytes_per_task: int) -> DataFrame:
     return rows.repartition(wanted, column) if wanted >= 2 * (size // _MIN_SPLIT_BYTES + 1) else rows
 
 
+def bound_tasks(rows: DataFrame) -> None:
+    """Have a larger table processed by more tasks rather than by larger ones.
+
+    Narrow rows take some twenty times their Parquet size in a sort or hash table, which Spark's default of 128 MB
+    per task does not allow for. Spark offers these sizes as settings of the session only. They are only ever
+    tightened, and are left alone for a table within ``spark.forecourt.taskBytes``.
+    """
+    conf = rows.sparkSession.conf
+    size, limit = estimated_bytes(rows), _as_bytes(conf.get(TASK_BYTES_SETTING, DEFAULT_TASK_BYTES))
+    if size <= limit:
+        return
+    for name in _TASK_LIMITS:
+        if _as_bytes(conf.get(name)) > limit:
+            conf.set(name, limit)
+    partitions = math.ceil(_SHUFFLE_BYTES_PER_STORED_BYTE * size / limit)
+    if partitions > int(conf.get("spark.sql.shuffle.partitions")):
+        conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> HotKeys | None:
     """Find the keys with more rows than ``spark.forecourt.hotKeyRows``, if there are any.
 
@@ -110,3 +135,11 @@ def range_number(rows: DataFrame, order: Sequence[Column | str], n_rows: int, n_
 def _sample_values(rows: DataFrame, columns: Sequence[Column | str], fraction: float) -> DataFrame:
     """A sample drawn by hash. Unlike a random one, the optimizer can move it ahead of a deduplication."""
     return rows.where(F.hash(*columns) / 2**32 + 0.5 < fraction)
+
+
+def _as_bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as ``16m``."""
+    match = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower())
+    if not match:
+        raise ValueError(f"{size!r} is not a size.")
+    return int(match[1]) * 1024 ** "bkmgtp".index(match[2] or "b")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators.skew import TEXT_BYTES_PER_TASK, spread
+from forecourt.operators.skew import TEXT_BYTES_PER_TASK, bound_tasks, spread
 from forecourt.schemas import TABLE_SCHEMAS
 
 BATCH_BYTES_PER_CORE = 1 << 30
@@ -14,7 +14,10 @@ _TEXT_TABLES = ("feed_responses", "topic_messages", "combined_lines", "state_fil
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return spread(rows, rows.columns[0], TEXT_BYTES_PER_TASK) if name in _TEXT_TABLES else rows
+    if name in _TEXT_TABLES:
+        return spread(rows, rows.columns[0], TEXT_BYTES_PER_TASK)
+    bound_tasks(rows)
+    return rows
 
 
 def batch_bytes(spark: SparkSession) -> int:
