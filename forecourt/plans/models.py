@@ -40,7 +40,8 @@ def cluster_station_pricing(
 def detect_price_cycles(spark: SparkSession, data_dir: str, radius_km: float = MARKET_RADIUS_KM) -> DataFrame:
     """Each local market's price cycle per fuel: its length, peaks and troughs, and the next likely cheap day."""
     markets = find_markets(read_table(spark, data_dir, "station_records"), radius_km)
-    prices = daily_prices(plausible_prices(read_table(spark, data_dir, "price_reports")))
+    markets = materialize(markets.selectExpr("code AS stationcode", "market_code"))
+    reports = plausible_prices(read_table(spark, data_dir, "price_reports"))
     series = ["market_code", "fueltype"]
-    located = lookup(prices, materialize(markets.selectExpr("code AS stationcode", "market_code")), ["stationcode"])
+    located = lookup(daily_prices(reports), markets, ["stationcode"], like=reports)
     return find_cycles(located.groupBy(*series, "price_date").agg(F.round(F.avg("price"), 6).alias("price")), series)

@@ -14,6 +14,7 @@ N_TASKS = 8
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 JOBS = [
     "encode_batch_messages",
+    "detect_price_cycles",
 ]
 
 
