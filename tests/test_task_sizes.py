@@ -15,6 +15,7 @@ ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 JOBS = [
     "encode_batch_messages",
     "detect_price_cycles",
+    "stream_change_feed",
 ]
 
 
