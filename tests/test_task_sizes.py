@@ -16,6 +16,7 @@ JOBS = [
     "encode_batch_messages",
     "detect_price_cycles",
     "stream_change_feed",
+    "stream_drop_resends",
 ]
 
 
