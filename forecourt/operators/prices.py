@@ -27,9 +27,11 @@ def current_stations(station_records: DataFrame, *details: str) -> DataFrame:
     return latest(narrow, ["stationcode"], ["record_id"]).select(*wanted)
 
 
-def with_station(prices: DataFrame, station_records: DataFrame, *details: str, how: str = "inner") -> DataFrame:
-    """Add details of each price's current station. ``how='left'`` keeps the prices that have none."""
-    return lookup(prices, current_stations(station_records, *details), ["stationcode"], how)
+def with_station(
+    prices: DataFrame, station_records: DataFrame, *details: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Add details of each price's current station by a ``lookup``. ``how='left'`` keeps the prices that have none."""
+    return lookup(prices, current_stations(station_records, *details), ["stationcode"], how, like)
 
 
 def last_reports(reports: DataFrame) -> DataFrame:

@@ -80,8 +80,9 @@ def integrate_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_keep_all_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived report with its current station, or with nulls if it has none."""
-    reports = read_table(spark, data_dir, "price_reports").drop("received_at").distinct()
-    enriched = with_station(reports, read_table(spark, data_dir, "station_records"), how="left")
+    reports = read_table(spark, data_dir, "price_reports").drop("received_at")
+    records = read_table(spark, data_dir, "station_records")
+    enriched = with_station(reports.distinct(), records, how="left", like=reports)
     return enriched.select(*ARRIVAL, *PRICE_FIELDS, *STATION_DETAILS)
 
 

@@ -1,8 +1,11 @@
 """What the jobs broadcast, shuffle and compute again, all of which grows with the archive."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from forecourt.analytics import cleaned_archive
+from forecourt.catalog import all_jobs
+from forecourt.operators import joins
 from forecourt.operators.cleaning import label_reports
 from forecourt.plans.ingest_steps import join_inner
 from forecourt.schemas import STATION_DETAILS_SCHEMA
@@ -51,3 +54,30 @@ def test_a_site_that_floods_one_poll_keeps_its_first_report(strained):
     stations = stations_at(strained, a="1 ST", b="1 ST").withColumn("stationcode", F.col("code"))
     labelled = label_reports(one_poll(strained, *"ba" * 30), stations).selectExpr("pos", "duplicate_of.pos AS first")
     assert tuples(labelled) == [(0, None), *((pos, 0) for pos in range(1, 60))]
+
+
+@pytest.fixture
+def sampled_plans(monkeypatch):
+    """The plans of the frames that lookups compute in order to find their hot keys."""
+    find_hot_keys, plans = joins.find_hot_keys, []
+
+    def recording(rows, keys):
+        plans.append(physical_plan(rows))
+        return find_hot_keys(rows, keys)
+
+    monkeypatch.setattr(joins, "find_hot_keys", recording)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "join_keep_all_prices",
+        "detect_price_cycles",
+    ],
+)
+def test_the_last_lookup_repeats_no_shuffle_to_find_its_hot_keys(spark, awkward_dir, sampled_plans, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    all_jobs()[job](session, awkward_dir)
+    assert "Exchange" not in sampled_plans[-1]
