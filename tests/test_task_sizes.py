@@ -17,6 +17,7 @@ JOBS = [
     "detect_price_cycles",
     "stream_change_feed",
     "stream_drop_resends",
+    "forecast_next_price",
 ]
 
 
