@@ -18,6 +18,7 @@ JOBS = [
     "stream_change_feed",
     "stream_drop_resends",
     "forecast_next_price",
+    "order_by_last_arrival",
 ]
 
 
