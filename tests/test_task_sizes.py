@@ -19,6 +19,7 @@ JOBS = [
     "stream_drop_resends",
     "forecast_next_price",
     "order_by_last_arrival",
+    "merged_state",
 ]
 
 
