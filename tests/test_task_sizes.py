@@ -20,6 +20,7 @@ JOBS = [
     "forecast_next_price",
     "order_by_last_arrival",
     "merged_state",
+    "daily_feed_quality",
 ]
 
 
