@@ -70,8 +70,8 @@ def reprocess_reports(spark: SparkSession, data_dir: str, output: str | None = N
 
 def lookup_report_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report of a known station, uncleaned, with that station's current details."""
-    reports = read_table(spark, data_dir, "price_reports").select(*ARRIVAL, *PRICE_FIELDS).distinct()
-    enriched = with_station(reports, read_table(spark, data_dir, "station_records"))
+    reports = read_table(spark, data_dir, "price_reports").select(*ARRIVAL, *PRICE_FIELDS)
+    enriched = with_station(reports.distinct(), read_table(spark, data_dir, "station_records"), like=reports)
     return enriched.select(*ARRIVAL, *PRICE_FIELDS, *STATION_DETAILS)
 
 

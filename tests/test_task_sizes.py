@@ -21,6 +21,7 @@ JOBS = [
     "order_by_last_arrival",
     "merged_state",
     "daily_feed_quality",
+    "lookup_report_stations",
 ]
 
 
