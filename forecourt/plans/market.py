@@ -108,7 +108,7 @@ def price_rise_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waves of price rises, at most two days apart, that reached several stations of a postcode, and who began each."""
     points, per_key = price_series(read_table(spark, data_dir, "price_reports"))
     steps = per_key.scan(points, before=previous_row("price"))
-    rises = steps.where(F.col("price") > RISE_FACTOR * F.col("before.price"))
+    rises = materialize(steps.where(F.col("price") > RISE_FACTOR * F.col("before.price")).select(*KEY, "updated_at"))
     located = with_station(rises, read_table(spark, data_dir, "station_records"), "brand", "address")
     located = located.select(*KEY, "updated_at", "brand", postcode(F.col("address")).alias("postcode"))
     located = materialize(located.dropna(subset="postcode"))
