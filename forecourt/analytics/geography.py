@@ -41,14 +41,15 @@ def compare_with_rivals(prices: DataFrame, station_records: DataFrame, radius_km
     runners_up = in_patches.withColumn("place", place).where("place = 2").selectExpr(*group, "rank AS second")
     patches = materialize(totals.join(runners_up, group, "left"))
 
-    surroundings = lookup(near.reach.join(offers, "id"), patches, group)
+    reach = materialize(near.reach.select("id", "patch", "is_home"))
+    surroundings = lookup(reach.join(offers, "id"), patches, group)
     rivals = surroundings.groupBy(*KEY, "price").agg(
         F.expr("sum(n - if(is_home, 1, 0))").alias("n_rivals"),
         F.expr("sum(total - if(is_home, price, 0))").alias("total"),
         F.expr("min(if(first = rank, second, first))").alias("rank"),
     )
     named = offers.selectExpr("rank", "stationcode AS cheapest_code", "price AS cheapest_price")
-    return lookup(rivals, named, ["rank"], "left").selectExpr(
+    return lookup(materialize(rivals), named, ["rank"], "left").selectExpr(
         *KEY, "price", "n_rivals", "try_divide(total, n_rivals) AS mean_rival_price", "cheapest_code", "cheapest_price"
     )
 

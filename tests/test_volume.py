@@ -76,6 +76,7 @@ def sampled_plans(monkeypatch):
         "detect_price_cycles",
         "lookup_report_stations",
         "price_rise_leaders",
+        "nearby_competitors",
     ],
 )
 def test_the_last_lookup_repeats_no_shuffle_to_find_its_hot_keys(spark, awkward_dir, sampled_plans, job):
