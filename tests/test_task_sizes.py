@@ -22,6 +22,7 @@ JOBS = [
     "merged_state",
     "daily_feed_quality",
     "lookup_report_stations",
+    "weekly_state_versions",
 ]
 
 
