@@ -8,19 +8,24 @@ from pyspark.sql import SparkSession
 # Without this, a small cached table keeps one partition, and writes one file, per shuffle partition.
 COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 # Streaming state never expires here, so it belongs on disk rather than on the heap.
 STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    _CHANGELOG_SETTING: "true",
 }
 
+# With a changelog, each partition's store keeps its write buffer in memory after its task has ended, and a larger
+# archive has more partitions. Without one, every task flushes that buffer to disk.
+BACKFILL_SETTINGS = {_CHANGELOG_SETTING: "false"}
+
 SETTINGS = {
     COALESCE_CACHED_SETTING: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    **STATE_STORE_SETTINGS,
+    _STORE_SETTING: STATE_STORE_SETTINGS[_STORE_SETTING],
     # A micro-batch runs more generated classes than the default cache holds, and every streaming query
     # would compile its own copies of them.
     "spark.sql.codegen.cache.maxEntries": "2000",

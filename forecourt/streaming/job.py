@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.json_text import allow_repeated_names
-from forecourt.session import COALESCE_CACHED_SETTING, STATE_STORE_SETTINGS, defaults
+from forecourt.session import BACKFILL_SETTINGS, COALESCE_CACHED_SETTING, STATE_STORE_SETTINGS, defaults
 from forecourt.sources import folders
 from forecourt.sources.batch_log import BatchLog, Intake
 from forecourt.sources.keyed_table import KeyedTable
@@ -85,7 +85,8 @@ class AggregatingJob(StreamJob):
 
     def backfill(self, archive: DataFrame, order: str, instalments: int = 2) -> None:
         for inbox in replay(archive, order, f"{self.folder}/inbox", instalments):
-            self.catch_up(inbox.stream())
+            with defaults(inbox.spark, BACKFILL_SETTINGS):
+                self.catch_up(inbox.stream())
 
     def _start(self, source: DataFrame, **trigger) -> StreamingQuery:
         if isinstance(source, Intake):

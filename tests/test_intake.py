@@ -17,7 +17,7 @@ from forecourt.sources.json_files import load_saved_state
 from forecourt.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from forecourt.sources.replay import id_ranges
 from forecourt.sources.tables import read_table
-from forecourt.streaming.change_feed import ChangeFeed
+from forecourt.streaming.change_feed import ChangeFeed, ResendFilter
 from forecourt.streaming.landing import Landing
 from forecourt.streaming.publisher import DeltaPublisher, Publisher
 from forecourt.streaming.relay import TopicRecorder
@@ -130,6 +130,26 @@ def test_state_goes_to_rocksdb_in_a_session_that_chose_no_store(spark, awkward_d
     assert all(session.conf.get(name, None) is None for name in STATE_STORE_SETTINGS)
 
 
+def test_a_backfill_flushes_its_state_and_a_live_run_goes_on_from_it_with_a_changelog(spark, tmp_path):
+    def changelogs():
+        return {path.name for path in (tmp_path / "checkpoint" / "state").rglob("*.changelog")}
+
+    def polls(*prices, first):
+        rows = [report(poll_id, 0, "a", "R91", cents) for poll_id, cents in enumerate(prices, first)]
+        return frame(spark, "price_reports", rows)
+
+    resends = ResendFilter(spark, str(tmp_path))
+    resends.backfill(polls(150, 151, first=1), "poll_id", instalments=1)
+    assert changelogs() == set()
+
+    inbox = BatchLog(spark, f"{tmp_path}/inbox", TABLE_SCHEMAS["price_reports"])
+    inbox.append(inbox.next_batch_id(), polls(150, 152, first=3))
+    resends.catch_up(inbox.stream())
+    resends.backfill(polls(151, 152, 153, first=5), "poll_id", instalments=1)
+    assert changelogs() == {"2.changelog"}
+    assert tuples(resends.passed.read(), "poll_id", "price") == [(1, 150), (2, 151), (4, 152), (7, 153)]
+
+
 @pytest.fixture
 def rows_opened(monkeypatch):
     """For each read of a keyed table, the number of rows in the files that it opens."""
